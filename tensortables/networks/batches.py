@@ -1,0 +1,196 @@
+"""Cutting labelled samples into batches, and staging them for many passes.
+
+Gradient descent runs one Spark job per batch. Staging writes every batch to its own folder,
+spread over the tasks and packed into blocks that NumPy reads without conversion. A step then
+reads its own batch and nothing else, and a lost executor costs only a reread of those files.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cached_property, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from tensortables.functions import draws
+from tensortables.functions.forward import to_matrix
+from tensortables.networks.network import Network
+from tensortables.operators.numbering import number_table
+from tensortables.operators.partitioning import shuffle_partitions
+from tensortables.sources.storage import scratch_folder, write_table
+
+BLOCK_SCHEMA = "dtype string, samples binary, labels binary"
+
+_BLOCK_BYTES = 256 * 1024
+_TASK_BYTES = 128 * 1024 * 1024
+
+# A task should have this many multiplications to do, or starting it costs more than it saves.
+# Handling a sample at all costs about as much as _SAMPLE_OVERHEAD of them.
+_TASK_MULTIPLICATIONS = 200_000_000
+_SAMPLE_OVERHEAD = 2_000
+
+# No task, and no fetch, takes in more than this many partial sums.
+_FAN_IN = 64
+
+_SUM_SCHEMA = StructType([StructField("total", BinaryType())])
+
+BatchSize = int | Callable[[int], int]
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+class Batch:
+    """The staged samples of one batch."""
+
+    def __init__(self, blocks: DataFrame, size: int):
+        self.blocks = blocks
+        self.size = size
+
+    def mean(self, measure: Measure) -> np.ndarray:
+        """Add up ``measure(samples, labels)`` over all blocks, and divide by the sample count.
+
+        The tasks' sums are merged in a tree, so only a few vectors are ever fetched.
+        """
+
+        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _summed(measure(*block) for batch in batches for block in unpack(batch))
+
+        partials, tasks = self.blocks.mapInArrow(sum_blocks, _SUM_SCHEMA), self._tasks
+        while tasks > _FAN_IN:
+            tasks = math.ceil(tasks / _FAN_IN)
+            branch = (F.spark_partition_id() / _FAN_IN).cast("int")
+            partials = partials.repartitionById(tasks, branch).mapInArrow(_merge_sums, _SUM_SCHEMA)
+        return sum(np.frombuffer(row.total) for row in partials.collect()) / self.size
+
+    @cached_property
+    def _tasks(self) -> int:
+        return self.blocks.rdd.getNumPartitions()
+
+
+class Batched(NamedTuple):
+    """Rows with a ``batch`` number from 0 and a ``slot`` within it, and how they were cut."""
+
+    rows: DataFrame
+    n_rows: int
+    batch_size: int
+
+    def sizes(self) -> dict[int, int]:
+        """Return the number of rows in each batch; only the last may be short."""
+        starts = range(0, self.n_rows, self.batch_size)
+        return {n: min(self.batch_size, self.n_rows - start) for n, start in enumerate(starts)}
+
+
+def split_into(batch_count: int) -> BatchSize:
+    """Return the batch size rule that gives at most this many batches."""
+    return lambda n_rows: -(-n_rows // batch_count)
+
+
+def in_stored_order(rows: DataFrame, key: str, batch_size: BatchSize) -> Batched:
+    """Cut the rows into consecutive batches in ascending order of a unique key.
+
+    ``batch_size`` may be a function that is given the number of rows.
+    """
+    numbered, n_rows = number_table(rows, "slot", [key])
+    size = batch_size(max(n_rows, 1)) if callable(batch_size) else batch_size
+    if size < 1:
+        raise ValueError(f"the batch size must be at least 1, got {size}")
+    cut = {"batch": F.expr(f"slot div {size}"), "slot": F.col("slot") % size}
+    return Batched(numbered.withColumns(cut), n_rows, size)
+
+
+def in_shuffled_order(
+    rows: DataFrame, key: str, batch_size: BatchSize, seed: int, epoch: int = 1
+) -> Batched:
+    """Cut the rows into batches in an order that depends only on seed, epoch and their keys."""
+    keyed = rows.withColumn("_order", draws.shuffle_key(seed, epoch, F.col(key)))
+    batched = in_stored_order(keyed, "_order", batch_size)
+    return batched._replace(rows=batched.rows.drop("_order"))
+
+
+@contextmanager
+def staged(
+    rows: DataFrame, samples: str, sizes: Mapping[int, int], network: Network
+) -> Iterator[list[Batch]]:
+    """Stage rows for a network, and yield their batches in the order of ``sizes``.
+
+    The rows need the columns ``batch``, ``label``, ``samples`` and an evenly spread whole number
+    ``slot``. ``sizes`` gives each batch's row count. The staged files go when the block ends.
+    """
+    spark = rows.sparkSession
+    if not sizes:
+        yield []
+        return
+    lanes = _tasks_per_batch(spark, max(sizes.values()), network)
+    tasks = min(lanes * len(sizes), max(lanes, shuffle_partitions(spark)))
+    task = F.pmod(F.col("batch") * lanes + F.pmod("slot", lanes), tasks).cast("int")
+    width = network.n_inputs
+
+    def pack_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts, counts = np.unique(batch["batch"], return_index=True, return_counts=True)
+            for start, count in zip(starts, counts):
+                yield pack(batch.slice(start, count), samples, width, ["batch"])
+
+    blocks = (
+        rows.repartitionById(tasks, task)
+        .select(F.col("batch").cast("bigint"), samples, "label")
+        .sortWithinPartitions("batch")
+        .mapInArrow(pack_by_batch, f"batch bigint, {BLOCK_SCHEMA}")
+    )
+    with scratch_folder(spark, "batches") as folder, ExitStack() as cached:
+        write_table(blocks, folder, ["batch"])
+        batches = []
+        for number, size in sizes.items():
+            stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/batch={number}").persist()
+            cached.callback(stored.unpersist)
+            batches.append(Batch(stored, size))
+        yield batches
+
+
+def joined(batches: Sequence[Batch]) -> Batch:
+    """Treat several staged batches as one."""
+    blocks = reduce(DataFrame.union, (batch.blocks for batch in batches))
+    return Batch(blocks, sum(batch.size for batch in batches))
+
+
+def pack(rows: pa.RecordBatch, samples: str, width: int, keep: Sequence[str]) -> pa.RecordBatch:
+    """Pack rows that agree in the ``keep`` columns into blocks: those columns and BLOCK_SCHEMA."""
+    values, labels = to_matrix(rows[samples], width), rows["label"].cast(pa.int32()).to_numpy()
+    step = max(1, _BLOCK_BYTES // values[0].nbytes)
+    parts = [slice(start, start + step) for start in range(0, len(values), step)]
+    return (
+        rows.select(keep)
+        .take([0] * len(parts))
+        .append_column("dtype", pa.array([values.dtype.name] * len(parts)))
+        .append_column("samples", pa.array([values[part].tobytes() for part in parts]))
+        .append_column("labels", pa.array([labels[part].tobytes() for part in parts]))
+    )
+
+
+def unpack(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the (samples, labels) of each packed block, without copying."""
+    for dtype, samples, labels in zip(blocks["dtype"], blocks["samples"], blocks["labels"]):
+        classes = np.frombuffer(labels.as_buffer(), np.int32)
+        yield np.frombuffer(samples.as_buffer(), dtype.as_py()).reshape(len(classes), -1), classes
+
+
+def _tasks_per_batch(spark: SparkSession, size: int, network: Network) -> int:
+    worthwhile = size * (network.multiplications + _SAMPLE_OVERHEAD) / _TASK_MULTIPLICATIONS
+    needed = size * network.n_inputs * np.float32().nbytes / _TASK_BYTES
+    return math.ceil(max(min(worthwhile, spark.sparkContext.defaultParallelism), needed))
+
+
+def _summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Yield the sum of the vectors as one row, or nothing for a task without input."""
+    first = next(vectors, None)
+    if first is not None:
+        total = sum(vectors, start=np.asarray(first, np.float64))
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _summed(np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
