@@ -43,13 +43,15 @@ def dot(left: Column, right: Column) -> Column:
 
 
 def argmax(values: Column) -> Column:
-    """The first position of the largest element."""
+    """The first position of the largest element, or of a NaN if there is one."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
 def argmin(values: Column) -> Column:
-    """The first position of the smallest element."""
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+    """The first position of the smallest element, or of a NaN if there is one."""
+    largest = F.array_max(values)
+    wanted = F.when(F.isnan(largest), largest).otherwise(F.array_min(values))
+    return (F.array_position(values, wanted) - 1).cast("int")
 
 
 def cross_entropy(scores: Column, label: Column) -> Column:

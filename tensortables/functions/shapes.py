@@ -66,17 +66,18 @@ def permute(shape: Column, values: Column, order: Sequence[int]) -> tuple[Column
         raise ValueError(f"{tuple(order)} is not a permutation of the axes")
     sizes = [shape[axis] for axis in range(len(order))]
 
-    def source_position(target: Column) -> Column:
-        terms = []
-        for place, axis in enumerate(order):
-            target_stride = math.prod(sizes[later] for later in order[place + 1 :])
-            coordinate = F.call_function("div", target, F.lit(target_stride)) % sizes[axis]
-            terms.append(coordinate * math.prod(sizes[axis + 1 :]))
-        return sum(terms[1:], start=terms[0])
-
+    def along(axis: int, starts: Column) -> Column:
+        stride = F.lit(math.prod(sizes[axis + 1 :]))
+        reach = (sizes[axis] - 1) * stride
+        return F.flatten(F.transform(starts, lambda start: F.sequence(start, start + reach, stride)))
+
+    source_positions = F.array(F.lit(0))
+    for axis in order:
+        source_positions = along(axis, source_positions)
+    permuted = F.transform(source_positions, lambda position: values[position])
     return (
         F.array(*(sizes[axis] for axis in order)),
-        F.transform(values, lambda _, target: values[source_position(target)]),
+        F.when(F.array_size(values) > 0, permuted).otherwise(values),
     )
 
 

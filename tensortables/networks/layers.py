@@ -31,9 +31,10 @@ def dense(
     inputs: np.ndarray, weight: np.ndarray, bias: np.ndarray
 ) -> tuple[np.ndarray, ToInput, ToParameters]:
     """Multiply by a weight shaped (out, in) and add the bias."""
+    # Transposed products store each unit's values together, which NumPy reduces far faster.
     return (
-        inputs @ weight.T + bias,
-        lambda gradient: gradient @ weight,
+        (weight @ inputs.T).T + bias,
+        lambda gradient: (weight.T @ gradient.T).T,
         lambda gradient: (gradient.T @ inputs, gradient.sum(axis=0)),
     )
 

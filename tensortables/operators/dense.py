@@ -38,7 +38,10 @@ class _Tile(NamedTuple):
 
 
 def matmul(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Multiply two matrices of non-zero cells. A cell whose terms cancel stays in the result."""
+    """Multiply two matrices of non-zero cells. Copies are ignored.
+
+    The result has a cell wherever a term exists, even if the terms cancel.
+    """
     # The three axes of a product: 0 for the left's rows, 1 the inner one, 2 the right's columns.
     cells = left.selectExpr("0 AS i_axis", "i", "1 AS j_axis", "j", "double(v) AS v").union(
         right.selectExpr("1", "i", "2", "j", "double(v)")
@@ -46,6 +49,7 @@ def matmul(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> Dat
     tiles = cut_lineage(
         _with_tiles(cells, tile_side)
         .selectExpr("i_axis = 0 AS is_left", "i_tile", "j_tile", "i", "j", "v")
+        .distinct()
         .groupBy("is_left", "i_tile", "j_tile")
         .applyInArrow(_pack, f"is_left boolean, i_tile bigint, j_tile bigint, tile {_PACKED}")
     )
@@ -69,15 +73,15 @@ def matmul(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> Dat
 
 def _with_tiles(cells: DataFrame, side: int) -> DataFrame:
     """Add ``i_tile`` and ``j_tile``: by index, or by the index's rank if the indices lie far apart."""
-    indices = cells.selectExpr("stack(2, i_axis, i, j_axis, j) AS (axis, index)")
+    indices = cells.selectExpr("stack(2, i_axis, i, j_axis, j) AS (axis, index)").distinct()
     axes = indices.groupBy("axis").agg(
-        F.approx_count_distinct("index").alias("n_indices"),
+        F.count("*").alias("n_indices"),
         F.approx_count_distinct(_tile_of("index", side)).alias("n_tiles"),
     )
     if all(a.n_tiles <= _MAX_SCATTER * math.ceil(a.n_indices / side) for a in axes.collect()):
         return cells.withColumns({"i_tile": _tile_of("i", side), "j_tile": _tile_of("j", side)})
 
-    ranked = number_table(indices.distinct(), "rank", ["axis", "index"]).rows
+    ranked = number_table(indices, "rank", ["axis", "index"]).rows
     tiles = ranked.select("axis", "index", _tile_of("rank", side))
     cells = attach_summary(cells, tiles.toDF("i_axis", "i", "i_tile"), ["i_axis", "i"], "j")
     return attach_summary(cells, tiles.toDF("j_axis", "j", "j_tile"), ["j_axis", "j"], "i")

@@ -142,7 +142,7 @@ def sparse_argmin_axes(cells: DataFrame) -> DataFrame:
     in_lines = cells.selectExpr(
         "matrix", "v", "stack(2, true, i, j, false, j, i) AS (is_row, idx, pos)"
     )
-    lines = _minimum_and_first_gap(in_lines, ["matrix", "is_row", "idx"])
+    lines = _minimum_and_first_gap(in_lines, ["idx", "is_row", "matrix"])
     last_pos = F.when(F.col("is_row"), F.col("last_j")).otherwise(F.col("last_i"))
     gap_wins = (F.col("lowest.v") > 0) & (F.col("first_gap") <= last_pos)
     return attach_summary(lines, _last_indices(cells), ["matrix"], "idx").select(
@@ -211,7 +211,7 @@ def _minimum_and_first_gap(cells: DataFrame, line: list[str]) -> DataFrame:
     )
     mask = F.col("mask")
     lowest_clear = F.bit_count(mask.bitwiseAND(F.bitwise_not(mask + 1)))
-    gap = F.when(lowest_clear < _MASK_BITS, F.col("run") * _MASK_BITS + lowest_clear)
+    gap = F.when(lowest_clear < _MASK_BITS, F.try_multiply("run", F.lit(_MASK_BITS)) + lowest_clear)
     return masks.groupBy(*line).agg(
         F.min("lowest").alias("lowest"),
         F.when(F.min("run") > 0, 0).otherwise(F.min(gap)).alias("first_gap"),

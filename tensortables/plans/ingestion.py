@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensortables.functions import arrays
 from tensortables.functions.times import utc_date
 from tensortables.jobs import ingestion
 from tensortables.plans import sql_inputs as sql
@@ -50,8 +49,12 @@ FROM tensors
 def labelled_image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training and test sets, and report where each image went, with a checksum."""
     stored = ingestion.scan_images(spark, IMAGES.path(data_dir), fresh_path(spark, "image-sets"))
-    pixel_sum = F.when(F.col("set") != "quarantine", arrays.total(F.col("pixels")).cast("bigint"))
-    return stored.select("image_id", "status", "copies", pixel_sum.alias("pixel_sum"))
+    pixels = F.explode_outer(F.when(F.col("set") != "quarantine", F.col("pixels")))
+    return (
+        stored.withColumn("pixel", pixels)
+        .groupBy("image_id", "status", "copies")
+        .agg(F.sum("pixel").alias("pixel_sum"))
+    )
 
 
 LABELLED_IMAGE_SCAN_SQL = f"""

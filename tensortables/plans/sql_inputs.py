@@ -1,9 +1,12 @@
 """Subqueries that the SQL statements share: the clean form of each table, and dense layers."""
 
-_ALL_FINITE = "len(features) = 25 AND len(list_filter(features, lambda x: isfinite(x))) = 25"
+_USABLE_ONCE = """
+    WHERE len(features) = 25 AND len(list_filter(features, lambda x: isfinite(x))) = 25
+    QUALIFY row_number() OVER (PARTITION BY row_id) = 1
+"""
 
-FEATURES = f"(SELECT DISTINCT ON (row_id) * FROM feature_rows WHERE {_ALL_FINITE})"
-PAIRED_FEATURES = f"(SELECT DISTINCT ON (row_id) * FROM paired_rows WHERE {_ALL_FINITE})"
+FEATURES = f"(SELECT * FROM feature_rows {_USABLE_ONCE})"
+PAIRED_FEATURES = f"(SELECT * FROM paired_rows {_USABLE_ONCE})"
 
 FEATURE_MATRIX = f"""(
     SELECT row_number() OVER (ORDER BY row_id) - 1 AS i, count(*) OVER () AS n, * FROM {FEATURES}

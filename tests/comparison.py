@@ -1,5 +1,8 @@
 """Comparing Spark results with tables computed another way."""
 
+import contextlib
+import io
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any order. Doubles may differ by rounding."""
     assert _types(actual) == _types(expected)
