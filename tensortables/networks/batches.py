@@ -6,7 +6,7 @@ reads its own batch and nothing else, and a lost executor costs only a reread of
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -50,21 +50,26 @@ class Batch:
         self.blocks = blocks
         self.size = size
 
-    def mean(self, measure: Measure) -> np.ndarray:
+    def mean(self, measure: Measure, precision: type = np.float64) -> np.ndarray:
         """Add up ``measure(samples, labels)`` over all blocks, and divide by the sample count.
 
-        The tasks' sums are merged in a tree, so only a few vectors are ever fetched.
+        The tasks' sums travel in ``precision`` and are merged in a tree, so only a few vectors
+        are ever fetched.
         """
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _summed(measure(*block) for batch in batches for block in unpack(batch))
+            blocks = (block for batch in batches for block in unpack(batch))
+            return _summed((measure(*block) for block in blocks), precision)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _summed(_vectors(batches, precision), precision)
 
         partials, tasks = self.blocks.mapInArrow(sum_blocks, _SUM_SCHEMA), self._tasks
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
             branch = (F.spark_partition_id() / _FAN_IN).cast("int")
-            partials = partials.repartitionById(tasks, branch).mapInArrow(_merge_sums, _SUM_SCHEMA)
-        return sum(np.frombuffer(row.total) for row in partials.collect()) / self.size
+            partials = partials.repartitionById(tasks, branch).mapInArrow(merge, _SUM_SCHEMA)
+        return sum(_vectors(partials.toArrow().to_batches(), precision)) / self.size
 
     @cached_property
     def _tasks(self) -> int:
@@ -184,13 +189,14 @@ def _tasks_per_batch(spark: SparkSession, size: int, network: Network) -> int:
     return math.ceil(max(min(worthwhile, spark.sparkContext.defaultParallelism), needed))
 
 
-def _summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _summed(vectors: Iterator[np.ndarray], precision: type) -> Iterator[pa.RecordBatch]:
     """Yield the sum of the vectors as one row, or nothing for a task without input."""
     first = next(vectors, None)
     if first is not None:
-        total = sum(vectors, start=np.asarray(first, np.float64))
-        yield pa.record_batch({"total": [total.tobytes()]})
+        yield pa.record_batch({"total": [sum(vectors, start=first).astype(precision).tobytes()]})
 
 
-def _merge_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _summed(np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
+def _vectors(batches: Iterable[pa.RecordBatch], precision: type) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for total in batch["total"]:
+            yield np.frombuffer(total.as_buffer(), precision).astype(np.float64)

@@ -79,9 +79,10 @@ class Network:
 
     def with_flat(self, values: np.ndarray) -> "Network":
         """Return this architecture with other parameters; it computes in their precision."""
-        arrays = [array for layer in self.layers for array in layer]
-        pieces = np.split(values, np.cumsum([array.size for array in arrays[:-1]]))
-        shaped = [piece.reshape(array.shape) for piece, array in zip(pieces, arrays)]
+        shaped = []
+        for _, _, array in self.named_arrays():
+            shaped.append(values[: array.size].reshape(array.shape))
+            values = values[array.size :]
         return replace(self, layers=tuple(map(Layer, shaped[::2], shaped[1::2])))
 
     def scores(self, samples: np.ndarray) -> np.ndarray:

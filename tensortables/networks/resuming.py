@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tensortables.networks.batches import Batched, staged
 from tensortables.networks.network import Network
 from tensortables.networks.parameters import load_layers, parameter_table
 from tensortables.networks.training import Step, descend
+from tensortables.sources.storage import in_background
 from tensortables.sources.tables import MODEL_PARAMS
 from tensortables.sources.versioned import VersionedTable
 
@@ -46,11 +48,14 @@ class ResumableRun:
         if finished == epochs:
             return network
         remaining = range(finished + 1, epochs + 1)
-        with staged(self.data.rows, self.samples, self.data.sizes(), network) as batches:
+        with (
+            staged(self.data.rows, self.samples, self.data.sizes(), network) as batches,
+            in_background(self.data.rows.sparkSession) as start_saving,
+        ):
             for step in descend(network, batches, remaining, self.rate, precision=self.precision):
                 network = step.network
                 if step.ends_epoch:
-                    self._save(step)
+                    start_saving(partial(self._save, step))
                 if should_stop and should_stop(step):
                     return None
         return network

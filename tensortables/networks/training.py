@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.functions.forward import from_matrix, to_matrix
-from tensortables.networks.batches import Batch, joined
+from tensortables.networks.batches import Batch, Measure, joined
 from tensortables.networks.network import Layer, Network
 from tensortables.networks.parameters import unflatten
 
@@ -83,14 +84,15 @@ def descend(
 ) -> Iterator[Step]:
     """Update the network after each batch of each epoch, and yield every step.
 
-    Tasks compute in ``precision``; sums and the parameters themselves are always doubles.
+    Tasks compute in ``precision``; the parameters themselves are always doubles.
     """
-    velocity = 0.0
+    architecture, velocity = _Serialised(network), 0.0
     for epoch in epochs:
         loss_total, seen = 0.0, 0
         for number, batch in enumerate(batches, start=1):
             parameters = network.flat()
-            means = batch.mean(network.with_flat(parameters.astype(precision)).loss_and_gradient)
+            measure = _gradients_at(architecture, [parameters.astype(precision)])
+            means = batch.mean(measure, precision)
             if not np.isfinite(means).all():
                 raise FloatingPointError(f"training diverged in epoch {epoch}; lower the rate")
             loss, velocity = float(means[0]), momentum * velocity + means[1:]
@@ -103,11 +105,10 @@ def descend_together(
     start: Network, batch: Batch, rates: Sequence[float], steps: int
 ) -> list[Network]:
     """Train one copy of a network per rate on a single batch; all copies share each pass."""
-    parameters = np.tile(start.flat(), (len(rates), 1))
+    architecture, parameters = _Serialised(start), np.tile(start.flat(), (len(rates), 1))
     for _ in range(steps):
-        copies = [start.with_flat(flat) for flat in parameters]
-        gradients = _mean_of_each(batch, copies, Network.loss_and_gradient)[:, 1:]
-        parameters = parameters - np.array(rates)[:, np.newaxis] * gradients
+        means = batch.mean(_gradients_at(architecture, parameters)).reshape(len(rates), -1)
+        parameters = parameters - np.array(rates)[:, np.newaxis] * means[:, 1:]
     return [start.with_flat(flat) for flat in parameters]
 
 
@@ -134,13 +135,28 @@ def fit_standardized(
 
 def evaluate(batch: Batch, networks: Sequence[Network]) -> list[tuple[float, int]]:
     """Return each network's mean loss and number of correct predictions, from one pass."""
-    means = _mean_of_each(batch, networks, Network.loss_and_hits)
-    return [(float(loss), round(hit_rate * batch.size)) for loss, hit_rate in means]
+    means = batch.mean(lambda *block: np.hstack([net.loss_and_hits(*block) for net in networks]))
+    return [(float(loss), round(hit_rate * batch.size)) for loss, hit_rate in means.reshape(-1, 2)]
 
 
-def _mean_of_each(batch: Batch, networks: Sequence[Network], measure) -> np.ndarray:
-    means = batch.mean(lambda *block: np.concatenate([measure(net, *block) for net in networks]))
-    return means.reshape(len(networks), -1)
+class _Serialised:
+    """Stands for a network's architecture in a closure; in the task it arrives as a ``Network``.
+
+    Serialising a network's code takes as long as a small step, so it is done once for all steps.
+    """
+
+    def __init__(self, network: Network):
+        self._bytes = cloudpickle.dumps(network.with_flat(np.zeros(network.n_parameters, bool)))
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._bytes,)
+
+
+def _gradients_at(architecture: _Serialised, parameter_sets: Sequence[np.ndarray]) -> Measure:
+    """Return the measure that gives the loss and gradient at each set of parameters, end to end."""
+    return lambda *block: np.hstack(
+        [architecture.with_flat(flat).loss_and_gradient(*block) for flat in parameter_sets]
+    )
 
 
 def _sum_powers(samples: np.ndarray, _labels: np.ndarray) -> np.ndarray:

@@ -84,6 +84,25 @@ def concurrently(spark: SparkSession, *actions: Callable) -> list:
         return [action.result() for action in running]
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable], None]]:
+    """Yield a function that starts a Spark action without waiting for it.
+
+    The actions run one at a time and in order, and all have ended when the block does.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = []
+
+        def start(action: Callable) -> None:
+            if running:
+                running.pop().result()
+            running.append(pool.submit(inheritable_thread_target(spark)(action)))
+
+        yield start
+        if running:
+            running.pop().result()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the files that match a glob pattern, on any file system that Spark can read."""
     filesystem, path = _hadoop_path(spark, pattern)
