@@ -52,7 +52,7 @@ def apply_forward(
 def map_blocks(
     samples: Column | str, width: int, transform: Callable[[np.ndarray], np.ndarray]
 ) -> Column:
-    """Pass an array column to ``transform`` as (rows, width) matrices; it returns rows of doubles."""
+    """Pass an array column to ``transform`` as (rows, width) matrices; it must return doubles."""
 
     @F.arrow_udf(_DOUBLES)
     def transform_block(column: pa.Array) -> pa.Array:

@@ -45,6 +45,13 @@ def divide(dividend: Column, divisor: Column) -> Column:
     return F.coalesce(F.try_divide(dividend, divisor), dividend * F.pow(divisor, -1.0))
 
 
+def power(base: Column, exponent: int | float) -> Column:
+    """Raise to a constant power. A small whole one multiplies, which keeps integers exact."""
+    if isinstance(exponent, int) and 1 <= exponent < _INTEGER_BITS["bigint"]:
+        return math.prod([base] * (exponent - 1), start=base)
+    return F.pow(base, exponent)
+
+
 def remainder(dividend: Column, divisor: Column | float) -> Column:
     """The remainder of floor division, which has the sign of the divisor."""
     truncated = dividend % divisor

@@ -35,6 +35,17 @@ def full(shape: Column, value: Column) -> Column:
     return F.array_repeat(value, element_count(shape).cast("int"))
 
 
+def reshape(values: Column, sizes: Sequence[int]) -> Column:
+    """The shape ``sizes`` if the values fill it exactly, else null. A size of -1 is inferred."""
+    given = [size for size in sizes if size != -1]
+    n_inferred, n_given = len(sizes) - len(given), math.prod(given)
+    if min(given, default=0) < 0 or n_inferred > 1 or (n_inferred and not n_given):
+        raise ValueError(f"{tuple(sizes)} does not determine a shape")
+    rest = (F.array_size(values) / max(n_given, 1)).cast("int")
+    shape = F.array(*(rest if size == -1 else F.lit(size) for size in sizes)).cast("array<int>")
+    return F.when(fits(shape, values), shape)
+
+
 def unsqueeze(shape: Column, axis: int) -> Column:
     """The shape with a new axis of length 1 at ``axis``; null if it has too few axes for that."""
     _check_axis(axis)
@@ -69,7 +80,8 @@ def permute(shape: Column, values: Column, order: Sequence[int]) -> tuple[Column
     def along(axis: int, starts: Column) -> Column:
         stride = F.lit(math.prod(sizes[axis + 1 :]))
         reach = (sizes[axis] - 1) * stride
-        return F.flatten(F.transform(starts, lambda start: F.sequence(start, start + reach, stride)))
+        runs = F.transform(starts, lambda start: F.sequence(start, start + reach, stride))
+        return F.flatten(runs)
 
     source_positions = F.array(F.lit(0))
     for axis in order:

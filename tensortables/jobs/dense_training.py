@@ -141,7 +141,8 @@ def sweep_rates(
         "trial int, rate double, train_loss double, test_loss double, n_correct bigint, "
         "is_best boolean"
     )
-    return write_tables(output, model=best_model, trials=small_table(spark, trials, schema))["trials"]
+    report = small_table(spark, trials, schema)
+    return write_tables(output, model=best_model, trials=report)["trials"]
 
 
 def train_per_source(
@@ -159,7 +160,9 @@ def train_per_source(
     """
     start = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
     rows = _usable_rows(spark, features_path, labels.is_training(start.n_outputs))
-    fitted = cut_lineage(train_per_group(rows, "source_id", "row_id", "features", start, steps, rate))
+    fitted = cut_lineage(
+        train_per_group(rows, "source_id", "row_id", "features", start, steps, rate)
+    )
     models = fitted.select(
         "source_id", F.lit(model).alias("model"), unflatten(F.col("parameters"), start)
     )

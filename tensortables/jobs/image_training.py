@@ -55,7 +55,8 @@ def train_image_classifier(
     if trained is None:
         return None
 
-    written = write_tables(output, model=parameter_table(spark, trained, model), losses=run.losses())
+    parameters = parameter_table(spark, trained, model)
+    written = write_tables(output, model=parameters, losses=run.losses())
     classified = classify_images(
         raw.where(labels.is_held_out()), load_convolutional(written["model"], model)
     )
@@ -71,7 +72,7 @@ def train_one_image_epoch(
     batch_count: int = 4,
     rate: float = RATE,
 ) -> DataFrame:
-    """Run one repeatable epoch, in ``image_id`` order and double precision; return the new model."""
+    """Run one repeatable epoch, in ``image_id`` order and double precision; return the model."""
     network = load_convolutional(MODEL_PARAMS.read(spark, parameters_path), model)
     rows = _training_images(IMAGES.read(spark, images_path), network)
     data = batches.in_stored_order(rows, "image_id", batches.split_into(batch_count))

@@ -100,14 +100,14 @@ def ingest_features(
 def publish_models(spark: SparkSession, parameters_path: str, output: str) -> DataFrame:
     """Check every stored model and publish the sound ones, with biases at full length.
 
-    A model with any defect is quarantined whole. Returns the verdict on each model.
+    A model with any defect is quarantined whole. Returns each model's status.
     """
     parameters = MODEL_PARAMS.read(spark, parameters_path)
     report = write_table(check_models(parameters), f"{output}/report")
-    judged = parameters.join(report.selectExpr("model", "status AS reason"), "model")
+    checked = parameters.join(report.selectExpr("model", "status AS reason"), "model")
     write_tables(
         output,
-        models=with_full_biases(judged.where("reason = 'ok'").drop("reason")),
-        quarantine=judged.where("reason != 'ok'"),
+        models=with_full_biases(checked.where("reason = 'ok'").drop("reason")),
+        quarantine=checked.where("reason != 'ok'"),
     )
     return report

@@ -56,6 +56,15 @@ class PatchLedger:
         table.upsert(replay(patches), versions[-1] + 1)
 
 
+def store_features(spark: SparkSession, features_path: str, output: str, width: int) -> UpsertTable:
+    """Return the feature table at ``output``. Its version 0, written once, is the usable rows."""
+    rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
+    unpatched = rows.selectExpr("row_id", "CAST(features AS array<double>)", "0L AS n_patches")
+    table = UpsertTable(spark, f"{output}/features", unpatched.schema, ["row_id"])
+    table.upsert(unpatched, 0)
+    return table
+
+
 def merge_patches(
     spark: SparkSession,
     features_path: str,
@@ -67,16 +76,11 @@ def merge_patches(
 
     The first run fills the table with the usable rows. Later runs may bring any further logs.
     """
-    rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
-    unpatched = rows.selectExpr("row_id", "CAST(features AS array<double>)", "0L AS n_patches")
-    table = UpsertTable(spark, f"{output}/features", unpatched.schema, ["row_id"])
+    table = store_features(spark, features_path, output, width)
+    originals = table.read(as_of=0)
     ledger = PatchLedger(spark, output)
-    concurrently(
-        spark,
-        lambda: table.upsert(unpatched, 0),
-        lambda: ledger.record(CELL_PATCHES.read(spark, patches_path), rows, width),
-    )
-    ledger.catch_up(table, partial(patching.patched_rows, rows))
+    ledger.record(CELL_PATCHES.read(spark, patches_path), originals, width)
+    ledger.catch_up(table, partial(patching.patched_rows, originals))
     return table.read()
 
 
@@ -98,17 +102,15 @@ def refresh_scores(
     rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
 
     def scores_of(samples: DataFrame, rescored: bool) -> DataFrame:
-        classified = scoring.classify(samples, scoring.sigmoid_scores(network, "features"))
-        return classified.select("row_id", "predicted", "top_score", F.lit(rescored).alias("rescored"))
+        scored = scoring.classify(samples, scoring.sigmoid_scores(network, "features"))
+        return scored.select("row_id", "predicted", "top_score", F.lit(rescored).alias("rescored"))
 
     unpatched = scores_of(rows, rescored=False)
     table = UpsertTable(spark, f"{output}/scores", unpatched.schema, ["row_id"])
+    table.upsert(unpatched, 0)
+    before = table.read(as_of=0).selectExpr("row_id", "predicted AS predicted_before")
+
     ledger = PatchLedger(spark, output)
-    concurrently(
-        spark,
-        lambda: table.upsert(unpatched, 0),
-        lambda: ledger.record(CELL_PATCHES.read(spark, patches_path), rows, width),
-    )
+    ledger.record(CELL_PATCHES.read(spark, patches_path), before, width)
     ledger.catch_up(table, lambda log: scores_of(patching.patched_rows(rows, log), rescored=True))
-    before = table.read(as_of=0).selectExpr("row_id", "predicted AS predicted_before")
     return before.join(table.read(), "row_id")

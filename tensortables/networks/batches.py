@@ -26,6 +26,9 @@ from tensortables.sources.storage import scratch_folder, write_table
 
 BLOCK_SCHEMA = "dtype string, samples binary, labels binary"
 
+# Each batch that is trained on is a folder, and a Spark job in every epoch.
+MAX_BATCHES = 100_000
+
 _BLOCK_BYTES = 256 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 
@@ -86,6 +89,8 @@ class Batched(NamedTuple):
     def sizes(self) -> dict[int, int]:
         """Return the number of rows in each batch; only the last may be short."""
         starts = range(0, self.n_rows, self.batch_size)
+        if len(starts) > MAX_BATCHES:
+            raise ValueError(f"cannot train on {len(starts)} batches; raise the batch size")
         return {n: min(self.batch_size, self.n_rows - start) for n, start in enumerate(starts)}
 
 

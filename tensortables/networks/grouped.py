@@ -1,27 +1,28 @@
 """Training a separate copy of a network for every group of rows, by full-batch gradient descent.
 
-A group of bounded size takes all its steps inside one task. A larger group is spread over many
-tasks, and its parameters live in a table that is joined to its blocks at every step. Either way
-the result is the same, and nothing that grows with the number of groups leaves the executors.
+A group of bounded size takes all its steps inside one task. A larger group is dealt out to lanes,
+at most one per task, and its parameters live in a table that is joined to the lanes at every step.
+Either way the result is the same, and no group's parameters have to leave the executors.
 """
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.functions import arrays
-from tensortables.functions.forward import from_matrix, to_matrix
+from tensortables.functions.forward import to_matrix
 from tensortables.networks.batches import BLOCK_SCHEMA, pack, unpack
 from tensortables.networks.network import Network
 from tensortables.operators.joins import attach_summary
 from tensortables.operators.partitioning import shuffle_partitions
 from tensortables.sources.storage import cut_lineage
 
-# The largest group that one task trains alone: 32 MiB of single-precision inputs.
-VALUES_PER_TASK = 8 * 1024 * 1024
+# The largest group that one task trains alone: 16 MiB of single-precision inputs.
+VALUES_PER_TASK = 4 * 1024 * 1024
+
+_STEPS_PER_CHECKPOINT = 7
 
 
 def train_per_group(
@@ -47,16 +48,18 @@ def train_per_group(
     )
     rows_per_task = max(1, values_per_task // start.n_inputs)
     tasks = shuffle_partitions(rows.sparkSession)
-    lanes = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks))
-    sizes = keyed.groupBy("key").count()
-    large = sizes.where(F.col("count") > rows_per_task).select("key", lanes.alias("lanes"))
-
+    large = cut_lineage(
+        keyed.groupBy("key")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") > rows_per_task)
+        .withColumn("lanes", F.least(F.ceil(F.col("n") / rows_per_task), F.lit(tasks)))
+    )
     if large.isEmpty():
         fitted = _train_in_one_task(keyed, start, steps, rate)
     else:
-        marked = cut_lineage(attach_summary(keyed, large, ["key"], "slot"))
+        marked = attach_summary(keyed, large, ["key"], "slot")
         fitted = _train_in_one_task(marked.where("lanes IS NULL"), start, steps, rate).unionByName(
-            _train_across_tasks(marked.where("lanes IS NOT NULL"), start, steps, rate)
+            _train_across_tasks(marked.where("lanes IS NOT NULL"), large, start, steps, rate)
         )
     return fitted.select("key.*", "n", "loss_before", "loss_after", "parameters")
 
@@ -69,83 +72,93 @@ def _train_in_one_task(keyed: DataFrame, start: Network, steps: int, rate: float
         for _ in range(steps):
             parameters = parameters - rate * means[1:]
             means = start.with_flat(parameters).loss_and_gradient(values, labels) / len(labels)
-        figures = {"n": len(labels), "loss_before": before[0], "loss_after": means[0]}
         return pa.table(
-            {"key": members["key"][:1], "parameters": [parameters]}
-            | {name: [figure] for name, figure in figures.items()}
+            {
+                "key": members["key"][:1],
+                "n": [len(labels)],
+                "loss_before": [before[0]],
+                "loss_after": [means[0]],
+                "parameters": [parameters],
+            }
         )
 
-    schema = "parameters array<double>, n bigint, loss_before double, loss_after double"
+    figures = "n bigint, loss_before double, loss_after double, parameters array<double>"
     return (
         keyed.select("key", "sample", "label")
         .repartition(shuffle_partitions(keyed.sparkSession), "key")
         .groupBy("key")
-        .applyInArrow(fit, f"{_key_field(keyed)}, {schema}")
+        .applyInArrow(fit, f"{_key_field(keyed)}, {figures}")
     )
 
 
-def _train_across_tasks(keyed: DataFrame, start: Network, steps: int, rate: float) -> DataFrame:
+def _train_across_tasks(
+    keyed: DataFrame, groups: DataFrame, start: Network, steps: int, rate: float
+) -> DataFrame:
     width = start.n_inputs
 
     def pack_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pack(batch, "sample", width, ["key", "lane"])
 
-    # Blocks are cached in the partitioning of the join, so the steps shuffle only parameters.
+    # The blocks are cached as every step needs them, so the steps shuffle only parameters.
     blocks = (
         keyed.select("key", F.pmod("slot", "lanes").alias("lane"), "sample", "label")
         .groupBy("key", "lane")
         .applyInArrow(pack_lane, f"{_key_field(keyed)}, lane bigint, {BLOCK_SCHEMA}")
         .repartition(shuffle_partitions(keyed.sparkSession), "key", "lane")
+        .sortWithinPartitions("key", "lane")
         .persist()
     )
+    models = groups.withColumns(
+        {"parameters": arrays.literal(start.flat()), "losses": arrays.literal([])}
+    )
     try:
-        groups = keyed.select("key", "lanes").distinct()
-        models = groups.withColumn("parameters", arrays.literal(start.flat()))
-        first = latest = _step(blocks, models, start, rate)
-        for _ in range(steps):
-            models = latest.select(*models.columns)
-            latest = _step(blocks, models, start, rate)
+        # A last pass at rate 0 measures the final loss.
+        for step, step_rate in enumerate([rate] * steps + [0.0]):
+            models = _step(blocks, models, start, step_rate)
+            if (steps - step) % _STEPS_PER_CHECKPOINT == 0:
+                models = cut_lineage(models)
     finally:
         blocks.unpersist()
-    return (
-        models.select("key", "parameters")
-        .join(first.selectExpr("key", "n", "loss AS loss_before"), "key")
-        .join(latest.selectExpr("key", "loss AS loss_after"), "key")
+    return models.selectExpr(
+        "key", "n", "losses[0] AS loss_before", f"losses[{steps}] AS loss_after", "parameters"
     )
 
 
 def _step(blocks: DataFrame, models: DataFrame, start: Network, rate: float) -> DataFrame:
-    """Return each group's size, its loss at the given parameters, and its next parameters."""
+    """Append each group's current loss to its ``losses``, and update its ``parameters``."""
+    model_columns = models.columns
 
-    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A block's own step, weighted by its size, sums to the step of the whole group.
+    def sum_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
         for batch in batches:
-            current, sums = to_matrix(batch["parameters"], start.n_parameters), []
-            for parameters, (values, labels) in zip(current, unpack(batch)):
-                total = start.with_flat(parameters).loss_and_gradient(values, labels)
-                sums.append(np.r_[len(labels), total[0], len(labels) * parameters - rate * total[1:]])
-            yield batch.select(["key", "lanes"]).append_column("sums", from_matrix(np.stack(sums)))
+            model = batch.select(model_columns)[:1]
+            network = start.with_flat(model["parameters"].flatten().to_numpy())
+            total += sum(network.loss_and_gradient(*block) for block in unpack(batch))
+        yield model.append_column("share", pa.array([total / model["n"][0].as_py()]))
 
     per_lane = models.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
-    return cut_lineage(
-        blocks.join(per_lane.hint("shuffle_hash"), ["key", "lane"])
-        .mapInArrow(sum_blocks, f"{_key_field(blocks)}, lanes bigint, sums array<double>")
-        .select("key", "lanes", F.posexplode("sums").alias("pos", "v"))
-        .groupBy("key", "lanes", "pos")
-        .agg(F.sum("v").alias("v"))
-        .groupBy("key", "lanes")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "v")))["v"].alias("sums"))
+    shares = (
+        blocks.join(per_lane.hint("merge"), ["key", "lane"])
+        .groupBy("key", "lane")
+        .applyInArrow(sum_lane, f"{models.schema.toDDL()}, share array<double>")
+    )
+    # One vector per lane, so the list is bounded by the number of tasks.
+    means = f"""aggregate(collect_list(share), array_repeat(0D, {1 + start.n_parameters}),
+        (sums, share) -> zip_with(sums, share, (a, b) -> a + b))"""
+    gradient = f"slice(means, 2, {start.n_parameters})"
+    return (
+        shares.groupBy(*model_columns)
+        .agg(F.expr(means).alias("means"))
         .selectExpr(
             "key",
+            "n",
             "lanes",
-            "bigint(sums[0]) AS n",
-            "sums[1] / sums[0] AS loss",
-            f"zip_with(slice(sums, 3, {start.n_parameters}),"
-            f" array_repeat(sums[0], {start.n_parameters}), (total, n) -> total / n) AS parameters",
+            f"zip_with(parameters, {gradient}, (p, g) -> p - {float(rate)!r}D * g) AS parameters",
+            "array_append(losses, means[0]) AS losses",
         )
     )
 
 
 def _key_field(rows: DataFrame) -> str:
-    return f"key {rows.schema['key'].dataType.simpleString()}"
+    return rows.select("key").schema.toDDL()

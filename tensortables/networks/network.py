@@ -15,6 +15,10 @@ MAX_PARAMETERS = 8 * 1024 * 1024
 # Input values per pass. This keeps the activations in the processor's cache: 16 small images.
 VALUES_PER_PASS = 16 * 3 * 32 * 32
 
+# BLAS multiplies rows in strips and rounds left-over rows differently. Scoring only whole strips
+# gives equal samples equal scores to the last bit, whichever rows they are scored with.
+_ROWS_PER_STRIP = 16
+
 
 class Layer(NamedTuple):
     """A dense weight (out, in) or kernels (out, in, k, k), with a bias (out,) or (1,)."""
@@ -87,10 +91,11 @@ class Network:
 
     def scores(self, samples: np.ndarray) -> np.ndarray:
         """Return one row of raw outputs for each row of ``samples``."""
-        outputs = np.empty((len(samples), self.n_outputs))
-        for part in _passes(samples):
-            outputs[part] = self._forward(samples[part])[0]
-        return outputs
+        padded = np.pad(samples, [(0, -len(samples) % _ROWS_PER_STRIP), (0, 0)])
+        outputs = np.empty((len(padded), self.n_outputs))
+        for part in _passes(padded):
+            outputs[part] = self._forward(padded[part])[0]
+        return outputs[: len(samples)]
 
     def loss_and_hits(self, samples: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Return the summed cross-entropy and the number of samples predicted as labelled."""
@@ -177,11 +182,12 @@ def _output_shape(layer: Layer, shape: tuple[int, ...]) -> tuple[int, ...] | Non
     if not layer.is_convolution:
         return weight.shape[:1] if weight.shape[1] == math.prod(shape) else None
     n_out, n_in, rows, columns = weight.shape
-    if len(shape) != 3 or shape[0] != n_in or min(shape[1:]) < 2 or rows != columns or rows % 2 == 0:
+    has_centre = rows == columns and rows % 2 == 1
+    if not has_centre or len(shape) != 3 or shape[0] != n_in or min(shape[1:]) < 2:
         return None
     return n_out, shape[1] // 2, shape[2] // 2
 
 
 def _passes(samples: np.ndarray) -> Iterator[slice]:
-    step = max(1, VALUES_PER_PASS // samples.shape[1])
+    step = _ROWS_PER_STRIP * math.ceil(VALUES_PER_PASS / (_ROWS_PER_STRIP * samples.shape[1]))
     return (slice(start, start + step) for start in range(0, len(samples), step))

@@ -1,4 +1,4 @@
-"""Parameter tables (model, layer, name, shape, vals): checking them, and loading and saving networks."""
+"""Checking, loading and saving networks as parameter tables (model, layer, name, shape, vals)."""
 
 import math
 from collections.abc import Sequence
@@ -50,8 +50,9 @@ def check_models(parameters: DataFrame) -> DataFrame:
         bad_shape=F.bool_and(fits_together),
     )
     n_parameters = F.sum(shapes.element_count(weight) + n_outputs)
+    in_layer_order = Window.partitionBy("model").orderBy("layer")
     return (
-        layers.withColumn("previous", F.lag(weight).over(Window.partitionBy("model").orderBy("layer")))
+        layers.withColumn("previous", F.lag(weight).over(in_layer_order))
         .groupBy("model")
         .agg(
             status(defect).alias("status"),

@@ -63,7 +63,7 @@ def gradient_table(rows: DataFrame, samples: str, network: Network) -> DataFrame
 
 
 def apply_gradients(parameters: DataFrame, gradients: DataFrame, rate: float) -> DataFrame:
-    """Lower each value of one model's parameter rows by ``rate`` times its gradient, if it has one."""
+    """Lower one model's parameters by ``rate`` times their gradients, where they have any."""
     in_order = F.sort_array(F.collect_list(F.struct("pos", "gradient")))["gradient"]
     by_array = gradients.groupBy("layer", "name").agg(in_order.alias("gradients"))
     stepped = F.zip_with("vals", "gradients", lambda value, gradient: value - rate * gradient)

@@ -30,7 +30,7 @@ _PACKED = "struct<rows: binary, columns: binary, values: binary>"
 
 
 class _Tile(NamedTuple):
-    """The occupied rows and columns of a tile, ascending, and its values with 0 for absent cells."""
+    """A tile's occupied rows and columns, ascending, and its values with 0 for absent cells."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -72,7 +72,7 @@ def matmul(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> Dat
 
 
 def _with_tiles(cells: DataFrame, side: int) -> DataFrame:
-    """Add ``i_tile`` and ``j_tile``: by index, or by the index's rank if the indices lie far apart."""
+    """Add ``i_tile`` and ``j_tile``: by index, or by its rank if the indices lie far apart."""
     indices = cells.selectExpr("stack(2, i_axis, i, j_axis, j) AS (axis, index)").distinct()
     axes = indices.groupBy("axis").agg(
         F.count("*").alias("n_indices"),

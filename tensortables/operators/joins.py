@@ -107,6 +107,7 @@ def align_vectors(entries: DataFrame, left: str, right: str) -> DataFrame:
 
 def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     # Hot keys are recognised by hash, and equal numbers of different types hash differently.
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for column in on:
-        if left.schema[column].dataType.simpleString() != right.schema[column].dataType.simpleString():
+        if left_types[column] != right_types[column]:
             raise TypeError(f"join column {column!r} must have the same type on both sides")

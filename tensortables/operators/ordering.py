@@ -15,6 +15,9 @@ from tensortables.sources.storage import cut_lineage
 # A sketch of the 2^14 lowest hashes: exact below that many values, then within 0.8% (one sigma).
 _SKETCH_BITS = 14
 
+# Every scan task makes a sketch per vector. They are merged in two levels, not by a single task.
+_MERGE_BRANCHES = 512
+
 
 def sort_with_index(entries: DataFrame) -> DataFrame:
     """Add each entry's position in its sorted vector; ties keep their original order."""
@@ -35,10 +38,13 @@ def approx_unique_count(entries: DataFrame) -> DataFrame:
     The estimate depends only on the set of values, not on their order or partitioning.
     """
     sketch = F.theta_sketch_agg(F.xxhash64(F.col("v") + 0.0), _SKETCH_BITS)
+    merged = F.theta_union_agg("sketch", _SKETCH_BITS)
     return (
         entries.where(F.col("v").isNotNull())
+        .groupBy("vector", F.spark_partition_id() % _MERGE_BRANCHES)
+        .agg(sketch.alias("sketch"))
         .groupBy("vector")
-        .agg(F.theta_sketch_estimate(sketch).alias("approx_distinct"))
+        .agg(F.theta_sketch_estimate(merged).alias("approx_distinct"))
     )
 
 

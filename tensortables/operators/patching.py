@@ -21,7 +21,8 @@ def check_patches(patches: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     In a valid patch a negative ``j`` is replaced by the position that it stands for.
     """
     targets = rows.select("row_id", F.lit(True).alias("has_row"))
-    joined = lookup_join(patches.dropDuplicates(["patch_id", "row_id"]), targets, ["row_id"], "patch_id")
+    once = patches.dropDuplicates(["patch_id", "row_id"])
+    joined = lookup_join(once, targets, ["row_id"], "patch_id")
     reason = first_failure(
         bad_op=F.col("op").isin("set", "add"),
         bad_value=is_finite(F.col("v")),

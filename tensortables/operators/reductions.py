@@ -4,6 +4,8 @@ Results name their axis in ``per``: 'row', 'column' or 'all'. Every reduction is
 aggregate, so a very long row, column or vector is reduced in the tasks that read it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,19 @@ _MASK_BITS = 32
 
 def sum_axes(rows: DataFrame, width: int) -> DataFrame:
     """Total a row table by row (``idx`` is the ``row_id``), by column and as a whole."""
-    by_row = rows.select(
-        F.lit("row").alias("per"),
-        F.col("row_id").alias("idx"),
-        arrays.total(F.col("features")).alias("total"),
-    )
+    by_row = rows.select(F.lit("row"), "row_id", arrays.total(F.col("features")))
     totals = rows.agg(_each_column("coalesce(sum(features[{j}]), 0D)", width).alias("columns"))
-    return by_row.union(_columns_and_all(totals, arrays.total(F.col("columns"))))
+    whole = arrays.total(F.col("columns"))
+    return by_row.union(_columns_and_all(totals, whole)).toDF("per", "idx", "total")
+
+
+def mean_axes(rows: DataFrame, width: int) -> DataFrame:
+    """Average a row table along the same axes as ``sum_axes``. No rows give no means."""
+    by_row = rows.select(F.lit("row"), "row_id", arrays.total(F.col("features")) / width)
+    means = rows.agg(_each_column("avg(features[{j}])", width).alias("columns"))
+    whole = arrays.total(F.col("columns")) / width
+    known = _columns_and_all(means, whole).where("result IS NOT NULL")
+    return by_row.union(known).toDF("per", "idx", "mean")
 
 
 def argmax_axes(rows: DataFrame, width: int) -> DataFrame:
@@ -31,25 +39,12 @@ def argmax_axes(rows: DataFrame, width: int) -> DataFrame:
 
     Rows are addressed by position in ``row_id`` order, the whole matrix in row-major order.
     """
-    matrix, height = number_table(rows.select("row_id", "features"), "i", ["row_id"])
-    features = F.col("features")
-    by_row = matrix.select(
-        F.lit("row").alias("per"),
-        F.col("i").alias("idx"),
-        arrays.argmax(features).cast("bigint").alias("max_pos"),
-        F.array_max(features).alias("max_v"),
-    )
-    if height == 0:
-        return by_row
+    return _first_extremes(rows, width, arrays.argmax, "+").toDF("per", "idx", "max_pos", "max_v")
 
-    # Positions are negated, so that the largest pair is the one with the lowest position.
-    peak = f"max(named_struct('v', features[{{j}}], 'negated', -(i * {width} + {{j}})))"
-    peaks = matrix.agg(_each_column(peak, width).alias("columns"))
-    return by_row.union(
-        _columns_and_all(peaks, F.array_max("columns")).selectExpr(
-            "per", "idx", f"-result.negated div if(per = 'all', 1, {width})", "result.v"
-        )
-    )
+
+def argmin_axes(rows: DataFrame, width: int) -> DataFrame:
+    """Locate the first minima of a row table, addressed as in ``argmax_axes``."""
+    return _first_extremes(rows, width, arrays.argmin, "-").toDF("per", "idx", "min_pos", "min_v")
 
 
 def column_totals(rows: DataFrame, width: int) -> DataFrame:
@@ -171,6 +166,27 @@ def shape_profile(tensors: DataFrame, is_well_formed: Column) -> DataFrame:
     )
 
 
+def _first_extremes(
+    rows: DataFrame, width: int, locate: Callable[[Column], Column], sign: str
+) -> DataFrame:
+    """Return (per, idx, position, value) where the values, given that sign, are first highest."""
+    matrix, height = number_table(rows.select("row_id", "features"), "i", ["row_id"])
+    by_row = matrix.withColumn("j", locate(F.col("features"))).selectExpr(
+        "'row'", "i", "bigint(j)", "features[j]"
+    )
+    if height == 0:
+        return by_row
+
+    # Positions are negated, so that of equal values the one at the lowest position is highest.
+    peak = f"max(named_struct('v', {sign}features[{{j}}], 'negated', -(i * {width} + {{j}})))"
+    peaks = matrix.agg(_each_column(peak, width).alias("columns"))
+    return by_row.union(
+        _columns_and_all(peaks, F.array_max("columns")).selectExpr(
+            "per", "idx", f"-result.negated div if(per = 'all', 1, {width})", f"{sign}result.v"
+        )
+    )
+
+
 def _each_column(aggregate: str, width: int) -> Column:
     """An array with one SQL aggregate per column ``{j}``, which spares exploding every row."""
     return F.expr(f"array({', '.join(aggregate.format(j=j) for j in range(width))})")
@@ -183,7 +199,7 @@ def _columns_and_all(summary: DataFrame, overall: Column) -> DataFrame:
 
 
 def _result(per: str, idx: Column, result: Column) -> Column:
-    return F.struct(F.lit(per).alias("per"), idx.cast("bigint").alias("idx"), result.alias("result"))
+    return F.struct(F.lit(per).alias("per"), idx.cast("long").alias("idx"), result.alias("result"))
 
 
 def _from_origin(cells: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def unary_math(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.load_known(spark, data_dir).select(
         "vector",
         "pos",
-        (v * v).alias("squared"),
+        scalars.power(v, 2).alias("squared"),
         F.sqrt(v).alias("square_root"),
         F.exp(v).alias("exponential"),
         F.abs(v).alias("magnitude"),
@@ -111,14 +111,16 @@ FROM {sql.ENTRIES}
 
 def quantize_half(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round each vector entry to half precision, and tell whether that kept its value."""
-    halved = vectors.load_known(spark, data_dir).withColumn("half_value", scalars.to_half(F.col("v")))
+    entries = vectors.load_known(spark, data_dir)
+    halved = entries.withColumn("half_value", scalars.to_half(F.col("v")))
     # Spark's own equality is the right one here: a NaN that stays NaN has lost nothing.
     return halved.selectExpr("vector", "pos", "half_value", "half_value = v AS lossless")
 
 
 QUANTIZE_HALF_SQL = f"""
 SELECT vector, pos,
-       if(abs(v) < 65520, round_even(v / spacing, 0) * spacing, v * 'inf'::DOUBLE)::FLOAT AS half_value,
+       CASE WHEN abs(v) < 65520 THEN round_even(v / spacing, 0) * spacing
+            ELSE v * 'inf'::DOUBLE END::FLOAT AS half_value,
        half_value::DOUBLE = v AS lossless
 FROM (SELECT *, 2 ** (floor(log2(greatest(abs(v), 2 ** -14))) - 10) AS spacing FROM {sql.ENTRIES})
 """
@@ -127,8 +129,8 @@ FROM (SELECT *, 2 ** (floor(log2(greatest(abs(v), 2 ** -14))) - 10) AS spacing F
 def compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask each feature row's positive and negative elements, and those equal to its pair's."""
     rows = features.complete(FEATURE_ROWS.load(spark, data_dir))
-    pairs = features.complete(PAIRED_ROWS.load(spark, data_dir)).withColumnRenamed("features", "pair")
-    return rows.join(pairs, "row_id", "left").select(
+    pairs = features.complete(PAIRED_ROWS.load(spark, data_dir))
+    return rows.join(pairs.withColumnRenamed("features", "pair"), "row_id", "left").select(
         "row_id",
         F.transform("features", lambda v: scalars.greater(v, 0.0)).alias("is_positive"),
         F.transform("features", lambda v: scalars.less(v, 0.0)).alias("is_negative"),
@@ -161,7 +163,7 @@ def elementwise_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = matched_pairs(spark, data_dir).selectExpr(
         "row_id", "CAST(x AS array<double>)", "CAST(y AS array<double>)"
     )
-    results = (F.zip_with("x", "y", operation).alias(name) for name, operation in operations.items())
+    results = (F.zip_with("x", "y", combine).alias(name) for name, combine in operations.items())
     return pairs.select("row_id", *results)
 
 
@@ -198,7 +200,12 @@ def sparse_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the flow matrix with its transpose: two-way totals, net flows and products."""
     flows = matrices.one_matrix_with_copies(MATRIX_CELLS.load(spark, data_dir), "flow")
     return sparse.with_transpose(flows).selectExpr(
-        "i", "j", "v + mirrored AS total", "v - mirrored AS difference", "v * mirrored + 0D AS product"
+        "i",
+        "j",
+        "v + mirrored AS total",
+        "v - mirrored AS difference",
+        # Adding 0 turns the -0.0 of a negative cell times an absent one into 0.
+        "v * mirrored + 0D AS product",
     )
 
 

@@ -49,7 +49,8 @@ def pick_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PICK_PER_ROW_SQL = f"""
-SELECT row_id, label, features[if(label < 0, label, label + 1::BIGINT)] AS picked FROM {sql.FEATURES}
+SELECT row_id, label, features[if(label < 0, label, label + 1::BIGINT)] AS picked
+FROM {sql.FEATURES}
 """
 
 
@@ -61,7 +62,8 @@ def take_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAKE_ROWS_SQL = f"""
 SELECT request_id, list_id,
-       row_number() OVER (PARTITION BY list_id ORDER BY request_id) - 1 AS list_pos, row_id, features
+       row_number() OVER (PARTITION BY list_id ORDER BY request_id) - 1 AS list_pos,
+       row_id, features
 FROM index_requests LEFT JOIN {sql.FEATURES} USING (row_id)
 """
 
@@ -110,7 +112,8 @@ def unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNIQUE_VALUES_SQL = f"""
-SELECT vector, row_number() OVER (PARTITION BY vector ORDER BY v) - 1 AS unique_pos, v, count(*) AS n
+SELECT vector, row_number() OVER (PARTITION BY vector ORDER BY v) - 1 AS unique_pos, v,
+       count(*) AS n
 FROM (SELECT vector, v + 0.0 AS v FROM {sql.ENTRIES}) GROUP BY vector, v
 """
 

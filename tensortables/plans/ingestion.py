@@ -21,7 +21,10 @@ def tensor_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = stored.pop("quarantine").selectExpr("tensor_id", "reason AS status")
     accepted = (
         table.selectExpr(
-            "tensor_id", "'ok' AS status", "size(shape) AS n_axes", "bigint(size(vals)) AS n_elements"
+            "tensor_id",
+            "'ok' AS status",
+            "size(shape) AS n_axes",
+            "bigint(size(vals)) AS n_elements",
         )
         for table in stored.values()
     )
@@ -76,7 +79,11 @@ def feature_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     added = ingestion.ingest_features(spark, path, output)
 
     store = ingestion.FeatureStore(spark, output)
-    tables = {"n_stored": store.rows.read(), "n_quarantined": store.quarantine.read(), "n_added": added}
+    tables = {
+        "n_stored": store.rows.read(),
+        "n_quarantined": store.quarantine.read(),
+        "n_added": added,
+    }
     dated = (
         rows.select(utc_date("recorded_at").alias("recorded_on"), F.lit(name).alias("counts_as"))
         for name, rows in tables.items()
@@ -102,9 +109,11 @@ def load_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_PARAMETERS_SQL = f"""
 WITH layers AS (
     SELECT model, layer, list_sort(list(name)) = ['bias', 'weight'] AS is_complete,
-           bool_and({sql.SHAPE_IS_VALID} AND {sql.COUNT_FITS_SHAPE} AND len(vals) > 0) AS is_counted,
+           bool_and({sql.SHAPE_IS_VALID} AND {sql.COUNT_FITS_SHAPE}
+                    AND len(vals) > 0) AS is_counted,
            bool_and(len(list_filter(vals, lambda v: isfinite(v))) = len(vals)) AS is_finite,
-           any_value(shape) FILTER (name = 'weight') AS w, any_value(shape) FILTER (name = 'bias') AS b,
+           any_value(shape) FILTER (name = 'weight') AS w,
+           any_value(shape) FILTER (name = 'bias') AS b,
            lag(w) OVER (PARTITION BY model ORDER BY layer) AS previous
     FROM model_params GROUP BY model, layer
 )

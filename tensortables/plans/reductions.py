@@ -9,7 +9,14 @@ from tensortables.sources import features, images, labels, matrices, tensors, ve
 from tensortables.sources.storage import fresh_path
 from tensortables.sources.tables import FEATURE_ROWS, IMAGES, MATRIX_CELLS, TENSORS, VECTOR_ENTRIES
 
-_LINES_SQL = f"""(
+_FEATURE_LINES_SQL = f"""(
+    WITH cells AS {sql.FEATURE_CELLS}
+    SELECT 'row' AS per, i AS idx, j::BIGINT AS pos, v FROM cells
+    UNION ALL SELECT 'column', j, i, v FROM cells
+    UNION ALL SELECT 'all', 0, 25 * i + j, v FROM cells
+)"""
+
+_MATRIX_LINES_SQL = f"""(
     WITH cells AS (
         SELECT *, max(i) OVER whole + 1::DOUBLE AS height, max(j) OVER whole + 1::DOUBLE AS width
         FROM {sql.CELLS} WHERE i >= 0 AND j >= 0 WINDOW whole AS (PARTITION BY matrix)
@@ -29,19 +36,33 @@ SUM_AXIS_SQL = f"""
 WITH cells AS {sql.FEATURE_CELLS}
 SELECT 'row' AS per, row_id AS idx, sum(v::DOUBLE) AS total FROM cells GROUP BY row_id
 UNION ALL
-SELECT 'column', j, coalesce(sum(v::DOUBLE), 0) FROM range(25) t(j) LEFT JOIN cells USING (j) GROUP BY j
+SELECT 'column', j, coalesce(sum(v::DOUBLE), 0)
+FROM range(25) t(j) LEFT JOIN cells USING (j) GROUP BY j
 UNION ALL
 SELECT 'all', 0, coalesce(sum(v::DOUBLE), 0) FROM cells
 """
 
 
+def feature_mean_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the feature matrix by row, by column and as a whole."""
+    return reductions.mean_axes(features.load_usable(spark, data_dir), features.WIDTH)
+
+
+FEATURE_MEAN_AXIS_SQL = f"""
+WITH cells AS {sql.FEATURE_CELLS}
+SELECT 'row' AS per, row_id AS idx, avg(v::DOUBLE) AS mean FROM cells GROUP BY row_id
+UNION ALL SELECT 'column', j, avg(v::DOUBLE) FROM cells GROUP BY j
+UNION ALL SELECT 'all', 0, avg(v::DOUBLE) FROM cells HAVING count(*) > 0
+"""
+
+
 def mean_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every sparse matrix by row, by column and as a whole, absent cells included."""
     return reductions.sparse_mean_axes(matrices.present(MATRIX_CELLS.load(spark, data_dir)))
 
 
 MEAN_AXIS_SQL = f"""
-SELECT matrix, per, idx, sum(v) / any_value(length) AS mean FROM {_LINES_SQL} GROUP BY ALL
+SELECT matrix, per, idx, sum(v) / any_value(length) AS mean FROM {_MATRIX_LINES_SQL} GROUP BY ALL
 """
 
 
@@ -51,12 +72,19 @@ def argmax_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARGMAX_AXIS_SQL = f"""
-WITH cells AS {sql.FEATURE_CELLS}
 SELECT per, idx, first(pos ORDER BY v DESC, pos) AS max_pos, max(v) AS max_v
-FROM (SELECT 'row' AS per, i AS idx, j::BIGINT AS pos, v FROM cells
-      UNION ALL SELECT 'column', j, i, v FROM cells
-      UNION ALL SELECT 'all', 0, 25 * i + j, v FROM cells)
-GROUP BY per, idx
+FROM {_FEATURE_LINES_SQL} GROUP BY per, idx
+"""
+
+
+def feature_argmin_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the first minimum of each row, each column and the whole feature matrix."""
+    return reductions.argmin_axes(features.load_usable(spark, data_dir), features.WIDTH)
+
+
+FEATURE_ARGMIN_AXIS_SQL = f"""
+SELECT per, idx, first(pos ORDER BY v, pos) AS min_pos, min(v) AS min_v
+FROM {_FEATURE_LINES_SQL} GROUP BY per, idx
 """
 
 
@@ -69,7 +97,7 @@ def argmin_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 ARGMIN_AXIS_SQL = f"""
 WITH lines AS (
     SELECT *, row_number() OVER (PARTITION BY matrix, per, idx ORDER BY pos) - 1 AS rank
-    FROM {_LINES_SQL} WHERE per != 'all'
+    FROM {_MATRIX_LINES_SQL} WHERE per != 'all'
 )
 SELECT matrix, per, idx, first(pos ORDER BY v, pos) AS min_pos, min(v) AS min_v
 FROM (SELECT matrix, per, idx, pos, v FROM lines
@@ -87,7 +115,8 @@ def extremes_with_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTREMES_WITH_INDEX_SQL = f"""
 SELECT vector, max(v) AS max_v, first(pos ORDER BY v DESC, pos) AS max_pos,
-       first(v ORDER BY NOT isnan(v), v) AS min_v, first(pos ORDER BY NOT isnan(v), v, pos) AS min_pos
+       first(v ORDER BY NOT isnan(v), v) AS min_v,
+       first(pos ORDER BY NOT isnan(v), v, pos) AS min_pos
 FROM {sql.ENTRIES} GROUP BY vector
 """
 

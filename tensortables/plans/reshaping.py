@@ -25,6 +25,24 @@ FROM (SELECT vector, ((pos::HUGEINT - slot) // 10)::BIGINT AS i, map(list(slot),
 """
 
 
+def reshape_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View each tensor as three rows and as rows of four; a shape that it cannot fill is null."""
+    values = F.col("vals")
+    return tensors.load_well_formed(spark, data_dir).select(
+        "tensor_id",
+        shapes.reshape(values, (3, -1)).alias("three_rows"),
+        shapes.reshape(values, (-1, 4)).alias("four_columns"),
+        "vals",
+    )
+
+
+RESHAPE_TENSORS_SQL = f"""
+SELECT tensor_id, if(n % 3 = 0, [3, n // 3], NULL) AS three_rows,
+       if(n % 4 = 0, [n // 4, 4], NULL) AS four_columns, vals
+FROM (SELECT *, len(vals)::INT AS n FROM {sql.TENSORS})
+"""
+
+
 def flatten_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unroll the feature matrix into one long vector."""
     return reshaping.flatten_all(features.load_usable(spark, data_dir), features.WIDTH)

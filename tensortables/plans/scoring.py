@@ -1,4 +1,4 @@
-"""Queries that run layers and stored networks over the samples, and judge the results."""
+"""Queries that run layers and stored networks over the samples, and measure the results."""
 
 import math
 
@@ -79,7 +79,8 @@ def two_unit_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TWO_UNIT_NETWORK_JOB_SQL = f"""
-SELECT pos, 1 / (1 + exp(-(0.1 * g - 0.3 * h))) AS out_0, 1 / (1 + exp(-(0.8 * h - 0.5 * g))) AS out_1,
+SELECT pos,
+       1 / (1 + exp(-(0.1 * g - 0.3 * h))) AS out_0, 1 / (1 + exp(-(0.8 * h - 0.5 * g))) AS out_1,
        1 / (1 + exp(-(0.2 * g + 0.5 * h))) AS tied_0, 1 / (1 + exp(-(0.6 * h - 0.4 * g))) AS tied_1
 FROM (SELECT pos, 1 / (1 + exp(-(0.2 * x.v + 0.5 * y.v))) AS g,
              1 / (1 + exp(-(0.6 * y.v - 0.4 * x.v))) AS h
@@ -125,7 +126,11 @@ def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.withColumn("scores", scoring.raw_scores(network, "features"))
         .withColumn("loss", scoring.loss())
         .groupBy("is_train")
-        .agg(F.count("*").alias("n"), F.avg("loss").alias("mean_loss"), F.max("loss").alias("max_loss"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("loss").alias("mean_loss"),
+            F.max("loss").alias("max_loss"),
+        )
     )
 
 
@@ -155,7 +160,9 @@ GROUP BY label, predicted
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored dense networks on the same test rows, and with the two-layer network."""
     stacks = load_layers(MODEL_PARAMS.load(spark, data_dir), *COMPARED_MODELS)
-    networks = {name: Network(stack, (features.WIDTH,)) for name, stack in zip(COMPARED_MODELS, stacks)}
+    networks = {
+        model: Network(layers, (features.WIDTH,)) for model, layers in zip(COMPARED_MODELS, stacks)
+    }
     rows = features.load_usable(spark, data_dir, labels.is_test())
     return scoring.compare_networks(rows, "features", networks, baseline="mlp")
 
@@ -216,7 +223,8 @@ MAX_POOL2D_SQL = f"""
 SELECT image_id, [c, h // 2, w // 2] AS shape,
        list_transform(
            list_transform(range(c * (h // 2) * (w // 2)), lambda p:
-               (p // (w // 2) // (h // 2) * h + p // (w // 2) % (h // 2) * 2) * w + p % (w // 2) * 2),
+               (p // (w // 2) // (h // 2) * h + p // (w // 2) % (h // 2) * 2) * w
+               + p % (w // 2) * 2),
            lambda p: greatest(pixels[p + 1], pixels[p + 2], pixels[p + w + 1], pixels[p + w + 2])
        ) AS pixels
 FROM (SELECT image_id, shape[1] AS c, shape[2] AS h, shape[3] AS w, pixels FROM {sql.IMAGES})

@@ -24,8 +24,9 @@ def stream_hourly_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_HOURLY_PREDICTIONS_SQL = f"""
-SELECT to_timestamp(floor(epoch(recorded_at) / 3600) * 3600) AS hour_start, predicted, count(*) AS n,
-       count(*) FILTER (label = predicted) AS n_correct, avg(top_score) AS mean_top_score
+SELECT to_timestamp(floor(epoch(recorded_at) / 3600) * 3600) AS hour_start, predicted,
+       count(*) AS n, count(*) FILTER (label = predicted) AS n_correct,
+       avg(top_score) AS mean_top_score
 FROM {sql.MLP_SCORES} WHERE recorded_at IS NOT NULL GROUP BY ALL
 """
 

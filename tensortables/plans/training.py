@@ -1,5 +1,7 @@
 """Queries that batch samples, take gradients and train networks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,15 +70,15 @@ LEFT JOIN gradients USING (name, pos)
 
 
 def train_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the two-layer network for 20 epochs of four ordered batches; report each epoch's loss."""
+    """Train the two-layer network for 20 epochs of four ordered batches; report their losses."""
     return dense_training.train_dense(spark, *_locations(spark, data_dir), "mlp")
 
 
 def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run early in its eighth epoch, resume it from its saves, and list the final values."""
-    locations = _locations(spark, data_dir)
-    dense_training.train_dense_resumably(spark, *locations, should_stop=lambda step: step.epoch == 8)
-    return parameter_values(dense_training.train_dense_resumably(spark, *locations), "v")
+    train = partial(dense_training.train_dense_resumably, spark, *_locations(spark, data_dir))
+    train(should_stop=lambda step: (step.epoch, step.batch) == (8, 1))
+    return parameter_values(train(), "v")
 
 
 def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +113,8 @@ def cnn_head_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return image_training.train_classifier_head(spark, *_locations(spark, data_dir, IMAGES))
 
 
-def _locations(spark: SparkSession, data_dir: str, samples: Table = FEATURE_ROWS) -> tuple[str, ...]:
+def _locations(
+    spark: SparkSession, data_dir: str, samples: Table = FEATURE_ROWS
+) -> tuple[str, str, str]:
     """Return where a training job finds its samples and parameters, and where it writes."""
     return samples.path(data_dir), MODEL_PARAMS.path(data_dir), fresh_path(spark, "training")

@@ -39,6 +39,6 @@ def complete(rows: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def load_usable(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
-    """Read the usable feature rows of a data folder, choosing the wanted ones before the shuffle."""
+    """Read the usable feature rows of a data folder; ``wanted`` filters before the shuffle."""
     rows = FEATURE_ROWS.load(spark, data_dir)
     return usable(rows if wanted is None else rows.where(wanted))

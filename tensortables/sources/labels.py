@@ -22,5 +22,5 @@ def is_held_out() -> Column:
 
 
 def is_test(class_count: int = CLASS_COUNT) -> Column:
-    """Whether a row is marked for testing and has a class to be judged against."""
+    """Whether a row is marked for testing and has a class to check a prediction against."""
     return is_held_out() & has_class(class_count)

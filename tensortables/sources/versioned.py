@@ -8,6 +8,7 @@ one that repeats a finished version changes nothing. A table has one writer at a
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ class UpsertTable(VersionedTable):
     key: Sequence[str]
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows by key. Keys must be unique, and versions must ascend."""
+        """Insert or replace rows by key. Keys must be unique and not null; versions must ascend."""
         earlier = [number for number in self.versions() if number < version]
         if earlier and _snapshot_of(earlier[-1]) != _snapshot_of(version):
             rows = self._newest([self.read(as_of=earlier[-1]), rows])
@@ -92,11 +93,14 @@ class UpsertTable(VersionedTable):
         return self._newest([self.read_versions([number]) for number in needed])
 
     def _newest(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
-        stacked, *later = (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(oldest_first))
-        for rows in later:
-            stacked = stacked.unionByName(rows)
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-        return stacked.withColumn("_rank", rank).where("_rank = 1").drop("_age", "_rank")
+        snapshot, *changes = oldest_first
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
+        changed = reduce(DataFrame.unionByName, aged)
+        unchanged = snapshot.join(changed.select(*self.key), list(self.key), "left_anti")
+        if len(changes) > 1:
+            rank = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
+            changed = changed.withColumn("_rank", rank).where("_rank = 1")
+        return unchanged.select(*snapshot.columns).union(changed.select(*snapshot.columns))
 
 
 def _snapshot_of(version: int) -> int:

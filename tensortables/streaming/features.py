@@ -30,7 +30,9 @@ def follow_scores(
         f"{output}/scores",
         "row_id bigint, recorded_at timestamp, predicted int, top_score double",
     )
-    quarantine = VersionedTable(spark, f"{output}/quarantine", f"{FEATURE_ROWS.schema}, reason string")
+    quarantine = VersionedTable(
+        spark, f"{output}/quarantine", f"{FEATURE_ROWS.schema}, reason string"
+    )
 
     def append(rows: DataFrame, batch_id: int) -> None:
         checked = rows.withColumn("reason", features.defect())

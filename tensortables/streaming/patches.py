@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tensortables.jobs.patches import PatchLedger
+from tensortables.jobs.patches import PatchLedger, store_features
 from tensortables.operators import patching
 from tensortables.sources import features
-from tensortables.sources.tables import CELL_PATCHES, FEATURE_ROWS
+from tensortables.sources.tables import CELL_PATCHES
 from tensortables.sources.versioned import UpsertTable
 from tensortables.streaming.micro_batches import run
 
@@ -28,7 +28,7 @@ def follow_patches(
     ledger = PatchLedger(spark, output)
     schema = "row_id bigint, j int, v double, n_patches bigint"
     cells = UpsertTable(spark, f"{output}/cells", schema, patching.CELL)
-    rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
+    rows = store_features(spark, features_path, output, width).read(as_of=0)
 
     def apply(patches: DataFrame, _batch_id: int) -> None:
         ledger.record(patches, rows, width)

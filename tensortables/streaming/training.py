@@ -53,8 +53,8 @@ def follow_training(
                 network = step.network
                 log.append((taken + step.batch, _DAY_ZERO + timedelta(day), sizes[day], step.loss))
         steps.commit(small_table(spark, log, _STEP_SCHEMA), batch_id)
-        progress = F.lit(taken + len(log)).cast("bigint")
-        models.commit(parameter_table(spark, network, model).withColumn("steps", progress), batch_id)
+        save = parameter_table(spark, network, model)
+        models.commit(save.withColumn("steps", F.lit(taken + len(log)).cast("bigint")), batch_id)
 
     arriving = (
         FEATURE_ROWS.stream(spark, features_path, files_per_batch)

@@ -39,8 +39,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal names, types and rows, in any order. Doubles may differ by rounding."""
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    exact = [name for name, kind in _types(actual) if not kind.startswith(("float", "double", "list"))]
-    order = [(name, "ascending") for name in exact]
+    inexact = ("float", "double", "list")
+    order = [(name, "ascending") for name, kind in _types(actual) if not kind.startswith(inexact)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())

@@ -83,8 +83,9 @@ def feature_rows() -> list[tuple]:
         arrived = START + timedelta(hours=hours_late)
         return row_id, source, is_train, label, features, recorded, arrived
 
+    sources = [1, 1, 2, None]
     rows = [
-        row(k, readings(k), [1, 1, 2, None][k % 4], k % 5 > 0, k % 9, START + timedelta(minutes=k), k)
+        row(k, readings(k), sources[k % 4], k % 5 > 0, k % 9, START + timedelta(minutes=k), k)
         for k in range(0, 120, 3)
     ]
     odd_labels = [None, -1, -25, -26, 10, 24, 25, INT_MIN, INT_MAX]
@@ -153,7 +154,12 @@ def vector_entries() -> list[tuple]:
         "": [1.0, None, 2.0],
         "void": [None, None],
     }
-    rows = [(name, k - 13, v) for name, vs in values.items() for k, v in enumerate(vs) if k % 97 < 90]
+    rows = [
+        (name, k - 13, v)
+        for name, vector in values.items()
+        for k, v in enumerate(vector)
+        if k % 97 < 90
+    ]
     rows += [(name, pos, 3.0) for name in ("x", "y") for pos in (LONG_MIN, LONG_MAX)]
     return rows + rows[::5] + [rows[70]] * 500
 
@@ -200,8 +206,8 @@ def tensors() -> list[tuple]:
     rows = [("float64", shape, [float(k) for k in range(math.prod(shape))]) for shape in shapes]
     rows += [(dtype, [1], [1.0]) for dtype in (None, "", "Float32", " int64")]
     rows += [("int16", shape, [1.0, 2.0]) for shape in (None, [None], [2, None], [-1, -2], [3], [])]
-    rows += [("bool", [0], None), ("bool", [0, INT_MAX, INT_MAX], []), ("bool", [INT_MAX] * 5, [1.0])]
-    rows += [("bool", [2**16, 2**16], []), ("bool", [2**16] * 4, [])]
+    rows += [("bool", [0], None), ("bool", [0, INT_MAX, INT_MAX], [])]
+    rows += [("bool", [INT_MAX] * 5, [1.0]), ("bool", [2**16] * 2, []), ("bool", [2**16] * 4, [])]
     edge_values = [None, NAN, INF, -0.0, 0.5, 2.0, 32767.0, 32768.0, -32768.0, -32769.0, 1e300]
     edge_values += [2.0**63, -(2.0**63), 2.0**63 - 1024]
     dtypes = ("bool", "int16", "int64", "float16", "float32")
@@ -216,16 +222,26 @@ def matrix_pairs() -> list[tuple]:
     broken = [(None, [1.0]), ([1, 1], None), ([1, None], [1.0]), ([1], [1.0]), ([1, 1, 1], [1.0])]
     broken += [([0, 1], []), ([-1, -1], [1.0]), ([1, 2], [1.0]), ([INT_MAX, INT_MAX], [1.0])]
     broken += [([1, 1], [value]) for value in (None, NAN, INF, -INF)]
-    pairs = [(matrix(n, m), matrix(k, p)) for n, m, k, p in [(2, 3, 3, 4), (1, 1, 1, 1), (2, 3, 2, 3)]]
+    sizes = [(2, 3, 3, 4), (1, 1, 1, 1), (2, 3, 2, 3)]
+    pairs = [(matrix(n, m), matrix(k, p)) for n, m, k, p in sizes]
     pairs += [(side, matrix(2, 2)) for side in broken] + [(matrix(1, 1), side) for side in broken]
     pairs.append((matrix(5, 1), matrix(1, 7)))
     return [(k, *left, *right) for k, (left, right) in enumerate(pairs)]
 
 
 def grid_specs() -> list[tuple]:
-    specs = [(0.0, 100.0, 0.1, 10), (0.0, 3 * math.pi, 0.1, 1), (5.0, -5.0, -0.3, 2), (1.0, 1.0, 1.0, 4)]
-    specs += [(0.0, 8192.0, 1.0, 4097), (0.0, 1.0, -1.0, 0), (0.0, 1.0, 0.0, -3), (0.0, 1.0, -0.0, 3)]
-    specs += [(0.0, 1e300, -1e-300, INT_MIN), (0.1, 1.0, 5.0, None)]
+    specs = [
+        (0.0, 100.0, 0.1, 10),
+        (0.0, 3 * math.pi, 0.1, 1),
+        (5.0, -5.0, -0.3, 2),
+        (1.0, 1.0, 1.0, 4),
+        (0.0, 8192.0, 1.0, 4097),
+        (0.0, 1.0, -1.0, 0),
+        (0.0, 1.0, 0.0, -3),
+        (0.0, 1.0, -0.0, 3),
+        (0.0, 1e300, -1e-300, INT_MIN),
+        (0.1, 1.0, 5.0, None),
+    ]
     for odd in (None, NAN, INF):
         specs += [(odd, 1.0, 0.5, 3), (0.0, odd, 0.5, 3), (0.0, 1.0, odd, 3)]
     return [(k, *spec) for k, spec in enumerate(specs)]
@@ -240,9 +256,11 @@ def images() -> list[tuple]:
     colour = [3, 32, 32]
     rows = [([1, None][k % 2], k % 3 > 0, k, *picture(*colour)) for k in range(10)]
     rows += [(1, True, 4, colour, [0] * 3072), (2, False, 4, colour, [255] * 3072)]
-    rows += [(1, split, label, *picture(*colour)) for split in (True, False) for label in (None, -1, 10)]
+    for label in (None, -1, 10):
+        rows += [(1, True, label, *picture(*colour)), (1, False, label, *picture(*colour))]
     rows += [(1, None, 3, *picture(*colour))]
-    other_shapes = [(1, 32, 32), (3, 5, 7), (3, 1, 1), (3, 1, 6), (2, 4, 1), (32, 32, 3), (3, 4), (3, 0, 4)]
+    other_shapes = [(1, 32, 32), (3, 5, 7), (3, 1, 1), (3, 1, 6), (2, 4, 1), (32, 32, 3)]
+    other_shapes += [(3, 4), (3, 0, 4)]
     rows += [(1, True, 1, *picture(*shape)) for shape in other_shapes]
     rows += [(1, True, 1, colour, [first] + [9] * 3071) for first in (None, -1, 256)]
     rows += [(1, True, 1, colour, pixels) for pixels in (None, [], [9] * 3071)]
@@ -272,6 +290,6 @@ def odd_models() -> list[tuple]:
         "three_axes": layer(1, array(3, 2, 1), array(3)),
         "scalar_weight": layer(1, array(), array(1)),
         "square_bias": layer(1, array(3, 2), array(3, 1)),
-        "unequal_kernels": layer(1, array(2, 3, 1, 1), array(2)) + layer(2, array(2, 3, 1, 1), array(2)),
+        "unequal_kernels": [row for n in (1, 2) for row in layer(n, array(2, 3, 1, 1), array(2))],
     }
     return [(name, *row) for name, rows in models.items() for row in rows]

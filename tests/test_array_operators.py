@@ -36,7 +36,8 @@ def test_lookup_by_position(spark):
 )
 def test_slices_follow_python_rules(spark, block):
     sliced = rows_of(indexing.slice_block(row_table(spark, ONE_TO_TWELVE), 4, *block))
-    assert [(pos, vals) for pos, _, vals in sliced] == list(enumerate(ONE_TO_TWELVE[block].tolist()))
+    expected = ONE_TO_TWELVE[block].tolist()
+    assert [(pos, vals) for pos, _, vals in sliced] == list(enumerate(expected))
 
 
 def test_stepped_slices_are_refused(spark):
@@ -45,7 +46,8 @@ def test_stepped_slices_are_refused(spark):
 
 
 def test_gather_takes_one_cell_per_pair(spark):
-    requests = spark.createDataFrame([(0, 0, 5, 0), (1, 0, 15, 1), (2, 0, 25, 0)], INDEX_REQUESTS.schema)
+    pairs = [(0, 0, 5, 0), (1, 0, 15, 1), (2, 0, 25, 0)]
+    requests = spark.createDataFrame(pairs, INDEX_REQUESTS.schema)
     gathered = indexing.gather_cells(row_table(spark, [[1, 2], [3, 4], [5, 6]]), requests)
     assert [v for *_, v in rows_of(gathered)] == [1, 4, 5]
 
@@ -75,7 +77,8 @@ def test_sums_and_maxima_along_each_axis(spark):
 
 
 def test_flattening_and_folding_give_the_matrix_back(spark):
-    flat = reshaping.flatten_all(row_table(spark, ONE_TO_TWELVE), 4).withColumn("vector", F.lit("x"))
+    rows = row_table(spark, ONE_TO_TWELVE)
+    flat = reshaping.flatten_all(rows, 4).withColumn("vector", F.lit("x"))
     for width in (4, 3):
         folded = [vals for *_, vals in rows_of(reshaping.fold_vectors(flat, width))]
         assert folded == ONE_TO_TWELVE.reshape(-1, width).tolist()
@@ -92,7 +95,8 @@ def test_statistics_survive_large_offsets_and_constant_columns(spark):
     noise = np.random.default_rng(0).integers(-64, 64, (500, 2)) / 16
     matrix = np.column_stack([noise + [1e9, 0], np.full(500, 0.1)])
     rows = row_table(spark, matrix)
-    covariance = np.reshape([c for *_, c in rows_of(statistics.covariance(rows, "features", 3))], (3, 3))
+    cells = rows_of(statistics.covariance(rows, "features", 3))
+    covariance = np.reshape([value for *_, value in cells], (3, 3))
     np.testing.assert_allclose(covariance[:2, :2], np.cov(noise.T, bias=True), rtol=1e-6)
     assert not covariance[2].any() and (covariance == covariance.T).all()
     means, deviations = statistics.column_moments(rows, "features")

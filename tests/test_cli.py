@@ -27,7 +27,8 @@ def test_every_job_explains_itself(job, capsys):
 
 def test_options_are_read_by_their_type():
     options = parse("scan-images --images-path in --output out --shape [1,8,8] --class-count 3")
-    assert (options["images_path"], options["shape"], options["class_count"]) == ("in", [1, 8, 8], 3)
+    assert (options["shape"], options["class_count"]) == ([1, 8, 8], 3)
+    assert options["images_path"] == "in"
     options = parse("ingest-features --delivery-path in --output out --arrived-before 2025-03-17")
     assert options["arrived_before"] == datetime(2025, 3, 17, tzinfo=UTC)
 
@@ -40,7 +41,7 @@ def test_a_missing_location_is_reported(capsys):
 
 def test_a_job_runs_where_the_workers_cannot_import_the_package(odd_dir, tmp_path, spark, output):
     root = Path(tensortables.__file__).parents[1]
-    program = f"import sys; sys.path.append({str(root)!r}); from tensortables.cli import main; main()"
+    program = f"import sys; sys.path += [{str(root)!r}]; from tensortables import cli; cli.main()"
     arguments = ["score-features", "--model", "mlp_deep", "--output", output]
     arguments += ["--features-path", FEATURE_ROWS.path(odd_dir)]
     arguments += ["--parameters-path", MODEL_PARAMS.path(odd_dir)]

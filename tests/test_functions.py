@@ -45,6 +45,12 @@ def test_dividing_integers_gives_fractions(spark):
     assert quotients == [1 / 9, 0.25, math.inf]
 
 
+def test_whole_powers_of_integers_are_exact(spark):
+    v, large = F.col("v"), 2**31 + 1
+    assert evaluate(spark, scalars.power(v, 2), v=[-3, large]) == [9, large**2]
+    assert evaluate(spark, scalars.power(v, -0.5), v=[4, 0]) == [0.5, math.inf]
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.floats(), min_size=1), st.sampled_from([2.0, -2.0, 0.3]))
 def test_remainder_has_the_sign_of_the_divisor(spark, values, divisor):
@@ -90,12 +96,14 @@ def test_all_finite_is_never_null(spark):
 
 
 def test_pick_counts_from_either_end(spark):
-    positions = [0, 2, -1, -3, 3, -4, None]
-    picked = evaluate(spark, arrays.pick(F.lit([4, 5, 6]), F.col("j")), j=pa.array(positions, "int32"))
+    positions = pa.array([0, 2, -1, -3, 3, -4, None], "int32")
+    picked = evaluate(spark, arrays.pick(F.lit([4, 5, 6]), F.col("j")), j=positions)
     assert picked == [4, 6, 6, 4, None, None, None]
 
 
-@pytest.mark.parametrize(("function", "expected"), [(arrays.argmax, np.argmax), (arrays.argmin, np.argmin)])
+@pytest.mark.parametrize(
+    ("function", "expected"), [(arrays.argmax, np.argmax), (arrays.argmin, np.argmin)]
+)
 def test_first_extreme_wins_and_nan_beats_every_number(spark, function, expected):
     lists = [[3.0, 1.0, 3.0, 1.0], [0.0, -0.0], [-0.0, 0.0], [1.0, math.nan, -5.0, math.nan]]
     assert evaluate(spark, function(F.col("v")), v=lists) == [expected(values) for values in lists]
@@ -121,6 +129,26 @@ def test_permute_refuses_what_is_not_a_permutation(spark, order):
         shapes.permute(F.col("shape"), F.col("vals"), order)
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"),
+    [
+        ((3, 3), [[3, 3], None, None]),
+        ((-1, 3), [[3, 3], None, [0, 3]]),
+        ((), [None, [], None]),
+        ((0, 5), [None, None, [0, 5]]),
+    ],
+)
+def test_reshape_needs_the_values_to_fill_the_shape(spark, sizes, expected):
+    values = [[0.0] * 9, [0.0], []]
+    assert evaluate(spark, shapes.reshape(F.col("v"), sizes), v=values) == expected
+
+
+@pytest.mark.parametrize("sizes", [(-1, -1), (-2, 3), (0, -1)])
+def test_reshape_refuses_an_ambiguous_shape(spark, sizes):
+    with pytest.raises(ValueError, match="does not determine a shape"):
+        shapes.reshape(F.col("v"), sizes)
+
+
 def test_first_failure_treats_null_as_failing_and_guards_later_rules(spark):
     v = F.col("v")
     reason = first_failure(zero=v != 0, large=1 / v > 0.1)

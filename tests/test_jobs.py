@@ -28,7 +28,12 @@ def reasons_in(quarantine) -> Counter:
             "row_id",
             {"no_features": 2, "bad_width": 3, "not_finite": 4},
         ),
-        (scoring.score_images, [IMAGES, MODEL_PARAMS], "image_id", {"bad_shape": 11, "bad_pixels": 6}),
+        (
+            scoring.score_images,
+            [IMAGES, MODEL_PARAMS],
+            "image_id",
+            {"bad_shape": 11, "bad_pixels": 6},
+        ),
         (
             arrays.increment_tensors,
             [tables.TENSORS],
@@ -63,7 +68,8 @@ def test_two_unit_network_worked_out_by_hand(spark, tmp_path, output):
     quarantine = spark.read.parquet(f"{output}/quarantine").select("pos", "reason")
     assert rows_of(quarantine) == [(1, "no_y"), (2, "no_x")]
 
-    [tied] = scoring.score_reading_pairs(spark, path, output, output_weights=scoring.HIDDEN_WEIGHTS).collect()
+    weights = scoring.HIDDEN_WEIGHTS
+    [tied] = scoring.score_reading_pairs(spark, path, output, weights, weights).collect()
     assert tied[1:3] == row[3:]
     with pytest.raises(ValueError, match="one weight for each"):
         scoring.score_reading_pairs(spark, path, output, hidden_weights=[[1, 2, 3]])
@@ -98,9 +104,10 @@ def test_moments_are_written_beside_the_scaled_rows(spark, odd_dir, output):
 def test_tensors_are_stored_in_their_own_type(spark, odd_dir, output):
     ingestion.scan_tensors(spark, tables.TENSORS.path(odd_dir), output)
     stored = {dtype: spark.read.parquet(f"{output}/{dtype}") for dtype in tensors.SPARK_TYPES}
-    element_types = [table.schema["vals"].dataType.elementType.simpleString() for table in stored.values()]
-    assert element_types == ["boolean", "smallint", "bigint", "float", "float", "double"]
-    assert rows_of(stored["bool"].select("shape", "vals")) == [([2], [True, False])]
+    element_types = ["boolean", "smallint", "bigint", "float", "float", "double"]
+    for table, element_type in zip(stored.values(), element_types, strict=True):
+        assert dict(table.dtypes)["vals"] == f"array<{element_type}>"
+    assert [vals for *_, vals in rows_of(stored["bool"])] == [[], [True, False]]
     assert [vals[1] for *_, vals in rows_of(stored["int16"])] == [0, 2, 32767, -32768]
 
 

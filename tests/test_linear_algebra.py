@@ -17,7 +17,8 @@ def cell_table(spark, matrix, spacing=1, origin=0):
 
 
 def cells_of(values, reached, spacing=1, origin=0):
-    return [(i * spacing + origin, j * spacing + origin, values[i, j]) for i, j in np.argwhere(reached)]
+    cells = np.argwhere(reached)
+    return [(i * spacing + origin, j * spacing + origin, values[i, j]) for i, j in cells]
 
 
 def random_matrix(shape, share, seed):
@@ -33,7 +34,12 @@ def test_product_worked_out_by_hand(spark, multiply):
 
 @pytest.mark.parametrize(
     ("sizes", "spacing", "origin"),
-    [((19, 23, 17), 1, -9), ((19, 23, 17), 10**9, -(10**10)), ((3, 700, 2), 1, 0), ((900, 3, 2), 1, 0)],
+    [
+        ((19, 23, 17), 1, -9),
+        ((19, 23, 17), 10**9, -(10**10)),
+        ((3, 700, 2), 1, 0),
+        ((900, 3, 2), 1, 0),
+    ],
     ids=["around zero", "far apart", "long inner axis", "tall"],
 )
 def test_tiled_product_keeps_exactly_the_cells_with_terms(spark, sizes, spacing, origin):
@@ -63,4 +69,5 @@ def test_negative_power_is_refused(spark):
 @pytest.mark.parametrize(("steps", "masses"), [(0, [4, 4, 4]), (1, [0, 1, 11]), (7, [0, 0, 12])])
 def test_mass_drains_into_a_node_without_outflow(spark, steps, masses):
     flows = cell_table(spark, [[0, 1, 3], [0, 0, 9], [0, 0, 0]])
-    assert [12 * mass for _, mass in rows_of(sparse.propagate_mass(flows, steps))] == pytest.approx(masses)
+    twelfths = [12 * mass for _, mass in rows_of(sparse.propagate_mass(flows, steps))]
+    assert twelfths == pytest.approx(masses)

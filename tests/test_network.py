@@ -38,7 +38,8 @@ def test_pooling_gradient_goes_to_the_first_maximum_and_skips_an_odd_edge():
 @pytest.mark.parametrize("offset", [0, 1000])
 def test_cross_entropy_and_its_gradient(offset):
     loss, gradient = layers.cross_entropy(np.float64([[1, 2, 3]]) + offset, np.array([2]))
-    assert [loss, *gradient[0]] == pytest.approx([0.407606, 0.090031, 0.244728, -0.334759], abs=1e-6)
+    assert loss == pytest.approx(0.407606, abs=1e-6)
+    assert gradient[0] == pytest.approx([0.090031, 0.244728, -0.334759], abs=1e-6)
 
 
 @pytest.mark.parametrize("label", [-1, 3])
@@ -69,6 +70,14 @@ def test_gradients_match_finite_differences(weight_shapes, input_shape, hidden_s
     np.testing.assert_allclose(network.loss_and_gradient(samples, labels)[1:], slopes, atol=1e-6)
 
 
+def test_a_sample_scores_the_same_to_the_last_bit_in_any_company():
+    network = Network(random_layers([(16, 25), (10, 16)], seed=0), (25,))
+    samples = np.random.default_rng(0).normal(size=(5000, 25))
+    together = network.scores(samples)
+    for part in (np.s_[:1], np.s_[3:10], np.s_[100:133], np.s_[7:4001]):
+        np.testing.assert_array_equal(network.scores(samples[part]), together[part])
+
+
 @pytest.mark.parametrize(
     ("weight_shapes", "input_shape"),
     [

@@ -24,7 +24,8 @@ def correlation(left, right) -> float:
 
 
 @pytest.mark.parametrize(
-    ("query", "cdf"), [(generators.random_uniform, float), (generators.random_normal, NormalDist().cdf)]
+    ("query", "cdf"),
+    [(generators.random_uniform, float), (generators.random_normal, NormalDist().cdf)],
 )
 def test_draws_follow_their_distribution_independently(spark, small_dir, query, cdf):
     draws = draws_of(query(spark, small_dir))
@@ -117,10 +118,13 @@ def test_distinct_estimate_of_a_full_sketch_ignores_copies_and_order(spark):
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
 def test_percentiles_lie_at_nearly_the_right_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    statement = f"SELECT vector, list(v ORDER BY v) FROM {sql_inputs.ENTRIES} WHERE isfinite(v) GROUP BY 1"
+    statement = f"""
+        SELECT vector, list(v ORDER BY v) FROM {sql_inputs.ENTRIES} WHERE isfinite(v) GROUP BY 1
+    """
     values_of = dict(zip(*run_sql(statement, data_dir).to_pydict().values()))
     rows = rows_of(reductions.approx_sorted_positions(spark, data_dir))
-    assert [row[:2] for row in rows] == [(k, p) for k in sorted(values_of) for p in (1, 25, 50, 75, 99)]
+    keys = [(vector, percent) for vector in sorted(values_of) for percent in (1, 25, 50, 75, 99)]
+    assert [row[:2] for row in rows] == keys
     for vector, percent, n, v in rows:
         ranks = 1 + np.flatnonzero(np.equal(values_of[vector], v))
         assert n == len(values_of[vector])

@@ -35,7 +35,8 @@ def test_feature_maps_of_images_of_any_size(spark, data_dir):
     expected = expected_maps(data_dir)
     assert [row[0] for row in rows] == list(expected)
     for image_id, shape, maps in rows:
-        np.testing.assert_allclose(np.reshape(maps, shape), expected[image_id], atol=1e-12, strict=True)
+        shaped = np.reshape(maps, shape)
+        np.testing.assert_allclose(shaped, expected[image_id], atol=1e-12, strict=True)
 
 
 def test_feature_map_summaries(spark, data_dir):

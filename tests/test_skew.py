@@ -98,5 +98,6 @@ def test_summary_is_broadcast_only_up_to_its_limit(spark, monkeypatch, limit, is
 def test_one_long_grid_is_expanded_by_many_tasks(spark):
     specs = spark.createDataFrame([(1, 0.0, 1e6, 1.0, 0)], GRID_SPECS.schema)
     points = grids.stepped_grids(specs)
-    assert points.agg(F.count_distinct("k"), F.count("*"), F.max("x")).first() == (1e6, 1e6, 999_999)
+    figures = points.agg(F.count_distinct("k"), F.count("*"), F.max("x")).first()
+    assert figures == (1_000_000, 1_000_000, 999_999)
     assert largest_task_share(points) < 0.25

@@ -65,7 +65,9 @@ def test_insert_keeps_the_first_row_of_each_key(spark, output):
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, output):
     table = UpsertTable(spark, output, SCHEMA, ["key"])
     table.upsert(table_of(spark, (1, "a")), 0)
-    failing = spark.range(8).selectExpr("int(id) AS key", "if(id < 7, 'b', raise_error('x')) AS value")
+    failing = spark.range(8).selectExpr(
+        "int(id) AS key", "if(id < 7, 'b', raise_error('made-up failure')) AS value"
+    )
     with pytest.raises(SparkRuntimeException):
         table.upsert(failing, 1)
     # Made-up debris, such as a killed writer would leave.
@@ -79,8 +81,10 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, output):
 def test_upserts_replace_by_key_and_reads_stay_short(spark, output, monkeypatch):
     monkeypatch.setattr(versioned, "VERSIONS_PER_SNAPSHOT", 3)
     table = UpsertTable(spark, output, SCHEMA, ["key"])
-    for version, row in [(0, (1, "a")), (1, (2, "b")), (1, (2, "again")), (4, (2, "c")), (5, (3, "d"))]:
+    upserts = [(0, (1, "a")), (1, (2, "b")), (1, (2, "again")), (4, (2, "c")), (5, (3, "d"))]
+    for version, row in upserts:
         table.upsert(table_of(spark, row), version)
     assert rows_of(table.read(as_of=3)) == [(1, "a"), (2, "b")]
     assert rows_of(table.read()) == [(1, "a"), (2, "c"), (3, "d")]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=4", "version=5"}
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"version=4", "version=5"}

@@ -39,8 +39,8 @@ def assert_close(actual, expected):
 
 
 def accuracy(predictions) -> float:
-    judged = predictions.where(labels.has_class())
-    return judged.where("predicted = label").count() / judged.count()
+    labelled = predictions.where(labels.has_class())
+    return labelled.where("predicted = label").count() / labelled.count()
 
 
 def trained_by_hand(data_dir, epochs, rate=0.01):
@@ -120,7 +120,8 @@ def test_resuming_skips_finished_epochs_and_redoes_a_half_written_one(spark, tin
     assert train(epochs=4, should_stop=lambda step: step.epoch == 3) is None
     # A made-up crash while saving epoch 3: its folder has a file, but no mark of success.
     saves = Path(output, "epochs")
-    shutil.copytree(saves / "version=1", saves / "version=3", ignore=shutil.ignore_patterns("*SUCC*"))
+    shutil.copytree(saves / "version=1", saves / "version=3")
+    (saves / "version=3" / "_SUCCESS").unlink()
 
     steps = []
     model = train(epochs=4, should_stop=steps.append)
@@ -138,7 +139,8 @@ def test_stored_steps_are_taken_once_and_in_order(spark, tiny_dir, output):
     for step in (1, 1, 2, 1):
         table = take(step)
     rows = textbook.features(tiny_dir, textbook.TRAINING)
-    expected = after_full_steps(textbook.model(tiny_dir, "linear"), rows.values, rows.labels, 2, 0.01)
+    start = textbook.model(tiny_dir, "linear")
+    expected = after_full_steps(start, rows.values, rows.labels, 2, 0.01)
     actual = textbook.arrays_of(table.where("model = 'linear'").collect())
     assert_close(textbook.flat(actual), textbook.flat(expected))
     others = "model != 'linear'"
@@ -160,7 +162,8 @@ def test_rate_sweep_writes_the_best_model(spark, data_dir, output):
     best = np.argmin([row[3] for row in expected])
     expected[best][-1] = True
     assert_close(rows_of(dense_training.sweep_rates(spark, *inputs(data_dir), output)), expected)
-    assert_close(textbook.flat(written_model(spark, f"{output}/model")), textbook.flat(models[best]))
+    written = written_model(spark, f"{output}/model")
+    assert_close(textbook.flat(written), textbook.flat(models[best]))
 
 
 def fitted_per_source(data_dir, steps):
@@ -188,7 +191,9 @@ def test_each_source_gets_its_own_model(spark, data_dir, output):
 def test_sources_too_large_for_one_task_train_to_the_same_model(spark, odd_dir):
     rows = features.load_usable(spark, odd_dir, labels.is_training())
     start = load_dense(MODEL_PARAMS.load(spark, odd_dir), "linear")
-    fitted = train_per_group(rows, "source_id", "row_id", "features", start, 3, 0.01, values_per_task=75)
+    fitted = train_per_group(
+        rows, "source_id", "row_id", "features", start, steps=3, rate=0.01, values_per_task=75
+    )
     row_of = {row.source_id: row for row in fitted.collect()}
     for source, figures, model in fitted_per_source(odd_dir, 3):
         row = row_of.pop(source)
@@ -208,8 +213,10 @@ def test_only_training_rows_shape_the_feature_classifier(spark, odd_dir, tmp_pat
     training_only = str(tmp_path / "training")
     FEATURE_ROWS.load(spark, odd_dir).where(labels.is_training()).write.parquet(training_only)
     for name, path in [("alone", training_only), ("among_others", FEATURE_ROWS.path(odd_dir))]:
-        predictions = dense_training.fit_feature_classifier(spark, path, f"{tmp_path}/{name}", epochs=1)
-    alone, model = (written_model(spark, f"{tmp_path}/{n}/model") for n in ("alone", "among_others"))
+        output = f"{tmp_path}/{name}"
+        predictions = dense_training.fit_feature_classifier(spark, path, output, epochs=1)
+    alone = written_model(spark, f"{tmp_path}/alone/model")
+    model = written_model(spark, f"{tmp_path}/among_others/model")
     assert_close(textbook.flat(model), textbook.flat(alone))
     others = textbook.features(odd_dir, f"({textbook.TRAINING}) IS NOT TRUE")
     expected = textbook.dense_scores(model, others.values).argmax(axis=1)
@@ -245,7 +252,8 @@ def test_image_classifier_resumes_and_takes_other_class_counts(spark, odd_dir, t
     train("unbroken")
     assert train("resumed", should_stop=lambda step: step.epoch == 2) is None
     predictions = train("resumed")
-    unbroken, model = (written_model(spark, f"{tmp_path}/{n}/model") for n in ("unbroken", "resumed"))
+    unbroken = written_model(spark, f"{tmp_path}/unbroken/model")
+    model = written_model(spark, f"{tmp_path}/resumed/model")
     np.testing.assert_allclose(textbook.flat(model), textbook.flat(unbroken), atol=1e-6)
     assert model[-1].shape == (11,)
 
@@ -273,7 +281,9 @@ def test_no_samples_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize(("query", "model"), [(training.train_resume, "mlp"), (training.cnn_sgd_epoch, "cnn")])
+@pytest.mark.parametrize(
+    ("query", "model"), [(training.train_resume, "mlp"), (training.cnn_sgd_epoch, "cnn")]
+)
 def test_no_samples_leave_the_model_unchanged(spark, empty_dir, query, model):
     stored = textbook.flat(textbook.model(empty_dir, model))
     np.testing.assert_array_equal(textbook.flat_column(query(spark, empty_dir), "v"), stored)

@@ -19,7 +19,8 @@ class Samples(NamedTuple):
 
 
 def features(data_dir: str, where: str = "true") -> Samples:
-    return _samples(data_dir, f"row_id, features, label, source_id FROM {sql_inputs.FEATURES}", where)
+    columns = f"row_id, features, label, source_id FROM {sql_inputs.FEATURES}"
+    return _samples(data_dir, columns, where)
 
 
 def images(data_dir: str, where: str = "true") -> Samples:
