@@ -1,7 +1,7 @@
 """Jobs that train dense networks on feature rows. Models are written as parameter tables."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from tensortables.networks import batches, scoring, training
 from tensortables.networks.grouped import train_per_group
 from tensortables.networks.network import Network, random_layers
 from tensortables.networks.parameters import load_dense, parameter_table, unflatten
-from tensortables.networks.resuming import ResumableRun
-from tensortables.networks.training import EPOCHS, RATE, Step
+from tensortables.networks.resuming import ResumableRun, ShouldStop
+from tensortables.networks.training import EPOCHS, RATE
 from tensortables.sources import features, labels
 from tensortables.sources.storage import cut_lineage, small_table, write_table, write_tables
 from tensortables.sources.tables import FEATURE_ROWS, MODEL_PARAMS
@@ -36,7 +36,7 @@ def train_dense(
     Returns (epoch, running_loss, end_loss): the mean loss during each epoch and after it.
     """
     network = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
-    rows = _training_rows(spark, features_path, network)
+    rows = _training_rows(spark, features_path, network.n_outputs)
     data = batches.in_stored_order(rows, "row_id", _batch_size(batch_size))
     with batches.staged(data.rows, "features", data.sizes(), network) as staged:
         steps = training.descend(network, staged, range(1, epochs + 1), rate)
@@ -60,18 +60,20 @@ def train_dense_resumably(
     epochs: int = EPOCHS,
     batch_size: int | None = None,
     rate: float = RATE,
+    class_count: int = labels.CLASS_COUNT,
     *,
-    should_stop: Callable[[Step], bool] | None = None,
+    should_stop: ShouldStop | None = None,
 ) -> DataFrame | None:
     """Train like ``train_dense``, but save every epoch and resume from the saves in ``output``.
 
     Returns the written model, or None if ``should_stop`` ended the run early.
     """
-    start = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
-    rows = _training_rows(spark, features_path, start)
+    rows = _training_rows(spark, features_path, class_count)
     data = batches.in_stored_order(rows, "row_id", _batch_size(batch_size))
-    run = ResumableRun(f"{output}/epochs", model, data, "features", rate)
-    trained = run.train(start, epochs, should_stop)
+    run = ResumableRun(f"{output}/epochs", model, load_dense, data, "features", rate)
+    trained = run.train(
+        lambda: load_dense(MODEL_PARAMS.read(spark, parameters_path), model), epochs, should_stop
+    )
     if trained is None:
         return None
     return write_table(parameter_table(spark, trained, model), f"{output}/model")
@@ -100,7 +102,7 @@ def step_stored_model(
     if step == due:
         current = table.read().where(F.col("model") == model)
         network = load_dense(current, model)
-        rows = _training_rows(spark, features_path, network)
+        rows = _training_rows(spark, features_path, network.n_outputs)
         gradients = training.gradient_table(rows, "features", network)
         table.upsert(training.apply_gradients(current, gradients, rate), step)
     return table.read()
@@ -187,7 +189,7 @@ def fit_feature_classifier(
     """
     shapes = [(hidden_width, features.WIDTH), (class_count, hidden_width)]
     start = Network(random_layers(shapes, seed), (features.WIDTH,))
-    rows = _training_rows(spark, features_path, start)
+    rows = _training_rows(spark, features_path, class_count)
     data = batches.in_shuffled_order(rows, "row_id", _batch_size(batch_size), seed)
     with batches.staged(data.rows, "features", data.sizes(), start) as staged:
         fitted = training.fit_standardized(start, staged, epochs, rate, momentum)
@@ -203,8 +205,8 @@ def _usable_rows(spark: SparkSession, features_path: str, wanted: Column) -> Dat
     return features.usable(FEATURE_ROWS.read(spark, features_path).where(wanted))
 
 
-def _training_rows(spark: SparkSession, features_path: str, network: Network) -> DataFrame:
-    rows = _usable_rows(spark, features_path, labels.is_training(network.n_outputs))
+def _training_rows(spark: SparkSession, features_path: str, class_count: int) -> DataFrame:
+    rows = _usable_rows(spark, features_path, labels.is_training(class_count))
     return rows.select("row_id", "features", "label")
 
 

@@ -1,7 +1,6 @@
 """Jobs that train the convolutional image classifier. Models are written as parameter tables."""
 
 import math
-from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -13,9 +12,9 @@ from tensortables.jobs.scoring import classify_images
 from tensortables.networks import batches, scoring, training
 from tensortables.networks.network import Network, random_layers
 from tensortables.networks.parameters import load_convolutional, parameter_table
-from tensortables.networks.resuming import ResumableRun
-from tensortables.networks.training import EPOCHS, RATE, Step
-from tensortables.operators.partitioning import spread
+from tensortables.networks.resuming import ResumableRun, ShouldStop
+from tensortables.networks.training import EPOCHS, RATE
+from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import images, labels
 from tensortables.sources.storage import write_table, write_tables
 from tensortables.sources.tables import IMAGES, MODEL_PARAMS
@@ -33,7 +32,7 @@ def train_image_classifier(
     epochs: int = EPOCHS,
     rate: float = RATE,
     *,
-    should_stop: Callable[[Step], bool] | None = None,
+    should_stop: ShouldStop | None = None,
 ) -> DataFrame | None:
     """Train all layers of a stored model, and classify the test images with the result.
 
@@ -41,16 +40,27 @@ def train_image_classifier(
     another class count. Every epoch is saved, and a rerun resumes from the saves in ``output``.
     Returns (image_id, label, predicted), or None if ``should_stop`` ended the run early.
     """
-    stored = load_convolutional(MODEL_PARAMS.read(spark, parameters_path), model)
-    start = _with_class_count(stored, class_count, seed)
+
+    def start() -> Network:
+        stored = load_convolutional(MODEL_PARAMS.read(spark, parameters_path), model)
+        return _with_class_count(stored, class_count, seed)
+
     raw = IMAGES.read(spark, images_path)
     label_is_fine = labels.has_class(class_count) | ~F.col("is_train").eqNullSafe(True)
     reason = F.coalesce(images.defect(), first_failure(bad_label=label_is_fine))
     write_table(images.rejected(raw, reason), f"{output}/quarantine")
 
     size = batch_size if batch_size is not None else _default_batch_size
-    data = batches.in_shuffled_order(_training_images(raw, start), "image_id", size, seed)
-    run = ResumableRun(f"{output}/epochs", model, data, "pixels", rate, seed, np.float32)
+    run = ResumableRun(
+        folder=f"{output}/epochs",
+        model=model,
+        load=load_convolutional,
+        data=batches.in_shuffled_order(_training_images(raw, class_count), "image_id", size, seed),
+        samples="pixels",
+        rate=rate,
+        precision=np.float32,
+        other_settings={"seed": seed, "classes": class_count},
+    )
     trained = run.train(start, epochs, should_stop)
     if trained is None:
         return None
@@ -74,9 +84,9 @@ def train_one_image_epoch(
 ) -> DataFrame:
     """Run one repeatable epoch, in ``image_id`` order and double precision; return the model."""
     network = load_convolutional(MODEL_PARAMS.read(spark, parameters_path), model)
-    rows = _training_images(IMAGES.read(spark, images_path), network)
+    rows = _training_images(IMAGES.read(spark, images_path), network.n_outputs)
     data = batches.in_stored_order(rows, "image_id", batches.split_into(batch_count))
-    with batches.staged(data.rows, "pixels", data.sizes(), network) as staged:
+    with batches.staged(data.rows, "pixels", data.sizes(), network, cache=False) as staged:
         for step in training.descend(network, staged, [1], rate):
             network = step.network
     return write_table(parameter_table(spark, network, model), f"{output}/model")
@@ -103,7 +113,8 @@ def train_classifier_head(
     body = replace(stored, layers=tuple(layer for layer in stored.layers if layer.is_convolution))
     head = Network(stored.layers[len(body.layers) :], (body.n_outputs,), hidden_sigmoid=False)
 
-    extracted = spread(images.usable(IMAGES.read(spark, images_path))).select(
+    raw = IMAGES.read(spark, images_path)
+    extracted = spread_if_small(images.usable(raw), raw).select(
         "image_id",
         "is_train",
         "label",
@@ -125,8 +136,8 @@ def train_classifier_head(
     )["predictions"]
 
 
-def _training_images(raw: DataFrame, network: Network) -> DataFrame:
-    rows = images.usable(raw.where(labels.is_training(network.n_outputs)), network.input_shape)
+def _training_images(raw: DataFrame, class_count: int) -> DataFrame:
+    rows = images.usable(raw.where(labels.is_training(class_count)))
     return rows.select("image_id", "pixels", "label")
 
 

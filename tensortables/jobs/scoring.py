@@ -11,7 +11,7 @@ from tensortables.networks import scoring
 from tensortables.networks.network import Network
 from tensortables.networks.parameters import load_convolutional, load_dense
 from tensortables.operators.joins import align_vectors
-from tensortables.operators.partitioning import spread_scan
+from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import features, images
 from tensortables.sources.storage import write_tables
 from tensortables.sources.tables import FEATURE_ROWS, IMAGES, MODEL_PARAMS, VECTOR_ENTRIES
@@ -68,7 +68,7 @@ def classify_images(raw: DataFrame, network: Network) -> DataFrame:
     Images are scored where they are read and copies are dropped afterwards, which shuffles a few
     numbers per image instead of thousands.
     """
-    usable = spread_scan(images.usable_with_copies(raw, network.input_shape))
+    usable = spread_if_small(images.usable_with_copies(raw, network.input_shape), raw)
     classified = scoring.classify(usable, scoring.raw_scores(network, "pixels"))
     return classified.drop("pixels").dropDuplicates(["image_id"])
 

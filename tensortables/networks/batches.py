@@ -123,12 +123,13 @@ def in_shuffled_order(
 
 @contextmanager
 def staged(
-    rows: DataFrame, samples: str, sizes: Mapping[int, int], network: Network
+    rows: DataFrame, samples: str, sizes: Mapping[int, int], network: Network, cache: bool = True
 ) -> Iterator[list[Batch]]:
     """Stage rows for a network, and yield their batches in the order of ``sizes``.
 
     The rows need the columns ``batch``, ``label``, ``samples`` and an evenly spread whole number
-    ``slot``. ``sizes`` gives each batch's row count. The staged files go when the block ends.
+    ``slot``. ``sizes`` gives each batch's row count. Batches that are read only once need no
+    ``cache``. The staged files are removed when the block ends.
     """
     spark = rows.sparkSession
     if not sizes:
@@ -155,8 +156,9 @@ def staged(
         write_table(blocks, folder, ["batch"])
         batches = []
         for number, size in sizes.items():
-            stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/batch={number}").persist()
-            cached.callback(stored.unpersist)
+            stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/batch={number}")
+            if cache:
+                cached.callback(stored.persist().unpersist)
             batches.append(Batch(stored, size))
         yield batches
 

@@ -1,8 +1,8 @@
 """Training runs that save every epoch and carry on after a stop."""
 
 import json
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tensortables.networks.batches import Batched, staged
 from tensortables.networks.network import Network
-from tensortables.networks.parameters import load_layers, parameter_table
+from tensortables.networks.parameters import parameter_table
 from tensortables.networks.training import Step, descend
 from tensortables.sources.storage import in_background
 from tensortables.sources.tables import MODEL_PARAMS
@@ -19,6 +19,8 @@ from tensortables.sources.versioned import VersionedTable
 
 _SAVE_SCHEMA = f"{MODEL_PARAMS.schema}, epoch int, mean_loss double, settings string"
 
+ShouldStop = Callable[[Step], bool]
+
 
 @dataclass(frozen=True)
 class ResumableRun:
@@ -26,25 +28,28 @@ class ResumableRun:
 
     An epoch's save counts only once it is complete, so a run that dies while saving repeats that
     one epoch. Saves made with other settings are refused rather than mixed into this run.
+    ``load`` turns a saved parameter table and the model's name back into a network.
     """
 
     folder: str
     model: str
+    load: Callable[[DataFrame, str], Network]
     data: Batched
     samples: str
     rate: float
-    seed: int | None = None
     precision: type = np.float64
+    other_settings: Mapping[str, int] = field(default_factory=dict)
 
     def train(
-        self, start: Network, epochs: int, should_stop: Callable[[Step], bool] | None = None
+        self, start: Callable[[], Network], epochs: int, should_stop: ShouldStop | None = None
     ) -> Network | None:
         """Run the epochs that are not saved yet and return the trained network.
 
-        ``should_stop`` is asked after every batch, for instance to heed a deadline. If it ends the
-        run, the result is None.
+        ``start`` is called only if nothing is saved. ``should_stop`` is asked after every batch,
+        for instance to heed a deadline; if it ends the run, the result is None.
         """
-        finished, network = self._restore(start, epochs)
+        finished = max((epoch for epoch in self._saves.versions() if epoch <= epochs), default=0)
+        network = self._restore(finished) if finished else start()
         if finished == epochs:
             return network
         remaining = range(finished + 1, epochs + 1)
@@ -70,7 +75,7 @@ class ResumableRun:
 
     @property
     def _settings(self) -> str:
-        settings = {"model": self.model, "rate": self.rate, "seed": self.seed}
+        settings = {"model": self.model, "rate": self.rate, **self.other_settings}
         return json.dumps(settings | {"rows": self.data.n_rows, "batch": self.data.batch_size})
 
     def _save(self, step: Step) -> None:
@@ -79,13 +84,9 @@ class ResumableRun:
         save = parameters.withColumns({name: F.lit(value) for name, value in progress.items()})
         self._saves.commit(save, step.epoch)
 
-    def _restore(self, start: Network, epochs: int) -> tuple[int, Network]:
-        finished = max((epoch for epoch in self._saves.versions() if epoch <= epochs), default=0)
-        if not finished:
-            return 0, start
-        save = self._saves.read_versions([finished])
+    def _restore(self, epoch: int) -> Network:
+        save = self._saves.read_versions([epoch])
         settings = save.select("settings").first().settings
         if settings != self._settings:
             raise ValueError(f"{self.folder} holds a run with {settings}, not {self._settings}")
-        [layers] = load_layers(save, self.model)
-        return finished, replace(start, layers=layers)
+        return self.load(save, self.model)

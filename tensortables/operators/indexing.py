@@ -79,9 +79,13 @@ def gather_cells(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def mask_filter(entries: DataFrame, mask: Column) -> DataFrame:
-    """Keep the vector entries that pass the mask; ``new_pos`` closes up the gaps, in order."""
-    kept = number_groups(entries.where(mask), "new_pos", ["vector"], ["pos"])
-    return kept.select("vector", "new_pos", "pos", "v")
+    """Keep the vector entries that pass the mask; ``new_pos`` closes up the gaps, in order.
+
+    Copies are ignored. They are dropped after the mask, so that the mask reaches the scan.
+    """
+    kept = entries.where(mask).dropDuplicates(["vector", "pos"])
+    numbered = number_groups(kept, "new_pos", ["vector"], ["pos"])
+    return numbered.select("vector", "new_pos", "pos", "v")
 
 
 def _clip(positions: slice, length: int) -> tuple[int, int]:

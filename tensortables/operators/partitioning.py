@@ -21,19 +21,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out evenly before costly work, which Spark would size by their bytes alone."""
-    spark = rows.sparkSession
-    return rows.repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+def spread_if_small(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Give every core a share of the rows before costly work, if they come from a small scan.
 
-
-def spread_scan(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan that costly work will follow.
-
-    A scan that already has a partition for each core is returned as it is, without a shuffle.
+    Spark sizes tasks by bytes, so it would leave most cores idle. Rows from a scan that has a
+    partition for each core are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if scan.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 @dataclass(frozen=True)

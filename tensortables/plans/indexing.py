@@ -9,7 +9,7 @@ from tensortables.operators import indexing, ordering
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, vectors
 from tensortables.sources.storage import fresh_path
-from tensortables.sources.tables import CELL_PATCHES, FEATURE_ROWS, INDEX_REQUESTS
+from tensortables.sources.tables import CELL_PATCHES, FEATURE_ROWS, INDEX_REQUESTS, VECTOR_ENTRIES
 
 PROBED_CELLS = ((0, 0), (0, 1), (1, 1), (2, 3), (1, -1), (-1, -1), (2000, 5), (-2000, 5))
 
@@ -86,7 +86,7 @@ FROM index_requests LEFT JOIN {sql.FEATURES} USING (row_id)
 def mask_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the vector entries strictly between 2 and 8, closed up in their original order."""
     mask = scalars.greater(F.col("v"), 2.0) & scalars.less(F.col("v"), 8.0)
-    return indexing.mask_filter(vectors.load_known(spark, data_dir), mask)
+    return indexing.mask_filter(VECTOR_ENTRIES.load(spark, data_dir), mask)
 
 
 MASK_FILTER_SQL = f"""

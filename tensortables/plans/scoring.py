@@ -13,7 +13,7 @@ from tensortables.networks import scoring
 from tensortables.networks.network import Layer, Network
 from tensortables.networks.parameters import load_convolutional, load_dense, load_layers
 from tensortables.operators import images as image_operators
-from tensortables.operators.partitioning import spread, spread_scan
+from tensortables.operators.partitioning import spread_if_small
 from tensortables.operators.sampling import draw_exactly
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, images, labels
@@ -203,7 +203,8 @@ JOIN {sql.scored(sql.PATCHED_FEATURES, "mlp", 2, final_sigmoid=True)} new USING
 def conv2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the feature maps that the first stored convolution draws from each colour image."""
     [(first_layer, *_)] = load_layers(MODEL_PARAMS.load(spark, data_dir), "cnn")
-    usable = spread_scan(images.usable_with_copies(IMAGES.load(spark, data_dir), shape=None))
+    raw = IMAGES.load(spark, data_dir)
+    usable = spread_if_small(images.usable_with_copies(raw, shape=None), raw)
     summaries = image_operators.feature_map_summaries(usable, first_layer)
     per_channel = F.posexplode(F.arrays_zip("abs_sum", "peak", "top_right", "centre"))
     return (
@@ -251,9 +252,12 @@ def cnn_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cnn_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the convolutional network's training loss from one image in twenty, 100 at least."""
     network = load_convolutional(MODEL_PARAMS.load(spark, data_dir), "cnn")
-    training = images.usable(IMAGES.load(spark, data_dir).where(labels.is_training()))
-    drawn, n = draw_exactly(training, "image_id", lambda n: max(math.ceil(n / 20), 100), seed=42)
-    return spread(drawn).withColumn("scores", scoring.raw_scores(network, "pixels")).agg(
+    raw = IMAGES.load(spark, data_dir).where(labels.is_training())
+    drawn, n = draw_exactly(
+        images.usable(raw), "image_id", size=lambda n: max(math.ceil(n / 20), 100), seed=42
+    )
+    scored = spread_if_small(drawn, raw).withColumn("scores", scoring.raw_scores(network, "pixels"))
+    return scored.agg(
         F.lit(n).cast("bigint").alias("n"),
         F.count("*").alias("n_sampled"),
         F.avg(scoring.loss()).alias("mean_loss"),

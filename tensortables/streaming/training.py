@@ -48,7 +48,7 @@ def follow_training(
             network, taken = load_dense(saved, model), saved.select("steps").first().steps
         sizes = dict(sorted(rows.groupBy("batch").count().collect()))
         log = []
-        with staged(rows, "features", sizes, network) as deliveries:
+        with staged(rows, "features", sizes, network, cache=False) as deliveries:
             for day, step in zip(sizes, descend(network, deliveries, [1], rate)):
                 network = step.network
                 log.append((taken + step.batch, _DAY_ZERO + timedelta(day), sizes[day], step.loss))

@@ -114,10 +114,12 @@ def test_stopped_and_resumed_run_equals_an_unbroken_one(spark, odd_dir):
 
 
 def test_resuming_skips_finished_epochs_and_redoes_a_half_written_one(spark, tiny_dir, output):
-    def train(**options):
-        return dense_training.train_dense_resumably(spark, *inputs(tiny_dir), output, **options)
+    features_path, parameters_path = inputs(tiny_dir)
 
-    assert train(epochs=4, should_stop=lambda step: step.epoch == 3) is None
+    def train(start="not needed once there are saves", **options):
+        return dense_training.train_dense_resumably(spark, features_path, start, output, **options)
+
+    assert train(parameters_path, epochs=4, should_stop=lambda step: step.epoch == 3) is None
     # A made-up crash while saving epoch 3: its folder has a file, but no mark of success.
     saves = Path(output, "epochs")
     shutil.copytree(saves / "version=1", saves / "version=3")
