@@ -18,6 +18,7 @@ from tensortables.jobs import (
     ingestion,
     matrices,
     patches,
+    queries,
     scoring,
 )
 from tensortables.streaming import features as feature_streams
@@ -41,6 +42,7 @@ JOBS = (
     patches.refresh_scores,
     scoring.score_features,
     scoring.score_images,
+    scoring.extract_feature_maps,
     scoring.score_reading_pairs,
     dense_training.train_dense,
     dense_training.train_dense_resumably,
@@ -56,6 +58,7 @@ JOBS = (
     feature_streams.follow_column_totals,
     patch_streams.follow_patches,
     training_streams.follow_training,
+    queries.run_query,
 )
 
 
@@ -63,8 +66,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    builder = SparkSession.builder.appName(f"tensortables {job.__name__}")
-    job(builder.config("spark.ui.enabled", "false").getOrCreate(), **options)
+    spark = (
+        SparkSession.builder.appName(f"tensortables {job.__name__}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+    with spark:
+        job(spark, **options)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,7 +9,8 @@ from tensortables.functions.checks import first_failure
 from tensortables.functions.scalars import is_finite
 from tensortables.networks import scoring
 from tensortables.networks.network import Network
-from tensortables.networks.parameters import load_convolutional, load_dense
+from tensortables.networks.parameters import load_convolutional, load_dense, load_layers
+from tensortables.operators.images import feature_maps, fits_layer
 from tensortables.operators.joins import align_vectors
 from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import features, images
@@ -62,6 +63,20 @@ def score_images(
     )["scores"]
 
 
+def extract_feature_maps(
+    spark: SparkSession, images_path: str, parameters_path: str, output: str, model: str = "cnn"
+) -> DataFrame:
+    """Write the maps that a model's first convolution draws from each image, of whatever size."""
+    [(layer, *_)] = load_layers(MODEL_PARAMS.read(spark, parameters_path), model)
+    raw = IMAGES.read(spark, images_path)
+    reason = F.coalesce(images.defect(shape=None), first_failure(bad_channels=fits_layer(layer)))
+    return write_tables(
+        output,
+        maps=feature_maps(spread_if_small(images.usable(raw, shape=None), raw), layer),
+        quarantine=images.rejected(raw, reason),
+    )["maps"]
+
+
 def classify_images(raw: DataFrame, network: Network) -> DataFrame:
     """Classify each usable image of a raw table once, replacing its pixels by its scores.
 

@@ -38,7 +38,7 @@ _TASK_MULTIPLICATIONS = 200_000_000
 _SAMPLE_OVERHEAD = 2_000
 
 # No task, and no fetch, takes in more than this many partial sums.
-_FAN_IN = 64
+_FAN_IN = 32
 
 _SUM_SCHEMA = StructType([StructField("total", BinaryType())])
 

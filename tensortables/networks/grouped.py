@@ -68,10 +68,11 @@ def _train_in_one_task(keyed: DataFrame, start: Network, steps: int, rate: float
     def fit(members: pa.Table) -> pa.Table:
         values, labels = to_matrix(members["sample"], start.n_inputs), members["label"].to_numpy()
         parameters = start.flat()
-        before = means = start.loss_and_gradient(values, labels) / len(labels)
+        network = start.with_flat(parameters)
+        before = means = network.loss_and_gradient(values, labels) / len(labels)
         for _ in range(steps):
-            parameters = parameters - rate * means[1:]
-            means = start.with_flat(parameters).loss_and_gradient(values, labels) / len(labels)
+            parameters -= rate * means[1:]
+            means = network.loss_and_gradient(values, labels) / len(labels)
         return pa.table(
             {
                 "key": members["key"][:1],

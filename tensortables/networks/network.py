@@ -9,8 +9,8 @@ import numpy as np
 
 from tensortables.networks import layers as formulas
 
-# Every task receives a copy of the parameters, so their number is capped (64 MiB of doubles).
-MAX_PARAMETERS = 8 * 1024 * 1024
+# Every task receives a copy of the parameters, so their number is capped (16 MiB of doubles).
+MAX_PARAMETERS = 2 * 1024 * 1024
 
 # Input values per pass. This keeps the activations in the processor's cache: 16 small images.
 VALUES_PER_PASS = 16 * 3 * 32 * 32
@@ -82,7 +82,7 @@ class Network:
         return np.concatenate([array.ravel() for layer in self.layers for array in layer])
 
     def with_flat(self, values: np.ndarray) -> "Network":
-        """Return this architecture with other parameters; it computes in their precision."""
+        """Return this architecture as a view of other parameters, computing in their precision."""
         shaped = []
         for _, _, array in self.named_arrays():
             shaped.append(values[: array.size].reshape(array.shape))

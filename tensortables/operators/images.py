@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.functions.forward import from_matrix, to_matrix
@@ -18,6 +18,13 @@ from tensortables.networks.network import VALUES_PER_PASS, Layer
 from tensortables.sources.images import BRIGHTEST
 
 
+def fits_layer(layer: Layer) -> Column:
+    """Whether an image has as many channels as a convolution takes."""
+    if not layer.is_convolution:
+        raise ValueError("the layer's weight must be shaped (out, in, k, k)")
+    return F.get("shape", 0) == layer.weight.shape[1]
+
+
 def feature_maps(images: DataFrame, layer: Layer) -> DataFrame:
     """Convolve each image that has the layer's input channels: (image_id, shape, maps).
 
@@ -29,7 +36,7 @@ def feature_maps(images: DataFrame, layer: Layer) -> DataFrame:
         return {"image_id": ids, "shape": _shape_column(maps), "maps": from_matrix(maps)}
 
     schema = "image_id bigint, shape array<int>, maps array<double>"
-    return _map_blocks(_fitting(images, layer), convolve, schema)
+    return _map_blocks(images.where(fits_layer(layer)), convolve, schema)
 
 
 def feature_map_summaries(images: DataFrame, layer: Layer) -> DataFrame:
@@ -53,7 +60,7 @@ def feature_map_summaries(images: DataFrame, layer: Layer) -> DataFrame:
         "image_id bigint, abs_sum array<double>, peak array<double>, top_right array<double>, "
         "centre array<double>"
     )
-    return _map_blocks(_fitting(images, layer), summarise, schema)
+    return _map_blocks(images.where(fits_layer(layer)), summarise, schema)
 
 
 def max_pool(images: DataFrame) -> DataFrame:
@@ -84,12 +91,6 @@ def _map_blocks(images: DataFrame, transform: Callable, schema: str) -> DataFram
     return images.select("image_id", "shape", "pixels").mapInArrow(run, schema)
 
 
-def _fitting(images: DataFrame, layer: Layer) -> DataFrame:
-    if not layer.is_convolution:
-        raise ValueError("the layer's weight must be shaped (out, in, k, k)")
-    return images.where(F.get("shape", 0) == layer.weight.shape[1])
-
-
 def _convolved(block: np.ndarray, layer: Layer) -> np.ndarray:
     maps = layers.convolution(layers.to_image_layout(block / BRIGHTEST), *layer)[0]
     return layers.from_image_layout(maps)

@@ -2,7 +2,8 @@
 
 A patch overwrites ('set') or adds to ('add') one element. Patches act in order of ``issued_at``,
 then ``patch_id``. A cell's history thus reduces to its last overwrite plus the additions after
-it. Both are combinable aggregates, so even a cell with most of the log is never sorted.
+it. Both are combinable aggregates, so even a cell with most of the log is reduced by
+many tasks.
 """
 
 from pyspark.sql import Column, DataFrame

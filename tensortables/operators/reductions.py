@@ -1,7 +1,7 @@
-"""Reductions along an axis, for row tables, long vectors and sparse matrices.
+"""Reductions along an axis, for row tables, long vectors and tensor tables.
 
 Results name their axis in ``per``: 'row', 'column' or 'all'. Every reduction is a combinable
-aggregate, so a very long row, column or vector is reduced in the tasks that read it.
+aggregate, so a very long column or vector is reduced in the tasks that read it.
 """
 
 from collections.abc import Callable
@@ -10,12 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.functions import arrays, scalars
-from tensortables.operators.joins import attach_summary
 from tensortables.operators.numbering import number_table
 
-# Positions per occupancy mask; half a long, so that mask arithmetic cannot overflow.
-_MASK_BITS = 32
-
 
 def sum_axes(rows: DataFrame, width: int) -> DataFrame:
     """Total a row table by row (``idx`` is the ``row_id``), by column and as a whole."""
@@ -106,49 +102,6 @@ def any_all_true(entries: DataFrame) -> DataFrame:
     )
 
 
-def sparse_mean_axes(cells: DataFrame) -> DataFrame:
-    """Average each matrix by occupied row, by occupied column and whole; absent cells count as 0.
-
-    A matrix reaches from index 0 to its last occupied row and column.
-    """
-    cells = _from_origin(cells)
-    totals = (
-        cells.groupingSets([("matrix", "i"), ("matrix", "j"), ("matrix",)], "matrix", "i", "j")
-        .agg(F.sum("v").alias("total"))
-        .withColumn("idx", F.coalesce("i", "j", F.lit(0)))
-    )
-    is_row, is_column = F.col("i").isNotNull(), F.col("j").isNotNull()
-    height, width = F.col("last_i") + 1.0, F.col("last_j") + 1.0
-    n_cells = F.when(is_row, width).when(is_column, height).otherwise(height * width)
-    return attach_summary(totals, _last_indices(cells), ["matrix"], "idx").select(
-        "matrix",
-        F.when(is_row, "row").when(is_column, "column").otherwise("all").alias("per"),
-        "idx",
-        (F.col("total") / n_cells).alias("mean"),
-    )
-
-
-def sparse_argmin_axes(cells: DataFrame) -> DataFrame:
-    """Locate the first minimum of each occupied row and column, where an absent cell is a 0.
-
-    A matrix reaches from index 0 to its last occupied row and column. Copies are ignored.
-    """
-    cells = _from_origin(cells)
-    in_lines = cells.selectExpr(
-        "matrix", "v", "stack(2, true, i, j, false, j, i) AS (is_row, idx, pos)"
-    )
-    lines = _minimum_and_first_gap(in_lines, ["idx", "is_row", "matrix"])
-    last_pos = F.when(F.col("is_row"), F.col("last_j")).otherwise(F.col("last_i"))
-    gap_wins = (F.col("lowest.v") > 0) & (F.col("first_gap") <= last_pos)
-    return attach_summary(lines, _last_indices(cells), ["matrix"], "idx").select(
-        "matrix",
-        F.when(F.col("is_row"), "row").otherwise("column").alias("per"),
-        "idx",
-        F.when(gap_wins, F.col("first_gap")).otherwise(F.col("lowest.pos")).alias("min_pos"),
-        F.when(gap_wins, 0.0).otherwise(F.col("lowest.v")).alias("min_v"),
-    )
-
-
 def shape_profile(tensors: DataFrame, is_well_formed: Column) -> DataFrame:
     """Count tensors, malformed ones, distinct shapes and elements by element type and rank."""
     sized = tensors.withColumn("sound", is_well_formed).select(
@@ -200,35 +153,3 @@ def _columns_and_all(summary: DataFrame, overall: Column) -> DataFrame:
 
 def _result(per: str, idx: Column, result: Column) -> Column:
     return F.struct(F.lit(per).alias("per"), idx.cast("long").alias("idx"), result.alias("result"))
-
-
-def _from_origin(cells: DataFrame) -> DataFrame:
-    return cells.where((F.col("i") >= 0) & (F.col("j") >= 0))
-
-
-def _last_indices(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("matrix").agg(F.max("i").alias("last_i"), F.max("j").alias("last_j"))
-
-
-def _minimum_and_first_gap(cells: DataFrame, line: list[str]) -> DataFrame:
-    """Per line, find the lowest stored (v, pos) and the first position that has no cell.
-
-    Positions are packed into bit masks, one per run of ``_MASK_BITS``. A cell at the end of a run
-    also opens the next run, so a full mask always has a successor, and the first gap is the lowest
-    clear bit of any mask. No line is ever sorted or gathered.
-    """
-    own_run, bit = F.expr(f"pos div {_MASK_BITS}"), (F.col("pos") % _MASK_BITS).cast("int")
-    last_run = own_run + (bit == _MASK_BITS - 1).cast("int")
-    mark = F.when(F.col("run") == own_run, F.call_function("shiftleft", F.expr("1L"), bit))
-    masks = (
-        cells.withColumn("run", F.explode(F.sequence(own_run, last_run)))
-        .groupBy(*line, "run")
-        .agg(F.bit_or(mark.otherwise(0)).alias("mask"), F.min(F.struct("v", "pos")).alias("lowest"))
-    )
-    mask = F.col("mask")
-    lowest_clear = F.bit_count(mask.bitwiseAND(F.bitwise_not(mask + 1)))
-    gap = F.when(lowest_clear < _MASK_BITS, F.try_multiply("run", F.lit(_MASK_BITS)) + lowest_clear)
-    return masks.groupBy(*line).agg(
-        F.min("lowest").alias("lowest"),
-        F.when(F.min("run") > 0, 0).otherwise(F.min(gap)).alias("first_gap"),
-    )

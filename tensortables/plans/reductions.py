@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tensortables.jobs import arrays as array_jobs
-from tensortables.operators import ordering, reductions, statistics
+from tensortables.operators import ordering, reductions, sparse_reductions, statistics
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, images, labels, matrices, tensors, vectors
 from tensortables.sources.storage import fresh_path
@@ -58,7 +58,7 @@ UNION ALL SELECT 'all', 0, avg(v::DOUBLE) FROM cells HAVING count(*) > 0
 
 def mean_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every sparse matrix by row, by column and as a whole, absent cells included."""
-    return reductions.sparse_mean_axes(matrices.present(MATRIX_CELLS.load(spark, data_dir)))
+    return sparse_reductions.mean_axes(matrices.present(MATRIX_CELLS.load(spark, data_dir)))
 
 
 MEAN_AXIS_SQL = f"""
@@ -91,7 +91,7 @@ FROM {_FEATURE_LINES_SQL} GROUP BY per, idx
 def argmin_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the first minimum of each sparse row and column, which may be an absent cell."""
     cells = matrices.present_with_copies(MATRIX_CELLS.load(spark, data_dir))
-    return reductions.sparse_argmin_axes(cells)
+    return sparse_reductions.argmin_axes(cells)
 
 
 ARGMIN_AXIS_SQL = f"""

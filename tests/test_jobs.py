@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tensortables.jobs import arrays, ingestion, patches, scoring
+from tensortables.jobs import arrays, ingestion, patches, queries, scoring
 from tensortables.plans.indexing import UPDATE_CELLS_SQL
 from tensortables.plans.scoring import RESCORE_PATCHED_ROWS_SQL
 from tensortables.sources import tables, tensors
@@ -34,6 +34,12 @@ def reasons_in(quarantine) -> Counter:
             "image_id",
             {"bad_shape": 11, "bad_pixels": 6},
         ),
+        (
+            scoring.extract_feature_maps,
+            [IMAGES, MODEL_PARAMS],
+            "image_id",
+            {"bad_shape": 5, "bad_pixels": 6, "bad_channels": 3},
+        ),
         (
             arrays.increment_tensors,
             [tables.TENSORS],
@@ -53,6 +59,11 @@ def test_every_row_is_written_or_quarantined_once_and_a_rerun_replaces_both(
     assert reasons_in(quarantine) == reasons
 
 
+def test_any_named_query_can_be_stored(spark, odd_dir, output):
+    queries.run_query(spark, "reductions.any_all_true", odd_dir, output)
+    assert ("void", False, True) in rows_of(spark.read.parquet(f"{output}/result"))
+
+
 def test_an_unfit_model_fails_before_anything_is_written(spark, odd_dir, output):
     paths = FEATURE_ROWS.path(odd_dir), MODEL_PARAMS.path(odd_dir)
     with pytest.raises(ValueError, match="does not fit"):
