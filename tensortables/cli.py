@@ -6,6 +6,7 @@ Each job function is a command, and its parameters are the options. Lists are gi
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -66,6 +67,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tensortables").setLevel(logging.INFO)
     spark = (
         SparkSession.builder.appName(f"tensortables {job.__name__}")
         .config("spark.ui.enabled", "false")

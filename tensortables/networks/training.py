@@ -3,6 +3,7 @@
 Tasks return sums, never means, so every sample weighs the same however the rows are partitioned.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from tensortables.networks.parameters import unflatten
 EPOCHS = 20
 RATE = 0.01
 
+_log = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """The state after one update. Epochs and batches count from 1.
@@ -64,6 +67,7 @@ def gradient_table(rows: DataFrame, samples: str, network: Network) -> DataFrame
 
 def apply_gradients(parameters: DataFrame, gradients: DataFrame, rate: float) -> DataFrame:
     """Lower one model's parameters by ``rate`` times their gradients, where they have any."""
+    # Each list is as long as one array of a network, which MAX_PARAMETERS bounds.
     in_order = F.sort_array(F.collect_list(F.struct("pos", "gradient")))["gradient"]
     by_array = gradients.groupBy("layer", "name").agg(in_order.alias("gradients"))
     stepped = F.zip_with("vals", "gradients", lambda value, gradient: value - rate * gradient)
@@ -98,6 +102,7 @@ def descend(
             loss, velocity = float(means[0]), momentum * velocity + means[1:]
             network = network.with_flat(parameters - rate * velocity)
             loss_total, seen = loss_total + loss * batch.size, seen + batch.size
+            _log.info("epoch %d, batch %d of %d: loss %.6f", epoch, number, len(batches), loss)
             yield Step(epoch, number, number == len(batches), network, loss, loss_total / seen)
 
 

@@ -27,6 +27,7 @@ class Numbered(NamedTuple):
 def number_table(rows: DataFrame, name: str, order_by: Sequence[str]) -> Numbered:
     """Add a column ``name`` that numbers all rows from 0 in ascending order of a unique key."""
     ordered = _sort_into_ranges(rows, order_by)
+    # One row per task.
     runs = sorted(_runs(ordered, ["_range"]).collect())
     starts = list(accumulate((run.size for run in runs), initial=0))
     shifts = [0] * (runs[-1]["_range"] + 1 if runs else 0)

@@ -1,5 +1,6 @@
 """Dividing work evenly among tasks, also when one key holds a large share of the rows."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ _MIN_PILOT_ROWS = 8
 # A key is hot if it alone is more than this part of an average task's work.
 _TASK_SHARE = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session gives to a shuffle."""
@@ -110,4 +113,5 @@ def _collect_heavy(sizes: DataFrame, *measures: Column) -> list[Row]:
 def _hot_keys(key: Sequence[str], heavy: Sequence[Row]) -> HotKeys:
     # Parts land on tasks by hash, so twice as many as needed even out the collisions.
     parts = 2 * math.ceil(max((size.parts for size in heavy), default=1))
+    _log.info("found %d hot values of %s", len(heavy), ", ".join(key))
     return HotKeys(tuple(key), tuple(size.hash for size in heavy), parts)

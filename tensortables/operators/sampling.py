@@ -19,5 +19,5 @@ def draw_exactly(
     """
     ticket = draws.shuffle_key(seed, 0, F.col(key))
     tickets, n = number_table(rows.select(ticket.alias("ticket")), "place", ["ticket"])
-    last = tickets.where(F.col("place") == min(size(n), n) - 1).collect()
-    return rows.where(ticket <= last[0].ticket if last else F.lit(False)), n
+    [last_drawn] = tickets.where(F.col("place") < size(n)).agg(F.max("ticket")).first()
+    return rows.where(ticket <= last_drawn), n

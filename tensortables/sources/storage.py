@@ -1,5 +1,6 @@
 """Writing tables, and the shared folder that holds checkpoints and intermediate results."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, as named by ``spark.checkpoint.dir``.
@@ -67,6 +70,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Write a Parquet table, replacing an earlier run's, and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
+    _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ that folder with ``_SUCCESS``. A job that dies midway therefore leaves the table
 one that repeats a finished version changes nothing. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from tensortables.sources.storage import matching_paths
 # An upsert table starts afresh from a full copy once in this many versions.
 VERSIONS_PER_SNAPSHOT = 16
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -39,9 +42,13 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store the rows as a version, unless that version is already finished."""
-        if version not in self.versions():
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(self._folder(version))
+        folder = self._folder(version)
+        if version in self.versions():
+            _log.info("%s is already finished", folder)
+            return
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(folder)
+        _log.info("wrote %s", folder)
 
     def read(self) -> DataFrame:
         """Return the table's current rows."""
@@ -50,6 +57,7 @@ class VersionedTable:
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """Return the rows that these versions wrote."""
         if not versions:
+            # Known to be empty, this drops out of any join when the query is planned.
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 

@@ -46,6 +46,7 @@ def follow_training(
         if batch_id > 0:
             saved = models.read_versions([batch_id - 1])
             network, taken = load_dense(saved, model), saved.select("steps").first().steps
+        # One count per calendar day.
         sizes = dict(sorted(rows.groupBy("batch").count().collect()))
         log = []
         with staged(rows, "features", sizes, network, cache=False) as deliveries:
