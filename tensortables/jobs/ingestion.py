@@ -67,9 +67,9 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = FEATURE_ROWS.schema
-        self.rows = InsertTable(spark, f"{folder}/features", schema, ["row_id"])
+        self.rows = InsertTable(spark, f"{folder}/features", schema, "row_id")
         self.quarantine = InsertTable(
-            spark, f"{folder}/quarantine", f"{schema}, reason string", ["row_id"]
+            spark, f"{folder}/quarantine", f"{schema}, reason string", "row_id"
         )
 
 
@@ -91,8 +91,8 @@ def ingest_features(
     store = FeatureStore(spark, output)
     added, _ = concurrently(
         spark,
-        lambda: store.rows.insert_new(features.usable(delivery, width)),
-        lambda: store.quarantine.insert_new(features.rejected(delivery, width)),
+        lambda: store.rows.insert_new(features.usable(delivery, width), delivery),
+        lambda: store.quarantine.insert_new(features.rejected(delivery, width), delivery),
     )
     return added
 

@@ -6,7 +6,6 @@ are written. This also makes a repeated or interrupted merge harmless.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,33 +26,41 @@ class PatchLedger:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = CELL_PATCHES.schema
-        self.accepted = InsertTable(spark, f"{folder}/patches", schema, ["patch_id"])
+        self.accepted = InsertTable(spark, f"{folder}/patches", schema, "patch_id")
         self.quarantine = InsertTable(
-            spark, f"{folder}/quarantine", f"{schema}, reason string", ["patch_id"]
+            spark, f"{folder}/quarantine", f"{schema}, reason string", "patch_id"
         )
 
     def record(self, patches: DataFrame, rows: DataFrame, width: int) -> None:
         """Check a log against the rows that it patches, and store the patches that are new."""
         checked = cut_lineage(patching.check_patches(patches, rows, width))
+        valid = checked.where("reason IS NULL").drop("reason")
         concurrently(
             patches.sparkSession,
-            lambda: self.accepted.insert_new(checked.where("reason IS NULL").drop("reason")),
-            lambda: self.quarantine.insert_new(checked.where("reason IS NOT NULL")),
+            lambda: self.accepted.insert_new(valid, patches),
+            lambda: self.quarantine.insert_new(checked.where("reason IS NOT NULL"), patches),
         )
 
-    def catch_up(self, table: UpsertTable, replay: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``replay(patches)``, given all patches of the keys that have new ones.
+    def catch_up(
+        self,
+        table: UpsertTable,
+        rows: DataFrame,
+        replay: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Upsert ``replay(rows, patches)``, given all patches of the keys that have new ones.
 
         Version n of the table reflects the ledger's versions below n.
         """
         versions, reflected = self.accepted.versions(), max(table.versions(), default=0)
         patches = self.accepted.read_versions(versions)
         if reflected:
+            # While the new patches are few, neither of these joins shuffles its large side.
             new = self.accepted.read_versions([n for n in versions if n >= reflected])
+            rows = rows.join(new.select("row_id").distinct(), "row_id", "left_semi")
             busy = find_hot_keys(patches, table.key, "patch_id")
             touched = new.select(*table.key).distinct()
             patches = salted_join(patches, touched, busy, "patch_id", "inner")
-        table.upsert(replay(patches), versions[-1] + 1)
+        table.upsert(replay(rows, patches), versions[-1] + 1)
 
 
 def store_features(spark: SparkSession, features_path: str, output: str, width: int) -> UpsertTable:
@@ -80,7 +87,7 @@ def merge_patches(
     originals = table.read(as_of=0)
     ledger = PatchLedger(spark, output)
     ledger.record(CELL_PATCHES.read(spark, patches_path), originals, width)
-    ledger.catch_up(table, partial(patching.patched_rows, originals))
+    ledger.catch_up(table, originals, patching.patched_rows)
     return table.read()
 
 
@@ -105,6 +112,9 @@ def refresh_scores(
         scored = scoring.classify(samples, scoring.sigmoid_scores(network, "features"))
         return scored.select("row_id", "predicted", "top_score", F.lit(rescored).alias("rescored"))
 
+    def rescore(originals: DataFrame, patches: DataFrame) -> DataFrame:
+        return scores_of(patching.patched_rows(originals, patches), rescored=True)
+
     unpatched = scores_of(rows, rescored=False)
     table = UpsertTable(spark, f"{output}/scores", unpatched.schema, ["row_id"])
     table.upsert(unpatched, 0)
@@ -112,5 +122,5 @@ def refresh_scores(
 
     ledger = PatchLedger(spark, output)
     ledger.record(CELL_PATCHES.read(spark, patches_path), before, width)
-    ledger.catch_up(table, lambda log: scores_of(patching.patched_rows(rows, log), rescored=True))
+    ledger.catch_up(table, rows, rescore)
     return before.join(table.read(), "row_id")

@@ -79,9 +79,7 @@ def max_pool(images: np.ndarray) -> tuple[np.ndarray, ToInput]:
         # A tied block passes its whole gradient to its first maximum in row-major order.
         routed, unclaimed = np.zeros_like(images), gradient.copy()
         for corner in corners:
-            claimed = unclaimed * (images[corner] == pooled)
-            routed[corner] = claimed
-            unclaimed -= claimed
+            unclaimed -= np.multiply(unclaimed, images[corner] == pooled, out=routed[corner])
         return routed
 
     return pooled, to_input

@@ -19,6 +19,7 @@ from tensortables.networks.batches import Batch, Measure, joined
 from tensortables.networks.network import Layer, Network
 from tensortables.networks.parameters import unflatten
 
+# The default length of a training run and its learning rate.
 EPOCHS = 20
 RATE = 0.01
 

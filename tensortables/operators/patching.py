@@ -21,7 +21,9 @@ def check_patches(patches: DataFrame, rows: DataFrame, width: int) -> DataFrame:
 
     In a valid patch a negative ``j`` is replaced by the position that it stands for.
     """
-    targets = rows.select("row_id", F.lit(True).alias("has_row"))
+    # Narrowing the rows first spares shuffling a large table for the sake of a small log.
+    named = rows.join(patches.select("row_id").distinct(), "row_id", "left_semi")
+    targets = named.select("row_id", F.lit(True).alias("has_row"))
     once = patches.dropDuplicates(["patch_id", "row_id"])
     joined = lookup_join(once, targets, ["row_id"], "patch_id")
     reason = first_failure(
@@ -53,9 +55,8 @@ def patched_rows(rows: DataFrame, patches: DataFrame) -> DataFrame:
         )
     )
     features = F.transform("features", lambda v, j: _changed(v, F.try_element_at("changes", j)))
-    return rows.select("row_id", "features").join(by_row, "row_id").select(
-        "row_id", features.alias("features"), "n_patches"
-    )
+    touched = rows.select("row_id", "features").join(by_row, "row_id")
+    return touched.select("row_id", features.alias("features"), "n_patches")
 
 
 def _net_changes(patches: DataFrame) -> DataFrame:

@@ -57,8 +57,7 @@ class VersionedTable:
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """Return the rows that these versions wrote."""
         if not versions:
-            # Known to be empty, this drops out of any join when the query is planned.
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
 
     def _folder(self, version: int) -> str:
@@ -69,13 +68,20 @@ class VersionedTable:
 class InsertTable(VersionedTable):
     """A table that keeps the first row it was given for each key."""
 
-    key: Sequence[str]
+    key: str
+
+    def insert_new(self, rows: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Add the rows whose key is not stored yet, and return them. Keys must be unique.
 
-    def insert_new(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key is not stored yet, and return them. Keys must be unique."""
+        ``delivery`` is the raw input that the rows came from. Only stored keys within its range are
+        compared, so with ids that grow over time most of the table is not even read.
+        """
         version = self.next_version()
-        stored_keys = self.read().select(*self.key)
-        self.commit(rows.join(stored_keys, list(self.key), "left_anti"), version)
+        if version > 0:
+            low, high = delivery.agg(F.min(self.key), F.max(self.key)).first()
+            stored = self.read().where(F.col(self.key).between(low, high))
+            rows = rows.join(stored.select(self.key), self.key, "left_anti")
+        self.commit(rows, version)
         return self.read_versions([version])
 
 

@@ -1,7 +1,5 @@
 """The current value of every patched cell, over a stream of patches."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tensortables.jobs.patches import PatchLedger, store_features
@@ -32,7 +30,7 @@ def follow_patches(
 
     def apply(patches: DataFrame, _batch_id: int) -> None:
         ledger.record(patches, rows, width)
-        ledger.catch_up(cells, partial(patching.patched_cells, rows))
+        ledger.catch_up(cells, rows, patching.patched_cells)
 
     run(CELL_PATCHES.stream(spark, patches_path, files_per_batch), apply, output, every_seconds)
     return cells.read()

@@ -55,11 +55,17 @@ def test_rewrite_replaces_all_partitions_whatever_the_session_says(spark, config
 
 
 def test_insert_keeps_the_first_row_of_each_key(spark, output):
-    table = InsertTable(spark, output, SCHEMA, ["key"])
+    table = InsertTable(spark, output, SCHEMA, "key")
+
+    def insert(*rows):
+        delivery = table_of(spark, *rows)
+        return rows_of(table.insert_new(delivery, delivery))
+
     assert rows_of(table.read()) == []
-    table.insert_new(table_of(spark, (1, "a")))
-    assert rows_of(table.insert_new(table_of(spark, (1, "b"), (2, "b")))) == [(2, "b")]
-    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+    assert insert((1, "a"), (3, "a"), (9, "a")) == [(1, "a"), (3, "a"), (9, "a")]
+    assert insert() == []
+    assert insert((1, "b"), (2, "b"), (3, "b")) == [(2, "b")]
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "a"), (9, "a")]
 
 
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, output):
