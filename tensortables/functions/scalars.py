@@ -52,6 +52,11 @@ def power(base: Column, exponent: int | float) -> Column:
     return F.pow(base, exponent)
 
 
+def floor_divide(dividend: Column, divisor: int) -> Column:
+    """Divide whole numbers by a positive one, rounding down; exact for all 64-bit integers."""
+    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % divisor < 0).cast("int")
+
+
 def remainder(dividend: Column, divisor: Column | float) -> Column:
     """The remainder of floor division, which has the sign of the divisor."""
     truncated = dividend % divisor

@@ -6,118 +6,149 @@ tiles exist, so block-diagonal and banded matrices cost no more than their block
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tensortables.functions.scalars import floor_divide
 from tensortables.operators.joins import attach_summary, many_to_many_join
 from tensortables.operators.numbering import number_table
-from tensortables.operators.partitioning import shuffle_partitions
 from tensortables.sources.storage import cut_lineage
 
-TILE_SIDE = 256
+# Larger tiles shuffle less per multiplication but give fewer tasks. The largest takes 8 MiB.
+_MIN_TILE_SIDE, _MAX_TILE_SIDE = 64, 1024
+_TILES_PER_LINE = 8
 
-# Tile pairs that one call adds up. A longer inner axis is cut, and Spark sums the pieces.
-_PAIRS_PER_GROUP = 64
+# Tile pairs that one task adds up. A longer inner axis is cut, and Spark sums the pieces.
+_PAIRS_PER_GROUP = 128
 
-# An axis is tiled by rank if its indices lie in this many times more tiles than they would fill.
+# Cells are placed by rank if an axis's indices lie in this many times more tiles than they need.
 _MAX_SCATTER = 4
 
-_PACKED = "struct<rows: binary, columns: binary, values: binary>"
-
 
 class _Tile(NamedTuple):
-    """A tile's occupied rows and columns, ascending, and its values with 0 for absent cells."""
+    """A tile's values, with 0 for absent cells, and the place and index of its occupied lines."""
 
-    rows: np.ndarray
-    columns: np.ndarray
+    row_places: np.ndarray
+    row_indices: np.ndarray
+    column_places: np.ndarray
+    column_indices: np.ndarray
     values: np.ndarray
 
 
-def matmul(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def matmul(left: DataFrame, right: DataFrame, tile_side: int | None = None) -> DataFrame:
     """Multiply two matrices of non-zero cells. Copies are ignored.
 
-    The result has a cell wherever a term exists, even if the terms cancel.
+    The result has a cell wherever a term exists, even if the terms cancel. Unless it is given, the
+    tile size follows the length of the matrices' rows and columns.
     """
     # The three axes of a product: 0 for the left's rows, 1 the inner one, 2 the right's columns.
-    cells = left.selectExpr("0 AS i_axis", "i", "1 AS j_axis", "j", "double(v) AS v").union(
-        right.selectExpr("1", "i", "2", "j", "double(v)")
+    cells = left.selectExpr("0 AS i_axis", "i", "1 AS j_axis", "j", "v").union(
+        right.selectExpr("1", "bigint(i)", "2", "bigint(j)", "double(v)")
     )
-    tiles = cut_lineage(
-        _with_tiles(cells, tile_side)
-        .selectExpr("i_axis = 0 AS is_left", "i_tile", "j_tile", "i", "j", "v")
-        .distinct()
-        .groupBy("is_left", "i_tile", "j_tile")
-        .applyInArrow(_pack, f"is_left boolean, i_tile bigint, j_tile bigint, tile {_PACKED}")
+    lines = (
+        cells.selectExpr("stack(2, i_axis, i, j_axis, j) AS (axis, index)")
+        .groupBy("axis", "index")
+        .agg(F.count("*").alias("length"))
     )
+    axes = _measure_axes(lines)
+    side = tile_side or _tile_side(axes)
+    tiles = cut_lineage(_packed_tiles(_with_places(cells, lines, axes), side))
     pairs = many_to_many_join(
-        tiles.where("is_left").selectExpr("i_tile", "j_tile AS k_tile", "tile AS left"),
-        tiles.where("NOT is_left").selectExpr("i_tile AS k_tile", "j_tile", "tile AS right"),
+        tiles.where("i_axis = 0").selectExpr("i_tile", "j_tile AS k_tile", "tile AS left"),
+        tiles.where("i_axis = 1").selectExpr("i_tile AS k_tile", "j_tile", "tile AS right"),
         ["k_tile"],
         "i_tile",
         "j_tile",
     )
-    group = ["i_tile", "j_tile", "k_span"]
+    return _products(pairs, side).groupBy("i", "j").agg(F.sum("v").alias("v"))
+
+
+def _measure_axes(lines: DataFrame) -> list[Row]:
+    """Return one row of figures for each of the three axes."""
+    return (
+        lines.groupBy("axis")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.avg("length").alias("mean_length"),
+            F.approx_count_distinct(floor_divide(F.col("index"), _MIN_TILE_SIDE)).alias("n_tiles"),
+        )
+        .collect()
+    )
+
+
+def _tile_side(axes: Sequence[Row]) -> int:
+    longest = max((axis.mean_length for axis in axes), default=0)
+    return min(max(int(longest / _TILES_PER_LINE), _MIN_TILE_SIDE), _MAX_TILE_SIDE)
+
+
+def _with_places(cells: DataFrame, lines: DataFrame, axes: Sequence[Row]) -> DataFrame:
+    """Add ``i_place`` and ``j_place``: the indices, or their ranks if they lie far apart."""
+    scatter = (axis.n_tiles / math.ceil(axis.n_lines / _MIN_TILE_SIDE) for axis in axes)
+    if max(scatter, default=0) <= _MAX_SCATTER:
+        return cells.withColumns({"i_place": F.col("i"), "j_place": F.col("j")})
+    ranks = number_table(lines.drop("length"), "rank", ["axis", "index"]).rows
+    cells = attach_summary(cells, ranks.toDF("i_axis", "i", "i_place"), ["i_axis", "i"], "j")
+    return attach_summary(cells, ranks.toDF("j_axis", "j", "j_place"), ["j_axis", "j"], "i")
+
+
+def _packed_tiles(cells: DataFrame, side: int) -> DataFrame:
+    key = ["i_axis", "i_tile", "j_tile"]
+
+    def pack(members: pa.Table) -> pa.Table:
+        row_places, row_indices, rows = _occupied(members["i_place"], members["i"], side)
+        column_places, column_indices, columns = _occupied(members["j_place"], members["j"], side)
+        values = np.zeros((len(row_places), len(column_places)))
+        values[rows, columns] = members["v"].to_numpy()
+        tile = _Tile(row_places, row_indices, column_places, column_indices, values)
+        return members.select(key)[:1].append_column("tile", [[[part.tobytes() for part in tile]]])
+
     return (
-        pairs.withColumn("k_span", _tile_of("k_tile", _PAIRS_PER_GROUP))
-        .repartition(shuffle_partitions(left.sparkSession), *group)
-        .groupBy(*group)
-        .applyInArrow(_multiply, "i bigint, j bigint, v double")
-        .groupBy("i", "j")
-        .agg(F.sum("v").alias("v"))
+        cells.distinct()
+        .withColumn("i_tile", floor_divide(F.col("i_place"), side))
+        .withColumn("j_tile", floor_divide(F.col("j_place"), side))
+        .groupBy(*key)
+        .applyInArrow(pack, "i_axis int, i_tile bigint, j_tile bigint, tile array<binary>")
     )
 
 
-def _with_tiles(cells: DataFrame, side: int) -> DataFrame:
-    """Add ``i_tile`` and ``j_tile``: by index, or by its rank if the indices lie far apart."""
-    indices = cells.selectExpr("stack(2, i_axis, i, j_axis, j) AS (axis, index)").distinct()
-    axes = indices.groupBy("axis").agg(
-        F.count("*").alias("n_indices"),
-        F.approx_count_distinct(_tile_of("index", side)).alias("n_tiles"),
+def _occupied(places: pa.ChunkedArray, indices: pa.ChunkedArray, side: int) -> tuple:
+    """Return the places that a tile uses on one axis, their indices, and each cell's line."""
+    within_tile = places.to_numpy() % side
+    used, first_cell, line_of_cell = np.unique(within_tile, return_index=True, return_inverse=True)
+    return used, indices.to_numpy()[first_cell], line_of_cell
+
+
+def _unpack(packed: pa.ListScalar) -> _Tile:
+    *lines, values = (part.as_buffer() for part in packed)
+    lines = [np.frombuffer(part, np.int64) for part in lines]
+    return _Tile(*lines, np.frombuffer(values).reshape(len(lines[0]), -1))
+
+
+def _products(pairs: DataFrame, side: int) -> DataFrame:
+    """Multiply the tile pairs, and return the cells of their sums per tile of the result."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        i_at, j_at = np.zeros((2, side), np.int64)
+        sums, has_term = np.zeros((side, side)), np.zeros((side, side), bool)
+        for batch in batches:
+            for left, right in zip(map(_unpack, batch["left"]), map(_unpack, batch["right"])):
+                x = left.values[:, np.isin(left.column_places, right.row_places)]
+                y = right.values[np.isin(right.row_places, left.column_places)]
+                target = np.ix_(left.row_places, right.column_places)
+                sums[target] += x @ y
+                has_term[target] |= np.float32(x != 0) @ np.float32(y != 0) > 0
+                i_at[left.row_places] = left.row_indices
+                j_at[right.column_places] = right.column_indices
+        rows, columns = has_term.nonzero()
+        yield pa.record_batch({"i": i_at[rows], "j": j_at[columns], "v": sums[has_term]})
+
+    return (
+        pairs.withColumn("k_span", floor_divide(F.col("k_tile"), _PAIRS_PER_GROUP))
+        .groupBy("i_tile", "j_tile", "k_span")
+        .applyInArrow(multiply, "i bigint, j bigint, v double")
     )
-    if all(a.n_tiles <= _MAX_SCATTER * math.ceil(a.n_indices / side) for a in axes.collect()):
-        return cells.withColumns({"i_tile": _tile_of("i", side), "j_tile": _tile_of("j", side)})
-
-    ranked = number_table(indices, "rank", ["axis", "index"]).rows
-    tiles = ranked.select("axis", "index", _tile_of("rank", side))
-    cells = attach_summary(cells, tiles.toDF("i_axis", "i", "i_tile"), ["i_axis", "i"], "j")
-    return attach_summary(cells, tiles.toDF("j_axis", "j", "j_tile"), ["j_axis", "j"], "i")
-
-
-def _tile_of(index: str, side: int) -> Column:
-    return F.expr(f"{index} div {side} - int({index} % {side} < 0)")
-
-
-def _pack(cells: pa.Table) -> pa.Table:
-    rows, row_of = np.unique(cells["i"].to_numpy(), return_inverse=True)
-    columns, column_of = np.unique(cells["j"].to_numpy(), return_inverse=True)
-    values = np.zeros((len(rows), len(columns)))
-    values[row_of, column_of] = cells["v"].to_numpy()
-    parts = [pa.array([part.tobytes()]) for part in (rows, columns, values)]
-    tile = pa.StructArray.from_arrays(parts, _Tile._fields)
-    return cells.drop_columns(["i", "j", "v"])[:1].append_column("tile", tile)
-
-
-def _unpack(packed: dict[str, bytes]) -> _Tile:
-    rows, columns = (np.frombuffer(packed[axis], np.int64) for axis in ("rows", "columns"))
-    return _Tile(rows, columns, np.frombuffer(packed["values"]).reshape(len(rows), len(columns)))
-
-
-def _multiply(pairs: pa.Table) -> pa.Table:
-    """Add up the products of tile pairs that all belong to the same tile of the result."""
-    lefts, rights = (list(map(_unpack, pairs[side].to_pylist())) for side in ("left", "right"))
-    rows = np.unique(np.concatenate([tile.rows for tile in lefts]))
-    columns = np.unique(np.concatenate([tile.columns for tile in rights]))
-    sums = np.zeros((len(rows), len(columns)))
-    has_term = np.zeros(sums.shape, bool)
-    for left, right in zip(lefts, rights):
-        _, in_left, in_right = np.intersect1d(left.columns, right.rows, return_indices=True)
-        x, y = left.values[:, in_left], right.values[in_right]
-        target = np.ix_(rows.searchsorted(left.rows), columns.searchsorted(right.columns))
-        sums[target] += x @ y
-        has_term[target] |= np.float32(x != 0) @ np.float32(y != 0) > 0
-    i, j = has_term.nonzero()
-    return pa.table({"i": rows[i], "j": columns[j], "v": sums[i, j]})

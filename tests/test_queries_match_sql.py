@@ -6,6 +6,8 @@ import pkgutil
 import pytest
 
 from tensortables import plans
+from tensortables.operators import joins
+from tensortables.plans import linear_algebra, reductions
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -35,3 +37,18 @@ def test_on_odd_tables_with_large_table_plans(spark, odd_dir, query, statement):
 @each_query
 def test_on_empty_tables(spark, empty_dir, query, statement):
     assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(statement, empty_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (reductions.mean_axis, reductions.MEAN_AXIS_SQL),
+        (reductions.argmin_axis, reductions.ARGMIN_AXIS_SQL),
+        (linear_algebra.matmul_dense, linear_algebra.MATMUL_DENSE_SQL),
+    ],
+    ids=["mean_axis", "argmin_axis", "matmul_dense"],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_when_summaries_are_too_large_to_broadcast(spark, odd_dir, monkeypatch, query, statement):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(statement, odd_dir))

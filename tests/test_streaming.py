@@ -1,7 +1,9 @@
 """Streams cut into several files, stopped, crashed and restarted must match the batch result."""
 
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -49,6 +51,26 @@ def test_scores_are_appended_exactly_once(spark, odd_dir, inbox, output):
     assert quarantined == [(row_id,) for row_id in (*range(300, 308), 401)]
 
 
+def test_a_running_job_picks_up_files_one_by_one(spark, odd_dir, inbox, output):
+    rows = odd_tables.feature_rows()
+    odd_tables.write_rows(f"{inbox}/first.parquet", FEATURE_ROWS, rows[:20])
+    odd_tables.write_rows(f"{inbox}/second.parquet", FEATURE_ROWS, rows[10:40])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            features.follow_column_totals, spark, inbox, output, files_per_batch=1, every_seconds=1
+        )
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            hidden = odd_tables.write_rows(f"{inbox}/_third.parquet", FEATURE_ROWS, rows[30:])
+            Path(hidden).rename(f"{inbox}/third.parquet")
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(job.result().toArrow(), run_sql(streams.STREAM_COLUMN_TOTALS_SQL, odd_dir))
+    assert len(list(Path(output, "columns").glob("version=*"))) == 3
+
+
 def test_late_rows_count_in_their_own_hour(spark, odd_dir, inbox, output):
     def follow():
         return features.follow_hourly_predictions(spark, inbox, MODEL_PARAMS.path(odd_dir), output)
