@@ -1,16 +1,17 @@
 """Jobs that train dense networks on feature rows. Models are written as parameter tables."""
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensortables.networks import batches, scoring, training
+from tensortables.networks import batching, scoring, training
 from tensortables.networks.grouped import train_per_group
 from tensortables.networks.network import Network, random_layers
 from tensortables.networks.parameters import load_dense, parameter_table, unflatten
 from tensortables.networks.resuming import ResumableRun, ShouldStop
+from tensortables.networks.staging import joined, staged
 from tensortables.networks.training import EPOCHS, RATE
 from tensortables.sources import features, labels
 from tensortables.sources.storage import cut_lineage, small_table, write_table, write_tables
@@ -20,6 +21,10 @@ from tensortables.sources.versioned import UpsertTable
 # Every batch costs one Spark job, so by default an epoch has only this many.
 BATCHES_PER_EPOCH = 4
 
+_TRIAL_SCHEMA = (
+    "trial int, rate double, train_loss double, test_loss double, n_correct bigint, is_best boolean"
+)
+
 
 def train_dense(
     spark: SparkSession,
@@ -37,13 +42,13 @@ def train_dense(
     """
     network = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
     rows = _training_rows(spark, features_path, network.n_outputs)
-    data = batches.in_stored_order(rows, "row_id", _batch_size(batch_size))
-    with batches.staged(data.rows, "features", data.sizes(), network) as staged:
-        steps = training.descend(network, staged, range(1, epochs + 1), rate)
+    data = batching.in_stored_order(rows, "row_id", _batch_size(batch_size))
+    with staged(data, "features", network) as batches:
+        steps = training.descend(network, batches, range(1, epochs + 1), rate)
         ends = [step for step in steps if step.ends_epoch]
         trained = [step.network for step in ends]
-        results = training.evaluate(batches.joined(staged), trained) if ends else []
-    losses = [(step.epoch, step.running_loss, loss) for step, (loss, _) in zip(ends, results)]
+        results = training.evaluate(joined(batches), trained) if ends else []
+    losses = [(step.epoch, step.running_loss, after.loss) for step, after in zip(ends, results)]
     return write_tables(
         output,
         model=parameter_table(spark, trained[-1] if ends else network, model),
@@ -69,7 +74,7 @@ def train_dense_resumably(
     Returns the written model, or None if ``should_stop`` ended the run early.
     """
     rows = _training_rows(spark, features_path, class_count)
-    data = batches.in_stored_order(rows, "row_id", _batch_size(batch_size))
+    data = batching.in_stored_order(rows, "row_id", _batch_size(batch_size))
     run = ResumableRun(f"{output}/epochs", model, load_dense, data, "features", rate)
     trained = run.train(
         lambda: load_dense(MODEL_PARAMS.read(spark, parameters_path), model), epochs, should_stop
@@ -123,27 +128,21 @@ def sweep_rates(
     """
     start = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
     in_a_set = labels.has_class(start.n_outputs) & F.isnotnull("is_train")
-    rows = _usable_rows(spark, features_path, in_a_set).withColumns(
-        {"batch": F.when(F.col("is_train"), 0).otherwise(1), "slot": F.xxhash64("row_id")}
-    )
-    sizes = dict(sorted(rows.groupBy("batch").count().collect()))
-    trials, best_model = [], parameter_table(spark, start, model).limit(0)
-    if len(sizes) == 2:
-        with batches.staged(rows, "features", sizes, start) as (training_set, test_set):
+    rows = _usable_rows(spark, features_path, in_a_set)
+    sets = batching.by_value(rows, "row_id", F.when(F.col("is_train"), 0).otherwise(1))
+    trials, best_model = [], small_table(spark, [], MODEL_PARAMS.schema)
+    if len(sets.sizes) == 2:
+        with staged(sets, "features", start) as (training_set, test_set):
             trained = training.descend_together(start, training_set, rates, steps)
             on_training = training.evaluate(training_set, trained)
             on_test = training.evaluate(test_set, trained)
-        best = min(range(len(rates)), key=lambda k: (math.isnan(on_test[k][0]), on_test[k][0]))
+        best = int(np.nanargmin([result.loss for result in on_test]))
         best_model = parameter_table(spark, trained[best], model)
         trials = [
-            (k + 1, float(rate), on_training[k][0], *on_test[k], k == best)
+            (k + 1, rate, on_training[k].loss, on_test[k].loss, on_test[k].n_correct, k == best)
             for k, rate in enumerate(rates)
         ]
-    schema = (
-        "trial int, rate double, train_loss double, test_loss double, n_correct bigint, "
-        "is_best boolean"
-    )
-    report = small_table(spark, trials, schema)
+    report = small_table(spark, trials, _TRIAL_SCHEMA)
     return write_tables(output, model=best_model, trials=report)["trials"]
 
 
@@ -178,7 +177,7 @@ def fit_feature_classifier(
     hidden_width: int = 32,
     class_count: int = labels.CLASS_COUNT,
     epochs: int = 6,
-    batch_size: int | None = None,
+    batch_count: int = BATCHES_PER_EPOCH,
     rate: float = 1.0,
     momentum: float = 0.9,
     seed: int = 42,
@@ -190,9 +189,9 @@ def fit_feature_classifier(
     shapes = [(hidden_width, features.WIDTH), (class_count, hidden_width)]
     start = Network(random_layers(shapes, seed), (features.WIDTH,))
     rows = _training_rows(spark, features_path, class_count)
-    data = batches.in_shuffled_order(rows, "row_id", _batch_size(batch_size), seed)
-    with batches.staged(data.rows, "features", data.sizes(), start) as staged:
-        fitted = training.fit_standardized(start, staged, epochs, rate, momentum)
+    data = batching.at_random(rows, "row_id", batch_count, seed)
+    with staged(data, "features", start) as batches:
+        fitted = training.fit_standardized(start, batches, epochs, rate, momentum)
     written = write_table(parameter_table(spark, fitted, "classifier"), f"{output}/model")
 
     others = _usable_rows(spark, features_path, ~labels.is_training(class_count).eqNullSafe(True))
@@ -210,5 +209,5 @@ def _training_rows(spark: SparkSession, features_path: str, class_count: int) ->
     return rows.select("row_id", "features", "label")
 
 
-def _batch_size(chosen: int | None) -> batches.BatchSize:
-    return chosen if chosen is not None else batches.split_into(BATCHES_PER_EPOCH)
+def _batch_size(chosen: int | None) -> batching.BatchSize:
+    return chosen if chosen is not None else batching.split_into(BATCHES_PER_EPOCH)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tensortables.functions.checks import first_failure
 from tensortables.jobs.scoring import classify_images
-from tensortables.networks import batches, scoring, training
+from tensortables.networks import batching, scoring, training
 from tensortables.networks.network import Network, random_layers
 from tensortables.networks.parameters import load_convolutional, parameter_table
 from tensortables.networks.resuming import ResumableRun, ShouldStop
+from tensortables.networks.staging import staged
 from tensortables.networks.training import EPOCHS, RATE
 from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import images, labels
@@ -55,7 +56,7 @@ def train_image_classifier(
         folder=f"{output}/epochs",
         model=model,
         load=load_convolutional,
-        data=batches.in_shuffled_order(_training_images(raw, class_count), "image_id", size, seed),
+        data=batching.in_shuffled_order(_training_images(raw, class_count), "image_id", size, seed),
         samples="pixels",
         rate=rate,
         precision=np.float32,
@@ -85,9 +86,9 @@ def train_one_image_epoch(
     """Run one repeatable epoch, in ``image_id`` order and double precision; return the model."""
     network = load_convolutional(MODEL_PARAMS.read(spark, parameters_path), model)
     rows = _training_images(IMAGES.read(spark, images_path), network.n_outputs)
-    data = batches.in_stored_order(rows, "image_id", batches.split_into(batch_count))
-    with batches.staged(data.rows, "pixels", data.sizes(), network, cache=False) as staged:
-        for step in training.descend(network, staged, [1], rate):
+    data = batching.in_stored_order(rows, "image_id", batching.split_into(batch_count))
+    with staged(data, "pixels", network, cache=False) as batches:
+        for step in training.descend(network, batches, [1], rate):
             network = step.network
     return write_table(parameter_table(spark, network, model), f"{output}/model")
 
@@ -123,9 +124,9 @@ def train_classifier_head(
     features = write_table(extracted, f"{output}/features")
 
     rows = features.where(labels.is_training(head.n_outputs))
-    data = batches.in_shuffled_order(rows, "image_id", batches.split_into(batch_count), seed)
-    with batches.staged(data.rows, "features", data.sizes(), head) as staged:
-        head = training.fit_standardized(head, staged, epochs, rate, momentum)
+    data = batching.at_random(rows, "image_id", batch_count, seed)
+    with staged(data, "features", head) as batches:
+        head = training.fit_standardized(head, batches, epochs, rate, momentum)
 
     held_out = features.where(labels.is_held_out())
     classified = scoring.classify(held_out, scoring.raw_scores(head, "features"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tensortables.functions import arrays
 from tensortables.functions.forward import to_matrix
-from tensortables.networks.batches import BLOCK_SCHEMA, pack, unpack
 from tensortables.networks.network import Network
+from tensortables.networks.staging import BLOCK_SCHEMA, pack, unpack
 from tensortables.operators.joins import attach_summary
 from tensortables.operators.partitioning import shuffle_partitions
 from tensortables.sources.storage import cut_lineage

@@ -9,9 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tensortables.networks.batches import Batched, staged
+from tensortables.networks.batching import Batched
 from tensortables.networks.network import Network
 from tensortables.networks.parameters import parameter_table
+from tensortables.networks.staging import staged
 from tensortables.networks.training import Step, descend
 from tensortables.sources.storage import in_background
 from tensortables.sources.tables import MODEL_PARAMS
@@ -54,7 +55,7 @@ class ResumableRun:
             return network
         remaining = range(finished + 1, epochs + 1)
         with (
-            staged(self.data.rows, self.samples, self.data.sizes(), network) as batches,
+            staged(self.data, self.samples, network) as batches,
             in_background(self.data.rows.sparkSession) as start_saving,
         ):
             for step in descend(network, batches, remaining, self.rate, precision=self.precision):
@@ -76,7 +77,8 @@ class ResumableRun:
     @property
     def _settings(self) -> str:
         settings = {"model": self.model, "rate": self.rate, **self.other_settings}
-        return json.dumps(settings | {"rows": self.data.n_rows, "batch": self.data.batch_size})
+        sizes = self.data.sizes.values()
+        return json.dumps(settings | {"rows": sum(sizes), "batch": max(sizes, default=0)})
 
     def _save(self, step: Step) -> None:
         progress = {"epoch": step.epoch, "mean_loss": step.running_loss, "settings": self._settings}

@@ -1,4 +1,4 @@
-"""Cutting labelled samples into batches, and staging them for many passes.
+"""Staging batches of labelled samples for many passes, and summing over them.
 
 Gradient descent runs one Spark job per batch. Staging writes every batch to its own folder,
 spread over the tasks and packed into blocks that NumPy reads without conversion. A step then
@@ -6,10 +6,9 @@ reads its own batch and nothing else, and a lost executor costs only a reread of
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cached_property, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tensortables.functions import draws
 from tensortables.functions.forward import to_matrix
+from tensortables.networks.batching import Batched
 from tensortables.networks.network import Network
-from tensortables.operators.numbering import number_table
 from tensortables.operators.partitioning import shuffle_partitions
 from tensortables.sources.storage import scratch_folder, write_table
 
 BLOCK_SCHEMA = "dtype string, samples binary, labels binary"
 
-# Each batch that is trained on is a folder, and a Spark job in every epoch.
-MAX_BATCHES = 100_000
-
+# Sizes of a packed block and, at most, of a staged file.
 _BLOCK_BYTES = 256 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 
@@ -42,7 +38,7 @@ _FAN_IN = 32
 
 _SUM_SCHEMA = StructType([StructField("total", BinaryType())])
 
-BatchSize = int | Callable[[int], int]
+# Maps a block of samples and their labels to a vector of doubles that can be added up.
 Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -79,58 +75,15 @@ class Batch:
         return self.blocks.rdd.getNumPartitions()
 
 
-class Batched(NamedTuple):
-    """Rows with a ``batch`` number from 0 and a ``slot`` within it, and how they were cut."""
-
-    rows: DataFrame
-    n_rows: int
-    batch_size: int
-
-    def sizes(self) -> dict[int, int]:
-        """Return the number of rows in each batch; only the last may be short."""
-        starts = range(0, self.n_rows, self.batch_size)
-        if len(starts) > MAX_BATCHES:
-            raise ValueError(f"cannot train on {len(starts)} batches; raise the batch size")
-        return {n: min(self.batch_size, self.n_rows - start) for n, start in enumerate(starts)}
-
-
-def split_into(batch_count: int) -> BatchSize:
-    """Return the batch size rule that gives at most this many batches."""
-    return lambda n_rows: -(-n_rows // batch_count)
-
-
-def in_stored_order(rows: DataFrame, key: str, batch_size: BatchSize) -> Batched:
-    """Cut the rows into consecutive batches in ascending order of a unique key.
-
-    ``batch_size`` may be a function that is given the number of rows.
-    """
-    numbered, n_rows = number_table(rows, "slot", [key])
-    size = batch_size(max(n_rows, 1)) if callable(batch_size) else batch_size
-    if size < 1:
-        raise ValueError(f"the batch size must be at least 1, got {size}")
-    cut = {"batch": F.expr(f"slot div {size}"), "slot": F.col("slot") % size}
-    return Batched(numbered.withColumns(cut), n_rows, size)
-
-
-def in_shuffled_order(
-    rows: DataFrame, key: str, batch_size: BatchSize, seed: int, epoch: int = 1
-) -> Batched:
-    """Cut the rows into batches in an order that depends only on seed, epoch and their keys."""
-    keyed = rows.withColumn("_order", draws.shuffle_key(seed, epoch, F.col(key)))
-    batched = in_stored_order(keyed, "_order", batch_size)
-    return batched._replace(rows=batched.rows.drop("_order"))
-
-
 @contextmanager
 def staged(
-    rows: DataFrame, samples: str, sizes: Mapping[int, int], network: Network, cache: bool = True
+    data: Batched, samples: str, network: Network, cache: bool = True
 ) -> Iterator[list[Batch]]:
-    """Stage rows for a network, and yield their batches in the order of ``sizes``.
+    """Stage the ``samples`` and ``label`` columns for a network, and yield the batches in order.
 
-    The rows need the columns ``batch``, ``label``, ``samples`` and an evenly spread whole number
-    ``slot``. ``sizes`` gives each batch's row count. Batches that are read only once need no
-    ``cache``. The staged files are removed when the block ends.
+    Batches that are read only once need no ``cache``. The files are removed when the block ends.
     """
+    rows, sizes = data
     spark = rows.sparkSession
     if not sizes:
         yield []
@@ -148,8 +101,8 @@ def staged(
 
     blocks = (
         rows.repartitionById(tasks, task)
-        .select(F.col("batch").cast("bigint"), samples, "label")
-        .sortWithinPartitions("batch")
+        .sortWithinPartitions("batch", "slot")
+        .select("batch", samples, "label")
         .mapInArrow(pack_by_batch, f"batch bigint, {BLOCK_SCHEMA}")
     )
     with scratch_folder(spark, "batches") as folder, ExitStack() as cached:

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.functions.forward import from_matrix, to_matrix
-from tensortables.networks.batches import Batch, Measure, joined
 from tensortables.networks.network import Layer, Network
 from tensortables.networks.parameters import unflatten
+from tensortables.networks.staging import Batch, Measure, joined
 
 # The default length of a training run and its learning rate.
 EPOCHS = 20
@@ -41,6 +41,13 @@ class Step(NamedTuple):
     running_loss: float
 
 
+class Evaluation(NamedTuple):
+    """A network's mean loss on some samples, and how many of them it predicts as labelled."""
+
+    loss: float
+    n_correct: int
+
+
 def gradient_table(rows: DataFrame, samples: str, network: Network) -> DataFrame:
     """Return (layer, name, pos, gradient) of the mean loss over all rows, in a single pass.
 
@@ -139,10 +146,11 @@ def fit_standardized(
     return replace(network, layers=(Layer(weight, first.bias - weight @ mean), *later))
 
 
-def evaluate(batch: Batch, networks: Sequence[Network]) -> list[tuple[float, int]]:
-    """Return each network's mean loss and number of correct predictions, from one pass."""
+def evaluate(batch: Batch, networks: Sequence[Network]) -> list[Evaluation]:
+    """Evaluate several networks in one pass over a batch."""
     means = batch.mean(lambda *block: np.hstack([net.loss_and_hits(*block) for net in networks]))
-    return [(float(loss), round(hit_rate * batch.size)) for loss, hit_rate in means.reshape(-1, 2)]
+    figures = means.reshape(-1, 2).tolist()
+    return [Evaluation(loss, round(hit_rate * batch.size)) for loss, hit_rate in figures]
 
 
 class _Serialised:

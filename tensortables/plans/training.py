@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensortables.jobs import dense_training, image_training
-from tensortables.networks import batches
+from tensortables.networks.batching import assign_batches
 from tensortables.networks.parameters import load_convolutional, load_dense, parameter_values
 from tensortables.networks.training import gradient_table
 from tensortables.operators.partitioning import spread_if_small
@@ -16,16 +16,10 @@ from tensortables.sources.storage import fresh_path
 from tensortables.sources.tables import FEATURE_ROWS, IMAGES, MODEL_PARAMS, Table
 
 
-def mini_batches(
-    spark: SparkSession, data_dir: str, batch_size: int = 64, seed: int = 42, epoch: int = 1
-) -> DataFrame:
-    """Give every training row its batch in stored order and in one epoch's shuffled order."""
-    ids = features.load_usable(spark, data_dir, labels.is_training()).select("row_id")
-    stored = batches.in_stored_order(ids, "row_id", batch_size).rows
-    shuffled = batches.in_shuffled_order(
-        stored.selectExpr("row_id", "batch AS stored_batch"), "row_id", batch_size, seed, epoch
-    )
-    return shuffled.rows.selectExpr("row_id", "stored_batch AS batch", "batch AS shuffled_batch")
+def mini_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every training row its batch of 64, in stored order and in the first epoch's shuffle."""
+    rows = features.load_usable(spark, data_dir, labels.is_training())
+    return assign_batches(rows, "row_id", batch_size=64, seed=42, epoch=1)
 
 
 def batch_gradients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensortables.functions.times import utc_date
-from tensortables.networks.batches import staged
+from tensortables.networks.batching import by_value
 from tensortables.networks.parameters import load_dense, parameter_table
+from tensortables.networks.staging import staged
 from tensortables.networks.training import RATE, descend
 from tensortables.sources import features, labels
 from tensortables.sources.storage import small_table
@@ -46,13 +47,11 @@ def follow_training(
         if batch_id > 0:
             saved = models.read_versions([batch_id - 1])
             network, taken = load_dense(saved, model), saved.select("steps").first().steps
-        # One count per calendar day.
-        sizes = dict(sorted(rows.groupBy("batch").count().collect()))
-        log = []
-        with staged(rows, "features", sizes, network, cache=False) as deliveries:
-            for day, step in zip(sizes, descend(network, deliveries, [1], rate)):
+        data, log = by_value(rows, "row_id", F.unix_date(utc_date("arrived_at"))), []
+        with staged(data, "features", network, cache=False) as deliveries:
+            for (day, n), step in zip(data.sizes.items(), descend(network, deliveries, [1], rate)):
                 network = step.network
-                log.append((taken + step.batch, _DAY_ZERO + timedelta(day), sizes[day], step.loss))
+                log.append((taken + step.batch, _DAY_ZERO + timedelta(day), n, step.loss))
         steps.commit(small_table(spark, log, _STEP_SCHEMA), batch_id)
         save = parameter_table(spark, network, model)
         models.commit(save.withColumn("steps", F.lit(taken + len(log)).cast("bigint")), batch_id)
@@ -60,8 +59,7 @@ def follow_training(
     arriving = (
         FEATURE_ROWS.stream(spark, features_path, files_per_batch)
         .where(labels.is_training(start.n_outputs) & features.defect().isNull())
-        .select("row_id", "features", "label", F.unix_date(utc_date("arrived_at")).alias("batch"))
+        .select("row_id", "features", "label", "arrived_at")
     )
-    new_rows = first_arrivals(arriving, "row_id").withColumn("slot", F.xxhash64("row_id"))
-    run(new_rows, learn, output, every_seconds)
+    run(first_arrivals(arriving, "row_id"), learn, output, every_seconds)
     return steps.read()

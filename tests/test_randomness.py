@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tensortables.networks import batching
 from tensortables.operators import grids, ordering
 from tensortables.operators.sampling import draw_exactly
 from tensortables.plans import generators, reductions, scoring, sql_inputs, training
@@ -65,13 +66,25 @@ def test_batches_cover_the_training_rows_in_both_orders(spark, request, folder):
     assert sorted(row[2] for row in rows) == [row[1] for row in rows]
 
 
-def test_shuffle_is_repeatable_and_new_in_each_epoch(spark, small_dir, configure):
-    _, stored, shuffled = np.array(rows_of(training.mini_batches(spark, small_dir))).T
-    next_epoch = np.array(rows_of(training.mini_batches(spark, small_dir, epoch=2)))[:, 2]
+def test_shuffle_is_repeatable_and_new_in_each_epoch(spark, configure):
+    def batches_of(epoch):
+        assigned = batching.assign_batches(spark.range(2000), "id", 64, seed=42, epoch=epoch)
+        return np.array(rows_of(assigned)).T[1:]
+
+    stored, shuffled = batches_of(epoch=1)
     assert correlation(stored, shuffled) < 5 / math.sqrt(len(stored))
-    assert correlation(next_epoch, shuffled) < 5 / math.sqrt(len(stored))
+    assert correlation(batches_of(epoch=2)[1], shuffled) < 5 / math.sqrt(len(stored))
     configure({"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.enabled": False})
-    assert (np.array(rows_of(training.mini_batches(spark, small_dir)))[:, 2] == shuffled).all()
+    assert (batches_of(epoch=1)[1] == shuffled).all()
+
+
+def test_too_many_batches_to_train_on_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(batching, "MAX_BATCHES", 3)
+    assert batching.in_stored_order(spark.range(10), "id", 4).sizes == {0: 4, 1: 4, 2: 2}
+    with pytest.raises(ValueError, match="more than 3 batches"):
+        batching.in_stored_order(spark.range(10), "id", 3)
+    with pytest.raises(ValueError, match="more than 3 batches"):
+        batching.at_random(spark.range(100), "id", 4, seed=0)
 
 
 @pytest.mark.parametrize(("size", "expected"), [(0, 0), (137, 137), (9999, 1000)])

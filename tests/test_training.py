@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tensortables.jobs import dense_training, image_training
-from tensortables.networks import batches
+from tensortables.networks import staging
 from tensortables.networks.grouped import train_per_group
 from tensortables.networks.parameters import load_dense
 from tensortables.plans import training
@@ -93,9 +93,9 @@ def test_losses_per_epoch(spark, odd_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_many_tasks_and_a_merge_tree_change_nothing(spark, tiny_dir, output, monkeypatch):
-    monkeypatch.setattr(batches, "_TASK_MULTIPLICATIONS", 1)
-    monkeypatch.setattr(batches, "_BLOCK_BYTES", 300)
-    monkeypatch.setattr(batches, "_FAN_IN", 2)
+    monkeypatch.setattr(staging, "_TASK_MULTIPLICATIONS", 1)
+    monkeypatch.setattr(staging, "_BLOCK_BYTES", 300)
+    monkeypatch.setattr(staging, "_FAN_IN", 2)
     losses = dense_training.train_dense(spark, *inputs(tiny_dir), output, epochs=2, rate=0.5)
     model, history = trained_by_hand(tiny_dir, 2, rate=0.5)
     assert_close(rows_of(losses), history)
