@@ -5,6 +5,7 @@ at most one per task, and its parameters live in a table that is joined to the l
 Either way the result is the same, and no group's parameters have to leave the executors.
 """
 
+import operator
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -145,19 +146,19 @@ def _step(blocks: DataFrame, models: DataFrame, start: Network, rate: float) ->
         .applyInArrow(sum_lane, f"{models.schema.toDDL()}, share array<double>")
     )
     # One vector per lane, so the list is bounded by the number of tasks.
-    means = f"""aggregate(collect_list(share), array_repeat(0D, {1 + start.n_parameters}),
-        (sums, share) -> zip_with(sums, share, (a, b) -> a + b))"""
-    gradient = f"slice(means, 2, {start.n_parameters})"
+    means = F.aggregate(
+        F.collect_list("share"),
+        F.array_repeat(F.lit(0.0), 1 + start.n_parameters),
+        lambda sums, share: F.zip_with(sums, share, operator.add),
+    )
+    carried = (F.any_value(column).alias(column) for column in model_columns if column != "key")
+    gradient = F.slice("means", 2, start.n_parameters)
     return (
-        shares.groupBy(*model_columns)
-        .agg(F.expr(means).alias("means"))
-        .selectExpr(
-            "key",
-            "n",
-            "lanes",
-            f"zip_with(parameters, {gradient}, (p, g) -> p - {float(rate)!r}D * g) AS parameters",
-            "array_append(losses, means[0]) AS losses",
-        )
+        shares.groupBy("key")
+        .agg(*carried, means.alias("means"))
+        .withColumn("parameters", F.zip_with("parameters", gradient, lambda p, g: p - rate * g))
+        .withColumn("losses", F.array_append("losses", F.col("means")[0]))
+        .drop("means")
     )
 
 

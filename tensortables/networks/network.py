@@ -31,6 +31,14 @@ class Layer(NamedTuple):
         return self.weight.ndim == 4
 
 
+class _WayBack(NamedTuple):
+    """How a gradient passes back through one layer and the parameterless steps after it."""
+
+    after_layer: list[formulas.ToInput]
+    to_parameters: formulas.ToParameters
+    to_input: formulas.ToInput
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Convolutions, each followed by 2x2 max pooling, then dense layers; either part may be absent.
@@ -107,40 +115,39 @@ class Network:
         """Return the summed cross-entropy followed by its gradient, as one vector to add up."""
         total = np.zeros(1 + self.n_parameters)
         for part in _passes(samples):
-            scores, trail = self._forward(samples[part])
+            scores, ways_back = self._forward(samples[part])
             loss, gradient = formulas.cross_entropy(scores, labels[part])
             total[0] += loss
-            total[1:] += self._backward(gradient, trail)
+            total[1:] += self._backward(gradient, ways_back)
         return total
 
-    def _forward(self, samples: np.ndarray) -> tuple[np.ndarray, list]:
+    def _forward(self, samples: np.ndarray) -> tuple[np.ndarray, list[_WayBack]]:
         values = np.subtract(samples, self.input_offset, dtype=self.layers[0].weight.dtype)
         values /= self.input_divisor
         if self.layers[0].is_convolution:
             values = formulas.to_image_layout(values.reshape(-1, *self.input_shape))
-        trail = []
+        ways_back = []
         for layer, following in zip(self.layers, (*self.layers[1:], None)):
             apply = formulas.convolution if layer.is_convolution else formulas.dense
             values, to_input, to_parameters = apply(values, *layer)
-            to_output = []
+            after_layer = []
             for step in self._steps_between(layer, following):
                 values, step_back = step(values)
-                to_output.insert(0, step_back)
-            trail.append((to_output, to_parameters, to_input))
-        return values, trail
+                after_layer.append(step_back)
+            ways_back.append(_WayBack(after_layer, to_parameters, to_input))
+        return values, ways_back
 
-    def _backward(self, gradient: np.ndarray, trail: list) -> np.ndarray:
+    def _backward(self, gradient: np.ndarray, ways_back: list[_WayBack]) -> np.ndarray:
         pieces = []
-        for index in reversed(range(len(trail))):
-            to_output, to_parameters, to_input = trail[index]
-            for step_back in to_output:
+        for layer, way_back in zip(reversed(self.layers), reversed(ways_back)):
+            for step_back in reversed(way_back.after_layer):
                 gradient = step_back(gradient)
-            of_weight, of_bias = to_parameters(gradient)
-            if self.layers[index].bias.size == 1:
+            of_weight, of_bias = way_back.to_parameters(gradient)
+            if layer.bias.size == 1:
                 of_bias = of_bias.sum(keepdims=True)
-            pieces[:0] = of_weight.ravel(), of_bias
-            if index > 0:
-                gradient = to_input(gradient)
+            pieces = [of_weight.ravel(), of_bias, *pieces]
+            if way_back is not ways_back[0]:
+                gradient = way_back.to_input(gradient)
         return np.concatenate(pieces)
 
     def _steps_between(self, layer: Layer, following: Layer | None) -> Iterator:

@@ -2,8 +2,7 @@
 
 A patch overwrites ('set') or adds to ('add') one element. Patches act in order of ``issued_at``,
 then ``patch_id``. A cell's history thus reduces to its last overwrite plus the additions after
-it. Both are combinable aggregates, so even a cell with most of the log is reduced by
-many tasks.
+it. Both are combinable aggregates, so many tasks share even a cell that has most of the log.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,7 @@ def check_patches(patches: DataFrame, rows: DataFrame, width: int) -> DataFrame:
     # Narrowing the rows first spares shuffling a large table for the sake of a small log.
     named = rows.join(patches.select("row_id").distinct(), "row_id", "left_semi")
     targets = named.select("row_id", F.lit(True).alias("has_row"))
+    # Copies agree in every column. Naming row_id lets the join's pilot filter reach the scan.
     once = patches.dropDuplicates(["patch_id", "row_id"])
     joined = lookup_join(once, targets, ["row_id"], "patch_id")
     reason = first_failure(

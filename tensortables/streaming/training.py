@@ -37,8 +37,7 @@ def follow_training(
     the current parameters. Returns the log of steps; each loss is measured before its update, on
     rows that the model has not seen.
     """
-    stored = MODEL_PARAMS.read(spark, parameters_path)
-    start = load_dense(stored, model)
+    start = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
     models = VersionedTable(spark, f"{output}/models", f"{MODEL_PARAMS.schema}, steps bigint")
     steps = VersionedTable(spark, f"{output}/steps", _STEP_SCHEMA)
 
@@ -47,7 +46,8 @@ def follow_training(
         if batch_id > 0:
             saved = models.read_versions([batch_id - 1])
             network, taken = load_dense(saved, model), saved.select("steps").first().steps
-        data, log = by_value(rows, "row_id", F.unix_date(utc_date("arrived_at"))), []
+        data = by_value(rows, "row_id", F.unix_date(utc_date("arrived_at")))
+        log = []
         with staged(data, "features", network, cache=False) as deliveries:
             for (day, n), step in zip(data.sizes.items(), descend(network, deliveries, [1], rate)):
                 network = step.network
