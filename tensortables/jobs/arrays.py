@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tensortables.operators import grids, joins, statistics
+from tensortables.operators import alignment, grids, statistics
 from tensortables.sources import features, tensors
 from tensortables.sources.storage import write_table, write_tables
 from tensortables.sources.tables import FEATURE_ROWS, GRID_SPECS, PAIRED_ROWS, TENSORS
@@ -40,8 +40,8 @@ def match_features(
     Returns the other rows as (row_id, x, y), ready for element-wise work.
     """
     aligned = _align(spark, left_path, right_path, width)
-    write_table(joins.unmatched_rows(aligned), f"{output}/unmatched")
-    return joins.matched_rows(aligned)
+    write_table(alignment.unmatched_rows(aligned), f"{output}/unmatched")
+    return alignment.matched_rows(aligned)
 
 
 def combine_features(
@@ -49,8 +49,8 @@ def combine_features(
 ) -> DataFrame:
     """Set two feature tables side by side, and report the row_ids that could not be matched."""
     aligned = _align(spark, left_path, right_path, width)
-    combined = joins.matched_rows(aligned).select("row_id", F.concat("x", "y").alias("features"))
-    unmatched = joins.unmatched_rows(aligned)
+    combined = alignment.matched_rows(aligned).selectExpr("row_id", "concat(x, y) AS features")
+    unmatched = alignment.unmatched_rows(aligned)
     return write_tables(output, features=combined, unmatched=unmatched)["features"]
 
 
@@ -72,4 +72,4 @@ def standardize_features(
 
 def _align(spark: SparkSession, left_path: str, right_path: str, width: int) -> DataFrame:
     left, right = PAIRED_ROWS.read(spark, left_path), PAIRED_ROWS.read(spark, right_path)
-    return joins.align_rows(left, right, features.defect(width).isNull())
+    return alignment.align_rows(left, right, features.defect(width).isNull())

@@ -24,7 +24,7 @@ def scan_tensors(spark: SparkSession, tensors_path: str, output: str) -> dict[st
     # The tables differ in schema, so each needs its own write. Sorting the rows into folders first
     # lets each write read only its own rows instead of the whole input.
     with scratch_folder(spark, "tensors") as folder:
-        routed = write_table(checked.withColumn("target", target), folder, ["target"])
+        routed = write_table(checked.withColumn("target", target), f"{folder}/routed", ["target"])
         typed = {
             dtype: routed.where(F.col("target") == dtype).select(
                 "tensor_id", "shape", tensors.typed_values(dtype).alias("vals")

@@ -10,8 +10,8 @@ from tensortables.functions.scalars import is_finite
 from tensortables.networks import scoring
 from tensortables.networks.network import Network
 from tensortables.networks.parameters import load_convolutional, load_dense, load_layers
+from tensortables.operators.alignment import align_vectors
 from tensortables.operators.images import feature_maps, fits_layer
-from tensortables.operators.joins import align_vectors
 from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import features, images
 from tensortables.sources.storage import write_tables

@@ -106,10 +106,10 @@ def staged(
         .mapInArrow(pack_by_batch, f"batch bigint, {BLOCK_SCHEMA}")
     )
     with scratch_folder(spark, "batches") as folder, ExitStack() as cached:
-        write_table(blocks, folder, ["batch"])
+        write_table(blocks, f"{folder}/blocks", ["batch"])
         batches = []
         for number, size in sizes.items():
-            stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/batch={number}")
+            stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks/batch={number}")
             if cache:
                 cached.callback(stored.persist().unpersist)
             batches.append(Batch(stored, size))

@@ -67,7 +67,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table, replacing an earlier run's, and return it as stored."""
+    """Write a Parquet table, replacing an earlier run's, and return it as stored.
+
+    Anything else found at ``path`` is left alone and raises ``FileExistsError``.
+    """
+    _claim(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     _log.info("wrote %s", path)
@@ -113,6 +117,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in filesystem.globStatus(path) or ()]
 
 
+def _claim(spark: SparkSession, location: str) -> None:
+    """Mark a location as written by this library. The mark lies beside it, to outlast a crash."""
+    filesystem, path = _hadoop_path(spark, location)
+    mark = path.getParent().suffix(f"/_{path.getName()}.written")
+    if not filesystem.exists(mark):
+        if filesystem.exists(path):
+            raise FileExistsError(f"{location} exists and was not written by this library")
+        filesystem.create(mark).close()
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

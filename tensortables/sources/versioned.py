@@ -43,7 +43,7 @@ class VersionedTable:
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store the rows as a version, unless that version is already finished."""
         folder = self._folder(version)
-        if version in self.versions():
+        if matching_paths(self.spark, f"{folder}/_SUCCESS"):
             _log.info("%s is already finished", folder)
             return
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

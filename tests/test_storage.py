@@ -17,6 +17,12 @@ def table_of(spark, *rows):
     return storage.small_table(spark, rows, SCHEMA)
 
 
+def failing_table(spark):
+    return spark.range(8).selectExpr(
+        "int(id) AS key", "if(id < 7, 'b', raise_error('made-up failure')) AS value"
+    )
+
+
 def session_without_checkpoints(master):
     """A stand-in, because the real test session has its shared folder set."""
     context = SimpleNamespace(master=master, folder=None)
@@ -54,6 +60,20 @@ def test_rewrite_replaces_all_partitions_whatever_the_session_says(spark, config
     assert rows_of(storage.write_table(table_of(spark, (3, "b")), output, ["value"])) == [(3, "b")]
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, output):
+    table_of(spark, (1, "theirs")).write.parquet(output)
+    for _ in range(2):
+        with pytest.raises(FileExistsError):
+            storage.write_table(table_of(spark, (2, "ours")), output)
+    assert rows_of(spark.read.parquet(output)) == [(1, "theirs")]
+
+
+def test_a_failed_write_can_be_run_again(spark, output):
+    with pytest.raises(SparkRuntimeException):
+        storage.write_table(failing_table(spark), output)
+    assert rows_of(storage.write_table(table_of(spark, (1, "a")), output)) == [(1, "a")]
+
+
 def test_insert_keeps_the_first_row_of_each_key(spark, output):
     table = InsertTable(spark, output, SCHEMA, "key")
 
@@ -71,11 +91,8 @@ def test_insert_keeps_the_first_row_of_each_key(spark, output):
 def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, output):
     table = UpsertTable(spark, output, SCHEMA, ["key"])
     table.upsert(table_of(spark, (1, "a")), 0)
-    failing = spark.range(8).selectExpr(
-        "int(id) AS key", "if(id < 7, 'b', raise_error('made-up failure')) AS value"
-    )
     with pytest.raises(SparkRuntimeException):
-        table.upsert(failing, 1)
+        table.upsert(failing_table(spark), 1)
     # Made-up debris, such as a killed writer would leave.
     Path(output, "version=1").mkdir(exist_ok=True)
     Path(output, "version=1", "part-0.parquet").write_text("half a file")
