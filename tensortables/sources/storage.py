@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -52,6 +56,32 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function that writes rows to the shared folder and returns them as stored.
+
+    The tables outlive any executor but not the block, so pass its result through ``cut_lineage``.
+    Within the block Spark frees each step's shuffle files as soon as the step is stored.
+    """
+    numbers = count()
+    with scratch_folder(spark, label) as folder, setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        yield lambda rows: write_new(rows, f"{folder}/{next(numbers)}")
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting until the block ends."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a checkpoint that outlives any executor."""
     shared_folder(rows.sparkSession)
@@ -66,6 +96,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write a compact Parquet table where nothing lies yet, and return it as stored."""
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, replacing an earlier run's, and return it as stored.
 
