@@ -98,7 +98,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def write_new(rows: DataFrame, path: str) -> DataFrame:
     """Write a compact Parquet table where nothing lies yet, and return it as stored."""
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
