@@ -1,11 +1,22 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables, and the columns that the operators expect of them."""
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tensortables.sources.tables import Table
 
-DOCUMENTS = Table(
+
+class CorpusTable(Table):
+    """A table that is loaded with all its stored columns, because corpora carry their own."""
+
+    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read the table from a data folder."""
+        return spark.read.parquet(self.path(data_dir))
+
+
+DOCUMENTS = CorpusTable(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )
-LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
-BENCHMARK = Table("benchmark", "item_id bigint, text string")
-PAGES = Table("pages", "page_id bigint, url string, html string")
-VECTORS = Table("embeddings", "vec_id bigint, embedding array<double>")
+LABELS = CorpusTable("labels", "doc_id bigint, quality int, toxic int")
+BENCHMARK = CorpusTable("benchmark", "item_id bigint, text string")
+PAGES = CorpusTable("pages", "page_id bigint, url string, html string")
+VECTORS = CorpusTable("embeddings", "vec_id bigint, embedding array<float>")
