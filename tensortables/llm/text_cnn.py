@@ -122,12 +122,13 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> Network:
     """Fit a network to labels of both kinds, in ``steps`` mini-batches."""
     random = np.random.default_rng(seed)
     network = constant(labels.mean())
-    # Pooling passes gradients to one window per filter, so from a blank start the telling words
+    network.embeddings[:] = 0.01 * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+    # Pooling passes gradients to one window per filter, so from a random start the telling words
     # would be found only by chance. One channel therefore starts as their naive Bayes evidence.
     network.embeddings[:, 0] = _evidence(texts, labels)
     network.filters[:] = random.normal(0, 0.1, _TAPS.shape) * _TAPS
     network.filters[:, ::DIMENSIONS] = np.abs(network.filters[:, ::DIMENSIONS])
-    network.weights[:] = 0.3
+    network.filter_biases[:], network.weights[:] = 0.1, 0.3
 
     squares = [np.full_like(parameter, 1e-8) for parameter in network[1:]]
     n_epochs = math.ceil(steps * _BATCH_SIZE / len(labels))
