@@ -7,6 +7,7 @@ Every n-gram is kept, however rare.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.llm import ngrams, shards, words
-from tensortables.llm.ngrams import BLOCK_BYTES, Evidence, Level
-from tensortables.llm.shards import Entries, ShardedTable
+from tensortables.llm.ngrams import BLOCK_BYTES, Evidence, Model
+from tensortables.llm.shards import ShardedTable
 from tensortables.sources.storage import Store, scratch_tables
 
-PASSES = 4
-
 # Larger counts are taken as they are.
 _LARGEST_DISCOUNTED = 5
 _FALLBACK_DISCOUNT = 0.5
@@ -29,33 +28,31 @@ def fit(
     documents: DataFrame,
     folder: str,
     order: int = 2,
-    passes: int = PASSES,
+    passes: int = 2,
     block_bytes: int = BLOCK_BYTES,
-) -> list[Level]:
+) -> Model:
     """Learn a model from every ``text`` and store it in a new folder, for ``ngrams.load``.
 
     A null text is empty, and repeated rows each count. A model of no text knows no word, and gives
     the unknown word probability 1. More ``passes`` need less shuffle space and change no result.
     """
-    model = []
     with scratch_tables(documents.sparkSession, "katz") as store:
-        tables = [ngrams.count(documents, order, words.Words.hashes, block_bytes).stored(store)]
-        while len(tables) < order:
-            shorter = tables[0].regrouped(lambda old: Entries(old.keys[:, 1:], old.values), 1)
-            tables.insert(0, shorter.stored(store))
-        for counts in tables:
-            found = ngrams.spectrum(counts, _LARGEST_DISCOUNTED + 1)
-            discounts = good_turing_discounts(found.n)
-            sums = _context_sums(counts, discounts, model[-1] if model else None, store, passes)
-            level = Level(counts, sums.mapped(_weights, 2), discounts, found.total, found.distinct)
-            model.append(ngrams.save_level(folder, len(model) + 1, level))
-    return model
+        counts = ngrams.count(documents, order, words.Words.hashes, np.asarray, block_bytes, store)
+        spectra = ngrams.spectra(counts, _LARGEST_DISCOUNTED + 1)
+        discounts = [good_turing_discounts(spectrum.n) for spectrum in spectra]
+        terms = counts[0].partial_sums(partial(ngrams.context_terms, discounts=discounts[0]))
+        contexts = [ngrams.save_contexts(folder, counts, 0, terms, _total_and_weight)]
+        for length in range(1, order):
+            lower = counts[length - 1], contexts[length - 1], discounts[length - 1]
+            terms = _terms_with_lower(counts[length], discounts[length], *lower, store, passes)
+            contexts.append(ngrams.save_contexts(folder, counts, length, terms, _total_and_weight))
+        return ngrams.save_model(folder, counts, contexts, discounts, spectra[0])
 
 
 def score(
     documents: DataFrame,
-    model: Sequence[Level],
-    passes: int = PASSES,
+    model: Model,
+    passes: int = 3,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return (doc_id, n_tokens, n_known, base_score, score) for each row of (doc_id, text).
@@ -65,7 +62,7 @@ def score(
     null text is empty: just an end mark. Repeated rows and null ids pass through, other columns
     are ignored, and an empty table gives an empty result.
     """
-    add_one_total = model[0].total + model[0].distinct + 1
+    add_one_total = model.total + model.n_words + 1
     measures = {
         "n_known": lambda levels: levels[0].seen > 0,
         "base_score": lambda levels: np.log10((levels[0].seen + 1) / add_one_total),
@@ -99,38 +96,36 @@ def _probability(levels: Sequence[Evidence]) -> np.ndarray | float:
     return np.where(top.seen > 0, top.probability, top.weight * _probability(lower))
 
 
-def _context_sums(
-    counts: ShardedTable, discounts: np.ndarray, below: Level | None, store: Store, passes: int
-) -> ShardedTable:
-    """Sum over each context's n-grams: counts, discounts, and probabilities one level down."""
-
-    def terms(grams: Entries, lower: np.ndarray) -> Entries:
-        count = grams.values[:, 0]
-        values = np.column_stack([count, ngrams.discount_of(count, discounts), lower])
-        return Entries(ngrams.context_of(grams.keys), values)
-
-    if below is None:
-        return counts.regrouped(lambda grams: terms(grams, np.zeros(len(grams.keys))), 3)
-    n_shards, lower_discounts = counts.n_shards, below.discounts
+def _terms_with_lower(
+    counts: ShardedTable,
+    discounts: np.ndarray,
+    lower_counts: ShardedTable,
+    lower_contexts: ShardedTable,
+    lower_discounts: np.ndarray,
+    store: Store,
+    passes: int,
+) -> DataFrame:
+    """Return partial sums of ``context_terms``, for which each n-gram looks up its own tail."""
+    n_shards = counts.n_shards
 
     def prepare(shard: pa.Table) -> tuple[list[np.ndarray], Callable[..., pa.Table]]:
         grams = shards.unpack(shard)
 
-        def add_up(tail_counts: np.ndarray, tail_contexts: np.ndarray) -> pa.Table:
-            kept = tail_counts[:, 0] - ngrams.discount_of(tail_counts[:, 0], lower_discounts)
-            sums = shards.summed(terms(grams, kept / tail_contexts[:, 0]))
-            return pa.table(shards.pack(sums, n_shards))
+        def add_up(tails: np.ndarray, tail_contexts: np.ndarray) -> pa.Table:
+            kept = tails[:, 0] - ngrams.discount_of(tails[:, 0], lower_discounts)
+            terms = ngrams.context_terms(grams, discounts, kept / tail_contexts[:, 1])
+            return pa.table(shards.pack_summed(terms, n_shards))
 
         return [shards.fold(grams.keys[:, 1:]), shards.fold(grams.keys[:, 1:-1])], add_up
 
-    blocks, tables = counts.rows.withColumnRenamed("shard", "block"), [below.counts, below.contexts]
-    partial = shards.join(blocks, n_shards, tables, prepare, shards.SCHEMA, store, passes)
-    return shards.merge(partial, n_shards, 3)
+    blocks, tables = counts.rows.withColumnRenamed("shard", "block"), [lower_counts, lower_contexts]
+    return shards.join(blocks, n_shards, tables, prepare, shards.SCHEMA, store, passes)
 
 
-def _weights(sums: Entries) -> Entries:
-    total, freed, seen_below = sums.values.T
+def _total_and_weight(
+    total: np.ndarray, freed: np.ndarray, seen_below: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     # A context with only large counts frees nothing. One extra count leaves room for the unseen.
     extra = freed == 0
-    weight = (freed + extra) / (total + extra) / np.maximum(1 - seen_below, np.finfo(float).eps)
-    return Entries(sums.keys, np.column_stack([total + extra, weight]))
+    left_below = np.maximum(1 - seen_below, np.finfo(float).eps)
+    return total + extra, (freed + extra) / (total + extra) / left_below

@@ -9,50 +9,46 @@ common word said a hundred times would be as probable as prose.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.llm import ngrams, words
-from tensortables.llm.ngrams import BLOCK_BYTES, Evidence, Level
-from tensortables.llm.shards import Entries, ShardedTable
+from tensortables.llm.ngrams import BLOCK_BYTES, Evidence, Model
 from tensortables.sources.storage import scratch_tables
 
-PASSES = 8
-
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def fit(
-    documents: DataFrame, folder: str, order: int = 2, block_bytes: int = BLOCK_BYTES
-) -> list[Level]:
+def fit(documents: DataFrame, folder: str, order: int = 2, block_bytes: int = BLOCK_BYTES) -> Model:
     """Learn a model from every ``text`` and store it in a new folder, for ``ngrams.load``.
 
     A null text is empty, and repeated rows each count. A model of no text finds every text certain.
     """
-    model = []
     with scratch_tables(documents.sparkSession, "kneser-ney") as store:
-        counts = ngrams.count(documents, order, _tokens, block_bytes)
-        for length in range(order, 0, -1):
-            counts = counts.stored(store)
-            model.insert(0, ngrams.save_level(folder, length, _level(counts)))
-            counts = counts.regrouped(_continuations, 1)
-    return model
+        counts = ngrams.count(documents, order, _tokens, np.ones_like, block_bytes, store)
+        spectra, contexts = ngrams.spectra(counts, 4), []
+        discounts = [modified_discounts(spectrum.n) for spectrum in spectra]
+        for length, grams in enumerate(counts):
+            terms = grams.partial_sums(partial(ngrams.context_terms, discounts=discounts[length]))
+            contexts.append(ngrams.save_contexts(folder, counts, length, terms, _total_and_weight))
+        return ngrams.save_model(folder, counts, contexts, discounts, spectra[0])
 
 
 def perplexities(
     documents: DataFrame,
-    model: Sequence[Level],
+    model: Model,
     keep: Sequence[str] = ("doc_id",),
-    passes: int = PASSES,
+    passes: int = 6,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return the ``keep`` columns of each row, with ``n_tokens`` and its text's ``perplexity``.
 
     More ``passes`` need less shuffle space and change no result.
     """
-    even = 1 / (model[0].distinct + 1)
+    even = 1 / (model.n_words + 1)
 
     def log_probability(levels: Sequence[Evidence]) -> np.ndarray:
         probability = even
@@ -87,21 +83,7 @@ def _tokens(found: words.Words) -> np.ndarray:
     return hashes
 
 
-def _continuations(grams: Entries) -> Entries:
-    return Entries(grams.keys[:, 1:], np.ones_like(grams.values))
-
-
-def _level(counts: ShardedTable) -> Level:
-    found = ngrams.spectrum(counts, 4)
-    discounts = modified_discounts(found.n)
-
-    def terms(grams: Entries) -> Entries:
-        values = np.hstack([grams.values, ngrams.discount_of(grams.values, discounts)])
-        return Entries(ngrams.context_of(grams.keys), values)
-
-    def weights(sums: Entries) -> Entries:
-        total, freed = sums.values.T
-        return Entries(sums.keys, np.column_stack([total, freed / total]))
-
-    contexts = counts.regrouped(terms, 2).mapped(weights, 2)
-    return Level(counts, contexts, discounts, found.total, found.distinct)
+def _total_and_weight(
+    total: np.ndarray, freed: np.ndarray, _seen_below: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return total, freed / np.maximum(total, 1)

@@ -1,12 +1,13 @@
 """What the n-gram language models share: counting, storing, and looking up a text's n-grams.
 
 A text's tokens are its words and one end mark. End marks also stand in for the history before its
-first word. A model has one level per n-gram length, and each level has two sharded tables: the
-count of every n-gram, and for every context its total and the weight it gives to the level below.
+first word. A model has one sharded table per n-gram length, from 0 up. It holds each n-gram's count
+and, below the top length, the n-gram's total and lower-order weight as a context.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,14 +18,15 @@ from pyspark.sql.types import StructType
 
 from tensortables.llm import segments, shards, words
 from tensortables.llm.shards import Entries, ShardedTable
-from tensortables.sources.storage import cut_lineage, scratch_tables, small_table, write_new
+from tensortables.sources.storage import Store, cut_lineage, scratch_tables, small_table, write_new
 
 # The text per block of documents, and per shard of a model. It bounds the memory of a task.
 BLOCK_BYTES = 4 << 20
 
-_END_MARK = np.uint64(0xE220A8397B1DCDAF)
+# The hash of a line break, which no word can hold.
+_END_MARK = words.split(pa.array(["\n"]), separators=b" ").hashes()[0]
 _BYTES_PER_DOCUMENT = 32
-_LEVELS_SCHEMA = "length int, n_shards int, total bigint, n_grams bigint, discounts array<double>"
+_FIGURES = "n_shards int, discounts array<array<double>>, total bigint, n_words bigint"
 
 Tokenizer = Callable[[words.Words], np.ndarray]
 
@@ -37,19 +39,20 @@ class Spectrum(NamedTuple):
     distinct: int
 
 
-class Level(NamedTuple):
-    """A model's part for one n-gram length. Count r gives up ``discounts[r]``, or the last one."""
+class Model(NamedTuple):
+    """``tables[k]`` holds the k-grams. A k-gram of count r gives up ``discounts[k - 1][r]``, or the
+    last entry there. The ``n_words`` single tokens have counts that add up to ``total``.
+    """
 
-    counts: ShardedTable
-    contexts: ShardedTable
-    discounts: np.ndarray
+    tables: list[ShardedTable]
+    discounts: list[np.ndarray]
     total: int
-    distinct: int
+    n_words: int
 
 
 class Evidence(NamedTuple):
-    """What one level knows of each token: how often the n-gram that it ends was seen, that n-gram's
-    discounted probability, and its context's weight for the level below (1 if it is unseen).
+    """What one length of n-gram tells of each token: the count of the n-gram that it ends, that
+    n-gram's discounted probability, and its context's lower-order weight (1 if it is unseen).
     """
 
     seen: np.ndarray
@@ -57,35 +60,61 @@ class Evidence(NamedTuple):
     weight: np.ndarray
 
 
-def count(documents: DataFrame, order: int, tokenizer: Tokenizer, block_bytes: int) -> ShardedTable:
-    """Count the n-grams of length ``order`` in all texts."""
+def count(
+    documents: DataFrame,
+    order: int,
+    tokenizer: Tokenizer,
+    handed_down: Callable[[np.ndarray], np.ndarray],
+    block_bytes: int,
+    store: Store,
+) -> list[ShardedTable]:
+    """Count the n-grams of lengths 1 to ``order`` in all texts, keyed by their tokens.
+
+    The longest are counted where they occur. Each hands a part of its count down to its tail.
+    """
     if order < 1:
         raise ValueError(f"the order must be at least 1, got {order}")
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for piece in words.pieces(batches):
             grams, _ = _ngrams(piece["text"], order, tokenizer)
-            yield Entries(grams, np.ones((len(grams), 1)))
-
-    texts = documents.select("text")
-    return shards.add_up(texts, occurrences, _block_count(texts, block_bytes), 1)
+            yield Entries(grams, np.ones((len(grams), 1), bool))
 
+    def tails(grams: Entries) -> Entries:
+        return Entries(grams.keys[:, 1:], handed_down(grams.values))
 
-def spectrum(counts: ShardedTable, up_to: int) -> Spectrum:
-    """Count the n-grams that have each count from 1 to ``up_to``."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, total = np.zeros((2, up_to + 2), np.int64)
-        for entries in shards.unpack_all(batches):
-            classes = np.minimum(entries.values[:, 0], up_to + 1).astype(np.int64)
-            n += np.bincount(classes, minlength=len(n))
-            total += np.bincount(classes, entries.values[:, 0], len(n)).astype(np.int64)
-        yield pa.record_batch({"r": np.arange(len(n)), "n": n, "total": total})
-
-    tallies = counts.rows.mapInArrow(tally, "r bigint, n bigint, total bigint")
-    by_count = {r: (n, total) for r, n, total in tallies.groupBy("r").sum("n", "total").collect()}
-    n, totals = zip(*(by_count.get(r, (0, 0)) for r in range(up_to + 2)))
-    return Spectrum(list(n[:-1]), sum(totals), sum(n))
+    texts = documents.select("text")
+    n_shards, tables = _block_count(texts, block_bytes), []
+    sums = shards.partial_sums(texts, occurrences, n_shards)
+    while True:
+        tables.insert(0, shards.merge(sums, n_shards, 1).stored(store))
+        if len(tables) == order:
+            return tables
+        sums = tables[0].partial_sums(tails)
+
+
+def spectra(counts: Sequence[ShardedTable], up_to: int) -> list[Spectrum]:
+    """For each table, count the n-grams that have each count from 1 to ``up_to``."""
+    n_classes = up_to + 2
+
+    def tally(table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, _ = segments.from_blobs(batch["values"], np.float64)
+            classes = np.minimum(values, n_classes - 1).astype(np.intp)
+            n = np.bincount(classes, minlength=n_classes)
+            total = np.bincount(classes, values, n_classes).astype(np.int64)
+            cell = table * n_classes + np.arange(n_classes)
+            yield pa.record_batch({"cell": cell, "n": n, "total": total})
+
+    tallies = (
+        table.rows.select("values").mapInArrow(partial(tally, k), "cell long, n long, total long")
+        for k, table in enumerate(counts)
+    )
+    sums = np.zeros((len(counts) * n_classes, 2), np.int64)
+    for cell, *own in reduce(DataFrame.union, tallies).groupBy("cell").sum("n", "total").collect():
+        sums[cell] = own
+    by_table = sums.reshape(len(counts), n_classes, 2).mT.tolist()
+    return [Spectrum(n[:-1], sum(totals), sum(n)) for n, totals in by_table]
 
 
 def discount_of(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
@@ -93,70 +122,105 @@ def discount_of(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
     return discounts[np.minimum(counts, len(discounts) - 1).astype(np.intp)]
 
 
-def context_of(grams: np.ndarray) -> np.ndarray:
-    """Return the key of each n-gram's context, as a matrix of one column."""
-    return shards.fold(grams[:, :-1])[:, None]
+def context_terms(grams: Entries, discounts: np.ndarray, lower: np.ndarray | float = 0) -> Entries:
+    """What n-grams add to their contexts: count, discount, and probability in the lower order."""
+    values = np.zeros((len(grams.keys), 4))
+    values[:, 1] = grams.values[:, 0]
+    values[:, 2], values[:, 3] = discount_of(grams.values[:, 0], discounts), lower
+    return Entries(shards.fold(grams.keys[:, :-1])[:, None], values)
 
 
-def save_level(folder: str, length: int, level: Level) -> Level:
-    """Write a level under the model's folder, with one hash per n-gram, and return it as stored."""
-    spark, place = level.counts.rows.sparkSession, f"{folder}/level_{length}"
-    contexts = level.contexts.stored(lambda rows: write_new(rows, f"{place}/contexts"))
-    folded = level.counts.mapped(lambda old: Entries(shards.fold(old.keys)[:, None], old.values), 1)
-    counts = folded.stored(lambda rows: write_new(rows, f"{place}/counts"))
-    figures = length, counts.n_shards, level.total, level.distinct, level.discounts.tolist()
-    write_new(small_table(spark, [figures], _LEVELS_SCHEMA), f"{place}/figures")
-    return level._replace(counts=counts, contexts=contexts)
+def save_contexts(
+    folder: str,
+    counts: Sequence[ShardedTable],
+    length: int,
+    terms: DataFrame,
+    weigh: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+) -> ShardedTable:
+    """Write the model's table for a length below the top.
 
+    ``terms`` holds partial sums of ``context_terms``. From their three totals, ``weigh`` makes a
+    context's total and weight. The first of the four numbers is left for the n-gram's own count.
+    """
+
+    def own_count(grams: Entries) -> Entries:
+        return Entries(_folded(grams).keys, np.pad(grams.values, [(0, 0), (0, 3)]))
+
+    def finish(sums: np.ndarray) -> np.ndarray:
+        return np.column_stack([sums[:, 0], *weigh(*sums[:, 1:].T)])
 
-def load(spark: SparkSession, folder: str) -> list[Level]:
-    """Open a stored model: its levels, from single tokens up."""
+    if length > 0:
+        terms = terms.union(counts[length - 1].mapped(own_count, 4).rows)
+    return _saved(folder, length, shards.merge(terms, counts[0].n_shards, 3, finish))
 
-    def level(length: int, n_shards: int, total: int, distinct: int, discounts: list) -> Level:
-        def table(name: str, width: int) -> ShardedTable:
-            rows = spark.read.schema(shards.SCHEMA).parquet(f"{folder}/level_{length}/{name}")
-            return ShardedTable(rows, n_shards, width)
 
-        return Level(table("counts", 1), table("contexts", 2), np.array(discounts), total, distinct)
+def save_model(
+    folder: str,
+    counts: Sequence[ShardedTable],
+    contexts: list[ShardedTable],
+    discounts: list[np.ndarray],
+    singles: Spectrum,
+) -> Model:
+    """Complete a model by writing its top table and, last of all, its figures."""
+    top = _saved(folder, len(counts), counts[-1].mapped(_folded, 1))
+    figures = top.n_shards, [own.tolist() for own in discounts], singles.total, singles.distinct
+    write_new(small_table(top.rows.sparkSession, [figures], _FIGURES), f"{folder}/figures")
+    return Model([*contexts, top], discounts, singles.total, singles.distinct)
 
-    figures = spark.read.schema(_LEVELS_SCHEMA).parquet(f"{folder}/level_*/figures")
-    return [level(*row) for row in sorted(figures.collect())]
+
+def load(spark: SparkSession, folder: str) -> Model:
+    """Open a stored model."""
+    n_shards, discounts, total, n_words = spark.read.parquet(f"{folder}/figures").first()
+    tables = [
+        ShardedTable(spark.read.parquet(f"{folder}/length_{length}"), n_shards, width)
+        for length, width in enumerate([3] * len(discounts) + [1])
+    ]
+    return Model(tables, list(map(np.array, discounts)), total, n_words)
 
 
 def sum_over_tokens(
     documents: DataFrame,
-    model: Sequence[Level],
+    model: Model,
     tokenizer: Tokenizer,
     measures: dict[str, Callable[[list[Evidence]], np.ndarray]],
     passes: int,
     block_bytes: int,
 ) -> DataFrame:
     """Replace each row's ``text`` by ``n_tokens`` and the sum of each measure over its tokens."""
-    order, discounts = len(model), [level.discounts for level in model]
+    discounts = model.discounts
     kept = [column for column in documents.columns if column != "text"]
     added = ", ".join(["n_tokens bigint", *(f"{name} double" for name in measures)])
     schema = StructType([*documents.select(*kept).schema, *StructType.fromDDL(added)])
 
+    def measured(piece: pa.RecordBatch, bounds: np.ndarray, *found: np.ndarray) -> pa.RecordBatch:
+        evidence = list(map(partial(_evidence, bounds), found, found[1:], discounts))
+        sums = (np.add.reduceat(of(evidence), bounds[:-1], dtype=float) for of in measures.values())
+        return pa.record_batch([*piece.select(kept).columns, np.diff(bounds), *sums], schema.names)
+
     def prepare(block: pa.Table) -> tuple[list[np.ndarray], Callable[..., pa.Table]]:
-        parts = [_ngrams(p["text"], order, tokenizer) for p in words.pieces(block.to_batches())]
-        grams, n_tokens = map(np.concatenate, zip(*parts))
-        tails = [grams[:, order - n :] for n in range(1, order + 1)]
+        pieces = list(words.pieces(block.to_batches()))
+        bounds, *keys = zip(*(_keys(piece["text"], len(discounts), tokenizer) for piece in pieces))
 
         def measure(*found: np.ndarray) -> pa.Table:
-            evidence = list(map(_evidence, found[0::2], found[1::2], discounts))
-            starts = segments.bounds_of(n_tokens)[:-1]
-            sums = [np.add.reduceat(of(evidence), starts, dtype=float) for of in measures.values()]
-            columns = [*block.select(kept).columns, n_tokens, *sums]
-            return pa.table(columns, [*kept, "n_tokens", *measures])
+            ends = (np.cumsum(list(map(len, of_length))) for of_length in keys)
+            return pa.Table.from_batches(map(measured, pieces, bounds, *map(np.split, found, ends)))
 
-        return [shards.fold(key) for tail in tails for key in (tail, tail[:, :-1])], measure
+        return list(map(np.concatenate, keys)), measure
 
     n_blocks = _block_count(documents, block_bytes)
     block = F.pmod(F.xxhash64(*documents.columns), F.lit(n_blocks)).cast("int")
     blocks = documents.withColumn("block", block)
-    tables = [table for level in model for table in (level.counts, level.contexts)]
     with scratch_tables(documents.sparkSession, "ngram-scores") as store:
-        return cut_lineage(shards.join(blocks, n_blocks, tables, prepare, schema, store, passes))
+        sums = shards.join(blocks, n_blocks, model.tables, prepare, schema, store, passes)
+        return cut_lineage(sums)
+
+
+def _saved(folder: str, length: int, table: ShardedTable) -> ShardedTable:
+    return table.stored(lambda rows: write_new(rows, f"{folder}/length_{length}"))
+
+
+def _folded(grams: Entries) -> Entries:
+    return Entries(shards.fold(grams.keys)[:, None], grams.values)
 
 
 def _block_count(documents: DataFrame, block_bytes: int) -> int:
@@ -165,17 +229,35 @@ def _block_count(documents: DataFrame, block_bytes: int) -> int:
 
 
 def _ngrams(texts: pa.Array, order: int, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Return the n-gram that each token ends, as a row of hashes, and each text's token count."""
+    """Return the n-gram that each token ends, as a row of hashes, and the bounds of the texts."""
     found = words.split(texts)
     n_tokens = found.counts() + 1
     starts = segments.bounds_of(n_tokens + order - 1)
     padded = np.full(starts[-1], _END_MARK)
     padded[segments.ranges(starts[:-1] + order - 1, found.counts())] = tokenizer(found)
     firsts = segments.ranges(starts[:-1], n_tokens)
-    return np.column_stack([padded[step:][firsts] for step in range(order)]), n_tokens
+    grams = np.column_stack([padded[step:][firsts] for step in range(order)])
+    return grams, segments.bounds_of(n_tokens)
 
 
-def _evidence(counts: np.ndarray, contexts: np.ndarray, discounts: np.ndarray) -> Evidence:
-    seen, (total, weight) = counts[:, 0], contexts.T
+def _keys(texts: pa.Array, order: int, tokenizer: Tokenizer) -> tuple[np.ndarray, ...]:
+    """Return the texts' bounds, then the keys to look up for each length.
+
+    The first key is that of the history before any text. One for each token follows, except at
+    length 0.
+    """
+    grams, bounds = _ngrams(texts, order, tokenizer)
+    grams = np.vstack([np.full(order, _END_MARK), grams])
+    tails = [grams[:1, :0], *(grams[:, -length:] for length in range(1, order + 1))]
+    return bounds, *map(shards.fold, tails)
+
+
+def _evidence(
+    bounds: np.ndarray, shorter: np.ndarray, grams: np.ndarray, discounts: np.ndarray
+) -> Evidence:
+    """A token's context is the shorter n-gram that the token before it ends."""
+    context = np.arange(bounds[-1])
+    context[bounds[:-1]] = 0
+    seen, (_, total, weight) = grams[1:, 0], shorter.take(context, axis=0, mode="clip").T
     probability = (seen - discount_of(seen, discounts)) / np.maximum(total, 1)
     return Evidence(seen, probability, np.where(total > 0, weight, 1))

@@ -132,7 +132,7 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         model = katz.fit(documents.where(~_is_held_out(7)), folder)
         scores = katz.score(documents, model)
     held_out = _is_held_out(7).alias("held_out")
-    train_tokens = F.lit(model[0].total).cast("bigint").alias("train_tokens")
+    train_tokens = F.lit(model.total).cast("bigint").alias("train_tokens")
     return scores.select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

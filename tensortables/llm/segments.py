@@ -29,6 +29,23 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the order that sorts 64-bit hashes, and the sorted hashes.
+
+    Sorting values is several times faster than ``argsort``, so positions ride in the low bits.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return order[mended], ordered[mended]
+    return order, ordered
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct values in order of appearance, and each value's place among them."""
     encoded = pa.array(values).dictionary_encode()

@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,10 +25,11 @@ from tensortables.sources.storage import Store
 
 SCHEMA = "shard int, size int, keys binary, values binary"
 
-_ENTRIES_PER_BLOCK = 1 << 19
+_ENTRIES_PER_BLOCK = 1 << 20
 _ENTRIES_PER_ROW = 512
 # A shard is copied if more blocks than this, or more blocks than there are shards, ask at once.
 _MAX_BLOCKS_PER_COPY = 1 << 20
+_MIN_BLOCKS_PER_PASS = 24
 
 
 class Entries(NamedTuple):
@@ -56,13 +56,14 @@ class ShardedTable:
         n_shards = self.n_shards
 
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pack(change(entries), n_shards) for entries in unpack_all(batches))
+            for entries in map(change, unpack_all(batches)):
+                yield _packed(entries, fold(entries.keys), n_shards)
 
         return ShardedTable(self.rows.mapInArrow(convert, SCHEMA), n_shards, width)
 
-    def regrouped(self, change: Callable[[Entries], Entries], width: int) -> "ShardedTable":
-        """Give the entries new keys and numbers, and add up those of equal key."""
-        return add_up(self.rows, lambda rows: map(change, unpack_all(rows)), self.n_shards, width)
+    def partial_sums(self, change: Callable[[Entries], Entries]) -> DataFrame:
+        """Give the entries new keys and numbers, and begin to add up those of equal key."""
+        return partial_sums(self.rows, lambda rows: map(change, unpack_all(rows)), self.n_shards)
 
 
 def fold(keys: np.ndarray) -> np.ndarray:
@@ -70,28 +71,35 @@ def fold(keys: np.ndarray) -> np.ndarray:
     return reduce(words.combine, keys.T) if keys.shape[1] else np.zeros(len(keys), np.uint64)
 
 
-def add_up(
+def partial_sums(
     source: DataFrame,
     entries_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Entries]],
     n_shards: int,
-    width: int,
-) -> ShardedTable:
-    """Sum by key the entries that ``entries_of`` makes of a table's batches."""
+) -> DataFrame:
+    """Sum by key, block by block, the entries that ``entries_of`` makes of a table's batches."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pack(summed(block), n_shards) for block in _in_blocks(entries_of(batches)))
+        return (pack_summed(block, n_shards) for block in _in_blocks(entries_of(batches)))
 
-    return merge(source.mapInArrow(send, SCHEMA), n_shards, width)
+    return source.mapInArrow(send, SCHEMA)
 
 
-def merge(partial_sums: DataFrame, n_shards: int, width: int) -> ShardedTable:
-    """Bring packed partial sums to their shards and finish them."""
+def merge(
+    sums: DataFrame,
+    n_shards: int,
+    width: int,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> ShardedTable:
+    """Complete partial sums in their shards, and keep the ``width`` numbers from ``finish``."""
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [summed(block) for block in _in_blocks(unpack_all(batches))]
-        yield pack(parts[0] if len(parts) == 1 else summed(_concatenated(parts)), n_shards)
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = []
+        for block in _in_blocks(unpack_all(batches)):
+            folded, entries = _summed(_concatenated([*so_far, block]))
+            so_far = [entries]
+        yield _packed(Entries(entries.keys, finish(entries.values)), folded, n_shards)
 
-    return ShardedTable(partial_sums.groupBy("shard").applyInArrow(finish, SCHEMA), n_shards, width)
+    return ShardedTable(sums.groupBy("shard").applyInArrow(complete, SCHEMA), n_shards, width)
 
 
 def join(
@@ -107,10 +115,10 @@ def join(
 
     ``rows`` has an integer column ``block``. Given a block, ``prepare`` returns an array of folded
     keys for each table, and a function that takes a matrix of their numbers for each table; a
-    missing key has zeros. The blocks take turns in ``passes`` jobs. Each job reads the rows and the
-    tables again, and needs only its share of the shuffle space.
+    missing key has zeros. The blocks take turns in up to ``passes`` jobs. Each reads the rows and
+    the tables again, and needs only its share of the shuffle space.
     """
-    passes = min(passes, n_blocks)
+    passes = min(passes, math.ceil(n_blocks / _MIN_BLOCKS_PER_PASS))
     shard_counts, widths = zip(*((table.n_shards, table.width) for table in tables))
     n_copies = math.ceil(n_blocks / passes / min(_MAX_BLOCKS_PER_COPY, *shard_counts))
     numbered = (table.rows.withColumn("table", F.lit(n)) for n, table in enumerate(tables))
@@ -141,26 +149,10 @@ def join(
     return reduce(DataFrame.union, map(one_pass, range(passes)))
 
 
-def summed(entries: Entries) -> Entries:
-    """Add up the entries of equal key, and order them by folded key."""
-    folded = fold(entries.keys)
-    order = np.argsort(folded)
-    starts = segments.run_starts(folded[order])
-    sums = np.add.reduceat(entries.values.take(order, axis=0), starts)
-    return Entries(entries.keys.take(order[starts], axis=0), sums)
-
-
-def pack(entries: Entries, n_shards: int) -> pa.RecordBatch:
-    """Turn entries into rows. Neighbours that belong to the same shard share a row."""
-    shards, bounds = _rows_by_shard(fold(entries.keys), n_shards, _ENTRIES_PER_ROW)
-    return pa.record_batch(
-        {
-            "shard": shards,
-            "size": np.diff(bounds).astype(np.int32),
-            "keys": segments.as_blobs(entries.keys, bounds),
-            "values": segments.as_blobs(entries.values.astype(np.float64, copy=False), bounds),
-        }
-    )
+def pack_summed(entries: Entries, n_shards: int) -> pa.RecordBatch:
+    """Add up the entries of equal key, and turn them into rows of partial sums."""
+    folded, entries = _summed(entries)
+    return _packed(entries, folded, n_shards)
 
 
 def unpack(rows: pa.RecordBatch | pa.Table) -> Entries:
@@ -174,7 +166,7 @@ def unpack(rows: pa.RecordBatch | pa.Table) -> Entries:
 def unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
     """Yield the entries of all rows, a bounded number at a time."""
     for batch in batches:
-        for rows in segments.chunks(batch["size"].to_numpy(), _ENTRIES_PER_BLOCK // 4):
+        for rows in segments.chunks(batch["size"].to_numpy(), _ENTRIES_PER_BLOCK // 16):
             yield unpack(batch[rows])
 
 
@@ -191,7 +183,28 @@ def _in_blocks(stream: Iterable[Entries]) -> Iterator[Entries]:
 
 
 def _concatenated(parts: Sequence[Entries]) -> Entries:
-    return Entries(*map(np.concatenate, zip(*parts)))
+    return parts[0] if len(parts) == 1 else Entries(*map(np.concatenate, zip(*parts)))
+
+
+def _summed(entries: Entries) -> tuple[np.ndarray, Entries]:
+    """Return the distinct folded keys in ascending order, and an entry with the sums for each."""
+    order, folded = segments.sort_hashes(fold(entries.keys))
+    starts = segments.run_starts(folded)
+    sums = np.add.reduceat(entries.values.take(order, axis=0), starts)
+    return folded[starts], Entries(entries.keys.take(order[starts], axis=0), sums)
+
+
+def _packed(entries: Entries, folded: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Turn entries into rows. Neighbours that belong to the same shard share a row."""
+    shards, bounds = _rows_by_shard(folded, n_shards, _ENTRIES_PER_ROW)
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "size": np.diff(bounds).astype(np.int32),
+            "keys": segments.as_blobs(entries.keys, bounds),
+            "values": segments.as_blobs(entries.values.astype(np.float64, copy=False), bounds),
+        }
+    )
 
 
 def _rows_by_shard(folded: np.ndarray, n_shards: int, row_size: int) -> tuple:
@@ -223,9 +236,11 @@ def _look_up(asked: pa.ChunkedArray, shard: pa.Table, width: int) -> pa.BinaryAr
     if not (shard.num_rows and len(keys)):
         return segments.as_blobs(np.zeros((len(keys), width)), bounds)
     held = unpack(shard)
-    places = pc.index_in(pa.array(keys), pa.array(fold(held.keys)))
-    values = np.vstack([held.values, np.zeros(width)])
-    return segments.as_blobs(values.take(places.fill_null(-1).to_numpy(), axis=0), bounds)
+    order, known = segments.sort_hashes(fold(held.keys))
+    places = np.searchsorted(known[:-1], keys)
+    values = held.values.take(order[places], axis=0)
+    values[known[places] != keys] = 0
+    return segments.as_blobs(values, bounds)
 
 
 def _spread(
@@ -236,7 +251,7 @@ def _spread(
     bounds = np.searchsorted(answers["table"].to_numpy(), np.arange(len(wanted) + 1))
     for keys, width, start, stop in zip(wanted, widths, bounds, bounds[1:]):
         values, _ = segments.from_blobs(answers["values"][start:stop], np.float64)
-        distinct, places = segments.factorize(keys)
-        ranks = np.empty(len(distinct), np.int32)
-        ranks[np.argsort(distinct)] = np.arange(len(distinct))
-        yield values.reshape(len(distinct), width).take(ranks[places], axis=0)
+        order, ordered = segments.sort_hashes(keys)
+        ranks = np.zeros(len(keys), np.int32)
+        ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)
+        yield values.reshape(-1, width).take(ranks, axis=0)
