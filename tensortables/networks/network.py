@@ -9,9 +9,6 @@ import numpy as np
 
 from tensortables.networks import layers as formulas
 
-# Every task receives a copy of the parameters, so their number is capped (16 MiB of doubles).
-MAX_PARAMETERS = 2 * 1024 * 1024
-
 # Input values per pass. This keeps the activations in the processor's cache: 16 small images.
 VALUES_PER_PASS = 16 * 3 * 32 * 32
 
@@ -57,8 +54,6 @@ class Network:
     def __post_init__(self):
         if not self.layers:
             raise ValueError("a network needs at least one layer")
-        if self.n_parameters > MAX_PARAMETERS:
-            raise ValueError(f"a network holds at most {MAX_PARAMETERS} parameters")
         self._shapes()
 
     @property

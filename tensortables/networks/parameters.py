@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tensortables.functions import arrays, shapes
 from tensortables.functions.checks import first_failure, status
-from tensortables.networks.network import MAX_PARAMETERS, Layer, Network
+from tensortables.networks.network import Layer, Network
 from tensortables.sources import features, images
 from tensortables.sources.storage import small_table
 from tensortables.sources.tables import MODEL_PARAMS
 
-MAX_LAYERS = 16
+# Every task receives a copy of a model, so its size is checked against this session setting.
+MODEL_LIMIT_SETTING = "spark.tensortables.maxModelBytes"
+DEFAULT_MODEL_LIMIT = 64 * 1024 * 1024
+
+_BYTES_PER_ARRAY = 64
 
 
 def check_models(parameters: DataFrame) -> DataFrame:
@@ -79,16 +83,26 @@ def with_full_biases(parameters: DataFrame) -> DataFrame:
 def load_layers(parameters: DataFrame, *models: str) -> list[tuple[Layer, ...]]:
     """Fetch the layers of each named model; raise ``ValueError`` if one is missing or damaged.
 
-    The fetch is bounded: an oversized model is refused without being transferred.
+    A model larger than ``MODEL_LIMIT_SETTING`` allows is refused without being transferred.
     """
-    max_rows = 2 * MAX_LAYERS * len(models)
-    values = F.when(F.array_size("vals") <= MAX_PARAMETERS, F.col("vals")).alias("vals")
-    chosen = parameters.where(F.col("model").isin(*models))
-    fetched = chosen.select("model", "layer", "name", "shape", values).limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows or fetched["vals"].null_count:
-        raise ValueError(f"a model may have {MAX_LAYERS} layers and {MAX_PARAMETERS} parameters")
+    limit = int(parameters.sparkSession.conf.get(MODEL_LIMIT_SETTING, str(DEFAULT_MODEL_LIMIT)))
+    array_bytes = 8 * F.zeroifnull(F.array_size("vals")).cast("bigint") + _BYTES_PER_ARRAY
+    in_model = Window.partitionBy("model")
+    fits = F.col("bytes") <= limit
+    fetched = (
+        parameters.where(F.col("model").isin(*models))
+        .withColumn("bytes", F.sum(array_bytes).over(in_model))
+        .withColumn("place", F.row_number().over(in_model.orderBy("layer")))
+        .where(fits | (F.col("place") == 1))
+        .withColumn("vals", F.coalesce(F.when(fits, F.col("vals")), F.array()))
+        .select("model", "layer", "name", "shape", "bytes", "vals")
+        .toArrow()
+    )
     arrays_of = {model: {} for model in models}
     for row, stored in zip(fetched.drop_columns("vals").to_pylist(), fetched["vals"]):
+        if row["bytes"] > limit:
+            size = f"model {row['model']!r} takes {row['bytes']} bytes"
+            raise ValueError(f"{size}, but {MODEL_LIMIT_SETTING} is {limit}")
         arrays_of[row["model"]][row["layer"], row["name"]] = _shaped(row, stored.values)
     return [_paired(model, arrays_of[model]) for model in models]
 

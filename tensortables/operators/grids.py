@@ -22,16 +22,19 @@ def stepped_defect() -> Column:
     return first_failure(
         bad_range=is_finite(start) & is_finite(stop),
         bad_step=is_finite(step) & (step != 0),
-        uncountable=F.try_divide(stop - start, step) < _MAX_POINTS,
     )
 
 
 def stepped_grids(specs: DataFrame) -> DataFrame:
-    """Expand each valid range into (grid_id, k, x) by its step; the end is excluded."""
+    """Expand each valid range into (grid_id, k, x) by its step; the end is excluded.
+
+    A grid with more points than a double can count fails the query, naming its ``grid_id``.
+    """
     start, stop, step = F.col("x_start"), F.col("x_stop"), F.col("x_step")
-    points = _enumerate(
-        specs.where(stepped_defect().isNull()), F.ceil(F.try_divide(stop - start, step))
-    )
+    steps = F.when(stepped_defect().isNull(), (stop - start) / step)
+    too_long = F.raise_error(F.format_string("grid %d has too many points to count", "grid_id"))
+    count = F.when(steps >= _MAX_POINTS, too_long).when(steps > 0, F.ceil(steps))
+    points = _enumerate(specs, count)
     return points.select("grid_id", "k", (start + F.col("k") * step).alias("x"))
 
 

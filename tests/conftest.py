@@ -1,10 +1,12 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tensortables.sources.storage import setting
 from tests import odd_tables
 
 # Hundreds of tiny queries finish sooner without the JVM's optimising compiler.
@@ -36,16 +38,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
 
     def change(settings: dict[str, object]) -> None:
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, str(value))
+            changes.enter_context(setting(spark, key, str(value)))
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield change
 
 
 @pytest.fixture
@@ -60,18 +59,25 @@ def as_if_large(configure):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(data_root):
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def small_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

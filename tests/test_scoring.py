@@ -5,6 +5,7 @@ import pytest
 
 from tensortables.networks import parameters
 from tensortables.networks.network import Layer
+from tensortables.networks.network import Network, random_layers
 from tensortables.operators.images import feature_maps
 from tensortables.plans import scoring, sql_inputs
 from tensortables.sources import images
@@ -109,8 +110,17 @@ def test_unfit_models_are_refused(spark, odd_dir, model, complaint):
         parameters.load_dense(MODEL_PARAMS.load(spark, odd_dir), model)
 
 
-@pytest.mark.parametrize(("limit", "value"), [("MAX_PARAMETERS", 399), ("MAX_LAYERS", 1)])
-def test_oversized_models_are_not_fetched(spark, odd_dir, monkeypatch, limit, value):
-    monkeypatch.setattr(parameters, limit, value)
-    with pytest.raises(ValueError, match="a model may have"):
-        parameters.load_dense(MODEL_PARAMS.load(spark, odd_dir), "mlp")
+def test_the_model_size_limit_is_a_session_setting(spark, odd_dir, configure):
+    stored = MODEL_PARAMS.load(spark, odd_dir)
+    configure({parameters.MODEL_LIMIT_SETTING: 586 * 8})
+    with pytest.raises(ValueError, match="model 'mlp' takes 4944 bytes"):
+        parameters.load_layers(stored, "linear", "mlp")
+    configure({parameters.MODEL_LIMIT_SETTING: 4944})
+    assert parameters.load_dense(stored, "mlp").n_parameters == 586
+
+
+def test_a_deep_model_that_passes_the_checks_can_be_loaded(spark):
+    deep = Network(random_layers([(25, 25)] * 40, seed=0), (25,))
+    stored = parameters.parameter_table(spark, deep, "deep")
+    assert parameters.check_models(stored).first().status == "ok"
+    np.testing.assert_array_equal(parameters.load_dense(stored, "deep").flat(), deep.flat())
