@@ -1,12 +1,14 @@
 """The product of two large, densely filled matrices (i, j, v).
 
 Joining dense cells would shuffle one row per multiplication. Instead the cells are packed into
-square tiles, Spark joins and groups the tiles, and NumPy multiplies each pair. Only occupied
-tiles exist, so block-diagonal and banded matrices cost no more than their blocks.
+square tiles. A join of the tiles' keys alone tells which tiles of the result need each of them.
+Spark sends them there, and NumPy adds up their products. Only occupied tiles exist, so
+block-diagonal and banded matrices cost no more than their blocks.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from tensortables.functions.scalars import floor_divide
 from tensortables.operators.joins import attach_summary, many_to_many_join
 from tensortables.operators.numbering import number_table
+from tensortables.operators.partitioning import shuffle_partitions
 from tensortables.sources.storage import cut_lineage
 
 # Larger tiles shuffle less per multiplication but give fewer tasks. The largest takes 8 MiB.
@@ -29,6 +32,8 @@ _PAIRS_PER_GROUP = 128
 # Cells are placed by rank if an axis's indices lie in this many times more tiles than they need.
 _MAX_SCATTER = 4
 
+_TILE_KEY = ["i_axis", "i_tile", "j_tile"]
+
 
 class _Tile(NamedTuple):
     """A tile's values, with 0 for absent cells, and the place and index of its occupied lines."""
@@ -59,13 +64,16 @@ def matmul(left: DataFrame, right: DataFrame, tile_side: int | None = None) -> D
     side = tile_side or _tile_side(axes)
     tiles = cut_lineage(_packed_tiles(_with_places(cells, lines, axes), side))
     pairs = many_to_many_join(
-        tiles.where("i_axis = 0").selectExpr("i_tile", "j_tile AS k_tile", "tile AS left"),
-        tiles.where("i_axis = 1").selectExpr("i_tile AS k_tile", "j_tile", "tile AS right"),
-        ["k_tile"],
-        "i_tile",
-        "j_tile",
+        tiles.where("i_axis = 0").selectExpr("i_tile AS row", "j_tile AS inner"),
+        tiles.where("i_axis = 1").selectExpr("i_tile AS inner", "j_tile AS column"),
+        ["inner"],
+        "row",
+        "column",
     )
-    return _products(pairs, side).groupBy("i", "j").agg(F.sum("v").alias("v"))
+    [most_pairs] = pairs.groupBy("row", "column").count().agg(F.max("count")).first()
+    n_spans = math.ceil((most_pairs or 1) / _PAIRS_PER_GROUP)
+    products = _products(_delivered(tiles, pairs, n_spans), side)
+    return products if n_spans == 1 else products.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
 def _measure_axes(lines: DataFrame) -> list[Row]:
@@ -97,58 +105,71 @@ def _with_places(cells: DataFrame, lines: DataFrame, axes: Sequence[Row]) -> Dat
 
 
 def _packed_tiles(cells: DataFrame, side: int) -> DataFrame:
-    key = ["i_axis", "i_tile", "j_tile"]
-
-    def pack(members: pa.Table) -> pa.Table:
-        row_places, row_indices, rows = _occupied(members["i_place"], members["i"], side)
-        column_places, column_indices, columns = _occupied(members["j_place"], members["j"], side)
-        values = np.zeros((len(row_places), len(column_places)))
-        values[rows, columns] = members["v"].to_numpy()
-        tile = _Tile(row_places, row_indices, column_places, column_indices, values)
-        return members.select(key)[:1].append_column("tile", [[[part.tobytes() for part in tile]]])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (i_at, j_at), values = np.zeros((2, side), np.int64), np.zeros((side, side))
+        for batch in batches:
+            rows, columns = (batch[place].to_numpy() % side for place in ("i_place", "j_place"))
+            i_at[rows], j_at[columns], values[rows, columns] = batch["i"], batch["j"], batch["v"]
+        rows, columns = np.flatnonzero(values.any(axis=1)), np.flatnonzero(values.any(axis=0))
+        tile = _Tile(rows, i_at[rows], columns, j_at[columns], values[np.ix_(rows, columns)])
+        packed = pa.array([[part.tobytes() for part in tile]])
+        yield batch.select(_TILE_KEY)[:1].append_column("tile", packed)
 
     return (
-        cells.distinct()
-        .withColumn("i_tile", floor_divide(F.col("i_place"), side))
+        cells.withColumn("i_tile", floor_divide(F.col("i_place"), side))
         .withColumn("j_tile", floor_divide(F.col("j_place"), side))
-        .groupBy(*key)
+        .groupBy(*_TILE_KEY)
         .applyInArrow(pack, "i_axis int, i_tile bigint, j_tile bigint, tile array<binary>")
     )
 
 
-def _occupied(places: pa.ChunkedArray, indices: pa.ChunkedArray, side: int) -> tuple:
-    """Return the places that a tile uses on one axis, their indices, and each cell's line."""
-    within_tile = places.to_numpy() % side
-    used, first_cell, line_of_cell = np.unique(within_tile, return_index=True, return_inverse=True)
-    return used, indices.to_numpy()[first_cell], line_of_cell
-
-
 def _unpack(packed: pa.ListScalar) -> _Tile:
     *lines, values = (part.as_buffer() for part in packed)
     lines = [np.frombuffer(part, np.int64) for part in lines]
     return _Tile(*lines, np.frombuffer(values).reshape(len(lines[0]), -1))
 
 
-def _products(pairs: DataFrame, side: int) -> DataFrame:
-    """Multiply the tile pairs, and return the cells of their sums per tile of the result."""
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        i_at, j_at = np.zeros((2, side), np.int64)
-        sums, has_term = np.zeros((side, side)), np.zeros((side, side), bool)
-        for batch in batches:
-            for left, right in zip(map(_unpack, batch["left"]), map(_unpack, batch["right"])):
-                x = left.values[:, np.isin(left.column_places, right.row_places)]
-                y = right.values[np.isin(right.row_places, left.column_places)]
-                target = np.ix_(left.row_places, right.column_places)
-                sums[target] += x @ y
-                has_term[target] |= np.float32(x != 0) @ np.float32(y != 0) > 0
-                i_at[left.row_places] = left.row_indices
-                j_at[right.column_places] = right.column_indices
-        rows, columns = has_term.nonzero()
-        yield pa.record_batch({"i": i_at[rows], "j": j_at[columns], "v": sums[has_term]})
-
+def _delivered(tiles: DataFrame, pairs: DataFrame, n_spans: int) -> DataFrame:
+    """Send each tile to every ``target`` that needs it. There a left tile precedes its right one."""
+    routes = pairs.selectExpr(
+        "stack(2, 0, row, `inner`, column, 1, `inner`, column, row) AS (i_axis, i_tile, j_tile, to)"
+    )
+    # A list is as long as one side of the result, counted in tiles.
+    routes = routes.groupBy(*_TILE_KEY).agg(F.collect_list("to").alias("to"))
+    is_left = F.col("i_axis") == 0
+    inner = F.when(is_left, F.col("j_tile")).otherwise(F.col("i_tile"))
+    result_tile = F.when(is_left, F.array("i_tile", "to")).otherwise(F.array("to", "j_tile"))
+    target = F.array_append(result_tile, F.pmod(F.xxhash64(inner), F.lit(n_spans)))
     return (
-        pairs.withColumn("k_span", floor_divide(F.col("k_tile"), _PAIRS_PER_GROUP))
-        .groupBy("i_tile", "j_tile", "k_span")
-        .applyInArrow(multiply, "i bigint, j bigint, v double")
+        tiles.join(routes, _TILE_KEY)
+        .withColumn("to", F.explode("to"))
+        .select(target.alias("target"), inner.alias("inner"), "i_axis", "tile")
+        .repartition(shuffle_partitions(tiles.sparkSession), "target")
+        .sortWithinPartitions("target", "inner", "i_axis")
     )
+
+
+def _products(delivered: DataFrame, side: int) -> DataFrame:
+    """Return the cells of each target's sum of products. A task holds one sum at a time."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["target"].to_pylist(), batch["tile"]))
+        for _, own in groupby(rows, key=lambda row: row[0]):
+            yield _sum_of_products(batched((_unpack(tile) for _, tile in own), 2), side)
+
+    return delivered.mapInArrow(multiply, "i bigint, j bigint, v double")
+
+
+def _sum_of_products(pairs: Iterable[tuple[_Tile, _Tile]], side: int) -> pa.RecordBatch:
+    i_at, j_at = np.zeros((2, side), np.int64)
+    sums, has_term = np.zeros((side, side)), np.zeros((side, side), bool)
+    for left, right in pairs:
+        x = left.values[:, np.isin(left.column_places, right.row_places)]
+        y = right.values[np.isin(right.row_places, left.column_places)]
+        target = np.ix_(left.row_places, right.column_places)
+        sums[target] += x @ y
+        has_term[target] |= np.float32(x != 0) @ np.float32(y != 0) > 0
+        i_at[left.row_places] = left.row_indices
+        j_at[right.column_places] = right.column_indices
+    rows, columns = has_term.nonzero()
+    return pa.record_batch({"i": i_at[rows], "j": j_at[columns], "v": sums[has_term]})

@@ -2,7 +2,8 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -36,35 +37,37 @@ def spread_if_small(rows: DataFrame, scan: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key that are too much for one task, and into how many parts to split them.
+    """The values of a key that are too much for one task, by the number of parts each needs.
 
     Only so many keys can each be half a task's work, so the list is never longer than a small
     multiple of the shuffle partitions, whatever the data.
     """
 
     key: Sequence[str]
-    hashes: Sequence[int]
-    parts: int
+    hashes_by_parts: Mapping[int, Sequence[int]]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes_by_parts)
 
     def match(self) -> Column:
         """Whether a row's key is hot; never null."""
-        if not self:
-            return F.lit(False)
-        columns = ", ".join(f"`{column}`" for column in self.key)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        return self._parts() > 1
 
     def split(self, rows: DataFrame, salt: str, by: str) -> DataFrame:
         """Add a column ``salt`` that deals each hot key's rows out to its parts."""
-        part = F.pmod(F.hash(F.lit(salt), by), F.lit(self.parts))
-        return rows.withColumn(salt, F.when(self.match(), part).otherwise(0))
+        return rows.withColumn(salt, F.pmod(F.hash(F.lit(salt), by), self._parts()))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add a column ``salt``, repeating each hot key's rows for all of its parts."""
-        last_part = F.when(self.match(), self.parts - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_part)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+
+    def _parts(self) -> Column:
+        columns = ", ".join(f"`{column}`" for column in self.key)
+        cases = "".join(
+            f"WHEN xxhash64({columns}) IN ({', '.join(f'{h}L' for h in hashes)}) THEN {parts} "
+            for parts, hashes in self.hashes_by_parts.items()
+        )
+        return F.expr(f"CASE {cases}ELSE 1 END") if cases else F.lit(1)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str], row_key: str) -> HotKeys:
@@ -111,7 +114,10 @@ def _collect_heavy(sizes: DataFrame, *measures: Column) -> list[Row]:
 
 
 def _hot_keys(key: Sequence[str], heavy: Sequence[Row]) -> HotKeys:
-    # Parts land on tasks by hash, so twice as many as needed even out the collisions.
-    parts = 2 * math.ceil(max((size.parts for size in heavy), default=1))
+    # Parts land on tasks by hash, so twice as many as needed even out the collisions. Rounding to
+    # a power of two leaves only a few sets to look a key up in.
+    hashes_by_parts = defaultdict(list)
+    for size in heavy:
+        hashes_by_parts[2 ** math.ceil(math.log2(2 * size.parts))].append(size.hash)
     _log.info("found %d hot values of %s", len(heavy), ", ".join(key))
-    return HotKeys(tuple(key), tuple(size.hash for size in heavy), parts)
+    return HotKeys(tuple(key), dict(hashes_by_parts))

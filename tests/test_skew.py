@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tensortables.operators import grids, joins
+from tensortables.operators import dense, grids, joins
 from tensortables.operators.numbering import number_groups, number_table
 from tensortables.operators.partitioning import find_hot_keys
 from tensortables.sources.tables import GRID_SPECS
@@ -79,6 +79,25 @@ def test_key_with_few_rows_but_most_pairs_is_spread(spark):
     assert largest_task_share(joined) < 0.35
 
 
+def test_a_mildly_hot_key_is_copied_far_less_than_the_hottest(spark, configure):
+    rows = spark.range(N_ROWS).selectExpr("id", "if(id % 100 = 1, -2, if(id % 2 = 0, -1, id)) key")
+    configure({"spark.sql.shuffle.partitions": 100})
+    copies = find_hot_keys(rows, ["key"], "id").replicate(spark.range(-2, 1).toDF("key"), "salt")
+    mild, hottest, ordinary = (n for _, n in sorted(copies.groupBy("key").count().collect()))
+    assert ordinary == 1 and 2 <= mild <= 8 and hottest >= 128
+
+
+def test_a_dense_product_is_spread_by_result_tile_not_by_inner_tile(spark, configure):
+    ones = spark.range(49 * 49).selectExpr("id div 49 AS i", "id % 49 AS j", "1D AS v")
+    configure({"spark.sql.shuffle.partitions": 150})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": True})
+    product = dense.matmul(ones, ones, tile_side=1)
+    assert "Aggregate" not in plan_of(product).split("MapInArrow")[0]
+    cells = product.withColumn("task", F.spark_partition_id()).toArrow()
+    assert cells["v"].to_pylist() == [49] * 49**2
+    assert len(cells["task"].unique()) > 140
+
+
 def test_join_columns_of_different_types_are_refused(spark):
     table = spark.range(10).selectExpr("int(id) AS key")
     with pytest.raises(TypeError, match="same type"):
