@@ -1,7 +1,7 @@
 """NumPy functions as column expressions, for the dense math that Spark SQL has no kernel for."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -61,21 +61,32 @@ def map_blocks(
     return transform_block(samples)
 
 
-def matrix_product(left_shape: Column, left: Column, right: Column) -> Column:
-    """The product of two flat matrices held in the same row, flat; null where the shape is null.
+def matrix_product(sizes: Column, left: Column, right: Column) -> Column:
+    """The product of two flat matrices held in the same row, flat; null where ``sizes`` is null.
 
-    Wherever ``left_shape`` is given, both operands must be complete and fit together.
+    ``sizes`` is [n, m, p] for complete operands shaped (n, m) and (m, p). All rows of a batch that
+    have the same sizes are multiplied in one call.
     """
 
     @F.arrow_udf(_DOUBLES)
-    def multiply(shapes: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        products = [
-            (a.reshape(shape) @ b.reshape(shape[1], -1)).ravel() if shape else None
-            for shape, a, b in zip(shapes.to_pylist(), _to_vectors(lefts), _to_vectors(rights))
-        ]
-        return pa.array(products, pa.list_(pa.float64()))
+    def multiply(sizes: pa.Array, lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        stacks = [pa.nulls(1, pa.list_(pa.float64()))]
+        places, n_done = np.zeros(len(sizes), np.int64), 1
+        for (n, m, p), rows in rows_by_shape(sizes, 3):
+            x = to_matrix(lefts.take(rows), n * m).reshape(-1, n, m)
+            y = to_matrix(rights.take(rows), m * p).reshape(-1, m, p)
+            stacks.append(from_matrix(np.matmul(x, y, dtype=np.float64)))
+            places[rows], n_done = n_done + np.arange(len(rows)), n_done + len(rows)
+        return pa.concat_arrays(stacks).take(places)
 
-    return multiply(left_shape, left, right)
+    return multiply(sizes, F.when(sizes.isNotNull(), left), F.when(sizes.isNotNull(), right))
+
+
+def rows_by_shape(shapes: pa.Array, n_axes: int) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Yield each distinct non-null shape of a list column, with the numbers of its rows."""
+    rows, sizes = np.flatnonzero(shapes.is_valid()), to_matrix(shapes.drop_null(), n_axes)
+    distinct, kinds, counts = np.unique(sizes, axis=0, return_inverse=True, return_counts=True)
+    return zip(distinct.tolist(), np.split(rows[np.argsort(kinds)], np.cumsum(counts)))
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -91,9 +102,3 @@ def from_matrix(block: np.ndarray) -> pa.Array:
     """Turn an array into a list column with one flat list per position of its first axis."""
     offsets = np.arange(len(block) + 1) * math.prod(block.shape[1:])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), block.ravel())
-
-
-def _to_vectors(column: pa.Array) -> list[np.ndarray]:
-    values = column.values.to_numpy(zero_copy_only=False).astype(np.float64)
-    offsets = column.offsets.to_pylist()
-    return [values[start:stop] for start, stop in zip(offsets, offsets[1:])]

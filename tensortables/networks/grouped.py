@@ -1,20 +1,22 @@
-"""Training a separate copy of a network for every group of rows, by full-batch gradient descent.
+"""Training a copy of a dense network for every group of rows, by full-batch gradient descent.
 
-A group of bounded size takes all its steps inside one task. A larger group is dealt out to lanes,
-at most one per task, and its parameters live in a table that is joined to the lanes at every step.
-Either way the result is the same, and no group's parameters have to leave the executors.
+Groups of bounded size take all their steps inside one task, many at a time. A larger group is
+dealt out to lanes, at most one per task, and its parameters live in a table that is joined to the
+lanes at every step. Either way the result is the same, and no parameters leave the executors.
 """
 
 import operator
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.functions import arrays
-from tensortables.functions.forward import to_matrix
+from tensortables.functions.forward import from_matrix, to_matrix
 from tensortables.networks.network import Network
+from tensortables.networks.stacked import fit_groups
 from tensortables.networks.staging import BLOCK_SCHEMA, pack, unpack
 from tensortables.operators.joins import attach_summary
 from tensortables.operators.partitioning import shuffle_partitions
@@ -66,33 +68,44 @@ def train_per_group(
 
 
 def _train_in_one_task(keyed: DataFrame, start: Network, steps: int, rate: float) -> DataFrame:
-    def fit(members: pa.Table) -> pa.Table:
-        values, labels = to_matrix(members["sample"], start.n_inputs), members["label"].to_numpy()
-        parameters = start.flat()
-        network = start.with_flat(parameters)
-        before = means = network.loss_and_gradient(values, labels) / len(labels)
-        for _ in range(steps):
-            parameters -= rate * means[1:]
-            means = network.loss_and_gradient(values, labels) / len(labels)
-        return pa.table(
-            {
-                "key": members["key"][:1],
-                "n": [len(labels)],
-                "loss_before": [before[0]],
-                "loss_after": [means[0]],
-                "parameters": [parameters],
-            }
-        )
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, firsts in _whole_groups(batches):
+            values, labels = to_matrix(rows["sample"], start.n_inputs), rows["label"].to_numpy()
+            sizes = np.diff(firsts, append=len(rows))
+            fitted = fit_groups(start, values, labels, sizes, steps, rate)
+            yield pa.record_batch(
+                {
+                    "key": rows["key"].take(firsts),
+                    "n": sizes,
+                    "loss_before": fitted[:, 0],
+                    "loss_after": fitted[:, 1],
+                    "parameters": from_matrix(fitted[:, 2:]),
+                }
+            )
 
     figures = "n bigint, loss_before double, loss_after double, parameters array<double>"
     return (
         keyed.select("key", "sample", "label")
         .repartition(shuffle_partitions(keyed.sparkSession), "key")
-        .groupBy("key")
-        .applyInArrow(fit, f"{_key_field(keyed)}, {figures}")
+        .sortWithinPartitions("key")
+        .mapInArrow(fit, f"{_key_field(keyed)}, {figures}")
     )
 
 
+def _whole_groups(ordered: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut sorted rows only where a group ends. Yields them with each group's first row number."""
+    unfinished = []
+    for batch in ordered:
+        rows = pa.concat_batches([*unfinished, batch])
+        groups = rows["key"].field(0).dictionary_encode(null_encoding="encode").indices
+        firsts = np.unique(groups, return_index=True)[1]
+        if len(firsts) > 1:
+            yield rows[: firsts[-1]], firsts[:-1]
+        unfinished = [rows[firsts[-1] :]]
+    if unfinished:
+        yield unfinished[0], np.zeros(1, np.int64)
+
+
 def _train_across_tasks(
     keyed: DataFrame, groups: DataFrame, start: Network, steps: int, rate: float
 ) -> DataFrame:

@@ -21,7 +21,8 @@ def batch_matmul(pairs: DataFrame) -> DataFrame:
         mismatch=F.get(left_shape, 1) == F.get(right_shape, 0),
     )
     is_ok = F.col("status") == "ok"
-    product = matrix_product(F.when(is_ok, left_shape), F.col("left_vals"), F.col("right_vals"))
+    sizes = F.when(is_ok, F.array_append(left_shape, right_shape[1]))
+    product = matrix_product(sizes, F.col("left_vals"), F.col("right_vals"))
     return pairs.withColumn("status", status(defect)).select(
         "pair_id",
         "status",

@@ -4,7 +4,6 @@ Images are worked on where they are read, a few of the same size at a time, with
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tensortables.functions.forward import from_matrix, to_matrix
+from tensortables.functions.forward import from_matrix, rows_by_shape, to_matrix
 from tensortables.networks import layers
 from tensortables.networks.network import VALUES_PER_PASS, Layer
 from tensortables.sources.images import BRIGHTEST
@@ -78,10 +77,7 @@ def _map_blocks(images: DataFrame, transform: Callable, schema: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows_by_shape = defaultdict(list)
-            for row, shape in enumerate(batch["shape"].to_pylist()):
-                rows_by_shape[tuple(shape)].append(row)
-            for shape, rows in rows_by_shape.items():
+            for shape, rows in rows_by_shape(batch["shape"], 3):
                 step = max(1, VALUES_PER_PASS // math.prod(shape))
                 for start in range(0, len(rows), step):
                     part = batch.take(rows[start : start + step])
