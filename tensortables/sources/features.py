@@ -10,6 +10,11 @@ from tensortables.sources.tables import FEATURE_ROWS
 WIDTH = 25
 
 
+def read_any(spark: SparkSession, path: str, *also_required: str) -> DataFrame:
+    """Read any table that has ``row_id`` and ``features`` in the layout of the feature rows."""
+    return FEATURE_ROWS.read(spark, path, ["row_id", "features", *also_required])
+
+
 def defect(width: int = WIDTH, column: str = "features") -> Column:
     """Why a feature vector cannot be computed with; null if it holds ``width`` finite numbers."""
     features = F.col(column)
@@ -20,9 +25,14 @@ def defect(width: int = WIDTH, column: str = "features") -> Column:
     )
 
 
+def usable_with_copies(rows: DataFrame, width: int = WIDTH) -> DataFrame:
+    """Keep the rows without a defect, for operators that drop copies once the rows are small."""
+    return rows.where(defect(width).isNull())
+
+
 def usable(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     """Keep each row without a defect, once."""
-    return rows.where(defect(width).isNull()).dropDuplicates(["row_id"])
+    return usable_with_copies(rows, width).dropDuplicates(["row_id"])
 
 
 def rejected(rows: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -38,6 +48,11 @@ def complete(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     return rows.where(is_complete).dropDuplicates(["row_id"])
 
 
+def load_with_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the usable feature rows of a data folder as they were delivered."""
+    return usable_with_copies(FEATURE_ROWS.load(spark, data_dir))
+
+
 def load_usable(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
     """Read the usable feature rows of a data folder; ``wanted`` filters before the shuffle."""
     rows = FEATURE_ROWS.load(spark, data_dir)

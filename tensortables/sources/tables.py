@@ -4,10 +4,14 @@ Positions start at 0, arrays are flat in row-major order, and ids may have gaps.
 delivered more than once; rows that share a key are exact copies.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A backlog is drained in micro-batches of about this size, so a failure repeats no more than that.
+BYTES_PER_BATCH = 64 * 1024**3
+
 
 @dataclass(frozen=True)
 class Table:
@@ -20,18 +24,35 @@ class Table:
         """Return the table's location in a data folder."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from its own location."""
-        return spark.read.schema(self.schema).parquet(path)
+    def read(
+        self, spark: SparkSession, path: str, required: Collection[str] | None = None
+    ) -> DataFrame:
+        """Read the table from its own location, in its declared schema.
+
+        A missing column raises ``ValueError`` if it is ``required``, as by default all are, and is
+        null otherwise. Arrays that are stored in double precision keep it.
+        """
+        stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
+        declared = dict(field.split(" ") for field in self.schema.split(", "))
+        if missing := [name for name in required or declared if name not in stored]:
+            raise ValueError(f"{path} lacks the {self.name} column(s) {', '.join(missing)}")
+        precise = {name: kind for name in declared if (kind := stored.get(name)) == "array<double>"}
+        schema = ", ".join(map(" ".join, (declared | precise).items()))
+        return spark.read.schema(schema).parquet(path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a data folder."""
         return self.read(spark, self.path(data_dir))
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
-        """Follow a folder of arriving files, or read a single file, as a stream."""
+        """Follow a folder of arriving files, or read a single file, as a stream.
+
+        A micro-batch takes ``files_per_batch`` files or, if that is not given, ``BYTES_PER_BATCH``.
+        """
         reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
+        if files_per_batch is None:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        else:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a plain file, but takes a pattern that matches it.
         parent, slash, leaf = path.rstrip("/").rpartition("/")

@@ -1,14 +1,20 @@
 """Running a stream in micro-batches, and seeing each of its rows once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tensortables.sources.storage import setting
+
+# Unless the session says otherwise, state lies in RocksDB, where it can outgrow the heap, and a
+# checkpoint saves only what changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -16,14 +22,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
     A watermark would drop late rows, so there is none, and the state store keeps every key seen.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    # Streaming deduplication has no map-side step of its own. Without one, a flood of copies of
-    # one row would all be shuffled to the same task.
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.dropDuplicates([key])
 
 
 def run(
@@ -52,22 +51,12 @@ def run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+    with ExitStack() as settings:
+        for key, default in _STATE_DEFAULTS.items():
+            settings.enter_context(setting(spark, key, spark.conf.get(key, default)))
         query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB, so that state can outgrow the heap, unless a store is chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

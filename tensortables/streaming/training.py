@@ -1,8 +1,6 @@
 """Online training over a stream of labelled feature rows."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tensortables.functions.times import utc_date
@@ -11,13 +9,13 @@ from tensortables.networks.parameters import load_dense, parameter_table
 from tensortables.networks.staging import staged
 from tensortables.networks.training import RATE, descend
 from tensortables.sources import features, labels
-from tensortables.sources.storage import small_table
+from tensortables.sources.storage import cut_lineage, small_table
 from tensortables.sources.tables import FEATURE_ROWS, MODEL_PARAMS
 from tensortables.sources.versioned import VersionedTable
-from tensortables.streaming.micro_batches import first_arrivals, run
+from tensortables.streaming.micro_batches import run
 
 _STEP_SCHEMA = "step bigint, delivered_on date, n bigint, mean_loss double"
-_DAY_ZERO = date(1970, 1, 1)
+_DELIVERY = ["modified", "file", "delivered_on"]
 
 
 def follow_training(
@@ -32,34 +30,60 @@ def follow_training(
 ) -> DataFrame:
     """Keep training a stored dense model, with one gradient step per delivery of training rows.
 
-    A delivery is the new rows of a micro-batch that arrived on the same UTC day, so a backlog is
-    learnt from day by day, as if the job had never stopped. The newest version of ``models`` holds
-    the current parameters. Returns the log of steps; each loss is measured before its update, on
-    rows that the model has not seen.
+    A delivery is the rows of one file that arrived on the same UTC day, less those delivered
+    before. Deliveries are learnt from in order of file time, file name and day, so the model does
+    not depend on how the stream is cut or when the job was stopped. The newest version of
+    ``models`` holds the current parameters. Returns the log of steps; each loss is measured before
+    its update, on rows that the model has not seen.
     """
     start = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
     models = VersionedTable(spark, f"{output}/models", f"{MODEL_PARAMS.schema}, steps bigint")
     steps = VersionedTable(spark, f"{output}/steps", _STEP_SCHEMA)
+    learnt = VersionedTable(spark, f"{output}/row_ids", "row_id bigint")
 
     def learn(rows: DataFrame, batch_id: int) -> None:
         network, taken = start, 0
         if batch_id > 0:
             saved = models.read_versions([batch_id - 1])
             network, taken = load_dense(saved, model), saved.select("steps").first().steps
-        data = by_value(rows, "row_id", F.unix_date(utc_date("arrived_at")))
-        log = []
-        with staged(data, "features", network, cache=False) as deliveries:
-            for (day, n), step in zip(data.sizes.items(), descend(network, deliveries, [1], rate)):
+            in_range = F.col("row_id").between(*rows.agg(F.min("row_id"), F.max("row_id")).first())
+            earlier = learnt.read_versions(range(batch_id)).where(in_range)
+            rows = rows.join(earlier, "row_id", "left_anti")
+        deliveries, new = _first_deliveries(rows)
+        data, log = by_value(new, "row_id", F.col("delivery")), []
+        with staged(data, "features", network, cache=False) as batches:
+            for (number, n), step in zip(data.sizes.items(), descend(network, batches, [1], rate)):
                 network = step.network
-                log.append((taken + step.batch, _DAY_ZERO + timedelta(day), n, step.loss))
+                log.append((taken + step.batch, deliveries[number].delivered_on, n, step.loss))
+        learnt.commit(new.select("row_id"), batch_id)
         steps.commit(small_table(spark, log, _STEP_SCHEMA), batch_id)
         save = parameter_table(spark, network, model)
         models.commit(save.withColumn("steps", F.lit(taken + len(log)).cast("bigint")), batch_id)
 
-    arriving = (
-        FEATURE_ROWS.stream(spark, features_path, files_per_batch)
-        .where(labels.is_training(start.n_outputs) & features.defect().isNull())
-        .select("row_id", "features", "label", "arrived_at")
+    arriving = FEATURE_ROWS.stream(spark, features_path, files_per_batch).where(
+        labels.is_training(start.n_outputs) & features.defect().isNull()
+    )
+    delivered = arriving.select(
+        "row_id",
+        "features",
+        "label",
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_path").alias("file"),
+        utc_date("arrived_at").alias("delivered_on"),
     )
-    run(first_arrivals(arriving, "row_id"), learn, output, every_seconds)
+    run(delivered, learn, output, every_seconds)
     return steps.read()
+
+
+def _first_deliveries(rows: DataFrame) -> tuple[list[Row], DataFrame]:
+    """List a micro-batch's deliveries in order, and return each row once, numbered by its first."""
+    found = rows.select(*_DELIVERY).distinct()
+    deliveries = sorted(found.collect())
+    numbers = small_table(
+        rows.sparkSession,
+        ((*delivery, number) for number, delivery in enumerate(deliveries)),
+        f"{found.schema.toDDL()}, delivery int",
+    )
+    once = rows.join(F.broadcast(numbers), _DELIVERY).groupBy("row_id")
+    carried = (F.any_value(column).alias(column) for column in ("features", "label"))
+    return deliveries, cut_lineage(once.agg(F.min("delivery").alias("delivery"), *carried))
