@@ -1,8 +1,9 @@
-"""Jobs that keep tables current as logs of element changes arrive.
+"""Jobs that keep tables current as feature rows and logs of element changes arrive.
 
-A late patch may belong before ones that were already applied. So every accepted patch is kept in
-a ledger, and whatever a new patch touches is replayed from the original features. Only those rows
-are written. This also makes a repeated or interrupted merge harmless.
+A late patch may belong before ones that were already applied, and its row may come later still. So
+the original rows and all patches are kept, in buckets by ``row_id``. A merge replays the buckets
+that get something new, and neither reads nor writes the others. The result is always that of one
+merge of everything, which also makes a repeated or interrupted merge harmless.
 """
 
 from collections.abc import Callable
@@ -13,63 +14,90 @@ from pyspark.sql import functions as F
 from tensortables.networks import scoring
 from tensortables.networks.parameters import load_dense
 from tensortables.operators import patching
-from tensortables.operators.joins import salted_join
-from tensortables.operators.partitioning import find_hot_keys
+from tensortables.operators.partitioning import shuffle_partitions
 from tensortables.sources import features
-from tensortables.sources.storage import concurrently, cut_lineage
-from tensortables.sources.tables import CELL_PATCHES, FEATURE_ROWS, MODEL_PARAMS
-from tensortables.sources.versioned import InsertTable, UpsertTable
+from tensortables.sources.bucketed import BucketedTables
+from tensortables.sources.storage import concurrently
+from tensortables.sources.tables import CELL_PATCHES, MODEL_PARAMS
 
+_LEDGER_SCHEMA = f"{CELL_PATCHES.schema}, reason string"
+_SCORES_SCHEMA = (
+    "row_id bigint, predicted_before int, predicted int, top_score double, rescored boolean"
+)
 
-class PatchLedger:
-    """Every patch seen so far, once: the accepted ones and the quarantined ones."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = CELL_PATCHES.schema
-        self.accepted = InsertTable(spark, f"{folder}/patches", schema, "patch_id")
-        self.quarantine = InsertTable(
-            spark, f"{folder}/quarantine", f"{schema}, reason string", "patch_id"
-        )
+class PatchedTable:
+    """A table ``name`` that equals ``replay(original rows, valid patches)``.
 
-    def record(self, patches: DataFrame, rows: DataFrame, width: int) -> None:
-        """Check a log against the rows that it patches, and store the patches that are new."""
-        checked = cut_lineage(patching.check_patches(patches, rows, width))
-        valid = checked.where("reason IS NULL").drop("reason")
-        concurrently(
-            patches.sparkSession,
-            lambda: self.accepted.insert_new(valid, patches),
-            lambda: self.quarantine.insert_new(checked.where("reason IS NOT NULL"), patches),
-        )
+    Beside it lie the ``originals``, the ledger of all ``patches``, and their ``quarantine``.
+    """
 
-    def catch_up(
+    def __init__(
         self,
-        table: UpsertTable,
         rows: DataFrame,
+        folder: str,
+        name: str,
+        schema: str,
         replay: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Upsert ``replay(rows, patches)``, given all patches of the keys that have new ones.
-
-        Version n of the table reflects the ledger's versions below n.
-        """
-        versions, reflected = self.accepted.versions(), max(table.versions(), default=0)
-        patches = self.accepted.read_versions(versions)
-        if reflected:
-            # While the new patches are few, neither of these joins shuffles its large side.
-            new = self.accepted.read_versions([n for n in versions if n >= reflected])
-            rows = rows.join(new.select("row_id").distinct(), "row_id", "left_semi")
-            busy = find_hot_keys(patches, table.key, "patch_id")
-            touched = new.select(*table.key).distinct()
-            patches = salted_join(patches, touched, busy, "patch_id", "inner")
-        table.upsert(replay(rows, patches), versions[-1] + 1)
-
-
-def store_features(spark: SparkSession, features_path: str, output: str, width: int) -> UpsertTable:
-    """Return the feature table at ``output``. Its version 0, written once, is the usable rows."""
-    rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
-    unpatched = rows.selectExpr("row_id", "CAST(features AS array<double>)", "0L AS n_patches")
-    table = UpsertTable(spark, f"{output}/features", unpatched.schema, ["row_id"])
-    table.upsert(unpatched, 0)
-    return table
+        width: int,
+        n_buckets: int | None,
+    ):
+        spark = rows.sparkSession
+        schemas = {"originals": rows.schema.toDDL(), name: schema}
+        schemas |= dict.fromkeys(["patches", "quarantine"], _LEDGER_SCHEMA)
+        n_buckets = n_buckets or shuffle_partitions(spark)
+        self._tables = BucketedTables(spark, folder, schemas, "row_id", n_buckets)
+        self._rows, self._name, self._replay, self._width = rows, name, replay, width
+        self.has_unmerged_rows = True
+
+    def read(self) -> DataFrame:
+        """Return the table's current rows."""
+        return self._tables.read(self._name)
+
+    def merge(self, log: DataFrame) -> None:
+        """Take in a log's new patches. The first merge also takes in the rows that are new."""
+        tables, rows = self._tables, self._rows if self.has_unmerged_rows else self._rows.limit(0)
+        if tables.is_new:
+            grown = touched = range(tables.n_buckets)
+        else:
+            rows = self._not_yet_in("originals", rows, "row_id")
+            log = self._not_yet_in("patches", log, "patch_id")
+            grown = tables.buckets_of(rows)
+            touched = grown | tables.buckets_of(log)
+        if touched:
+            with tables.change() as version:
+                rows = tables.read("originals", grown).union(rows)
+                tables.replace("originals", grown, rows, version)
+                originals = tables.read("originals", touched)
+                log = tables.read("patches", touched).drop("reason").union(log)
+                checked = patching.check_patches(log, originals, self._width)
+                tables.replace("patches", touched, checked, version)
+
+                ledger = tables.read("patches", touched)
+                result = self._replay(originals, ledger.where("reason IS NULL"))
+                rejected = ledger.where("reason IS NOT NULL")
+                concurrently(
+                    tables.spark,
+                    lambda: tables.replace(self._name, touched, result, version),
+                    lambda: tables.replace("quarantine", touched, rejected, version),
+                )
+        self.has_unmerged_rows = False
+
+    def _not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        stored = self._tables.read(name, self._tables.buckets_of(rows))
+        return rows.join(stored.select(key), key, "left_anti")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Return the patches that a job's ``output`` cannot apply at present, with the reason."""
+    tables = BucketedTables(spark, output, {"quarantine": _LEDGER_SCHEMA}, "row_id", n_buckets=1)
+    return tables.read("quarantine")
+
+
+def original_rows(spark: SparkSession, features_path: str, width: int) -> DataFrame:
+    """Return (row_id, features) for each usable row, in the precision that patches act in."""
+    rows = features.usable(features.read_any(spark, features_path), width)
+    return rows.selectExpr("row_id", "CAST(features AS array<double>)")
 
 
 def merge_patches(
@@ -78,16 +106,21 @@ def merge_patches(
     patches_path: str,
     output: str,
     width: int = features.WIDTH,
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Merge a patch log into the feature table at ``output``, and return that table.
+    """Merge feature rows and a patch log into the feature table at ``output``, and return it.
 
-    The first run fills the table with the usable rows. Later runs may bring any further logs.
+    Later runs may bring any further rows and logs. ``n_buckets`` counts only in the first run, and
+    is by default the session's number of shuffle partitions.
     """
-    table = store_features(spark, features_path, output, width)
-    originals = table.read(as_of=0)
-    ledger = PatchLedger(spark, output)
-    ledger.record(CELL_PATCHES.read(spark, patches_path), originals, width)
-    ledger.catch_up(table, originals, patching.patched_rows)
+
+    def replay(originals: DataFrame, patches: DataFrame) -> DataFrame:
+        return patching.patched_rows(originals, patches, "left")
+
+    rows = original_rows(spark, features_path, width)
+    schema = "row_id bigint, features array<double>, n_patches bigint"
+    table = PatchedTable(rows, output, "features", schema, replay, width, n_buckets)
+    table.merge(CELL_PATCHES.read(spark, patches_path))
     return table.read()
 
 
@@ -99,28 +132,30 @@ def refresh_scores(
     output: str,
     model: str = "mlp",
     width: int = features.WIDTH,
+    n_buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the score table at ``output`` current, scoring again only rows with new patches.
+    """Keep one model's score table at ``output`` current, scoring again only patched rows.
 
-    The first run scores all usable rows. Returns the table, with each row's first prediction as
-    ``predicted_before``.
+    Each new row is scored once and stored among the ``originals``; that prediction is its
+    ``predicted_before``. Buckets work as in ``merge_patches``.
     """
     network = load_dense(MODEL_PARAMS.read(spark, parameters_path), model, width)
-    rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
 
-    def scores_of(samples: DataFrame, rescored: bool) -> DataFrame:
-        scored = scoring.classify(samples, scoring.sigmoid_scores(network, "features"))
-        return scored.select("row_id", "predicted", "top_score", F.lit(rescored).alias("rescored"))
+    def scored(rows: DataFrame) -> DataFrame:
+        return scoring.classify(rows, scoring.sigmoid_scores(network, "features")).drop("scores")
 
     def rescore(originals: DataFrame, patches: DataFrame) -> DataFrame:
-        return scores_of(patching.patched_rows(originals, patches), rescored=True)
-
-    unpatched = scores_of(rows, rescored=False)
-    table = UpsertTable(spark, f"{output}/scores", unpatched.schema, ["row_id"])
-    table.upsert(unpatched, 0)
-    before = table.read(as_of=0).selectExpr("row_id", "predicted AS predicted_before")
+        patched = scored(patching.patched_rows(originals, patches, "inner"))
+        fresh = patched.select("row_id", F.struct("predicted", "top_score").alias("fresh"))
+        return originals.join(fresh, "row_id", "left").selectExpr(
+            "row_id",
+            "predicted AS predicted_before",
+            "coalesce(fresh.predicted, predicted) AS predicted",
+            "coalesce(fresh.top_score, top_score) AS top_score",
+            "fresh IS NOT NULL AS rescored",
+        )
 
-    ledger = PatchLedger(spark, output)
-    ledger.record(CELL_PATCHES.read(spark, patches_path), before, width)
-    ledger.catch_up(table, rows, rescore)
-    return before.join(table.read(), "row_id")
+    rows = scored(original_rows(spark, features_path, width))
+    table = PatchedTable(rows, output, "scores", _SCORES_SCHEMA, rescore, width, n_buckets)
+    table.merge(CELL_PATCHES.read(spark, patches_path))
+    return table.read()

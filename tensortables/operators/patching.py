@@ -20,9 +20,7 @@ def check_patches(patches: DataFrame, rows: DataFrame, width: int) -> DataFrame:
 
     In a valid patch a negative ``j`` is replaced by the position that it stands for.
     """
-    # Narrowing the rows first spares shuffling a large table for the sake of a small log.
-    named = rows.join(patches.select("row_id").distinct(), "row_id", "left_semi")
-    targets = named.select("row_id", F.lit(True).alias("has_row"))
+    targets = rows.select("row_id", F.lit(True).alias("has_row"))
     # Copies agree in every column. Naming row_id lets the join's pilot filter reach the scan.
     once = patches.dropDuplicates(["patch_id", "row_id"])
     joined = lookup_join(once, targets, ["row_id"], "patch_id")
@@ -43,8 +41,8 @@ def patched_cells(rows: DataFrame, patches: DataFrame) -> DataFrame:
     return changes.select(*CELL, _changed(stored, F.col("change")).alias("v"), "n_patches")
 
 
-def patched_rows(rows: DataFrame, patches: DataFrame) -> DataFrame:
-    """Return (row_id, features, n_patches) for every row that one of the valid patches touches."""
+def patched_rows(rows: DataFrame, patches: DataFrame, how: str) -> DataFrame:
+    """Return (row_id, features, n_patches) for all rows ('left') or the patched ones ('inner')."""
     by_row = (
         _net_changes(patches)
         .groupBy("row_id")
@@ -55,8 +53,10 @@ def patched_rows(rows: DataFrame, patches: DataFrame) -> DataFrame:
         )
     )
     features = F.transform("features", lambda v, j: _changed(v, F.try_element_at("changes", j)))
-    touched = rows.select("row_id", "features").join(by_row, "row_id")
-    return touched.select("row_id", features.alias("features"), "n_patches")
+    features = F.when(F.col("changes").isNull(), F.col("features")).otherwise(features)
+    joined = rows.select("row_id", "features").join(by_row, "row_id", how)
+    n_patches = F.zeroifnull("n_patches").alias("n_patches")
+    return joined.select("row_id", features.alias("features"), n_patches)
 
 
 def _net_changes(patches: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tensortables.jobs.patches import PatchLedger, store_features
+from tensortables.jobs.patches import PatchedTable, original_rows
 from tensortables.operators import patching
 from tensortables.sources import features
+from tensortables.sources.storage import small_table
 from tensortables.sources.tables import CELL_PATCHES
-from tensortables.sources.versioned import UpsertTable
 from tensortables.streaming.micro_batches import run
 
 
@@ -18,19 +18,18 @@ def follow_patches(
     width: int = features.WIDTH,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Keep (row_id, j, v, n_patches) current while patches arrive out of order and repeatedly.
 
     A cell's history has no bound, so it is kept in the patch ledger rather than in stream state.
+    A micro-batch touches only the buckets of its patches, as in ``merge_patches``.
     """
-    ledger = PatchLedger(spark, output)
+    rows = original_rows(spark, features_path, width)
     schema = "row_id bigint, j int, v double, n_patches bigint"
-    cells = UpsertTable(spark, f"{output}/cells", schema, patching.CELL)
-    rows = store_features(spark, features_path, output, width).read(as_of=0)
-
-    def apply(patches: DataFrame, _batch_id: int) -> None:
-        ledger.record(patches, rows, width)
-        ledger.catch_up(cells, rows, patching.patched_cells)
-
-    run(CELL_PATCHES.stream(spark, patches_path, files_per_batch), apply, output, every_seconds)
+    cells = PatchedTable(rows, output, "cells", schema, patching.patched_cells, width, n_buckets)
+    arriving = CELL_PATCHES.stream(spark, patches_path, files_per_batch)
+    run(arriving, lambda patches, _: cells.merge(patches), output, every_seconds)
+    if cells.has_unmerged_rows:
+        cells.merge(small_table(spark, [], CELL_PATCHES.schema))
     return cells.read()

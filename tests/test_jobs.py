@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tensortables.jobs import arrays, ingestion, patches, queries, scoring
@@ -86,12 +87,17 @@ def test_two_unit_network_worked_out_by_hand(spark, tmp_path, output):
         scoring.score_reading_pairs(spark, path, output, hidden_weights=[[1, 2, 3]])
 
 
-def test_only_invalid_grids_are_quarantined(spark, tmp_path, output):
-    specs = [*odd_tables.grid_specs(), (99, -1e308, 1e308, 1.0, 1)]
-    path = odd_tables.write_rows(tmp_path / "specs.parquet", tables.GRID_SPECS, specs)
-    arrays.sample_curves(spark, path, output)
+def test_only_invalid_grids_are_quarantined(spark, odd_dir, output):
+    arrays.sample_curves(spark, tables.GRID_SPECS.path(odd_dir), output)
     quarantine = spark.read.parquet(f"{output}/quarantine")
-    assert reasons_in(quarantine) == {"bad_range": 6, "bad_step": 5, "uncountable": 1}
+    assert reasons_in(quarantine) == {"bad_range": 6, "bad_step": 5}
+
+
+def test_a_valid_grid_too_long_to_count_fails_the_job_by_name(spark, tmp_path, output):
+    specs = [(1, 0.0, 1.0, 0.5, 1), (99, -1e308, 1e308, 1.0, 1)]
+    path = odd_tables.write_rows(tmp_path / "specs.parquet", tables.GRID_SPECS, specs)
+    with pytest.raises(SparkRuntimeException, match="grid 99 has too many points"):
+        arrays.sample_curves(spark, path, output)
 
 
 def test_every_row_id_is_combined_or_reported_once(spark, odd_dir, output):
@@ -170,24 +176,49 @@ def test_patch_logs_merge_in_any_order_and_any_number_of_times(spark, odd_dir, p
     for log in patch_logs:
         merged = patches.merge_patches(spark, FEATURE_ROWS.path(odd_dir), log, output)
     assert_same_rows(merged.toArrow(), run_sql(UPDATE_CELLS_SQL, odd_dir))
-    quarantine = patches.PatchLedger(spark, output).quarantine.read()
+    quarantine = patches.read_quarantine(spark, output)
     assert reasons_in(quarantine) == {"bad_op": 4, "bad_value": 4, "no_column": 5, "no_row": 4}
 
 
-def test_patches_recorded_by_a_stopped_merge_are_applied_by_the_next(spark, odd_dir, output):
-    paths = FEATURE_ROWS.path(odd_dir), CELL_PATCHES.path(odd_dir)
-    patches.merge_patches(spark, *paths, output)
-    # A made-up crash: the ledger was finished, the upsert was not.
-    Path(output, "features", "version=1", "_SUCCESS").unlink()
-    merged = patches.merge_patches(spark, *paths, output)
+def test_a_stopped_merge_counts_for_nothing_and_can_be_redone(spark, odd_dir, patch_logs, output):
+    first, late, _ = patch_logs
+    for log in (first, late):
+        patches.merge_patches(spark, FEATURE_ROWS.path(odd_dir), log, output)
+    # A made-up crash: the buckets were written, the list of current buckets was not.
+    Path(output, "current", "version=1", "_SUCCESS").unlink()
+    merged = patches.merge_patches(spark, FEATURE_ROWS.path(odd_dir), late, output)
     assert_same_rows(merged.toArrow(), run_sql(UPDATE_CELLS_SQL, odd_dir))
 
 
-def test_only_rows_with_new_patches_are_scored_again(spark, odd_dir, patch_logs, output):
-    for log in patch_logs:
-        paths = FEATURE_ROWS.path(odd_dir), log, MODEL_PARAMS.path(odd_dir)
-        scores = patches.refresh_scores(spark, *paths, output)
-    assert_same_rows(scores.toArrow(), run_sql(RESCORE_PATCHED_ROWS_SQL, odd_dir))
-    written = spark.read.parquet(f"{output}/scores").where("version > 0").collect()
-    assert {row.row_id for row in written} == {3, 6, odd_tables.LONG_MAX}
-    assert {row.version for row in written} == {1, 2}
+@pytest.mark.parametrize(
+    ("job", "models", "statement"),
+    [
+        (patches.merge_patches, [], UPDATE_CELLS_SQL),
+        (patches.refresh_scores, [MODEL_PARAMS], RESCORE_PATCHED_ROWS_SQL),
+    ],
+    ids=["features", "scores"],
+)
+def test_rows_that_come_after_their_patches_are_caught_up(
+    spark, odd_dir, patch_logs, tmp_path, output, job, models, statement
+):
+    later_rows = [row for row in odd_tables.feature_rows() if row[0] > 50]
+    half = odd_tables.write_rows(tmp_path / "half.parquet", FEATURE_ROWS, later_rows)
+    for rows, log in zip([half, FEATURE_ROWS.path(odd_dir)], patch_logs):
+        result = job(spark, rows, log, *(table.path(odd_dir) for table in models), output)
+    assert_same_rows(result.toArrow(), run_sql(statement, odd_dir))
+    assert reasons_in(patches.read_quarantine(spark, output))["no_row"] == 4
+
+
+def test_a_small_log_touches_one_bucket_and_a_repeated_one_none(spark, odd_dir, tmp_path, output):
+    def newly_written(log):
+        before = set(Path(output).glob("*/version=*/*"))
+        patches.merge_patches(spark, FEATURE_ROWS.path(odd_dir), log, output, n_buckets=5)
+        return set(Path(output).glob("*/version=*/*")) - before
+
+    one_patch = [(5000, 6, 1, "add", 1.0, odd_tables.START)]
+    small = odd_tables.write_rows(tmp_path / "small.parquet", CELL_PATCHES, one_patch)
+    newly_written(CELL_PATCHES.path(odd_dir))
+    buckets = [path for path in newly_written(small) if path.name.startswith("bucket=")]
+    assert len({path.name for path in buckets}) == 1
+    assert "originals" not in {path.parts[-3] for path in buckets}
+    assert newly_written(small) == set()

@@ -1,5 +1,6 @@
 """Streams cut into several files, stopped, crashed and restarted must match the batch result."""
 
+import os
 import random
 import time
 from collections import defaultdict
@@ -9,7 +10,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from tensortables.jobs.patches import read_quarantine
 from tensortables.plans import streams
+from tensortables.sources import tables
 from tensortables.sources.tables import CELL_PATCHES, FEATURE_ROWS, MODEL_PARAMS
 from tensortables.streaming import features, patches, training
 from tests import odd_tables, textbook
@@ -94,9 +97,9 @@ def test_late_patches_take_their_place_in_the_order(spark, odd_dir, inbox, outpu
         return patches.follow_patches(spark, FEATURE_ROWS.path(odd_dir), inbox, output)
 
     rows = odd_tables.cell_patches()
-    cells = deliver_with_a_crash(follow, CELL_PATCHES, rows, inbox, output, "cells")
+    cells = deliver_with_a_crash(follow, CELL_PATCHES, rows, inbox, output, "current")
     assert_same_rows(cells, run_sql(streams.STREAM_UPDATE_CELLS_SQL, odd_dir))
-    assert spark.read.parquet(f"{output}/quarantine").count() == 17
+    assert read_quarantine(spark, output).count() == 17
 
 
 def test_online_training_takes_one_step_per_delivery_across_restarts(spark, odd_dir, inbox, output):
@@ -124,5 +127,36 @@ def test_online_training_takes_one_step_per_delivery_across_restarts(spark, odd_
     np.testing.assert_allclose(textbook.flat(saved), textbook.flat(model))
 
 
+def test_online_training_does_not_depend_on_the_cut(spark, odd_dir, inbox, tmp_path):
+    def follow(name, **options):
+        output = tmp_path / name
+        paths = inbox, MODEL_PARAMS.path(odd_dir), str(output)
+        log = rows_of(training.follow_training(spark, *paths, rate=0.3, **options))
+        saved = spark.read.parquet(str(max(output.glob("models/version=*")))).collect()
+        return log, textbook.flat(textbook.arrays_of(saved))
+
+    # One day in three overlapping files, whose names run against the order of their arrival.
+    rows = [(*row[:-1], odd_tables.START) for row in odd_tables.feature_rows()[:30]]
+    for moment, (name, part) in enumerate([("c", rows[:10]), ("b", rows[5:20]), ("a", rows)]):
+        os.utime(odd_tables.write_rows(f"{inbox}/{name}.parquet", FEATURE_ROWS, part), (0, moment))
+        if name == "b":
+            follow("restarted")
+    log, model = follow("whole")
+    assert [step[2] for step in log] == [8, 8, 8]
+    for other_log, other_model in follow("restarted"), follow("singly", files_per_batch=1):
+        assert other_log == [(*step[:3], pytest.approx(step[3])) for step in log]
+        np.testing.assert_allclose(other_model, model)
+
+
+def test_a_backlog_is_drained_in_bounded_micro_batches(spark, odd_dir, inbox, output, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
+    for name in (0, 1):
+        rows = odd_tables.feature_rows()[name::2]
+        odd_tables.write_rows(f"{inbox}/{name}.parquet", FEATURE_ROWS, rows)
+    totals = features.follow_column_totals(spark, inbox, output)
+    assert_same_rows(totals.toArrow(), run_sql(streams.STREAM_COLUMN_TOTALS_SQL, odd_dir))
+    assert len(list(Path(output, "columns").glob("version=*"))) == 2
+
+
 def test_online_training_without_rows_takes_no_step(spark, empty_dir):
     assert streams.stream_online_training(spark, empty_dir).collect() == []
