@@ -46,8 +46,15 @@ def find_groups(
     screen = Screen.tuned(similarity_percent / 100, miss_probability)
     criterion = Criterion(shingle_words, similarity_percent, screen, tile_weight)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
-    with scratch_tables(documents.sparkSession, "near-duplicates") as store:
-        sketches = store(_sketches(texts, shingle_words))
+    spark = documents.sparkSession
+    with scratch_tables(spark, "near-duplicates") as write:
+        sketches = write(_sketches(texts, shingle_words))
+        # The later tables are no larger than this one, so more files would only slow each step.
+        n_files = max(sketches.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+
+        def store(rows: DataFrame) -> DataFrame:
+            return write(rows.coalesce(n_files))
+
         originals = store(_originals(sketches))
         roots = _connect(originals, texts, criterion, store).toDF("original", "root")
         groups = (
