@@ -34,11 +34,15 @@ JOBS = (
     arrays.increment_tensors,
     arrays.sample_curves,
     arrays.combine_features,
+    arrays.combine_vectors,
     arrays.standardize_features,
     matrices.multiply_sparse,
     matrices.multiply_dense,
     matrices.raise_matrix,
     matrices.transpose_matrices,
+    matrices.multiply_chain,
+    matrices.transpose_features,
+    matrices.multiply_features,
     patches.merge_patches,
     patches.refresh_scores,
     scoring.score_features,
@@ -46,6 +50,7 @@ JOBS = (
     scoring.extract_feature_maps,
     scoring.score_reading_pairs,
     dense_training.train_dense,
+    dense_training.standardize_train_score,
     dense_training.train_dense_resumably,
     dense_training.step_stored_model,
     dense_training.sweep_rates,
@@ -108,8 +113,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _reader(annotation: object) -> Callable[[str], object]:
-    readers = {str: str, int: int, int | None: int, float: float, datetime | None: _timestamp}
-    return readers.get(annotation, json.loads)
+    for kind, reader in {str: str, int: int, float: float, datetime: _timestamp}.items():
+        if annotation in (kind, kind | None):
+            return reader
+    return json.loads
 
 
 def _timestamp(text: str) -> datetime:

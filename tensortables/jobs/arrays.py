@@ -1,12 +1,13 @@
-"""Jobs that derive new tables from tensors, grids and feature rows."""
+"""Jobs that derive new tables from tensors, grids, feature rows and long vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tensortables.functions import scalars
 from tensortables.operators import alignment, grids, statistics
 from tensortables.sources import features, tensors
 from tensortables.sources.storage import write_table, write_tables
-from tensortables.sources.tables import FEATURE_ROWS, GRID_SPECS, PAIRED_ROWS, TENSORS
+from tensortables.sources.tables import GRID_SPECS, PAIRED_ROWS, TENSORS, VECTOR_ENTRIES
 
 
 def increment_tensors(
@@ -54,20 +55,46 @@ def combine_features(
     return write_tables(output, features=combined, unmatched=unmatched)["features"]
 
 
+def combine_vectors(
+    spark: SparkSession, entries_path: str, output: str, left: str, right: str
+) -> DataFrame:
+    """Add, subtract, multiply, divide and compare two long vectors wherever both have a value.
+
+    The positions that only one of them has are written to ``unmatched``, with that vector's name.
+    """
+    aligned = alignment.align_vectors(VECTOR_ENTRIES.read(spark, entries_path), left, right)
+    x, y = F.col("x"), F.col("y")
+    results = aligned.where(x.isNotNull() & y.isNotNull()).select(
+        "pos",
+        (x + y).alias("total"),
+        (x - y).alias("difference"),
+        (x * y).alias("product"),
+        scalars.divide(x, y).alias("quotient"),
+        scalars.equal(x, y).alias("is_equal"),
+    )
+    only_in = F.when(x.isNotNull(), left).otherwise(right).alias("only_in")
+    unmatched = aligned.where(x.isNull() != y.isNull()).select("pos", only_in)
+    return write_tables(output, results=results, unmatched=unmatched)["results"]
+
+
 def standardize_features(
     spark: SparkSession, features_path: str, output: str, width: int = features.WIDTH
 ) -> DataFrame:
     """Centre and scale all usable rows by the column moments of the training rows.
 
-    The moments are written too, so that later data can be scaled the same way. Without training
-    rows there is nothing to scale by, and both tables are empty.
+    The result is a feature table again. The moments are written too, so that later data can be
+    scaled the same way. Without training rows there is nothing to scale by, and both are empty.
     """
-    rows = features.usable(FEATURE_ROWS.read(spark, features_path), width)
-    moments = statistics.column_moments(rows.where("is_train"), "features")
-    scaled = rows.where(F.lit(bool(moments.means))).select(
-        "row_id", statistics.standardized(F.col("features"), moments).alias("scaled")
-    )
-    return write_tables(output, scaled=scaled, moments=moments.as_table(spark))["scaled"]
+    raw = features.read_any(spark, features_path, "is_train")
+    rows = features.usable(raw, width)
+    moments = statistics.column_moments(features.usable(raw.where("is_train"), width), "features")
+    scaled = rows.withColumn("features", statistics.standardized(F.col("features"), moments))
+    return write_tables(
+        output,
+        features=scaled.where(F.lit(bool(moments.means))),
+        moments=moments.as_table(spark),
+        quarantine=features.rejected(raw, width),
+    )["features"]
 
 
 def _align(spark: SparkSession, left_path: str, right_path: str, width: int) -> DataFrame:

@@ -6,16 +6,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tensortables.jobs.arrays import standardize_features
+from tensortables.jobs.scoring import score_features
 from tensortables.networks import batching, scoring, training
 from tensortables.networks.grouped import train_per_group
 from tensortables.networks.network import Network, random_layers
 from tensortables.networks.parameters import load_dense, parameter_table, unflatten
 from tensortables.networks.resuming import ResumableRun, ShouldStop
-from tensortables.networks.staging import joined, staged
+from tensortables.networks.staging import staged
 from tensortables.networks.training import EPOCHS, RATE
 from tensortables.sources import features, labels
 from tensortables.sources.storage import cut_lineage, small_table, write_table, write_tables
-from tensortables.sources.tables import FEATURE_ROWS, MODEL_PARAMS
+from tensortables.sources.tables import MODEL_PARAMS
 from tensortables.sources.versioned import UpsertTable
 
 # Every batch costs one Spark job, so by default an epoch has only this many.
@@ -47,7 +49,7 @@ def train_dense(
         steps = training.descend(network, batches, range(1, epochs + 1), rate)
         ends = [step for step in steps if step.ends_epoch]
         trained = [step.network for step in ends]
-        results = training.evaluate(joined(batches), trained) if ends else []
+        results = training.evaluate(batches.whole(), trained) if ends else []
     losses = [(step.epoch, step.running_loss, after.loss) for step, after in zip(ends, results)]
     return write_tables(
         output,
@@ -56,6 +58,28 @@ def train_dense(
     )["losses"]
 
 
+def standardize_train_score(
+    spark: SparkSession,
+    features_path: str,
+    parameters_path: str,
+    output: str,
+    model: str = "linear",
+    epochs: int = EPOCHS,
+    batch_size: int | None = None,
+    rate: float = RATE,
+) -> DataFrame:
+    """Standardise the features, train a stored model on them, and give every row its raw scores.
+
+    The three jobs write to ``standardized``, ``trained`` and ``scored``, and each reads what those
+    before it wrote. Returns the scores; none if there was nothing to train on.
+    """
+    standardize_features(spark, features_path, f"{output}/standardized")
+    scaled, trained = f"{output}/standardized/features", f"{output}/trained"
+    losses = train_dense(spark, scaled, parameters_path, trained, model, epochs, batch_size, rate)
+    scores = score_features(spark, scaled, f"{trained}/model", f"{output}/scored", model, raw=True)
+    return scores.limit(0) if losses.isEmpty() else scores
+
+
 def train_dense_resumably(
     spark: SparkSession,
     features_path: str,
@@ -108,7 +132,7 @@ def step_stored_model(
         current = table.read().where(F.col("model") == model)
         network = load_dense(current, model)
         rows = _training_rows(spark, features_path, network.n_outputs)
-        gradients = training.gradient_table(rows, "features", network)
+        gradients = training.gradient_table(rows.dropDuplicates(["row_id"]), "features", network)
         table.upsert(training.apply_gradients(current, gradients, rate), step)
     return table.read()
 
@@ -160,7 +184,8 @@ def train_per_source(
     Returns (source_id, n, loss_before, loss_after).
     """
     start = load_dense(MODEL_PARAMS.read(spark, parameters_path), model)
-    rows = _usable_rows(spark, features_path, labels.is_training(start.n_outputs))
+    raw = features.read_any(spark, features_path, "is_train", "label", "source_id")
+    rows = features.usable(raw.where(labels.is_training(start.n_outputs)))
     fitted = cut_lineage(
         train_per_group(rows, "source_id", "row_id", "features", start, steps, rate)
     )
@@ -197,11 +222,13 @@ def fit_feature_classifier(
     others = _usable_rows(spark, features_path, ~labels.is_training(class_count).eqNullSafe(True))
     scores = scoring.raw_scores(load_dense(written, "classifier"), "features")
     predictions = scoring.classify(others, scores).select("row_id", "label", "predicted")
-    return write_table(predictions, f"{output}/predictions")
+    return write_table(predictions.dropDuplicates(["row_id"]), f"{output}/predictions")
 
 
 def _usable_rows(spark: SparkSession, features_path: str, wanted: Column) -> DataFrame:
-    return features.usable(FEATURE_ROWS.read(spark, features_path).where(wanted))
+    """Return the wanted usable rows, copies included."""
+    raw = features.read_any(spark, features_path, "is_train", "label")
+    return features.usable_with_copies(raw.where(wanted))
 
 
 def _training_rows(spark: SparkSession, features_path: str, class_count: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that train the convolutional image classifier. Models are written as parameter tables."""
 
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -27,6 +26,7 @@ def train_image_classifier(
     parameters_path: str,
     output: str,
     model: str = "cnn",
+    batch_count: int = 6,
     batch_size: int | None = None,
     seed: int = 42,
     class_count: int = labels.CLASS_COUNT,
@@ -37,6 +37,7 @@ def train_image_classifier(
 ) -> DataFrame | None:
     """Train all layers of a stored model, and classify the test images with the result.
 
+    An epoch has ``batch_count`` batches for any number of images, unless ``batch_size`` is set.
     The seed shuffles the images into batches, and draws a new last layer if the stored one has
     another class count. Every epoch is saved, and a rerun resumes from the saves in ``output``.
     Returns (image_id, label, predicted), or None if ``should_stop`` ended the run early.
@@ -51,7 +52,7 @@ def train_image_classifier(
     reason = F.coalesce(images.defect(), first_failure(bad_label=label_is_fine))
     write_table(images.rejected(raw, reason), f"{output}/quarantine")
 
-    size = batch_size if batch_size is not None else _default_batch_size
+    size = batch_size if batch_size is not None else batching.split_into(batch_count)
     run = ResumableRun(
         folder=f"{output}/epochs",
         model=model,
@@ -138,7 +139,7 @@ def train_classifier_head(
 
 
 def _training_images(raw: DataFrame, class_count: int) -> DataFrame:
-    rows = images.usable(raw.where(labels.is_training(class_count)))
+    rows = images.usable_with_copies(raw.where(labels.is_training(class_count)))
     return rows.select("image_id", "pixels", "label")
 
 
@@ -148,9 +149,3 @@ def _with_class_count(network: Network, class_count: int, seed: int) -> Network:
     *kept, last = network.layers
     drawn = random_layers([(class_count, last.weight.shape[1])], seed)
     return replace(network, layers=(*kept, *drawn))
-
-
-def _default_batch_size(n_images: int) -> int:
-    """Aim at 2,048 images, with enough batches per epoch to learn and few enough to schedule."""
-    n_batches = min(max(n_images // 2048, 6), 64)
-    return max(math.ceil(n_images / n_batches), min(n_images, 64))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tensortables.functions.checks import first_failure
 from tensortables.networks.parameters import check_models, with_full_biases
 from tensortables.sources import features, images, labels, tensors
+from tensortables.sources.copies import split_off_copies
 from tensortables.sources.storage import concurrently, scratch_folder, write_table, write_tables
 from tensortables.sources.tables import FEATURE_ROWS, IMAGES, MODEL_PARAMS, TENSORS
 from tensortables.sources.versioned import InsertTable
@@ -47,11 +48,12 @@ def scan_images(
     One pass writes the folders ``images/set=train``, ``set=test`` and ``set=quarantine``. Each
     image is stored once, with its ``status`` and the number of ``copies`` that were delivered.
     """
-    raw = IMAGES.read(spark, images_path)
-    once = raw.groupBy("image_id").agg(
-        *(F.any_value(column).alias(column) for column in raw.columns if column != "image_id"),
+    single, others = split_off_copies(IMAGES.read(spark, images_path), "image_id")
+    merged = others.groupBy("image_id").agg(
+        *(F.any_value(column).alias(column) for column in others.columns if column != "image_id"),
         F.count("*").alias("copies"),
     )
+    once = merged.unionByName(single.withColumn("copies", F.lit(1)))
     defect = F.coalesce(
         images.defect(shape),
         first_failure(bad_label=labels.has_class(class_count), no_split=F.isnotnull("is_train")),

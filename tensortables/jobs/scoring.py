@@ -15,7 +15,7 @@ from tensortables.operators.images import feature_maps, fits_layer
 from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import features, images
 from tensortables.sources.storage import write_tables
-from tensortables.sources.tables import FEATURE_ROWS, IMAGES, MODEL_PARAMS, VECTOR_ENTRIES
+from tensortables.sources.tables import IMAGES, MODEL_PARAMS, VECTOR_ENTRIES
 
 Weights = Sequence[Sequence[float]]
 
@@ -31,17 +31,17 @@ def score_features(
     output: str,
     model: str = "mlp",
     width: int = features.WIDTH,
+    raw: bool = False,
 ) -> DataFrame:
-    """Score every feature row with a stored dense network; scores pass through a sigmoid."""
+    """Score every feature row with a stored dense network, through a sigmoid unless ``raw``."""
     network = load_dense(MODEL_PARAMS.read(spark, parameters_path), model, width)
-    raw = FEATURE_ROWS.read(spark, features_path)
-    scored = scoring.classify(
-        features.usable(raw, width), scoring.sigmoid_scores(network, "features")
-    )
+    rows = features.read_any(spark, features_path)
+    outputs = scoring.raw_scores if raw else scoring.sigmoid_scores
+    scored = scoring.classify(features.usable(rows, width), outputs(network, "features"))
     return write_tables(
         output,
-        scores=scored.select("row_id", "scores", "predicted", "top_score"),
-        quarantine=features.rejected(raw, width),
+        scores=scored.select("row_id", "label", "scores", "predicted", "top_score"),
+        quarantine=features.rejected(rows, width),
     )["scores"]
 
 

@@ -1,6 +1,9 @@
-"""Ways to divide samples into batches. Each needs a unique whole-number ``key`` per row."""
+"""Ways to divide samples into batches. Each needs a whole-number ``key`` per sample.
 
-from collections.abc import Callable
+Batches are worked out from the keys alone, so the samples themselves are not moved here.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +11,7 @@ from pyspark.sql import functions as F
 
 from tensortables.functions.draws import shuffle_key
 from tensortables.functions.scalars import floor_divide
-from tensortables.operators.numbering import number_table
-
-# Each batch that is trained on is a folder, and a Spark job in every epoch.
-MAX_BATCHES = 100_000
+from tensortables.operators.numbering import MAX_RANGES, number_table, range_number
 
 # A number of rows, or a rule that derives it from the number of all rows.
 BatchSize = int | Callable[[int], int]
@@ -20,15 +20,34 @@ BatchSize = int | Callable[[int], int]
 class Batched(NamedTuple):
     """Rows to train on, and the size of each batch in training order.
 
-    The rows carry their ``batch``, and a ``slot`` that is spread evenly within it.
+    The rows carry their ``batch``, and a ``slot`` that is spread evenly within it. Copies of a row
+    share its slot and count once; staging drops them.
     """
 
     rows: DataFrame
-    sizes: dict[int, int]
+    sizes: Mapping[int, int]
+
+
+class _EvenSizes(Mapping):
+    """The sizes of consecutive batches, without an entry in memory for each."""
+
+    def __init__(self, n_rows: int, size: int):
+        self._starts = range(0, n_rows, size)
+
+    def __len__(self) -> int:
+        return len(self._starts)
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(range(len(self)))
+
+    def __getitem__(self, batch: int) -> int:
+        if not 0 <= batch < len(self):
+            raise KeyError(batch)
+        return min(self._starts.step, self._starts.stop - self._starts[batch])
 
 
 def assign_batches(rows: DataFrame, key: str, batch_size: int, seed: int, epoch: int) -> DataFrame:
-    """Return (key, batch, shuffled_batch), with any number of batches, counted from 0.
+    """Return (key, batch, shuffled_batch) for rows of unique keys. Batches count from 0.
 
     ``batch`` cuts the keys in ascending order. ``shuffled_batch`` cuts them in an order that
     depends only on the seed, the epoch and the set of keys. Only the last batch may be short.
@@ -51,15 +70,16 @@ def split_into(batch_count: int) -> BatchSize:
 
 def in_stored_order(rows: DataFrame, key: str, batch_size: BatchSize) -> Batched:
     """Cut the rows into consecutive batches in ascending key order; only the last may be short."""
-    numbered, n_rows = number_table(rows, "slot", [key])
+    keys, n_rows = number_table(rows.select(key).distinct(), "place", [key])
     size = batch_size(max(n_rows, 1)) if callable(batch_size) else batch_size
     _require_positive(size)
-    starts = range(0, n_rows, size)
-    _require_few(len(starts))
-    return Batched(
-        numbered.withColumn("batch", floor_divide(F.col("slot"), size)),
-        {batch: min(size, n_rows - start) for batch, start in enumerate(starts)},
-    )
+    sizes, place = _EvenSizes(n_rows, size), F.col("place")
+    if len(sizes) <= MAX_RANGES:
+        starts = keys.where((place > 0) & (place % size == 0)).collect()
+        marked = rows.withColumn("batch", range_number(key, sorted(row[key] for row in starts)))
+    else:
+        marked = rows.join(keys.select(key, floor_divide(place, size).alias("batch")), key)
+    return Batched(marked.withColumn("slot", _slot(key)), sizes)
 
 
 def in_shuffled_order(rows: DataFrame, key: str, batch_size: BatchSize, seed: int) -> Batched:
@@ -76,17 +96,16 @@ def at_random(rows: DataFrame, key: str, batch_count: int, seed: int) -> Batched
 
 def by_value(rows: DataFrame, key: str, batch: Column) -> Batched:
     """Make one batch for each value of a non-null whole-number expression, in ascending order."""
-    marked = rows.withColumns({"batch": batch.cast("bigint"), "slot": F.xxhash64(key)})
-    counts = marked.groupBy("batch").count().limit(MAX_BATCHES + 1).collect()
-    _require_few(len(counts))
-    return Batched(marked, dict(sorted(counts)))
+    marked = rows.withColumns({"batch": batch.cast("bigint"), "slot": _slot(key)})
+    counts = marked.groupBy("batch").agg(F.count_distinct("slot"))
+    return Batched(marked, dict(sorted(counts.collect())))
+
+
+def _slot(key: str) -> Column:
+    # The hash is one-to-one on 64-bit integers.
+    return F.xxhash64(F.col(key).cast("bigint"))
 
 
 def _require_positive(number: int) -> None:
     if number < 1:
         raise ValueError(f"the size and number of batches must be at least 1, got {number}")
-
-
-def _require_few(n_batches: int) -> None:
-    if n_batches > MAX_BATCHES:
-        raise ValueError(f"cannot train on more than {MAX_BATCHES} batches; make them larger")

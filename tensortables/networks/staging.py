@@ -3,12 +3,13 @@
 Gradient descent runs one Spark job per batch. Staging writes every batch to its own folder,
 spread over the tasks and packed into blocks that NumPy reads without conversion. A step then
 reads its own batch and nothing else, and a lost executor costs only a reread of those files.
+This is the one shuffle that the samples go through, so copies are dropped here too.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ _SAMPLE_OVERHEAD = 2_000
 # No task, and no fetch, takes in more than this many partial sums.
 _FAN_IN = 32
 
+# This many batches stay open and cached between epochs. Any others are opened at each use.
+_OPEN_BATCHES = 256
+
 _SUM_SCHEMA = StructType([StructField("total", BinaryType())])
 
 # Maps a block of samples and their labels to a vector of doubles that can be added up.
@@ -75,51 +79,49 @@ class Batch:
         return self.blocks.rdd.getNumPartitions()
 
 
-@contextmanager
-def staged(
-    data: Batched, samples: str, network: Network, cache: bool = True
-) -> Iterator[list[Batch]]:
-    """Stage the ``samples`` and ``label`` columns for a network, and yield the batches in order.
+class Batches:
+    """The staged batches in training order, each opened when it is first reached."""
 
-    Batches that are read only once need no ``cache``. The files are removed when the block ends.
-    """
-    rows, sizes = data
-    spark = rows.sparkSession
-    if not sizes:
-        yield []
-        return
-    lanes = _tasks_per_batch(spark, max(sizes.values()), network)
-    tasks = min(lanes * len(sizes), max(lanes, shuffle_partitions(spark)))
-    task = F.pmod(F.col("batch") * lanes + F.pmod("slot", lanes), tasks).cast("int")
-    width = network.n_inputs
+    def __init__(self, spark: SparkSession, folder: str, sizes: Mapping[int, int], cache: bool):
+        self._spark, self._folder, self._sizes, self._cache = spark, folder, sizes, cache
+        self._open: dict[int, Batch] = {}
 
-    def pack_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, starts, counts = np.unique(batch["batch"], return_index=True, return_counts=True)
-            for start, count in zip(starts, counts):
-                yield pack(batch.slice(start, count), samples, width, ["batch"])
+    def __len__(self) -> int:
+        return len(self._sizes)
 
-    blocks = (
-        rows.repartitionById(tasks, task)
-        .sortWithinPartitions("batch", "slot")
-        .select("batch", samples, "label")
-        .mapInArrow(pack_by_batch, f"batch bigint, {BLOCK_SCHEMA}")
-    )
-    with scratch_folder(spark, "batches") as folder, ExitStack() as cached:
-        write_table(blocks, f"{folder}/blocks", ["batch"])
-        batches = []
-        for number, size in sizes.items():
-            stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks/batch={number}")
-            if cache:
-                cached.callback(stored.persist().unpersist)
-            batches.append(Batch(stored, size))
-        yield batches
+    def __iter__(self) -> Iterator[Batch]:
+        for number, size in self._sizes.items():
+            batch = self._open.get(number) or self._read(f"{self._folder}/batch={number}", size)
+            if self._cache and number not in self._open and len(self._open) < _OPEN_BATCHES:
+                batch.blocks.persist()
+                self._open[number] = batch
+            yield batch
+
+    def whole(self) -> Batch:
+        """Return all batches as one."""
+        return self._read(self._folder, sum(self._sizes.values()))
 
+    def close(self) -> None:
+        """Release the cached batches."""
+        while self._open:
+            self._open.popitem()[1].blocks.unpersist()
+
+    def _read(self, path: str, size: int) -> Batch:
+        return Batch(self._spark.read.schema(BLOCK_SCHEMA).parquet(path), size)
+
+
+@contextmanager
+def staged(data: Batched, samples: str, network: Network, cache: bool = True) -> Iterator[Batches]:
+    """Stage the ``samples`` and ``label`` columns for a network, and yield the batches.
 
-def joined(batches: Sequence[Batch]) -> Batch:
-    """Treat several staged batches as one."""
-    blocks = reduce(DataFrame.union, (batch.blocks for batch in batches))
-    return Batch(blocks, sum(batch.size for batch in batches))
+    Batches that are read only once need no ``cache``. The files are removed when the block ends.
+    """
+    spark = data.rows.sparkSession
+    with scratch_folder(spark, "batches") as folder:
+        if data.sizes:
+            write_table(_blocks(data, samples, network), f"{folder}/blocks", ["batch"])
+        with closing(Batches(spark, f"{folder}/blocks", data.sizes, cache)) as batches:
+            yield batches
 
 
 def pack(rows: pa.RecordBatch, samples: str, width: int, keep: Sequence[str]) -> pa.RecordBatch:
@@ -143,6 +145,36 @@ def unpack(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.frombuffer(samples.as_buffer(), dtype.as_py()).reshape(len(classes), -1), classes
 
 
+def _blocks(data: Batched, samples: str, network: Network) -> DataFrame:
+    rows, sizes = data
+    lanes = _tasks_per_batch(rows.sparkSession, max(sizes.values()), network)
+    tasks = min(lanes * len(sizes), max(lanes, shuffle_partitions(rows.sparkSession)))
+    task = F.pmod(F.col("batch") * lanes + F.pmod("slot", lanes), tasks).cast("int")
+    width = network.n_inputs
+
+    def pack_by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _without_copies(batches):
+            _, starts, counts = np.unique(batch["batch"], return_index=True, return_counts=True)
+            for start, count in zip(starts, counts):
+                yield pack(batch.slice(start, count), samples, width, ["batch"])
+
+    return (
+        rows.select("batch", "slot", samples, "label")
+        .repartitionById(tasks, task)
+        .sortWithinPartitions("batch", "slot")
+        .mapInArrow(pack_by_batch, f"batch bigint, {BLOCK_SCHEMA}")
+    )
+
+
+def _without_copies(ordered: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each row that has the same slot as the row before it."""
+    last_slot = None
+    for batch in ordered:
+        slots = batch["slot"].to_numpy()
+        yield batch.filter(np.append(slots[0] != last_slot, slots[1:] != slots[:-1]))
+        last_slot = slots[-1]
+
+
 def _tasks_per_batch(spark: SparkSession, size: int, network: Network) -> int:
     worthwhile = size * (network.multiplications + _SAMPLE_OVERHEAD) / _TASK_MULTIPLICATIONS
     needed = size * network.n_inputs * np.float32().nbytes / _TASK_BYTES

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tensortables.functions.forward import from_matrix, to_matrix
 from tensortables.networks.network import Layer, Network
 from tensortables.networks.parameters import unflatten
-from tensortables.networks.staging import Batch, Measure, joined
+from tensortables.networks.staging import Batch, Batches, Measure
 
 # The default length of a training run and its learning rate.
 EPOCHS = 20
@@ -75,7 +75,7 @@ def gradient_table(rows: DataFrame, samples: str, network: Network) -> DataFrame
 
 def apply_gradients(parameters: DataFrame, gradients: DataFrame, rate: float) -> DataFrame:
     """Lower one model's parameters by ``rate`` times their gradients, where they have any."""
-    # Each list is as long as one array of a network, which MAX_PARAMETERS bounds.
+    # Each list is as long as one array of a network that was small enough to load.
     in_order = F.sort_array(F.collect_list(F.struct("pos", "gradient")))["gradient"]
     by_array = gradients.groupBy("layer", "name").agg(in_order.alias("gradients"))
     stepped = F.zip_with("vals", "gradients", lambda value, gradient: value - rate * gradient)
@@ -88,7 +88,7 @@ def apply_gradients(parameters: DataFrame, gradients: DataFrame, rate: float) ->
 
 def descend(
     network: Network,
-    batches: Sequence[Batch],
+    batches: Batches,
     epochs: Iterable[int],
     rate: float = RATE,
     momentum: float = 0.0,
@@ -126,7 +126,7 @@ def descend_together(
 
 
 def fit_standardized(
-    network: Network, batches: Sequence[Batch], epochs: int, rate: float, momentum: float
+    network: Network, batches: Batches, epochs: int, rate: float, momentum: float
 ) -> Network:
     """Fit a dense network to standardised inputs, and return its equal for the raw inputs.
 
@@ -134,7 +134,7 @@ def fit_standardized(
     """
     if not batches:
         return network
-    mean, square = joined(batches).mean(_sum_powers).reshape(2, -1)
+    mean, square = batches.whole().mean(_sum_powers).reshape(2, -1)
     variance = square - mean**2
     is_constant = variance <= square * 1e-12
     deviation = np.sqrt(np.where(is_constant, 1.0, variance))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tensortables.functions import arrays
 from tensortables.operators.joins import lookup_join, salted_join
-from tensortables.operators.numbering import number_groups, number_table
+from tensortables.operators.numbering import keys_at, number_groups, number_table
 from tensortables.operators.partitioning import find_hot_keys
 from tensortables.sources.storage import small_table
 
@@ -22,20 +22,16 @@ def lookup_elements(rows: DataFrame, cells: Sequence[tuple[int, int]]) -> DataFr
     """Return (i, j, row_id, v) for each named cell; negative positions count from the end.
 
     ``v`` is null for a cell outside the matrix, and so is ``row_id`` if the row does not exist.
-    Only the ids are sorted; the rows that are needed are then fetched through a pushed filter.
+    Copies are ignored. The rows are found by their ids, and then fetched through a pushed filter.
     """
     if len(cells) > MAX_NAMED_CELLS:
         raise ValueError(f"name at most {MAX_NAMED_CELLS} cells in one call")
-    ids, height = number_table(rows.select("row_id"), "pos", ["row_id"])
-    position_of = {i: i + height if i < 0 else i for i, _ in cells}
-    at_positions = ids.where(F.col("pos").isin(list(position_of.values())))
-    id_at = dict(at_positions.select("pos", "row_id").collect())
-
-    asked = [(i, j, id_at.get(position_of[i])) for i, j in cells]
+    id_at = keys_at(rows, "row_id", (i for i, _ in cells))
+    asked = [(i, j, id_at.get(i)) for i, j in cells]
     found = rows.where(F.col("row_id").isin(list(id_at.values()))).select("row_id", "features")
     return (
         small_table(rows.sparkSession, asked, "i bigint, j int, row_id bigint")
-        .join(F.broadcast(found), "row_id", "left")
+        .join(F.broadcast(found.dropDuplicates(["row_id"])), "row_id", "left")
         .select("i", "j", "row_id", arrays.pick(F.col("features"), F.col("j")).alias("v"))
     )
 

@@ -5,17 +5,23 @@ each range is shifted by the number of rows before it. The sorted rows are check
 Spark draws the range bounds anew in every job and the shifts hold for one draw only.
 """
 
-from collections.abc import Sequence
+import operator
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tensortables.functions import arrays
 from tensortables.operators.partitioning import find_hot_keys
 from tensortables.sources.storage import cut_lineage
 
+# Ranges are told apart by one expression, which must stay small enough to compile.
+MAX_RANGES = 256
+
 
 class Numbered(NamedTuple):
     """Rows that carry their position, and how many there are."""
@@ -53,6 +59,45 @@ def number_groups(
     return ordinary.unionByName(_number_hot_groups(rows.where(hot.match()), name, within, order_by))
 
 
+def range_number(key: str, starts: Sequence[int]) -> Column:
+    """How many of the ascending whole numbers in ``starts`` are at most the key, by bisection."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return f"{low}L"
+        middle = (low + high) // 2
+        return f"if(`{key}` < {starts[middle]}L, {search(low, middle)}, {search(middle + 1, high)})"
+
+    return F.expr(search(0, len(starts)))
+
+
+def keys_at(rows: DataFrame, key: str, positions: Iterable[int]) -> dict[int, int]:
+    """Return the key at each position that exists among the ascending distinct whole-number keys.
+
+    Negative positions count from the end. The keys are counted by range, and only the ranges that
+    hold one of the positions are sorted.
+    """
+    shares = arrays.literal([n / MAX_RANGES for n in range(1, MAX_RANGES)])
+    starts = sorted(set(rows.agg(F.percentile_approx(key, shares)).first()[0] or ()))
+    ranged = rows.select(key, range_number(key, starts).alias("range"))
+    sizes = dict(ranged.distinct().groupBy("range").count().collect())
+    before = list(accumulate((sizes.get(n, 0) for n in range(len(starts) + 1)), initial=0))
+    place_of = {at: at % before[-1] for at in positions if -before[-1] <= at < before[-1]}
+    range_of = {at: bisect_right(before, place) - 1 for at, place in place_of.items()}
+    needed = sorted(set(range_of.values()))
+    if not needed:
+        return {}
+
+    bounds = [-(2**63), *starts, 2**63]
+    is_needed = (F.col(key).between(bounds[n], bounds[n + 1] - 1) for n in needed)
+    keys = rows.select(key).where(reduce(operator.or_, is_needed)).distinct()
+    sorted_before = dict(zip(needed, accumulate((sizes[n] for n in needed), initial=0)))
+    rank_of = {at: place_of[at] - before[n] + sorted_before[n] for at, n in range_of.items()}
+    ranked = number_table(keys, "rank", [key]).rows
+    key_of = dict(ranked.where(F.col("rank").isin(*rank_of.values())).select("rank", key).collect())
+    return {at: key_of[rank] for at, rank in rank_of.items()}
+
+
 def _number_hot_groups(
     rows: DataFrame, name: str, within: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def mean_axes(rows: DataFrame, width: int) -> DataFrame:
 def argmax_axes(rows: DataFrame, width: int) -> DataFrame:
     """Locate the first maximum of each row, each column and the whole of a row table.
 
-    Rows are addressed by position in ``row_id`` order, the whole matrix in row-major order.
+    Rows are addressed by position in ``row_id`` order, the whole matrix in row-major order. Copies
+    are ignored.
     """
     return _first_extremes(rows, width, arrays.argmax, "+").toDF("per", "idx", "max_pos", "max_v")
 
@@ -122,22 +123,29 @@ def shape_profile(tensors: DataFrame, is_well_formed: Column) -> DataFrame:
 def _first_extremes(
     rows: DataFrame, width: int, locate: Callable[[Column], Column], sign: str
 ) -> DataFrame:
-    """Return (per, idx, position, value) where the values, given that sign, are first highest."""
-    matrix, height = number_table(rows.select("row_id", "features"), "i", ["row_id"])
-    by_row = matrix.withColumn("j", locate(F.col("features"))).selectExpr(
-        "'row'", "i", "bigint(j)", "features[j]"
-    )
+    """Return (per, idx, position, value) where the values, given that sign, are first highest.
+
+    Each row is reduced to its own extreme before it is numbered. The columns' extremes are found
+    by ``row_id``, and only then given their positions.
+    """
+    located = rows.withColumn("j", locate(F.col("features")))
+    extremes = located.selectExpr("row_id", "j", "features[j] AS v").dropDuplicates(["row_id"])
+    numbered, height = number_table(extremes, "i", ["row_id"])
+    by_row = numbered.selectExpr("'row'", "i", "bigint(j)", "v")
     if height == 0:
         return by_row
 
-    # Positions are negated, so that of equal values the one at the lowest position is highest.
-    peak = f"max(named_struct('v', {sign}features[{{j}}], 'negated', -(i * {width} + {{j}})))"
-    peaks = matrix.agg(_each_column(peak, width).alias("columns"))
+    # The complement reverses the order, so that of equal values the first is highest.
+    def first_peak(value: str, place: str) -> str:
+        return f"max(named_struct('v', {sign}{value}, 'reversed', ~({place})))"
+
+    peaks = rows.agg(_each_column(first_peak("features[{j}]", "row_id"), width).alias("columns"))
+    peaks = peaks.select(F.posexplode("columns").alias("column", "peak"))
+    by_column = numbered.join(F.broadcast(peaks), F.expr("row_id = ~peak.reversed"))
+    whole = numbered.selectExpr(f"{first_peak('v', f'i * {width} + j')} AS peak")
     return by_row.union(
-        _columns_and_all(peaks, F.array_max("columns")).selectExpr(
-            "per", "idx", f"-result.negated div if(per = 'all', 1, {width})", f"{sign}result.v"
-        )
-    )
+        by_column.selectExpr("'column'", "bigint(column)", "i", f"{sign}peak.v")
+    ).union(whole.selectExpr("'all'", "0L", "~peak.reversed", f"{sign}peak.v"))
 
 
 def _each_column(aggregate: str, width: int) -> Column:

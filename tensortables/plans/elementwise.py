@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tensortables.functions import arrays, scalars
-from tensortables.jobs.arrays import increment_tensors, match_features
+from tensortables.jobs.arrays import combine_vectors, increment_tensors, match_features
 from tensortables.operators import sparse
 from tensortables.operators.statistics import column_moments
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, matrices, vectors
 from tensortables.sources.storage import fresh_path
-from tensortables.sources.tables import FEATURE_ROWS, MATRIX_CELLS, PAIRED_ROWS, TENSORS
+from tensortables.sources.tables import (
+    FEATURE_ROWS,
+    MATRIX_CELLS,
+    PAIRED_ROWS,
+    TENSORS,
+    VECTOR_ENTRIES,
+)
 
 
 def tensor_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +222,19 @@ FROM (SELECT i, j, coalesce(a.v, 0) AS x, coalesce(b.v, 0) AS y
 """
 
 
+def vector_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add, subtract, multiply, divide and compare the vectors 'x' and 'y', position by position."""
+    locations = VECTOR_ENTRIES.path(data_dir), fresh_path(spark, "combined")
+    return combine_vectors(spark, *locations, "x", "y")
+
+
+VECTOR_ARITHMETIC_SQL = f"""
+SELECT pos, x.v + y.v AS total, x.v - y.v AS difference, x.v * y.v AS product,
+       x.v / y.v AS quotient, x.v = y.v AND NOT isnan(x.v) AS is_equal
+FROM {sql.ENTRIES} x JOIN {sql.ENTRIES} y USING (pos) WHERE x.vector = 'x' AND y.vector = 'y'
+"""
+
+
 def matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return (row_id, x, y) for the two feature tables, after reporting what does not match."""
     paths = FEATURE_ROWS.path(data_dir), PAIRED_ROWS.path(data_dir)

@@ -5,18 +5,24 @@ from pyspark.sql import functions as F
 
 from tensortables.functions import arrays, scalars
 from tensortables.jobs.patches import merge_patches
-from tensortables.operators import indexing, ordering
+from tensortables.operators import cell_indexing, indexing, ordering
 from tensortables.plans import sql_inputs as sql
-from tensortables.sources import features, vectors
+from tensortables.sources import features, matrices, vectors
 from tensortables.sources.storage import fresh_path
-from tensortables.sources.tables import CELL_PATCHES, FEATURE_ROWS, INDEX_REQUESTS, VECTOR_ENTRIES
+from tensortables.sources.tables import (
+    CELL_PATCHES,
+    FEATURE_ROWS,
+    INDEX_REQUESTS,
+    MATRIX_CELLS,
+    VECTOR_ENTRIES,
+)
 
 PROBED_CELLS = ((0, 0), (0, 1), (1, 1), (2, 3), (1, -1), (-1, -1), (2000, 5), (-2000, 5))
 
 
 def element_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a handful of cells from both ends of the feature matrix."""
-    return indexing.lookup_elements(features.load_usable(spark, data_dir), PROBED_CELLS)
+    return indexing.lookup_elements(features.load_with_copies(spark, data_dir), PROBED_CELLS)
 
 
 ELEMENT_LOOKUP_SQL = f"""
@@ -45,7 +51,8 @@ FROM {sql.FEATURE_MATRIX} WHERE i >= n // 4 AND i < 3 * n // 4
 def pick_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take from each feature row the element that its label points to."""
     picked = arrays.pick(F.col("features"), F.col("label")).alias("picked")
-    return features.load_usable(spark, data_dir).select("row_id", "label", picked)
+    rows = features.load_with_copies(spark, data_dir)
+    return rows.select("row_id", "label", picked).dropDuplicates(["row_id"])
 
 
 PICK_PER_ROW_SQL = f"""
@@ -125,3 +132,42 @@ def update_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPDATE_CELLS_SQL = f"SELECT * FROM {sql.PATCHED_FEATURES}"
+
+
+def matrix_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the upper two thirds of the rows and the middle half of the columns from each matrix."""
+    return cell_indexing.slice_matrices(
+        matrices.present_with_copies(MATRIX_CELLS.load(spark, data_dir)),
+        rows=lambda height: slice(0, F.floor(2 * height / 3)),
+        columns=lambda width: slice(F.floor(width / 4), F.floor(3 * width / 4)),
+    )
+
+
+MATRIX_SLICE_SQL = f"""
+SELECT matrix, i, (j - width // 4)::BIGINT AS j, v
+FROM (SELECT *, max(i) OVER whole + 1::HUGEINT AS height, max(j) OVER whole + 1::HUGEINT AS width
+      FROM {sql.CELLS} WHERE i >= 0 AND j >= 0 WINDOW whole AS (PARTITION BY matrix)) c
+WHERE i < 2 * height // 3 AND c.j >= width // 4 AND c.j < 3 * width // 4
+"""
+
+
+def matrix_gather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the matrix 'a' at every position that is stored for the flow matrix."""
+    cells = MATRIX_CELLS.load(spark, data_dir)
+    pairs = cells.where("matrix = 'flow'").select("i", "j").distinct()
+    return cell_indexing.gather(matrices.one_matrix(cells, "a"), pairs)
+
+
+MATRIX_GATHER_SQL = f"""
+WITH a AS (SELECT * FROM {sql.matrix("a")} WHERE i >= 0 AND j >= 0), asked AS (
+    SELECT DISTINCT i, j, (SELECT coalesce(max(i) + 1::HUGEINT, 0) FROM a) AS height,
+           (SELECT coalesce(max(j) + 1::HUGEINT, 0) FROM a) AS width
+    FROM matrix_cells WHERE matrix = 'flow'
+)
+SELECT r.i, r.j,
+       CASE WHEN r.i NOT BETWEEN -height AND height - 1 OR r.j NOT BETWEEN -width AND width - 1
+            THEN 'out_of_range' WHEN a.v IS NULL THEN 'absent' ELSE 'present' END AS status,
+       if(status = 'out_of_range', NULL, coalesce(a.v, 0)) AS v
+FROM asked r
+LEFT JOIN a ON a.i = if(r.i < 0, r.i + height, r.i) AND a.j = if(r.j < 0, r.j + width, r.j)
+"""

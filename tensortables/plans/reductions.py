@@ -68,7 +68,7 @@ SELECT matrix, per, idx, sum(v) / any_value(length) AS mean FROM {_MATRIX_LINES_
 
 def argmax_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the first maximum of each row, each column and the whole feature matrix."""
-    return reductions.argmax_axes(features.load_usable(spark, data_dir), features.WIDTH)
+    return reductions.argmax_axes(features.load_with_copies(spark, data_dir), features.WIDTH)
 
 
 ARGMAX_AXIS_SQL = f"""
@@ -79,7 +79,7 @@ FROM {_FEATURE_LINES_SQL} GROUP BY per, idx
 
 def feature_argmin_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the first minimum of each row, each column and the whole feature matrix."""
-    return reductions.argmin_axes(features.load_usable(spark, data_dir), features.WIDTH)
+    return reductions.argmin_axes(features.load_with_copies(spark, data_dir), features.WIDTH)
 
 
 FEATURE_ARGMIN_AXIS_SQL = f"""
@@ -162,7 +162,8 @@ FROM (SELECT *, {sql.IS_WELL_FORMED} AS sound FROM tensors) GROUP BY ALL
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every feature column to the training rows' mean 0 and deviation 1, and write it."""
     output = fresh_path(spark, "standardized")
-    return array_jobs.standardize_features(spark, FEATURE_ROWS.path(data_dir), output)
+    scaled = array_jobs.standardize_features(spark, FEATURE_ROWS.path(data_dir), output)
+    return scaled.selectExpr("row_id", "features AS scaled")
 
 
 STANDARDIZE_FEATURES_SQL = f"""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tensortables.functions import shapes
 from tensortables.jobs.arrays import combine_features
-from tensortables.jobs.matrices import transpose_matrices
+from tensortables.jobs.matrices import transpose_features, transpose_matrices
 from tensortables.operators import reshaping
 from tensortables.plans import sql_inputs as sql
-from tensortables.sources import features, tensors
+from tensortables.sources import features, tensors, vectors
 from tensortables.sources.storage import fresh_path
 from tensortables.sources.tables import FEATURE_ROWS, MATRIX_CELLS, PAIRED_ROWS, VECTOR_ENTRIES
 
@@ -128,3 +128,42 @@ def concat_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONCAT_COLUMNS_SQL = f"SELECT row_id, x || y AS features FROM {sql.FEATURE_PAIRS}"
+
+
+def feature_transpose_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature matrix's transpose as cells; show each one's row and row-major position."""
+    written = transpose_features(spark, FEATURE_ROWS.path(data_dir), fresh_path(spark, "transpose"))
+    positions = written["positions"].withColumnRenamed("pos", "j")
+    flat_pos = (positions.count() * F.col("i") + F.col("j")).alias("flat_pos")
+    return written["cells"].join(positions, "j").select("i", "j", "row_id", flat_pos, "v")
+
+
+FEATURE_TRANSPOSE_JOB_SQL = f"""
+SELECT c.j::BIGINT AS i, c.i AS j, row_id, n * c.j + c.i AS flat_pos, v::DOUBLE AS v
+FROM {sql.FEATURE_CELLS} c JOIN {sql.FEATURE_MATRIX} USING (row_id) WHERE v != 0
+"""
+
+
+def vector_as_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """View every long vector as a row and as a column, and give each cell's way back."""
+    entries = vectors.load_known(spark, data_dir)
+    as_row, as_column = (
+        reshaping.vectors_as_matrices(entries, axis).select(
+            "matrix",
+            F.lit(axis).alias("axis"),
+            *("i", "j", "height", "width"),
+            reshaping.position_in_vector(axis),
+            "v",
+        )
+        for axis in (0, 1)
+    )
+    return as_row.union(as_column)
+
+
+VECTOR_AS_MATRIX_SQL = f"""
+SELECT vector AS matrix, axis, if(axis = 0, 0, pos) AS i, if(axis = 0, pos, 0) AS j,
+       if(axis = 0, 1, n) AS height, if(axis = 0, n, 1) AS width, pos, v
+FROM (SELECT *, unnest([0, 1]) AS axis,
+             TRY_CAST(max(pos) OVER (PARTITION BY vector) + 1::HUGEINT AS BIGINT) AS n
+      FROM {sql.ENTRIES} WHERE pos >= 0)
+"""

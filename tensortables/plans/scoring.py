@@ -66,7 +66,8 @@ FROM {sql.FEATURES} JOIN model_params ON model = 'mlp' AND layer = 1 AND name =
 def mlp_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every feature row with the two-layer network, and write the score table."""
     paths = FEATURE_ROWS.path(data_dir), MODEL_PARAMS.path(data_dir)
-    return scoring_jobs.score_features(spark, *paths, fresh_path(spark, "scores"), "mlp")
+    scores = scoring_jobs.score_features(spark, *paths, fresh_path(spark, "scores"), "mlp")
+    return scores.drop("label")
 
 
 MLP_SCORE_SQL = f"SELECT row_id, scores, predicted, top_score FROM {sql.MLP_SCORES}"

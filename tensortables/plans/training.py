@@ -68,6 +68,12 @@ def train_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_training.train_dense(spark, *_locations(spark, data_dir), "mlp")
 
 
+def standardize_train_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardise the features, train the linear model on the written rows, and classify them."""
+    scores = dense_training.standardize_train_score(spark, *_locations(spark, data_dir), "linear")
+    return scores.drop("scores")
+
+
 def train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run early in its eighth epoch, resume it from its saves, and list the final values."""
     train = partial(dense_training.train_dense_resumably, spark, *_locations(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tensortables.functions import arrays, shapes
 from tensortables.functions.checks import first_failure
+from tensortables.sources.copies import split_off_copies
 
 SHAPE = (3, 32, 32)
 BRIGHTEST = 255
@@ -38,8 +39,9 @@ def usable_with_copies(images: DataFrame, shape: Sequence[int] | None = SHAPE) -
 
 
 def usable(images: DataFrame, shape: Sequence[int] | None = SHAPE) -> DataFrame:
-    """Keep each image without a defect, once."""
-    return usable_with_copies(images, shape).dropDuplicates(["image_id"])
+    """Keep each image without a defect, once. Only images that may have copies are shuffled."""
+    single, others = split_off_copies(images, "image_id")
+    return usable_with_copies(single.union(others.dropDuplicates(["image_id"])), shape)
 
 
 def rejected(images: DataFrame, reason: Column) -> DataFrame:

@@ -28,6 +28,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()))
 
 
+def cell_rows(name: str, matrix) -> list[tuple]:
+    """Return the non-zero cells of a matrix as sorted rows of a cell table."""
+    return [(name, i, j, float(v)) for (i, j), v in np.ndenumerate(matrix) if v]
+
+
 def plan_of(frame: DataFrame) -> str:
     """Return the physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

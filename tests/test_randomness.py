@@ -78,13 +78,12 @@ def test_shuffle_is_repeatable_and_new_in_each_epoch(spark, configure):
     assert (batches_of(epoch=1)[1] == shuffled).all()
 
 
-def test_too_many_batches_to_train_on_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(batching, "MAX_BATCHES", 3)
-    assert batching.in_stored_order(spark.range(10), "id", 4).sizes == {0: 4, 1: 4, 2: 2}
-    with pytest.raises(ValueError, match="more than 3 batches"):
-        batching.in_stored_order(spark.range(10), "id", 3)
-    with pytest.raises(ValueError, match="more than 3 batches"):
-        batching.at_random(spark.range(100), "id", 4, seed=0)
+@pytest.mark.parametrize(("n_rows", "size"), [(10, 4), (1000, 7), (300_001, 2)])
+def test_any_number_of_batches_is_cut_exactly_and_copies_count_once(spark, n_rows, size):
+    rows = spark.range(n_rows).union(spark.range(5)).selectExpr("3 * id - 9 AS key", "id")
+    batched = batching.in_stored_order(rows, "key", size)
+    assert batched.sizes == dict(enumerate([size] * (n_rows // size) + [n_rows % size]))
+    assert batched.rows.where(f"batch = id div {size}").count() == n_rows + 5
 
 
 @pytest.mark.parametrize(("size", "expected"), [(0, 0), (137, 137), (9999, 1000)])

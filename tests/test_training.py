@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tensortables.jobs import dense_training, image_training
-from tensortables.networks import staging
+from tensortables.networks import batching, stacked, staging
 from tensortables.networks.grouped import train_per_group
 from tensortables.networks.parameters import load_dense
 from tensortables.plans import training
@@ -87,7 +87,8 @@ def test_one_image_epoch(spark, data_dir):
     assert_close(actual, textbook.flat(model))
 
 
-def test_losses_per_epoch(spark, odd_dir):
+def test_losses_per_epoch(spark, odd_dir, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
     assert_close(rows_of(training.train_epochs(spark, odd_dir)), trained_by_hand(odd_dir, 20)[1])
 
 
@@ -96,6 +97,8 @@ def test_many_tasks_and_a_merge_tree_change_nothing(spark, tiny_dir, output, mon
     monkeypatch.setattr(staging, "_TASK_MULTIPLICATIONS", 1)
     monkeypatch.setattr(staging, "_BLOCK_BYTES", 300)
     monkeypatch.setattr(staging, "_FAN_IN", 2)
+    monkeypatch.setattr(staging, "_OPEN_BATCHES", 1)
+    monkeypatch.setattr(batching, "MAX_RANGES", 2)
     losses = dense_training.train_dense(spark, *inputs(tiny_dir), output, epochs=2, rate=0.5)
     model, history = trained_by_hand(tiny_dir, 2, rate=0.5)
     assert_close(rows_of(losses), history)
@@ -178,7 +181,24 @@ def fitted_per_source(data_dir, steps):
         yield source, (sum(own), *losses), textbook.flat(model)
 
 
-def test_each_source_gets_its_own_model(spark, data_dir, output):
+@pytest.mark.parametrize("name", ["linear", "mlp_deep", "mlp_one_bias"])
+def test_groups_trained_in_stacks_equal_groups_trained_alone(spark, tiny_dir, name):
+    start, random = load_dense(MODEL_PARAMS.load(spark, tiny_dir), name), np.random.default_rng(0)
+    sizes = np.array([1, 7, 6, 8, 1, 300, 2, 260])
+    values, classes = random.normal(size=(sizes.sum(), 25)), random.integers(10, size=sizes.sum())
+    fitted = stacked.fit_groups(start, values, classes, sizes, steps=3, rate=0.5)
+    for row, own in zip(fitted, np.split(np.arange(sizes.sum()), sizes.cumsum())):
+        parameters, losses = start.flat(), []
+        for rate in (0.5, 0.5, 0.5, 0):
+            network = start.with_flat(parameters)
+            means = network.loss_and_gradient(values[own], classes[own]) / len(own)
+            parameters, losses = parameters - rate * means[1:], [*losses, means[0]]
+        assert_close(row, [losses[0], losses[-1], *parameters])
+
+
+def test_each_source_gets_its_own_model(spark, data_dir, output, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    configure({"spark.sql.shuffle.partitions": 2})
     report = dense_training.train_per_source(spark, *inputs(data_dir), output)
     figures_of = {row[0]: row[1:] for row in report.collect()}
     stored = spark.read.parquet(f"{output}/models").collect()
@@ -272,6 +292,7 @@ def test_image_classifier_resumes_and_takes_other_class_counts(spark, odd_dir, t
         training.batch_gradients,
         training.cnn_gradients,
         training.train_epochs,
+        training.standardize_train_score_job,
         training.learning_rate_sweep,
         training.per_source_training,
         training.mlp_train_predict,
