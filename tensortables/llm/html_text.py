@@ -79,7 +79,7 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False, repr=False)
 class _Element:
-    """A DOM node. ``content`` holds its texts and elements. Counts not called own are a subtree's."""
+    """A DOM node with its texts and elements. Counts that are not its own cover its subtree."""
 
     tag: str
     parent: "_Element | None" = None
@@ -195,7 +195,8 @@ def _unmark_wrappers(elements: list[_Element]) -> None:
     for node in reversed(elements[1:]):
         node.chars_with_furniture += node.own_chars
         node.has_headline |= node.tag in ("h1", "main")
-        if node.has_headline and 2 * node.chars_with_furniture > page_chars and node.tag != "header":
+        holds_most = 2 * node.chars_with_furniture > page_chars
+        if node.has_headline and holds_most and node.tag != "header":
             node.is_furniture = False
         node.parent.chars_with_furniture += node.chars_with_furniture
         node.parent.has_headline |= node.has_headline
