@@ -130,7 +130,7 @@ def _unpack(packed: pa.ListScalar) -> _Tile:
 
 
 def _delivered(tiles: DataFrame, pairs: DataFrame, n_spans: int) -> DataFrame:
-    """Send each tile to every ``target`` that needs it. There a left tile precedes its right one."""
+    """Send each tile to every ``target`` that needs it, a left tile just before its right one."""
     routes = pairs.selectExpr(
         "stack(2, 0, row, `inner`, column, 1, `inner`, column, row) AS (i_axis, i_tile, j_tile, to)"
     )
