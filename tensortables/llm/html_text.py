@@ -46,6 +46,9 @@ _FURNITURE_NAMES = set(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Text under the headline counts this many times, so that unmarked comments do not outweigh it.
+_HEADLINE_FACTOR = 4
+
 
 def extract(pages: DataFrame) -> DataFrame:
     """Return (page_id, url, text, n_chars) for each row of (page_id, url, html).
@@ -234,7 +237,14 @@ def _densest(body: _Element) -> _Element:
         largest = max(marked, key=lambda element: element.chars, default=None)
         if largest and 3 * largest.chars >= scope.chars - scope.link_chars:
             scope = largest
-    path = list(max(scope.subtree(), key=lambda element: element.density_sum).path())
+    candidates = scope.subtree()
+    headed = {element.parent for element in candidates if element.tag == "h1"}
+
+    def merit(element: _Element) -> float:
+        is_headed = element in headed or element.parent in headed
+        return element.density_sum * (_HEADLINE_FACTOR if is_headed else 1)
+
+    path = list(max(candidates, key=merit).path())
     articles = [element for element in path if element.tag == "article"]
     return (articles or [element for element in path if element.tag in _CONTAINERS])[0]
 
@@ -256,7 +266,9 @@ def _texts(part: _Element, threshold: float) -> Iterator[str]:
         item = pending.pop()
         if isinstance(item, str):
             yield item
-        elif not (item.is_furniture or (_is_link_list(item) and item.density < threshold)):
+            continue
+        is_noise = item.is_furniture or (_is_link_list(item) and item.density < threshold)
+        if not is_noise or (item.has_headline and part.tag != "body"):
             pending.extend(reversed(item.content))
 
 

@@ -25,6 +25,8 @@ LAYOUTS = {
     "<div>All rights reserved. <a href='/'>Imprint</a></div>",
     "long comments": f"<div class='post'>{HEADLINE}{BODY}</div><div id='comments'>{COMMENTS}</div>",
     "comments after an article": f"<article>{HEADLINE}{BODY}</article><div>{COMMENTS}</div>",
+    "unmarked comments": f"{LINKS}<div>{HEADLINE}{BODY}</div><div>{COMMENTS}</div>",
+    "own header": f"{LINKS}<div><div class='post-header'>{HEADLINE}</div>{BODY}</div>",
     "headline apart": f"{LINKS}<div>{HEADLINE}<div class='text'>{BODY}</div></div>",
     "sections": f"{LINKS}<div>{HEADLINE}<section>{''.join(PARAGRAPHS[:2])}</section>"
     f"<section>{''.join(PARAGRAPHS[2:])}</section></div>",
