@@ -6,7 +6,7 @@ that get something new, and neither reads nor writes the others. The result is a
 merge of everything, which also makes a repeated or interrupted merge harmless.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,24 +65,33 @@ class PatchedTable:
             grown = tables.buckets_of(rows)
             touched = grown | tables.buckets_of(log)
         if touched:
-            with tables.change() as version:
-                rows = tables.read("originals", grown).union(rows)
-                tables.replace("originals", grown, rows, version)
-                originals = tables.read("originals", touched)
-                log = tables.read("patches", touched).drop("reason").union(log)
-                checked = patching.check_patches(log, originals, self._width)
-                tables.replace("patches", touched, checked, version)
-
-                ledger = tables.read("patches", touched)
-                result = self._replay(originals, ledger.where("reason IS NULL"))
-                rejected = ledger.where("reason IS NOT NULL")
-                concurrently(
-                    tables.spark,
-                    lambda: tables.replace(self._name, touched, result, version),
-                    lambda: tables.replace("quarantine", touched, rejected, version),
-                )
+            self._rewrite(rows, grown, log, touched)
         self.has_unmerged_rows = False
 
+    def _rewrite(
+        self, rows: DataFrame, grown: Collection[int], log: DataFrame, touched: Collection[int]
+    ) -> None:
+        """Add new rows and patches. All patches of the touched buckets are checked again."""
+        tables = self._tables
+        log = tables.read("patches", touched).drop("reason").union(log)
+        targets = tables.read("originals", touched).union(rows)
+        checked = patching.check_patches(log, targets, self._width)
+        originals = tables.read("originals", grown).union(rows)
+        with tables.change() as version:
+            concurrently(
+                tables.spark,
+                lambda: tables.replace("originals", grown, originals, version),
+                lambda: tables.replace("patches", touched, checked, version),
+            )
+            ledger = tables.read("patches", touched)
+            result = self._replay(tables.read("originals", touched), ledger.where("reason IS NULL"))
+            rejected = ledger.where("reason IS NOT NULL")
+            concurrently(
+                tables.spark,
+                lambda: tables.replace(self._name, touched, result, version),
+                lambda: tables.replace("quarantine", touched, rejected, version),
+            )
+
     def _not_yet_in(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         stored = self._tables.read(name, self._tables.buckets_of(rows))
         return rows.join(stored.select(key), key, "left_anti")

@@ -122,10 +122,12 @@ FROM scored GROUP BY predicted
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the linear classifier's mean and largest loss on the training and the test rows."""
     network = load_dense(MODEL_PARAMS.load(spark, data_dir), "linear")
-    rows = features.load_usable(spark, data_dir, labels.has_class() & F.isnotnull("is_train"))
     return (
-        rows.withColumn("scores", scoring.raw_scores(network, "features"))
-        .withColumn("loss", scoring.loss())
+        features.load_with_copies(spark, data_dir)
+        .where(labels.has_class() & F.isnotnull("is_train"))
+        .withColumn("scores", scoring.raw_scores(network, "features"))
+        .select("row_id", "is_train", scoring.loss().alias("loss"))
+        .dropDuplicates(["row_id"])
         .groupBy("is_train")
         .agg(
             F.count("*").alias("n"),
