@@ -144,7 +144,7 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> Network:
 
 
 def _evidence(texts: Texts, labels: np.ndarray) -> np.ndarray:
-    """Return each bucket's log odds ratio for label 1, or 0 where chance could explain it."""
+    """Return each bucket's log odds ratio for label 1, times the belief that it is not chance."""
     counts = np.zeros((2, BUCKETS))
     for label, tokens in zip(labels, np.split(texts.tokens, texts.bounds[1:-1])):
         np.add.at(counts[label], texts.buckets[np.unique(tokens)[1:]].ravel(), 1.0)
@@ -154,6 +154,7 @@ def _evidence(texts: Texts, labels: np.ndarray) -> np.ndarray:
     counts = counts[:, used]
     surprise = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
     rates = np.log(counts / shares + 2)
+    belief = 1 / (1 + len(used) * np.exp(-surprise))
     evidence = np.zeros(BUCKETS, np.float32)
-    evidence[used] = np.maximum(rates[1] - rates[0], 0) * (surprise > np.log(len(used) + 1))
+    evidence[used] = np.maximum(rates[1] - rates[0], 0) * belief
     return evidence
