@@ -15,6 +15,9 @@ from tensortables.sources.storage import scratch_folder, scratch_tables
 # Quantiles are read from a histogram of all perplexities, with bins one percent wide.
 _BINS_PER_E_FOLD = 100
 
+# One rare word can multiply the perplexity of a few words, so each text is allowed this surprise.
+_RARE_WORD_NATS = 8.0
+
 
 def classify(
     documents: DataFrame,
@@ -30,7 +33,7 @@ def classify(
     ``trusted`` lists the doc_ids of known good documents. A document is kept unless its perplexity
     exceeds ``tolerance`` times the ``quantile`` of its language's held-out trusted documents. A
     language with fewer than ``min_references`` of those takes the quantile of all its documents,
-    so that it is not rejected merely for being unknown.
+    so that it is not rejected merely for being unknown. Very short texts get a wider margin.
 
     Null is a language of its own, a null text is empty, and a null id is never trusted. Repeated
     rows are each returned, and other columns are ignored. Without trusted text all is kept.
@@ -49,7 +52,7 @@ def classify(
     scored = scored.withColumn("language", F.struct("lang"))
     references = trusted.where(~is_for_training).withColumn("is_reference", F.lit(True))
     limits = _quantiles(scored.join(references, "doc_id", "left"), quantile, min_references)
-    threshold = tolerance * F.col("quantile")
+    threshold = tolerance * F.col("quantile") * F.exp(_RARE_WORD_NATS / F.col("n_tokens"))
     return attach_summary(scored, limits, ["language"], "doc_id").select(
         "doc_id",
         "lang",

@@ -13,7 +13,7 @@ def test_each_language_has_its_own_threshold(spark):
     clean = [(key, prose(key, 150, 30), "plain") for key in range(100)]
     clean += [(key, prose(key, 150, 2000, stem="r"), None) for key in range(100, 200)]
     clean += [(key, prose(key, 150, stem="u"), "unknown") for key in range(200, 210)]
-    clean += [(None, *clean[0][1:]), clean[1]]
+    clean += [(None, *clean[0][1:]), clean[1], (210, "w1 rarity", "plain")]
     # Made-up junk: unknown words, and one common word over and over.
     junk = [(300, prose(0, 150, stem="#"), "plain"), (301, "w1 " * 200, "plain")]
     junk += [(302, prose(0, 150, stem="#"), None)]
@@ -24,7 +24,7 @@ def test_each_language_has_its_own_threshold(spark):
     ).collect()
     assert len(judged) == len(clean + junk + odd)
     assert sorted(row.doc_id for row in judged if not row.keep) == [300, 301, 302]
-    threshold = {row.lang: row.threshold for row in judged}
+    threshold = {row.lang: row.threshold for row in judged if row.n_tokens == 151}
     assert threshold["plain"] < threshold[None] < threshold["unknown"]
 
 
