@@ -5,6 +5,7 @@ so that inflected forms share a part and one collision matters little. Filters o
 slide over the whole text, each keeps its highest response, and a logistic unit weighs those.
 """
 
+import io
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -25,6 +26,8 @@ _TAPS = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * FILTER_WIDTHS[:, None]
 
 _BATCH_SIZE = 32
 _RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.05, 1.0, 1e-4
+# Embeddings that end no larger than their starting noise are set to zero.
+_NOISE, _NOISE_LIMIT = 0.01, 0.04
 
 
 class Texts(NamedTuple):
@@ -52,6 +55,16 @@ class Network(NamedTuple):
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "Network":
+        """Restore a network."""
+        return cls(**np.load(io.BytesIO(saved)))
+
+    def to_bytes(self) -> bytes:
+        """Save the network. Most embeddings are zero, so this is far smaller than the table."""
+        np.savez_compressed(saved := io.BytesIO(), **self._asdict())
+        return saved.getvalue()
+
     def probabilities(self, texts: Texts) -> np.ndarray:
         """Return the probability of label 1 for each text."""
         responses = self.filters @ self._windows(texts).T
@@ -122,7 +135,7 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> Network:
     """Fit a network to labels of both kinds, in ``steps`` mini-batches."""
     random = np.random.default_rng(seed)
     network = constant(labels.mean())
-    network.embeddings[:] = 0.01 * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
+    network.embeddings[:] = _NOISE * random.standard_normal((BUCKETS, DIMENSIONS), np.float32)
     # Pooling passes gradients to one window per filter, so from a random start the telling words
     # would be found only by chance. One channel therefore starts as their naive Bayes evidence.
     network.embeddings[:, 0] = _evidence(texts, labels)
@@ -140,6 +153,7 @@ def train(texts: Texts, labels: np.ndarray, steps: int, seed: int) -> Network:
             gradient = gradient + _WEIGHT_DECAY * parameter
             square += gradient**2
             parameter -= _RATE * gradient / np.sqrt(square)
+    network.embeddings[np.abs(network.embeddings).max(axis=1) <= _NOISE_LIMIT] = 0
     return network
 
 

@@ -1,9 +1,11 @@
 """Scoring documents for toxicity with a convolutional classifier and a threshold per language.
 
-The network is fitted on a bounded sample of the labelled documents, and then scores every whole
-text where it is read. All labelled documents outside that sample calibrate the thresholds.
+One task fits the network on a bounded sample of the labelled documents. It then scores every whole
+text where that is read. All labelled documents outside the sample calibrate the thresholds.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +50,7 @@ def classify(
     chosen = _choose_sample(documents, labels, max_sample_documents, max_sample_bytes, seed)
     keyed = documents.select("doc_id", "text", _draw(seed))
     sample = keyed.join(F.broadcast(chosen), ["doc_id", "draw"]).dropDuplicates(["draw"])
-    network = _fit(sample.toArrow().sort_by("draw"), steps, seed)
+    network = _fit(sample, steps, seed)
 
     # As a struct, a null language is equal to itself.
     scored = cut_lineage(score(documents, network)).withColumn("language", F.struct("lang"))
@@ -64,14 +66,16 @@ def classify(
     )
 
 
-def score(documents: DataFrame, network: Network) -> DataFrame:
+def score(documents: DataFrame, saved_network: bytes) -> DataFrame:
     """Return (doc_id, lang, score) for each row, without a shuffle."""
-    parameters = documents.sparkSession.sparkContext.broadcast(tuple(network))
+    saved = documents.sparkSession.sparkContext.broadcast(saved_network)
 
     @F.arrow_udf("double")
-    def probability(texts: pa.Array) -> pa.Array:
-        model, parts = Network(*parameters.value), words.pieces([pa.record_batch({"text": texts})])
-        return pa.array(np.concatenate([model.probabilities(text_cnn.encode([p])) for p in parts]))
+    def probability(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        network = Network.from_bytes(saved.value)
+        for texts in columns:
+            parts = (text_cnn.encode([p]) for p in words.pieces([pa.record_batch({"text": texts})]))
+            yield pa.array(np.concatenate(list(map(network.probabilities, parts))))
 
     return documents.select("doc_id", "lang", probability("text").alias("score"))
 
@@ -131,8 +135,14 @@ def _choose_sample(
     return documents.sparkSession.createDataFrame(chosen, texts.schema).drop("size")
 
 
-def _fit(sample: pa.Table, steps: int, seed: int) -> Network:
-    labels = sample["toxic"].to_numpy()
-    if len(set(labels)) < 2:
-        return text_cnn.constant(_UNTRAINED_SCORE)
-    return text_cnn.train(text_cnn.encode(sample.to_batches()), labels, steps, seed)
+def _fit(sample: DataFrame, steps: int, seed: int) -> bytes:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        labels = np.array([label for batch in batches for label in batch["toxic"].to_pylist()])
+        if len(set(labels)) == 2:
+            network = text_cnn.train(text_cnn.encode(batches), labels, steps, seed)
+            yield pa.record_batch({"saved": [network.to_bytes()]})
+
+    in_order = sample.repartition(1).sortWithinPartitions("draw")
+    fitted = in_order.mapInArrow(fit, "saved binary").collect()
+    return bytes(fitted[0].saved) if fitted else text_cnn.constant(_UNTRAINED_SCORE).to_bytes()
