@@ -110,9 +110,10 @@ def _connect(
     candidates = originals.join(members, "doc_id", "left_semi").select("doc_id", "signature")
     documents = store(candidates.join(texts, "doc_id").dropDuplicates(["doc_id"]))
 
-    first_links = find_links(_around_leaders(members, store), documents, criterion)
+    # A retried task may pick other links for the same connections, so they are stored at once.
+    first_links = store(find_links(_around_leaders(members, store), documents, criterion))
     roots = connected_components(first_links, store)
-    more_links = find_links(_unsettled_buckets(members, roots, store), documents, criterion)
+    more_links = store(find_links(_unsettled_buckets(members, roots, store), documents, criterion))
     return connected_components(more_links.union(roots), store)
 
 
