@@ -24,6 +24,7 @@ _SPAN = int(FILTER_WIDTHS.max())
 # All filters are stored at the largest width. This mask keeps the extra taps of narrow ones at 0.
 _TAPS = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * FILTER_WIDTHS[:, None]
 
+_WINDOWS_AT_ONCE = 1 << 13
 _BATCH_SIZE = 32
 _RATE, _EMBEDDING_RATE, _WEIGHT_DECAY = 0.05, 1.0, 1e-4
 # Embeddings that end no larger than their starting noise are set to zero.
@@ -67,12 +68,20 @@ class Network(NamedTuple):
 
     def probabilities(self, texts: Texts) -> np.ndarray:
         """Return the probability of label 1 for each text."""
-        responses = self.filters @ self._windows(texts).T
-        return self._output(np.maximum.reduceat(responses, texts.bounds[:-1], axis=1).T)[1]
+        windows, starts = self._windows(texts), texts.bounds[:-1]
+        peaks = np.full((len(starts), len(self.filters)), -np.inf)
+        for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+            some = np.ascontiguousarray(windows[first : first + _WINDOWS_AT_ONCE])
+            begun, reached = np.searchsorted(starts, [first, first + len(some) - 1], "right")
+            own = slice(begun - 1, reached)
+            cuts = np.maximum(starts[own] - first, 0)
+            highest = np.maximum.reduceat(self.filters @ some.T, cuts, axis=1)
+            peaks[own] = np.maximum(peaks[own], highest.T)
+        return self._output(peaks)[1]
 
     def gradients(self, texts: Texts, labels: np.ndarray) -> tuple[np.ndarray, "Network"]:
         """Return the gradient of the mean log loss, with the embedding rows that it refers to."""
-        windows = self._windows(texts)
+        windows = np.ascontiguousarray(self._windows(texts))
         responses = np.split(self.filters @ windows.T, texts.bounds[1:-1], axis=1)
         peak_at = np.array([text.argmax(axis=1) for text in responses]) + texts.bounds[:-1, None]
         seen = windows[peak_at]
@@ -96,7 +105,7 @@ class Network(NamedTuple):
         vectors[0] = 0
         flat = vectors.take(np.pad(texts.tokens, (0, _SPAN - 1)), axis=0).ravel()
         overlapping = np.lib.stride_tricks.sliding_window_view(flat, _SPAN * DIMENSIONS)
-        return np.ascontiguousarray(overlapping[::DIMENSIONS])
+        return overlapping[::DIMENSIONS]
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(peaks + self.filter_biases, 0).astype(np.float64)
