@@ -14,7 +14,6 @@ from tensortables.networks.parameters import load_convolutional, parameter_table
 from tensortables.networks.resuming import ResumableRun, ShouldStop
 from tensortables.networks.staging import staged
 from tensortables.networks.training import EPOCHS, RATE
-from tensortables.operators.partitioning import spread_if_small
 from tensortables.sources import images, labels
 from tensortables.sources.storage import write_table, write_tables
 from tensortables.sources.tables import IMAGES, MODEL_PARAMS
@@ -116,7 +115,7 @@ def train_classifier_head(
     head = Network(stored.layers[len(body.layers) :], (body.n_outputs,), hidden_sigmoid=False)
 
     raw = IMAGES.read(spark, images_path)
-    extracted = spread_if_small(images.usable(raw), raw).select(
+    extracted = images.usable_on_all_cores(raw).select(
         "image_id",
         "is_train",
         "label",

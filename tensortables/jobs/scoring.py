@@ -72,7 +72,7 @@ def extract_feature_maps(
     reason = F.coalesce(images.defect(shape=None), first_failure(bad_channels=fits_layer(layer)))
     return write_tables(
         output,
-        maps=feature_maps(spread_if_small(images.usable(raw, shape=None), raw), layer),
+        maps=feature_maps(images.usable_on_all_cores(raw, shape=None), layer),
         quarantine=images.rejected(raw, reason),
     )["maps"]
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tensortables.sources.storage import leaves_cores_idle
+
 # Hot keys are found from a pilot: a fixed pseudo-random part of the rows. It decides only how
 # work is divided, never what is in a result. A key with very few rows in it is not worth a split.
 _PILOT_ONE_IN = 16
@@ -32,7 +34,7 @@ def spread_if_small(rows: DataFrame, scan: DataFrame) -> DataFrame:
     partition for each core are returned as they are, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if scan.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows.repartition(cores) if leaves_cores_idle(scan) else rows
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,6 @@ from tensortables.jobs import dense_training, image_training
 from tensortables.networks.batching import assign_batches
 from tensortables.networks.parameters import load_convolutional, load_dense, parameter_values
 from tensortables.networks.training import gradient_table
-from tensortables.operators.partitioning import spread_if_small
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, images, labels
 from tensortables.sources.storage import fresh_path
@@ -33,7 +32,7 @@ def cnn_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the convolutional network's gradient of the mean loss over all training images."""
     network = load_convolutional(MODEL_PARAMS.load(spark, data_dir), "cnn")
     raw = IMAGES.load(spark, data_dir).where(labels.is_training())
-    return gradient_table(spread_if_small(images.usable(raw), raw), "pixels", network)
+    return gradient_table(images.usable_on_all_cores(raw), "pixels", network)
 
 
 def sgd_step(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tensortables.functions import arrays, shapes
 from tensortables.functions.checks import first_failure
 from tensortables.sources.copies import split_off_copies
+from tensortables.sources.storage import leaves_cores_idle
 
 SHAPE = (3, 32, 32)
 BRIGHTEST = 255
@@ -44,6 +45,17 @@ def usable(images: DataFrame, shape: Sequence[int] | None = SHAPE) -> DataFrame:
     return usable_with_copies(single.union(others.dropDuplicates(["image_id"])), shape)
 
 
+def usable_on_all_cores(images: DataFrame, shape: Sequence[int] | None = SHAPE) -> DataFrame:
+    """Return the rows of ``usable``, with a share for every core, ahead of costly work.
+
+    A small scan must be shuffled to reach all cores, so its copies are dropped in that shuffle.
+    """
+    if not leaves_cores_idle(images):
+        return usable(images, shape)
+    spread = images.repartition(images.sparkSession.sparkContext.defaultParallelism, "image_id")
+    return usable_with_copies(spread.dropDuplicates(["image_id"]), shape)
+
+
 def rejected(images: DataFrame, reason: Column) -> DataFrame:
     """Keep each image for which ``reason`` is not null, once, with that reason."""
     flagged = images.withColumn("reason", reason)

@@ -88,6 +88,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Tell whether a scan has fewer partitions than there are cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows of figures into a one-partition DataFrame that needs no Python to be read."""
     fields = StructType.fromDDL(schema)
