@@ -23,6 +23,11 @@ from tensortables.sources.storage import Store, cut_lineage, scratch_tables, sma
 # The text per block of documents, and per shard of a model. It bounds the memory of a task.
 BLOCK_BYTES = 4 << 20
 
+# Every block sends a row to every shard. Beyond this many blocks, both grow with the square root of
+# the corpus, so that those rows grow only in proportion to it. Memory limits that growth.
+_BLOCKS_BEFORE_GROWTH = 128
+_MAX_GROWTH = 4
+
 # The hash of a line break, which no word can hold.
 _END_MARK = words.split(pa.array(["\n"]), separators=b" ").hashes()[0]
 _BYTES_PER_DOCUMENT = 32
@@ -99,15 +104,16 @@ def spectra(counts: Sequence[ShardedTable], up_to: int) -> list[Spectrum]:
 
     def tally(table: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, _ = segments.from_blobs(batch["values"], np.float64)
+            values = shards.numbers(batch)
             classes = np.minimum(values, n_classes - 1).astype(np.intp)
             n = np.bincount(classes, minlength=n_classes)
             total = np.bincount(classes, values, n_classes).astype(np.int64)
             cell = table * n_classes + np.arange(n_classes)
             yield pa.record_batch({"cell": cell, "n": n, "total": total})
 
+    schema = "cell long, n long, total long"
     tallies = (
-        table.rows.select("values").mapInArrow(partial(tally, k), "cell long, n long, total long")
+        table.rows.select("small", "values").mapInArrow(partial(tally, k), schema)
         for k, table in enumerate(counts)
     )
     sums = np.zeros((len(counts) * n_classes, 2), np.int64)
@@ -172,7 +178,7 @@ def load(spark: SparkSession, folder: str) -> Model:
     """Open a stored model."""
     n_shards, discounts, total, n_words = spark.read.parquet(f"{folder}/figures").first()
     tables = [
-        ShardedTable(spark.read.parquet(f"{folder}/length_{length}"), n_shards, width)
+        shards.read(spark, f"{folder}/length_{length}", n_shards, width)
         for length, width in enumerate([3] * len(discounts) + [1])
     ]
     return Model(tables, list(map(np.array, discounts)), total, n_words)
@@ -225,7 +231,9 @@ def _folded(grams: Entries) -> Entries:
 
 def _block_count(documents: DataFrame, block_bytes: int) -> int:
     size = F.zeroifnull(F.octet_length("text")).cast("bigint") + _BYTES_PER_DOCUMENT
-    return math.ceil((documents.agg(F.sum(size)).first()[0] or 1) / block_bytes)
+    n_blocks = (documents.agg(F.sum(size)).first()[0] or 1) / block_bytes
+    growth = np.clip(math.sqrt(n_blocks / _BLOCKS_BEFORE_GROWTH), 1, _MAX_GROWTH)
+    return math.ceil(n_blocks / growth)
 
 
 def _ngrams(texts: pa.Array, order: int, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:

@@ -34,6 +34,8 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Sorting values is several times faster than ``argsort``, so positions ride in the low bits.
     """
+    if (hashes[1:] >= hashes[:-1]).all():
+        return np.arange(len(hashes)), hashes.copy()
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
     tagged = hashes & ~low_bits
     tagged |= np.arange(len(hashes), dtype=np.uint64)
@@ -46,6 +48,24 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ordered
 
 
+def find_hashes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Return for each hash the place of the first ``known`` one that is not smaller, or the last.
+
+    ``known`` is sorted and not empty. Hashes are spread evenly, so their high bits lead almost to
+    their place. Only the few that lie further on need a binary search.
+    """
+    hashes = np.clip(hashes, known[0], known[-1])
+    shift = max(0, int(known[-1] - known[0]).bit_length() - len(known).bit_length())
+    starts = bounds_of(np.bincount(((known - known[0]) >> shift).view(np.int64)))
+    places = starts.take(((hashes - known[0]) >> shift).view(np.int64))
+    behind = np.flatnonzero(known.take(places) < hashes)
+    for _ in range(3):
+        places[behind] += 1
+        behind = behind[known.take(places[behind]) < hashes[behind]]
+    places[behind] = np.searchsorted(known, hashes[behind])
+    return places
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct values in order of appearance, and each value's place among them."""
     encoded = pa.array(values).dictionary_encode()
@@ -87,7 +107,7 @@ def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.n
     blobs = contiguous(blobs.cast(pa.large_binary()))
     _, offsets, data = blobs.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(blobs) + 1, 8 * blobs.offset)
-    values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+    values = np.frombuffer((data or b"")[offsets[0] : offsets[-1]], dtype)
     return values, (offsets - offsets[0]) // np.dtype(dtype).itemsize
 
 

@@ -16,14 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tensortables.llm import segments, words
 from tensortables.sources.storage import Store
 
-SCHEMA = "shard int, size int, keys binary, values binary"
+SCHEMA = "shard int, size int, keys binary, small binary, values binary"
+_ANSWERS = "table int, shard int, block int, small binary, values binary"
+
+# Most numbers are low counts, so each has one byte in ``small``. Where that byte is this mark, the
+# number is the next double in ``values``.
+_SEE_VALUES = 255
 
 _ENTRIES_PER_BLOCK = 1 << 20
 _ENTRIES_PER_ROW = 512
@@ -130,8 +135,8 @@ def join(
         return _requests(block["block"][0].as_py(), prepare(block)[0], shard_counts)
 
     def answer(place: tuple, requests: pa.Table, shard: pa.Table) -> pa.Table:
-        values = _look_up(requests["keys"], shard, widths[place[0].as_py()])
-        return requests.select(["table", "shard", "block"]).append_column("values", values)
+        found = _look_up(requests["keys"], shard, widths[place[0].as_py()])
+        return pa.table({name: requests[name] for name in ("table", "shard", "block")} | found)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, use = prepare(block)
@@ -143,7 +148,7 @@ def join(
         requests = requests.withColumn("copy", F.expr(f"int(block div {passes} % {n_copies})"))
         place = ["table", "shard", "copy"]
         answers = requests.groupBy(*place).cogroup(held.groupBy(*place))
-        answers = answers.applyInArrow(answer, "table int, shard int, block int, values binary")
+        answers = answers.applyInArrow(answer, _ANSWERS)
         return store(blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
 
     return reduce(DataFrame.union, map(one_pass, range(passes)))
@@ -159,8 +164,24 @@ def unpack(rows: pa.RecordBatch | pa.Table) -> Entries:
     """Return the entries of one or more rows."""
     size = rows["size"].to_numpy().sum()
     keys, _ = segments.from_blobs(rows["keys"], np.uint64)
-    values, _ = segments.from_blobs(rows["values"], np.float64)
-    return Entries(keys.reshape(size, -1), values.reshape(size, -1))
+    return Entries(keys.reshape(size, -1), numbers(rows).reshape(size, -1))
+
+
+def numbers(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """Return the numbers of all rows, end to end."""
+    small, _ = segments.from_blobs(rows["small"], np.uint8)
+    values = small.astype(np.float64)
+    values[np.flatnonzero(small == _SEE_VALUES)], _ = segments.from_blobs(rows["values"], float)
+    return values
+
+
+def read(spark: SparkSession, path: str, n_shards: int, width: int) -> ShardedTable:
+    """Open a stored table, also one that holds all its numbers as doubles."""
+    rows = spark.read.parquet(path)
+    if "small" not in rows.columns:
+        marks = F.repeat(F.lit(f"{_SEE_VALUES:x}"), F.col("size") * width)
+        rows = rows.select("shard", "size", "keys", F.unhex(marks).alias("small"), "values")
+    return ShardedTable(rows, n_shards, width)
 
 
 def unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
@@ -202,11 +223,22 @@ def _packed(entries: Entries, folded: np.ndarray, n_shards: int) -> pa.RecordBat
             "shard": shards,
             "size": np.diff(bounds).astype(np.int32),
             "keys": segments.as_blobs(entries.keys, bounds),
-            "values": segments.as_blobs(entries.values.astype(np.float64, copy=False), bounds),
+            **_number_columns(entries.values, bounds),
         }
     )
 
 
+def _number_columns(values: np.ndarray, bounds: np.ndarray) -> dict[str, pa.BinaryArray]:
+    flat, bounds = values.ravel(), bounds * values.shape[1]
+    small = flat.clip(0, _SEE_VALUES).astype(np.uint8)
+    others = np.flatnonzero((small != flat) | (small == _SEE_VALUES))
+    small[others] = _SEE_VALUES
+    return {
+        "small": segments.as_blobs(small, bounds),
+        "values": segments.as_blobs(flat[others].astype(float), np.searchsorted(others, bounds)),
+    }
+
+
 def _rows_by_shard(folded: np.ndarray, n_shards: int, row_size: int) -> tuple:
     """Cut keys into runs of one shard and at most ``row_size`` keys: (shards, bounds)."""
     shards = (((folded >> 32) * np.uint64(n_shards)) >> 32).astype(np.int32)
@@ -231,16 +263,16 @@ def _requests(block: int, wanted: Sequence[np.ndarray], shard_counts: Sequence[i
     return pa.Table.from_batches(requests)
 
 
-def _look_up(asked: pa.ChunkedArray, shard: pa.Table, width: int) -> pa.BinaryArray:
+def _look_up(asked: pa.ChunkedArray, shard: pa.Table, width: int) -> dict[str, pa.BinaryArray]:
     keys, bounds = segments.from_blobs(asked, np.uint64)
     if not (shard.num_rows and len(keys)):
-        return segments.as_blobs(np.zeros((len(keys), width)), bounds)
+        return _number_columns(np.zeros((len(keys), width)), bounds)
     held = unpack(shard)
     order, known = segments.sort_hashes(fold(held.keys))
-    places = np.searchsorted(known[:-1], keys)
+    places = segments.find_hashes(known, keys)
     values = held.values.take(order[places], axis=0)
     values[known[places] != keys] = 0
-    return segments.as_blobs(values, bounds)
+    return _number_columns(values, bounds)
 
 
 def _spread(
@@ -250,7 +282,7 @@ def _spread(
     answers = answers.sort_by([("table", "ascending"), ("shard", "ascending")])
     bounds = np.searchsorted(answers["table"].to_numpy(), np.arange(len(wanted) + 1))
     for keys, width, start, stop in zip(wanted, widths, bounds, bounds[1:]):
-        values, _ = segments.from_blobs(answers["values"][start:stop], np.float64)
+        values = numbers(answers[start:stop])
         order, ordered = segments.sort_hashes(keys)
         ranks = np.zeros(len(keys), np.int32)
         ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1], dtype=np.int32)

@@ -9,7 +9,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from tensortables.llm import katz, kneser_ney, ngrams, queries
+from tensortables.llm import katz, kneser_ney, ngrams, queries, segments, shards
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, words_of
 
 END = " "
@@ -143,3 +143,40 @@ def test_query_counts_exactly_and_beats_its_baseline_on_held_out_text(spark, sma
         assert figures == [held_out[key], len(own), np.count_nonzero(own), total]
         assert base_score == pytest.approx(np.log10((own + 1) / (total + len(counts) + 1)).sum())
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_pairs_of_block_and_shard_grow_in_proportion_to_the_corpus(spark):
+    def n_blocks(n_texts):
+        return ngrams._block_count(spark.range(n_texts).selectExpr("repeat('a', 968) text"), 1000)
+
+    assert n_blocks(100) == 100
+    assert n_blocks(2000) ** 2 <= 10.1 * n_blocks(200) ** 2
+    assert n_blocks(40_000) == 10_000
+
+
+def test_low_counts_take_one_byte_and_all_numbers_come_back_exactly():
+    keys = np.arange(1000, dtype=np.uint64)[:, None] << 54
+    counts = shards.pack_summed(shards.Entries(keys, np.ones((1000, 1))), 3)
+    assert counts.nbytes < 10 * len(keys)
+    assert shards.unpack(counts).values.tolist() == [[1]] * 1000
+    values = np.resize([0, 254, 255, 256, 0.5, -1, 2.0**53], (1000, 3))
+    rows = shards.pack_summed(shards.Entries(keys, values), 7)
+    np.testing.assert_array_equal(shards.unpack(rows).values, values)
+    np.testing.assert_array_equal(shards.unpack(rows[1:]).values, values[rows["size"][0].as_py() :])
+
+
+def test_a_table_stored_as_doubles_can_be_read(spark, output):
+    row = 0, 2, np.uint64([3, 4]).tobytes(), np.float64([1, 300, 0.5, 2]).tobytes()
+    stored = spark.createDataFrame([row], "shard int, size int, keys binary, values binary")
+    stored.write.parquet(output)
+    entries = shards.unpack(shards.read(spark, output, 1, 2).rows.toArrow())
+    assert entries.values.tolist() == [[1, 300], [0.5, 2]]
+
+
+@pytest.mark.parametrize("n_spread", [1, 2, 5000])
+@pytest.mark.parametrize("n_crowded", [0, 500])
+def test_hashes_are_found_as_by_binary_search(n_spread, n_crowded):
+    spread = np.random.default_rng(0).integers(0, 2**64, n_spread, np.uint64)
+    known = np.union1d(spread, 3 * np.arange(n_crowded, dtype=np.uint64))
+    asked = np.concatenate([known, known + 1, known - 1, np.uint64([0, 2**64 - 1])])
+    assert (segments.find_hashes(known, asked) == np.searchsorted(known[:-1], asked)).all()
