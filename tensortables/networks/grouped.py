@@ -115,12 +115,14 @@ def _train_across_tasks(
         for batch in batches:
             yield pack(batch, "sample", width, ["key", "lane"])
 
+    # Every task reports back at every step, even an empty one, so there are no more than lanes.
+    tasks = min(groups.agg(F.sum("lanes")).first()[0], shuffle_partitions(keyed.sparkSession))
     # The blocks are cached as every step needs them, so the steps shuffle only parameters.
     blocks = (
         keyed.select("key", F.pmod("slot", "lanes").alias("lane"), "sample", "label")
         .groupBy("key", "lane")
         .applyInArrow(pack_lane, f"{_key_field(keyed)}, lane bigint, {BLOCK_SCHEMA}")
-        .repartition(shuffle_partitions(keyed.sparkSession), "key", "lane")
+        .repartition(tasks, "key", "lane")
         .sortWithinPartitions("key", "lane")
         .persist()
     )

@@ -224,6 +224,23 @@ def test_sources_too_large_for_one_task_train_to_the_same_model(spark, odd_dir):
     assert not row_of
 
 
+def test_steps_of_a_large_source_start_no_task_per_shuffle_partition(spark, tiny_dir, configure):
+    configure({"spark.sql.shuffle.partitions": 64})
+    start = load_dense(MODEL_PARAMS.load(spark, tiny_dir), "linear")
+    rows = spark.range(0, 40, 1, 1).selectExpr(
+        "id", "1 AS source", "array_repeat(float(id / 40), 25) AS x", "int(id % 10) AS label"
+    )
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "lanes")
+    try:
+        train_per_group(rows, "source", "id", "x", start, steps=3, rate=0.01, values_per_task=500)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("lanes"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) == 2
+
+
 def test_feature_classifier_learns(spark, small_dir):
     predictions = training.mlp_train_predict(spark, small_dir)
     others = textbook.features(small_dir, f"({textbook.TRAINING}) IS NOT TRUE")
