@@ -4,8 +4,10 @@ Every layer returns its output and a function that takes the loss gradient at th
 to the layer's input. Layers with parameters also return a function that turns the same gradient
 into the gradients of their weight and bias, summed over the block.
 
-Images are laid out as (height, sample, width, channel). In that order a convolution is one
+Images are laid out as (height, width, sample, channel). In that order a convolution is one
 matrix product per output row, over overlapping views of a single buffer (Cho and Brand, 2017).
+In single precision, layers with many channels are convolved in a Fourier basis instead. That
+rounds equal sums differently, so double precision, where ties in pooling must hold, never does it.
 """
 
 from collections.abc import Callable
@@ -13,18 +15,20 @@ from collections.abc import Callable
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tensortables.networks import fourier
+
 ToInput = Callable[[np.ndarray], np.ndarray]
 ToParameters = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def to_image_layout(images: np.ndarray) -> np.ndarray:
-    """View (sample, channel, height, width) as (height, sample, width, channel)."""
-    return images.transpose(2, 0, 3, 1)
+    """View (sample, channel, height, width) as (height, width, sample, channel)."""
+    return images.transpose(2, 3, 0, 1)
 
 
 def from_image_layout(images: np.ndarray) -> np.ndarray:
-    """View (height, sample, width, channel) as (sample, channel, height, width)."""
-    return images.transpose(1, 3, 0, 2)
+    """View (height, width, sample, channel) as (sample, channel, height, width)."""
+    return images.transpose(2, 3, 0, 1)
 
 
 def dense(
@@ -50,6 +54,8 @@ def convolution(
     images: np.ndarray, kernels: np.ndarray, bias: np.ndarray
 ) -> tuple[np.ndarray, ToInput, ToParameters]:
     """Cross-correlate with kernels shaped (out, in, k, k), k odd, zero-padded to keep the size."""
+    if images.dtype == np.float32 and fourier.is_cheaper(images, kernels):
+        return fourier.convolution(images, kernels, bias)
     n_out, n_in, size, _ = kernels.shape
     patches = _patches(images, size)
     maps = patches @ kernels.transpose(2, 3, 1, 0).reshape(-1, n_out)
@@ -69,8 +75,8 @@ def convolution(
 
 def max_pool(images: np.ndarray) -> tuple[np.ndarray, ToInput]:
     """Keep the maximum of each 2x2 block; an odd last row or column is dropped."""
-    height, width = images.shape[0] // 2 * 2, images.shape[2] // 2 * 2
-    corners = [np.s_[row:height:2, :, column:width:2] for row in (0, 1) for column in (0, 1)]
+    height, width = images.shape[0] // 2 * 2, images.shape[1] // 2 * 2
+    corners = [np.s_[row:height:2, column:width:2] for row in (0, 1) for column in (0, 1)]
     pooled = images[corners[0]].copy()
     for corner in corners[1:]:
         np.maximum(pooled, images[corner], out=pooled)
@@ -108,11 +114,11 @@ def cross_entropy(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.nda
 
 
 def _patches(images: np.ndarray, size: int) -> np.ndarray:
-    """Return each pixel's neighbourhood, shaped (height, sample x width, size x size x channel)."""
-    height, count, width, channels = images.shape
+    """Return each pixel's neighbourhood, shaped (height, width x sample, size x size x channel)."""
+    height, width, count, channels = images.shape
     edge = size // 2
     padded = np.zeros((height + 2 * edge, count, width + 2 * edge, channels), images.dtype)
-    padded[edge : edge + height, :, edge : edge + width] = images
-    strips = sliding_window_view(padded, size, axis=2).transpose(1, 2, 0, 4, 3)
+    padded[edge : edge + height, :, edge : edge + width] = images.swapaxes(1, 2)
+    strips = sliding_window_view(padded, size, axis=2).transpose(2, 1, 0, 4, 3)
     windows = sliding_window_view(strips.reshape(count * width, -1), size * size * channels, axis=1)
     return windows[:, :: size * channels].transpose(1, 0, 2)

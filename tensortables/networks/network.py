@@ -12,6 +12,9 @@ from tensortables.networks import layers as formulas
 # Input values per pass. This keeps the activations in the processor's cache: 16 small images.
 VALUES_PER_PASS = 16 * 3 * 32 * 32
 
+# In single precision each pass takes the kernels to a Fourier basis, which longer passes repay.
+_VALUES_PER_SINGLE_PASS = 3 * VALUES_PER_PASS
+
 # BLAS multiplies rows in strips and rounds left-over rows differently. Scoring only whole strips
 # gives equal samples equal scores to the last bit, whichever rows they are scored with.
 _ROWS_PER_STRIP = 16
@@ -109,7 +112,8 @@ class Network:
     def loss_and_gradient(self, samples: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Return the summed cross-entropy followed by its gradient, as one vector to add up."""
         total = np.zeros(1 + self.n_parameters)
-        for part in _passes(samples):
+        is_single = self.layers[0].weight.dtype == np.float32
+        for part in _passes(samples, _VALUES_PER_SINGLE_PASS if is_single else VALUES_PER_PASS):
             scores, ways_back = self._forward(samples[part])
             loss, gradient = formulas.cross_entropy(scores, labels[part])
             total[0] += loss
@@ -190,6 +194,6 @@ def _output_shape(layer: Layer, shape: tuple[int, ...]) -> tuple[int, ...] | Non
     return n_out, shape[1] // 2, shape[2] // 2
 
 
-def _passes(samples: np.ndarray) -> Iterator[slice]:
-    step = _ROWS_PER_STRIP * math.ceil(VALUES_PER_PASS / (_ROWS_PER_STRIP * samples.shape[1]))
+def _passes(samples: np.ndarray, values: int = VALUES_PER_PASS) -> Iterator[slice]:
+    step = _ROWS_PER_STRIP * math.ceil(values / (_ROWS_PER_STRIP * samples.shape[1]))
     return (slice(start, start + step) for start in range(0, len(samples), step))

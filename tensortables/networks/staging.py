@@ -40,6 +40,10 @@ _FAN_IN = 32
 # This many batches stay open and cached between epochs. Any others are opened at each use.
 _OPEN_BATCHES = 256
 
+# Once an array this large has been freed, the C allocator reuses the memory of smaller ones. Until
+# then it hands a pass's activations back to the system, and the next pass pays to get them again.
+_REUSED_BYTES = 30 * 1024 * 1024
+
 _SUM_SCHEMA = StructType([StructField("total", BinaryType())])
 
 # Maps a block of samples and their labels to a vector of doubles that can be added up.
@@ -61,6 +65,7 @@ class Batch:
         """
 
         def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            np.empty(_REUSED_BYTES, np.uint8)
             blocks = (block for batch in batches for block in unpack(batch))
             return _summed((measure(*block) for block in blocks), precision)
 
@@ -178,7 +183,11 @@ def _without_copies(ordered: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _tasks_per_batch(spark: SparkSession, size: int, network: Network) -> int:
     worthwhile = size * (network.multiplications + _SAMPLE_OVERHEAD) / _TASK_MULTIPLICATIONS
     needed = size * network.n_inputs * np.float32().nbytes / _TASK_BYTES
-    return math.ceil(max(min(worthwhile, spark.sparkContext.defaultParallelism), needed))
+    cores = spark.sparkContext.defaultParallelism
+    if needed > cores:
+        # A step waits for its last task, so the last wave of tasks should fill all cores too.
+        return cores * math.ceil(needed / cores)
+    return math.ceil(max(min(worthwhile, cores), needed))
 
 
 def _summed(vectors: Iterator[np.ndarray], precision: type) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tensortables.operators import dense, sparse
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -71,3 +72,24 @@ def test_mass_drains_into_a_node_without_outflow(spark, steps, masses):
     flows = cell_table(spark, [[0, 1, 3], [0, 0, 9], [0, 0, 0]])
     twelfths = [12 * mass for _, mass in rows_of(sparse.propagate_mass(flows, steps))]
     assert twelfths == pytest.approx(masses)
+
+
+def test_a_stored_product_has_tasks_in_proportion_to_its_terms(spark, monkeypatch):
+    def cells_per_task(product):
+        return product.groupBy(F.spark_partition_id()).count().localCheckpoint()
+
+    monkeypatch.setattr(sparse, "_TERMS_PER_TASK", 5000)
+    blocks = spark.range(20_000).selectExpr("id div 10 i", "id div 100 * 10 + id % 10 j", "1D v")
+    sizes = [n for _, n in sparse.matmul(blocks, blocks, cells_per_task).collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert plan_of(sparse.matmul(blocks, blocks)).count("REPARTITION_BY_NUM") == 2
+
+
+def test_copies_count_once_where_a_popular_index_is_split(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "_TERMS_PER_TASK", 500)
+    left, right = random_matrix((900, 20), 0.05, 1), random_matrix((20, 6), 0.6, 2)
+    left[:, 3] = 1
+    twice = (cell_table(spark, matrix).union(cell_table(spark, matrix)) for matrix in (left, right))
+    product = sparse.matmul(*twice, drop_copies=True).select("i", "j", "v")
+    assert sorted(product.collect()) == cells_of(left @ right, abs(left) @ abs(right))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tensortables.networks import layers
+from tensortables.networks import layers, staging
 from tensortables.networks.network import Layer, Network, random_layers
 
 
@@ -70,6 +70,23 @@ def test_gradients_match_finite_differences(weight_shapes, input_shape, hidden_s
     np.testing.assert_allclose(network.loss_and_gradient(samples, labels)[1:], slopes, atol=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("height", "width", "size"), [(16, 16, 5), (8, 8, 5), (7, 10, 5), (2, 3, 7)]
+)
+def test_wide_single_precision_layers_need_no_patches(monkeypatch, height, width, size):
+    def results(images, kernels, bias, gradient):
+        maps, to_input, to_parameters = layers.convolution(images, kernels, bias)
+        return maps, *to_parameters(gradient), to_input(gradient), to_input(-gradient)
+
+    shapes = (height, width, 3, 32), (40, 32, size, size), (40,), (height, width, 3, 40)
+    arrays = [np.random.default_rng(0).normal(size=shape) for shape in shapes]
+    direct = results(*arrays)
+    monkeypatch.delattr(layers, "_patches")
+    for found, expected in zip(results(*map(np.float32, arrays)), direct, strict=True):
+        assert found.dtype == np.float32
+        np.testing.assert_allclose(found, expected, atol=2e-6 * abs(expected).max())
+
+
 def test_a_sample_scores_the_same_to_the_last_bit_in_any_company():
     network = Network(random_layers([(16, 25), (10, 16)], seed=0), (25,))
     samples = np.random.default_rng(0).normal(size=(5000, 25))
@@ -94,3 +111,9 @@ def test_a_sample_scores_the_same_to_the_last_bit_in_any_company():
 def test_sizes_that_do_not_fit_are_refused(weight_shapes, input_shape):
     with pytest.raises(ValueError, match="does not fit"):
         Network(random_layers(weight_shapes, seed=0), input_shape)
+
+
+def test_a_large_batch_fills_every_wave_of_tasks(spark):
+    network = Network(random_layers([(32, 3, 5, 5)], seed=0), (3, 32, 32))
+    cores = spark.sparkContext.defaultParallelism
+    assert staging._tasks_per_batch(spark, 13_000 * cores, network) == 2 * cores
