@@ -6,6 +6,9 @@ Spark still partitions, shuffles, groups and stores those rows.
 
 No key can be hot. A block of input adds up equal keys before it sends them, and asks for each key
 once, so even the commonest word reaches its shard only once per block.
+
+No task sends before it has received all its input; ``spooling`` says why. A step on groups takes
+in a task's few groups at once, and any other step holds its output back.
 """
 
 import math
@@ -16,14 +19,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tensortables.functions.spooling import after_input
 from tensortables.llm import segments, words
 from tensortables.sources.storage import Store
 
 SCHEMA = "shard int, size int, keys binary, small binary, values binary"
+_REQUESTS = "table int, shard int, block int, keys binary"
 _ANSWERS = "table int, shard int, block int, small binary, values binary"
 
 # Most numbers are low counts, so each has one byte in ``small``. Where that byte is this mark, the
@@ -35,6 +40,7 @@ _ENTRIES_PER_ROW = 512
 # A shard is copied if more blocks than this, or more blocks than there are shards, ask at once.
 _MAX_BLOCKS_PER_COPY = 1 << 20
 _MIN_BLOCKS_PER_PASS = 24
+_GROUPS_PER_TASK = 4
 
 
 class Entries(NamedTuple):
@@ -64,7 +70,7 @@ class ShardedTable:
             for entries in map(change, unpack_all(batches)):
                 yield _packed(entries, fold(entries.keys), n_shards)
 
-        return ShardedTable(self.rows.mapInArrow(convert, SCHEMA), n_shards, width)
+        return ShardedTable(self.rows.mapInArrow(after_input(convert), SCHEMA), n_shards, width)
 
     def partial_sums(self, change: Callable[[Entries], Entries]) -> DataFrame:
         """Give the entries new keys and numbers, and begin to add up those of equal key."""
@@ -86,7 +92,7 @@ def partial_sums(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pack_summed(block, n_shards) for block in _in_blocks(entries_of(batches)))
 
-    return source.mapInArrow(send, SCHEMA)
+    return source.mapInArrow(after_input(send), SCHEMA)
 
 
 def merge(
@@ -97,14 +103,16 @@ def merge(
 ) -> ShardedTable:
     """Complete partial sums in their shards, and keep the ``width`` numbers from ``finish``."""
 
-    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def complete(shard: pa.Table) -> pa.Table:
         so_far = []
-        for block in _in_blocks(unpack_all(batches)):
+        for block in _in_blocks(unpack_all(shard.to_batches())):
             folded, entries = _summed(_concatenated([*so_far, block]))
             so_far = [entries]
-        yield _packed(Entries(entries.keys, finish(entries.values)), folded, n_shards)
+        return pa.table(_packed(Entries(entries.keys, finish(entries.values)), folded, n_shards))
 
-    return ShardedTable(sums.groupBy("shard").applyInArrow(complete, SCHEMA), n_shards, width)
+    bundles = _bundled(sums, "shard", n_shards)
+    merged = bundles.applyInArrow(lambda bundle: _each_group(complete, bundle), SCHEMA)
+    return ShardedTable(merged, n_shards, width)
 
 
 def join(
@@ -126,6 +134,8 @@ def join(
     passes = min(passes, math.ceil(n_blocks / _MIN_BLOCKS_PER_PASS))
     shard_counts, widths = zip(*((table.n_shards, table.width) for table in tables))
     n_copies = math.ceil(n_blocks / passes / min(_MAX_BLOCKS_PER_COPY, *shard_counts))
+    place, n_places = f"shard * {n_copies} + copy", max(shard_counts) * n_copies
+    in_pass, n_in_pass = f"block div {passes}", math.ceil(n_blocks / passes)
     numbered = (table.rows.withColumn("table", F.lit(n)) for n, table in enumerate(tables))
     held = reduce(DataFrame.union, numbered).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
@@ -134,22 +144,26 @@ def join(
     def ask(block: pa.Table) -> pa.Table:
         return _requests(block["block"][0].as_py(), prepare(block)[0], shard_counts)
 
-    def answer(place: tuple, requests: pa.Table, shard: pa.Table) -> pa.Table:
-        found = _look_up(requests["keys"], shard, widths[place[0].as_py()])
-        return pa.table({name: requests[name] for name in ("table", "shard", "block")} | found)
+    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+        answers = []
+        for table, width in enumerate(widths):
+            asked, own = _where(requests, "table", table), _where(shard, "table", table)
+            addresses = {name: asked[name] for name in ("table", "shard", "block")}
+            answers.append(pa.table(addresses | _look_up(asked["keys"], own, width)))
+        return pa.concat_tables(answers)
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, use = prepare(block)
         return use(*_spread(keys, answers, widths))
 
     def one_pass(turn: int) -> DataFrame:
-        blocks = rows.where(F.col("block") % passes == turn).groupBy("block")
-        requests = blocks.applyInArrow(ask, "table int, shard int, block int, keys binary")
-        requests = requests.withColumn("copy", F.expr(f"int(block div {passes} % {n_copies})"))
-        place = ["table", "shard", "copy"]
-        answers = requests.groupBy(*place).cogroup(held.groupBy(*place))
-        answers = answers.applyInArrow(answer, _ANSWERS)
-        return store(blocks.cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
+        blocks = _bundled(rows.where(F.col("block") % passes == turn), in_pass, n_in_pass)
+        requests = blocks.applyInArrow(lambda bundle: _each_group(ask, bundle), _REQUESTS)
+        requests = requests.withColumn("copy", F.expr(f"int({in_pass} % {n_copies})"))
+        met = _bundled(requests, place, n_places).cogroup(_bundled(held, place, n_places))
+        answers = met.applyInArrow(lambda left, right: _each_group(answer, left, right), _ANSWERS)
+        met = blocks.cogroup(_bundled(answers, in_pass, n_in_pass))
+        return store(met.applyInArrow(lambda left, right: _each_group(finish, left, right), schema))
 
     return reduce(DataFrame.union, map(one_pass, range(passes)))
 
@@ -191,6 +205,26 @@ def unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
             yield unpack(batch[rows])
 
 
+def _bundled(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Give each task one bundle of a few groups. The expression numbers the groups from 0."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(n_groups, cores * math.ceil(n_groups / _GROUPS_PER_TASK / cores))
+    group = F.expr(number).cast("int")
+    numbered = rows.withColumns({"_group": group, "_task": group % tasks})
+    return numbered.repartitionById(tasks, "_task").groupBy("_task")
+
+
+def _each_group(step: Callable[..., pa.Table], *bundles: pa.Table) -> pa.Table:
+    groups = np.unique(np.concatenate([bundle["_group"].to_numpy() for bundle in bundles]))
+    return pa.concat_tables(
+        step(*(_where(bundle, "_group", group) for bundle in bundles)) for group in groups
+    )
+
+
+def _where(rows: pa.Table, column: str, value: int) -> pa.Table:
+    return rows.filter(rows[column].to_numpy() == value)
+
+
 def _in_blocks(stream: Iterable[Entries]) -> Iterator[Entries]:
     pending, size = [], 0
     for entries in stream:

@@ -7,8 +7,11 @@ from functools import cache
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from tensortables.functions import spooling
 from tensortables.llm import katz, kneser_ney, ngrams, queries, segments, shards
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, words_of
 
@@ -180,3 +183,32 @@ def test_hashes_are_found_as_by_binary_search(n_spread, n_crowded):
     known = np.union1d(spread, 3 * np.arange(n_crowded, dtype=np.uint64))
     asked = np.concatenate([known, known + 1, known - 1, np.uint64([0, 2**64 - 1])])
     assert (segments.find_hashes(known, asked) == np.searchsorted(known[:-1], asked)).all()
+
+
+def test_partial_sums_are_sent_only_after_all_input_is_read(spark, monkeypatch):
+    def entries_of(batches):
+        for batch in batches:
+            keys = batch["key"].to_numpy().view(np.uint64)[:, None]
+            yield shards.Entries(keys, np.ones(keys.shape))
+
+    source = spark.range(0)
+    monkeypatch.setattr(source, "mapInArrow", lambda step, schema: step)
+    monkeypatch.setattr(shards, "_ENTRIES_PER_BLOCK", 2)
+    monkeypatch.setattr(spooling, "_BYTES_IN_MEMORY", 600)
+    batches = (pa.record_batch({"key": [n] * n}) for n in range(2, 7))
+    sent = shards.partial_sums(source, entries_of, 1)(batches)
+    first = next(sent)
+    assert list(batches) == []
+    assert [shards.numbers(batch).item() for batch in (first, *sent)] == [2, 3, 4, 5, 6]
+
+
+def test_a_task_receives_its_few_groups_in_one_call(spark):
+    def describe(bundle):
+        groups = np.unique(bundle["shard"])
+        return pa.table({"task": [TaskContext.get().partitionId()], "groups": [groups]})
+
+    bundles = shards._bundled(spark.range(500).selectExpr("id % 50 AS shard"), "shard", 50)
+    calls = bundles.applyInArrow(describe, "task bigint, groups array<bigint>").collect()
+    assert len({call.task for call in calls}) == len(calls)
+    assert max(len(call.groups) for call in calls) <= 4
+    assert sorted(group for call in calls for group in call.groups) == list(range(50))
