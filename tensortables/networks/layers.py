@@ -75,22 +75,48 @@ def convolution(
 
 def max_pool(images: np.ndarray) -> tuple[np.ndarray, ToInput]:
     """Keep the maximum of each 2x2 block; an odd last row or column is dropped."""
-    height, width = images.shape[0] // 2 * 2, images.shape[1] // 2 * 2
-    corners = [np.s_[row:height:2, column:width:2] for row in (0, 1) for column in (0, 1)]
-    pooled = images[corners[0]].copy()
-    for corner in corners[1:]:
-        np.maximum(pooled, images[corner], out=pooled)
+    shape, dtype = images.shape, images.dtype
+    height, width = shape[0] // 2 * 2, shape[1] // 2 * 2
+    left, right = np.s_[:height, 0:width:2], np.s_[:height, 1:width:2]
+    # A tied block passes its whole gradient to its first maximum in row-major order.
+    rows, is_right = np.maximum(images[left], images[right]), images[right] > images[left]
+    pooled, is_lower = np.maximum(rows[::2], rows[1::2]), rows[1::2] > rows[::2]
 
     def to_input(gradient):
-        # A tied block passes its whole gradient to its first maximum in row-major order.
-        routed, unclaimed = np.zeros_like(images), gradient.copy()
-        for corner in corners:
-            unclaimed -= np.multiply(unclaimed, images[corner] == pooled, out=routed[corner])
+        by_row, routed = np.empty(is_right.shape, dtype), np.empty(shape, dtype)
+        routed[height:] = routed[:, width:] = 0
+        np.subtract(gradient, np.multiply(gradient, is_lower, out=by_row[1::2]), out=by_row[::2])
+        np.subtract(by_row, np.multiply(by_row, is_right, out=routed[right]), out=routed[left])
         return routed
 
     return pooled, to_input
 
 
+def pooled_convolution(
+    images: np.ndarray, kernels: np.ndarray, bias: np.ndarray
+) -> tuple[np.ndarray, ToParameters]:
+    """Do ``convolution`` and then ``max_pool`` for a first layer, whose input needs no gradient.
+
+    The maps are made two rows at a time, and pooled while they are in the processor's cache.
+    """
+    (height, width, count, _), (n_out, n_in, size, _) = images.shape, kernels.shape
+    row_pairs = np.split(_patches(images, size)[: height // 2 * 2], height // 2)
+    weight, biases = kernels.transpose(2, 3, 1, 0).reshape(-1, n_out), np.tile(bias, count)
+    pooled_rows = (max_pool((pair @ weight).reshape(2, width, -1) + biases) for pair in row_pairs)
+    rows, ways_back = zip(*pooled_rows)
+
+    def to_parameters(gradient):
+        by_row = gradient.reshape(height // 2, 1, width // 2, -1)
+        taps = sum(
+            pair.mT @ way_back(own).reshape(2, -1, n_out)
+            for pair, way_back, own in zip(row_pairs, ways_back, by_row)
+        )
+        per_kernel = taps.sum(axis=0).reshape(size, size, n_in, n_out).transpose(3, 2, 0, 1)
+        return per_kernel, gradient.sum(axis=(0, 1)).sum(axis=0)
+
+    return np.concatenate(rows).reshape(height // 2, width // 2, count, n_out), to_parameters
+
+
 def flatten(images: np.ndarray) -> tuple[np.ndarray, ToInput]:
     """Turn each image into one vector, channel by channel."""
     by_sample = from_image_layout(images)

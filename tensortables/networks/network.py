@@ -13,7 +13,7 @@ from tensortables.networks import layers as formulas
 VALUES_PER_PASS = 16 * 3 * 32 * 32
 
 # In single precision each pass takes the kernels to a Fourier basis, which longer passes repay.
-_VALUES_PER_SINGLE_PASS = 3 * VALUES_PER_PASS
+_VALUES_PER_SINGLE_PASS = 6 * VALUES_PER_PASS
 
 # BLAS multiplies rows in strips and rounds left-over rows differently. Scoring only whole strips
 # gives equal samples equal scores to the last bit, whichever rows they are scored with.
@@ -36,7 +36,7 @@ class _WayBack(NamedTuple):
 
     after_layer: list[formulas.ToInput]
     to_parameters: formulas.ToParameters
-    to_input: formulas.ToInput
+    to_input: formulas.ToInput | None
 
 
 @dataclass(frozen=True, eq=False)
@@ -127,10 +127,15 @@ class Network:
             values = formulas.to_image_layout(values.reshape(-1, *self.input_shape))
         ways_back = []
         for layer, following in zip(self.layers, (*self.layers[1:], None)):
-            apply = formulas.convolution if layer.is_convolution else formulas.dense
-            values, to_input, to_parameters = apply(values, *layer)
+            steps, to_input = list(self._steps_between(layer, following)), None
+            if layer.is_convolution and not ways_back:
+                values, to_parameters = formulas.pooled_convolution(values, *layer)
+                steps.remove(formulas.max_pool)
+            else:
+                apply = formulas.convolution if layer.is_convolution else formulas.dense
+                values, to_input, to_parameters = apply(values, *layer)
             after_layer = []
-            for step in self._steps_between(layer, following):
+            for step in steps:
                 values, step_back = step(values)
                 after_layer.append(step_back)
             ways_back.append(_WayBack(after_layer, to_parameters, to_input))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tensortables.functions.forward import to_matrix
+from tensortables.functions.spooling import after_input
 from tensortables.networks.batching import Batched
 from tensortables.networks.network import Network
 from tensortables.operators.partitioning import shuffle_partitions
@@ -26,7 +27,7 @@ from tensortables.sources.storage import scratch_folder, write_table
 BLOCK_SCHEMA = "dtype string, samples binary, labels binary"
 
 # Sizes of a packed block and, at most, of a staged file.
-_BLOCK_BYTES = 256 * 1024
+_BLOCK_BYTES = 512 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 
 # A task should have this many multiplications to do, or starting it costs more than it saves.
@@ -167,7 +168,7 @@ def _blocks(data: Batched, samples: str, network: Network) -> DataFrame:
         rows.select("batch", "slot", samples, "label")
         .repartitionById(tasks, task)
         .sortWithinPartitions("batch", "slot")
-        .mapInArrow(pack_by_batch, f"batch bigint, {BLOCK_SCHEMA}")
+        .mapInArrow(after_input(pack_by_batch), f"batch bigint, {BLOCK_SCHEMA}")
     )
 
 

@@ -117,3 +117,15 @@ def test_a_large_batch_fills_every_wave_of_tasks(spark):
     network = Network(random_layers([(32, 3, 5, 5)], seed=0), (3, 32, 32))
     cores = spark.sparkContext.defaultParallelism
     assert staging._tasks_per_batch(spark, 13_000 * cores, network) == 2 * cores
+
+
+@pytest.mark.parametrize(("height", "width"), [(8, 8), (7, 10), (2, 3)])
+def test_pooling_row_by_row_changes_no_map_and_no_gradient(height, width):
+    # Small whole numbers add up exactly and tie often.
+    shapes = (height, width, 5, 2), (4, 2, 3, 3), (4,), (height // 2, width // 2, 5, 4)
+    generator = np.random.default_rng(0)
+    *layer_inputs, gradient = (generator.integers(-1, 2, shape).astype(float) for shape in shapes)
+    maps, _, to_parameters = layers.convolution(*layer_inputs)
+    pooled, to_maps = layers.max_pool(maps)
+    found, way_back = layers.pooled_convolution(*layer_inputs)
+    np.testing.assert_equal((found, way_back(gradient)), (pooled, to_parameters(to_maps(gradient))))
