@@ -56,11 +56,10 @@ def score_images(
     """Score every image with a stored convolutional network; scores are left raw."""
     network = load_convolutional(MODEL_PARAMS.read(spark, parameters_path), model, shape)
     raw = IMAGES.read(spark, images_path)
-    return write_tables(
-        output,
-        scores=classify_images(raw, network).select("image_id", "scores", "predicted", "top_score"),
-        quarantine=images.rejected(raw, images.defect(shape)),
-    )["scores"]
+    scores = classify_images(raw, network).select("image_id", "scores", "predicted", "top_score")
+    quarantine = images.rejected(raw, images.defect(shape))
+    with scoring.small_batches(spark):
+        return write_tables(output, scores=scores, quarantine=quarantine)["scores"]
 
 
 def extract_feature_maps(
@@ -81,7 +80,7 @@ def classify_images(raw: DataFrame, network: Network) -> DataFrame:
     """Classify each usable image of a raw table once, replacing its pixels by its scores.
 
     Images are scored where they are read and copies are dropped afterwards, which shuffles a few
-    numbers per image instead of thousands.
+    numbers per image instead of thousands. Compute the result within ``scoring.small_batches``.
     """
     usable = spread_if_small(images.usable_with_copies(raw, network.input_shape), raw)
     classified = scoring.classify(usable, scoring.raw_scores(network, "pixels"))

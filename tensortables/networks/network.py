@@ -97,11 +97,13 @@ class Network:
 
     def scores(self, samples: np.ndarray) -> np.ndarray:
         """Return one row of raw outputs for each row of ``samples``."""
-        padded = np.pad(samples, [(0, -len(samples) % _ROWS_PER_STRIP), (0, 0)])
-        outputs = np.empty((len(padded), self.n_outputs))
-        for part in _passes(padded):
-            outputs[part] = self._forward(padded[part])[0]
-        return outputs[: len(samples)]
+        outputs = np.empty((len(samples), self.n_outputs))
+        for part in _passes(samples):
+            rows = samples[part]
+            missing = -len(rows) % _ROWS_PER_STRIP
+            padded = np.pad(rows, [(0, missing), (0, 0)]) if missing else rows
+            outputs[part] = self._forward(padded)[0][: len(rows)]
+        return outputs
 
     def loss_and_hits(self, samples: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Return the summed cross-entropy and the number of samples predicted as labelled."""

@@ -1,15 +1,27 @@
 """Scoring samples with a network, and measuring the result. Scoring itself never shuffles."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tensortables.functions import arrays, scalars
 from tensortables.functions.forward import map_blocks
 from tensortables.networks import layers
 from tensortables.networks.network import Network
+from tensortables.sources.storage import setting
+
+_BYTES_PER_BATCH = 2 * 1024 * 1024
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand Python a few hundred images at a time, in the actions that run within the block.
+
+    By default Spark sends ten thousand, and each worker's memory is a multiple of its batch.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_BATCH))
 
 
 def raw_scores(network: Network, samples: str) -> Column:

@@ -17,7 +17,7 @@ from tensortables.operators.partitioning import spread_if_small
 from tensortables.operators.sampling import draw_exactly
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, images, labels
-from tensortables.sources.storage import fresh_path
+from tensortables.sources.storage import cut_lineage, fresh_path
 from tensortables.sources.tables import (
     CELL_PATCHES,
     EMBEDDINGS,
@@ -245,11 +245,13 @@ def cnn_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the convolutional network's hits and mean loss on each source's test images."""
     network = load_convolutional(MODEL_PARAMS.load(spark, data_dir), "cnn")
     test_images = IMAGES.load(spark, data_dir).where(labels.is_test())
-    return (
+    report = (
         scoring_jobs.classify_images(test_images, network)
         .groupBy("source_id")
         .agg(F.count("*").alias("n"), scoring.n_correct(), F.avg(scoring.loss()).alias("mean_loss"))
     )
+    with scoring.small_batches(spark):
+        return cut_lineage(report)
 
 
 def approx_cnn_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +262,10 @@ def approx_cnn_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         images.usable(raw), "image_id", size=lambda n: max(math.ceil(n / 20), 100), seed=42
     )
     scored = spread_if_small(drawn, raw).withColumn("scores", scoring.raw_scores(network, "pixels"))
-    return scored.agg(
+    estimate = scored.agg(
         F.lit(n).cast("bigint").alias("n"),
         F.count("*").alias("n_sampled"),
         F.avg(scoring.loss()).alias("mean_loss"),
     )
+    with scoring.small_batches(spark):
+        return cut_lineage(estimate)
