@@ -71,7 +71,9 @@ def train_image_classifier(
     classified = classify_images(
         raw.where(labels.is_held_out()), load_convolutional(written["model"], model)
     )
-    return write_table(classified.select("image_id", "label", "predicted"), f"{output}/predictions")
+    predictions = classified.select("image_id", "label", "predicted")
+    with scoring.small_batches(spark):
+        return write_table(predictions, f"{output}/predictions")
 
 
 def train_one_image_epoch(
@@ -121,7 +123,8 @@ def train_classifier_head(
         "label",
         scoring.raw_scores(body, "pixels").cast("array<float>").alias("features"),
     )
-    features = write_table(extracted, f"{output}/features")
+    with scoring.small_batches(spark):
+        features = write_table(extracted, f"{output}/features")
 
     rows = features.where(labels.is_training(head.n_outputs))
     data = batching.at_random(rows, "image_id", batch_count, seed)
