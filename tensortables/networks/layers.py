@@ -101,7 +101,8 @@ def pooled_convolution(
     """
     (height, width, count, _), (n_out, n_in, size, _) = images.shape, kernels.shape
     row_pairs = np.split(_patches(images, size)[: height // 2 * 2], height // 2)
-    weight, biases = kernels.transpose(2, 3, 1, 0).reshape(-1, n_out), np.tile(bias, count)
+    weight = kernels.transpose(2, 3, 1, 0).reshape(-1, n_out)
+    biases = np.broadcast_to(bias, (count, n_out)).ravel()
     pooled_rows = (max_pool((pair @ weight).reshape(2, width, -1) + biases) for pair in row_pairs)
     rows, ways_back = zip(*pooled_rows)
 
