@@ -128,16 +128,15 @@ def train_classifier_head(
 
     rows = features.where(labels.is_training(head.n_outputs))
     data = batching.at_random(rows, "image_id", batch_count, seed)
-    with staged(data, "features", head) as batches:
+    with scoring.small_batches(spark), staged(data, "features", head) as batches:
         head = training.fit_standardized(head, batches, epochs, rate, momentum)
 
     held_out = features.where(labels.is_held_out())
     classified = scoring.classify(held_out, scoring.raw_scores(head, "features"))
-    return write_tables(
-        output,
-        model=parameter_table(spark, replace(stored, layers=body.layers + head.layers), model),
-        predictions=classified.select("image_id", "label", "predicted"),
-    )["predictions"]
+    predictions = classified.select("image_id", "label", "predicted")
+    parameters = parameter_table(spark, replace(stored, layers=body.layers + head.layers), model)
+    with scoring.small_batches(spark):
+        return write_tables(output, model=parameters, predictions=predictions)["predictions"]
 
 
 def _training_images(raw: DataFrame, class_count: int) -> DataFrame:
