@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tensortables.llm import ngrams, shards, words
 from tensortables.llm.ngrams import BLOCK_BYTES, Evidence, Model
 from tensortables.llm.shards import ShardedTable
-from tensortables.sources.storage import Store, scratch_tables
+from tensortables.sources.storage import Store, scratch_folder, scratch_tables
 
 # Larger counts are taken as they are.
 _LARGEST_DISCOUNTED = 5
@@ -36,8 +36,9 @@ def fit(
     A null text is empty, and repeated rows each count. A model of no text knows no word, and gives
     the unknown word probability 1. More ``passes`` need less shuffle space and change no result.
     """
-    with scratch_tables(documents.sparkSession, "katz") as store:
-        counts = ngrams.count(documents, order, words.Words.hashes, np.asarray, block_bytes, store)
+    spark, tokenizer = documents.sparkSession, words.Words.hashes
+    with scratch_tables(spark, "katz") as store, scratch_folder(spark, "katz-counts") as scratch:
+        counts = ngrams.count(documents, order, tokenizer, np.asarray, block_bytes, scratch)
         spectra = ngrams.spectra(counts, _LARGEST_DISCOUNTED + 1)
         discounts = [good_turing_discounts(spectrum.n) for spectrum in spectra]
         terms = counts[0].partial_sums(partial(ngrams.context_terms, discounts=discounts[0]))
@@ -106,7 +107,7 @@ def _terms_with_lower(
     passes: int,
 ) -> DataFrame:
     """Return partial sums of ``context_terms``, for which each n-gram looks up its own tail."""
-    n_shards = counts.n_shards
+    n_shards, buckets = counts.n_shards, counts.buckets
 
     def prepare(shard: pa.Table) -> tuple[list[np.ndarray], Callable[..., pa.Table]]:
         grams = shards.unpack(shard)
@@ -119,7 +120,7 @@ def _terms_with_lower(
         return [shards.fold(grams.keys[:, 1:]), shards.fold(grams.keys[:, 1:-1])], add_up
 
     blocks, tables = counts.rows.withColumnRenamed("shard", "block"), [lower_counts, lower_contexts]
-    return shards.join(blocks, n_shards, tables, prepare, shards.SCHEMA, store, passes)
+    return shards.join(blocks, n_shards, tables, prepare, shards.SCHEMA, store, passes, buckets)
 
 
 def _total_and_weight(

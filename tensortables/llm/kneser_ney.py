@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tensortables.llm import ngrams, words
 from tensortables.llm.ngrams import BLOCK_BYTES, Evidence, Model
-from tensortables.sources.storage import scratch_tables
+from tensortables.sources.storage import scratch_folder
 
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -27,8 +27,8 @@ def fit(documents: DataFrame, folder: str, order: int = 2, block_bytes: int = BL
 
     A null text is empty, and repeated rows each count. A model of no text finds every text certain.
     """
-    with scratch_tables(documents.sparkSession, "kneser-ney") as store:
-        counts = ngrams.count(documents, order, _tokens, np.ones_like, block_bytes, store)
+    with scratch_folder(documents.sparkSession, "kneser-ney") as scratch:
+        counts = ngrams.count(documents, order, _tokens, np.ones_like, block_bytes, scratch)
         spectra, contexts = ngrams.spectra(counts, 4), []
         discounts = [modified_discounts(spectrum.n) for spectrum in spectra]
         for length, grams in enumerate(counts):

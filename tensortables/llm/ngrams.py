@@ -18,7 +18,13 @@ from pyspark.sql.types import StructType
 
 from tensortables.llm import segments, shards, words
 from tensortables.llm.shards import Entries, ShardedTable
-from tensortables.sources.storage import Store, cut_lineage, scratch_tables, small_table, write_new
+from tensortables.sources.storage import (
+    bucket_labels,
+    cut_lineage,
+    scratch_tables,
+    small_table,
+    write_new,
+)
 
 # The text per block of documents, and per shard of a model. It bounds the memory of a task.
 BLOCK_BYTES = 4 << 20
@@ -31,7 +37,9 @@ _MAX_GROWTH = 4
 # The hash of a line break, which no word can hold.
 _END_MARK = words.split(pa.array(["\n"]), separators=b" ").hashes()[0]
 _BYTES_PER_DOCUMENT = 32
-_FIGURES = "n_shards int, discounts array<array<double>>, total bigint, n_words bigint"
+_FIGURES = (
+    "n_shards int, discounts array<array<double>>, total bigint, n_words bigint, n_buckets int"
+)
 
 Tokenizer = Callable[[words.Words], np.ndarray]
 
@@ -71,11 +79,12 @@ def count(
     tokenizer: Tokenizer,
     handed_down: Callable[[np.ndarray], np.ndarray],
     block_bytes: int,
-    store: Store,
+    folder: str,
 ) -> list[ShardedTable]:
     """Count the n-grams of lengths 1 to ``order`` in all texts, keyed by their tokens.
 
     The longest are counted where they occur. Each hands a part of its count down to its tail.
+    The tables are stored in ``folder``.
     """
     if order < 1:
         raise ValueError(f"the order must be at least 1, got {order}")
@@ -90,9 +99,11 @@ def count(
 
     texts = documents.select("text")
     n_shards, tables = _block_count(texts, block_bytes), []
+    buckets = shards.plan_buckets(texts.sparkSession, n_shards)
     sums = shards.partial_sums(texts, occurrences, n_shards)
     while True:
-        tables.insert(0, shards.merge(sums, n_shards, 1).stored(store))
+        merged = shards.merge(sums, n_shards, buckets, 1)
+        tables.insert(0, _saved(folder, order - len(tables), merged))
         if len(tables) == order:
             return tables
         sums = tables[0].partial_sums(tails)
@@ -157,7 +168,8 @@ def save_contexts(
 
     if length > 0:
         terms = terms.union(counts[length - 1].mapped(own_count, 4).rows)
-    return _saved(folder, length, shards.merge(terms, counts[0].n_shards, 3, finish))
+    merged = shards.merge(terms, counts[0].n_shards, counts[0].buckets, 3, finish)
+    return _saved(folder, length, merged)
 
 
 def save_model(
@@ -169,16 +181,19 @@ def save_model(
 ) -> Model:
     """Complete a model by writing its top table and, last of all, its figures."""
     top = _saved(folder, len(counts), counts[-1].mapped(_folded, 1))
-    figures = top.n_shards, [own.tolist() for own in discounts], singles.total, singles.distinct
+    listed = [own.tolist() for own in discounts]
+    figures = top.n_shards, listed, singles.total, singles.distinct, len(top.buckets)
     write_new(small_table(top.rows.sparkSession, [figures], _FIGURES), f"{folder}/figures")
     return Model([*contexts, top], discounts, singles.total, singles.distinct)
 
 
 def load(spark: SparkSession, folder: str) -> Model:
-    """Open a stored model."""
-    n_shards, discounts, total, n_words = spark.read.parquet(f"{folder}/figures").first()
+    """Open a stored model. One that was stored without buckets is shuffled for every lookup."""
+    figures = spark.read.schema(_FIGURES).parquet(f"{folder}/figures")
+    n_shards, discounts, total, n_words, n_buckets = figures.first()
+    buckets = bucket_labels(spark, n_buckets) if n_buckets else ()
     tables = [
-        shards.read(spark, f"{folder}/length_{length}", n_shards, width)
+        shards.read(spark, f"{folder}/length_{length}", n_shards, width, buckets)
         for length, width in enumerate([3] * len(discounts) + [1])
     ]
     return Model(tables, list(map(np.array, discounts)), total, n_words)
@@ -222,7 +237,7 @@ def sum_over_tokens(
 
 
 def _saved(folder: str, length: int, table: ShardedTable) -> ShardedTable:
-    return table.stored(lambda rows: write_new(rows, f"{folder}/length_{length}"))
+    return table.stored(f"{folder}/length_{length}")
 
 
 def _folded(grams: Entries) -> Entries:

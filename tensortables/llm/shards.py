@@ -7,6 +7,9 @@ Spark still partitions, shuffles, groups and stores those rows.
 No key can be hot. A block of input adds up equal keys before it sends them, and asks for each key
 once, so even the commonest word reaches its shard only once per block.
 
+A table is stored in buckets of a few shards, one bucket per task. A join reads those buckets in
+place, and shuffles only the requests and the answers.
+
 No task sends before it has received all its input; ``spooling`` says why. A step on groups takes
 in a task's few groups at once, and any other step holds its output back.
 """
@@ -14,18 +17,19 @@ in a task's few groups at once, and any other step holds its output back.
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tensortables.functions import arrays
 from tensortables.functions.spooling import after_input
 from tensortables.llm import segments, words
-from tensortables.sources.storage import Store
+from tensortables.sources.storage import Store, bucket_labels, read_buckets, write_buckets
 
 SCHEMA = "shard int, size int, keys binary, small binary, values binary"
 _REQUESTS = "table int, shard int, block int, keys binary"
@@ -52,15 +56,20 @@ class Entries(NamedTuple):
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """Distinct keys with ``width`` numbers each. A shard holds a range of folded keys."""
+    """Distinct keys with ``width`` numbers each. A shard holds a range of folded keys.
+
+    Shards are dealt in turn to the labels in ``buckets``. Stored rows have theirs in ``bucket``.
+    """
 
     rows: DataFrame
     n_shards: int
     width: int
+    buckets: tuple[int, ...] = ()
 
-    def stored(self, store: Store) -> "ShardedTable":
-        """Write the table, and return it as stored."""
-        return replace(self, rows=store(self.rows))
+    def stored(self, path: str) -> "ShardedTable":
+        """Write the table in its buckets where nothing lies yet, and return it as stored."""
+        rows = self.rows.withColumn("bucket", _bucket_of(F.col("shard"), self.buckets))
+        return replace(self, rows=write_buckets(rows, path, len(self.buckets)))
 
     def mapped(self, change: Callable[[Entries], Entries], width: int) -> "ShardedTable":
         """Change the entries in place. Each key must fold to what it did before."""
@@ -70,7 +79,7 @@ class ShardedTable:
             for entries in map(change, unpack_all(batches)):
                 yield _packed(entries, fold(entries.keys), n_shards)
 
-        return ShardedTable(self.rows.mapInArrow(after_input(convert), SCHEMA), n_shards, width)
+        return replace(self, rows=self.rows.mapInArrow(after_input(convert), SCHEMA), width=width)
 
     def partial_sums(self, change: Callable[[Entries], Entries]) -> DataFrame:
         """Give the entries new keys and numbers, and begin to add up those of equal key."""
@@ -82,6 +91,11 @@ def fold(keys: np.ndarray) -> np.ndarray:
     return reduce(words.combine, keys.T) if keys.shape[1] else np.zeros(len(keys), np.uint64)
 
 
+def plan_buckets(spark: SparkSession, n_shards: int) -> tuple[int, ...]:
+    """Return the buckets for tables of so many shards. Tables that are joined should share them."""
+    return bucket_labels(spark, _task_count(spark, n_shards))
+
+
 def partial_sums(
     source: DataFrame,
     entries_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Entries]],
@@ -98,6 +112,7 @@ def partial_sums(
 def merge(
     sums: DataFrame,
     n_shards: int,
+    buckets: tuple[int, ...],
     width: int,
     finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> ShardedTable:
@@ -110,9 +125,9 @@ def merge(
             so_far = [entries]
         return pa.table(_packed(Entries(entries.keys, finish(entries.values)), folded, n_shards))
 
-    bundles = _bundled(sums, "shard", n_shards)
+    bundles = _bundled(sums, "shard", n_shards, buckets)
     merged = bundles.applyInArrow(lambda bundle: _each_group(complete, bundle), SCHEMA)
-    return ShardedTable(merged, n_shards, width)
+    return ShardedTable(merged, n_shards, width, buckets)
 
 
 def join(
@@ -123,21 +138,27 @@ def join(
     schema: StructType | str,
     store: Store,
     passes: int,
+    block_buckets: tuple[int, ...] = (),
 ) -> DataFrame:
     """Let each block of rows look up keys in the tables, and return what it makes of the answers.
 
     ``rows`` has an integer column ``block``. Given a block, ``prepare`` returns an array of folded
     keys for each table, and a function that takes a matrix of their numbers for each table; a
     missing key has zeros. The blocks take turns in up to ``passes`` jobs. Each reads the rows and
-    the tables again, and needs only its share of the shuffle space.
+    the tables again, and needs only its share of the shuffle space. If the blocks are the shards of
+    a stored table, give its buckets as ``block_buckets``, and they are not shuffled either.
     """
     passes = min(passes, math.ceil(n_blocks / _MIN_BLOCKS_PER_PASS))
     shard_counts, widths = zip(*((table.n_shards, table.width) for table in tables))
     n_copies = math.ceil(n_blocks / passes / min(_MAX_BLOCKS_PER_COPY, *shard_counts))
     place, n_places = f"shard * {n_copies} + copy", max(shard_counts) * n_copies
     in_pass, n_in_pass = f"block div {passes}", math.ceil(n_blocks / passes)
+    block_number = "block" if block_buckets else in_pass
+    # Shards that are copied, or that lie in different buckets, have to move.
+    stay = n_copies == 1 and len({table.buckets for table in tables}) == 1
+    shard_buckets = tables[0].buckets if stay else ()
     numbered = (table.rows.withColumn("table", F.lit(n)) for n, table in enumerate(tables))
-    held = reduce(DataFrame.union, numbered).withColumn(
+    held = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered).withColumn(
         "copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
     )
 
@@ -156,13 +177,24 @@ def join(
         keys, use = prepare(block)
         return use(*_spread(keys, answers, widths))
 
+    def by_block(side: DataFrame) -> GroupedData:
+        return _bundled(side, block_number, n_in_pass, block_buckets)
+
+    def by_shard(side: DataFrame) -> GroupedData:
+        return _bundled(side, place, n_places, shard_buckets)
+
+    def has_turn(turn: int) -> Column:
+        if block_buckets:
+            return F.col("bucket").isin(*block_buckets[turn::passes])
+        return F.col("block") % passes == turn
+
     def one_pass(turn: int) -> DataFrame:
-        blocks = _bundled(rows.where(F.col("block") % passes == turn), in_pass, n_in_pass)
+        blocks = by_block(rows.where(has_turn(turn)))
         requests = blocks.applyInArrow(lambda bundle: _each_group(ask, bundle), _REQUESTS)
         requests = requests.withColumn("copy", F.expr(f"int({in_pass} % {n_copies})"))
-        met = _bundled(requests, place, n_places).cogroup(_bundled(held, place, n_places))
+        met = by_shard(requests).cogroup(by_shard(held))
         answers = met.applyInArrow(lambda left, right: _each_group(answer, left, right), _ANSWERS)
-        met = blocks.cogroup(_bundled(answers, in_pass, n_in_pass))
+        met = blocks.cogroup(by_block(answers))
         return store(met.applyInArrow(lambda left, right: _each_group(finish, left, right), schema))
 
     return reduce(DataFrame.union, map(one_pass, range(passes)))
@@ -189,8 +221,13 @@ def numbers(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return values
 
 
-def read(spark: SparkSession, path: str, n_shards: int, width: int) -> ShardedTable:
-    """Open a stored table, also one that holds all its numbers as doubles."""
+def read(
+    spark: SparkSession, path: str, n_shards: int, width: int, buckets: tuple[int, ...] = ()
+) -> ShardedTable:
+    """Open a stored table, also one that has no buckets or holds all its numbers as doubles."""
+    if buckets:
+        rows = read_buckets(spark, path, f"{SCHEMA}, bucket bigint", len(buckets))
+        return ShardedTable(rows, n_shards, width, buckets)
     rows = spark.read.parquet(path)
     if "small" not in rows.columns:
         marks = F.repeat(F.lit(f"{_SEE_VALUES:x}"), F.col("size") * width)
@@ -205,15 +242,33 @@ def unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Entries]:
             yield unpack(batch[rows])
 
 
-def _bundled(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Give each task one bundle of a few groups. The expression numbers the groups from 0."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(n_groups, cores * math.ceil(n_groups / _GROUPS_PER_TASK / cores))
+def _bundled(
+    rows: DataFrame, number: str, n_groups: int, buckets: tuple[int, ...] = ()
+) -> GroupedData:
+    """Give each task one bundle of a few groups. The expression numbers the groups from 0.
+
+    With ``buckets`` each of them is a bundle, and rows that are stored in them stay in place.
+    """
     group = F.expr(number).cast("int")
+    if buckets:
+        if "bucket" not in rows.columns:
+            rows = rows.withColumn("bucket", _bucket_of(group, buckets))
+            rows = rows.repartition(len(buckets), "bucket")
+        return rows.withColumn("_group", group).groupBy("bucket")
+    tasks = _task_count(rows.sparkSession, n_groups)
     numbered = rows.withColumns({"_group": group, "_task": group % tasks})
     return numbered.repartitionById(tasks, "_task").groupBy("_task")
 
 
+def _task_count(spark: SparkSession, n_groups: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return min(n_groups, cores * math.ceil(n_groups / _GROUPS_PER_TASK / cores))
+
+
+def _bucket_of(group: Column, buckets: tuple[int, ...]) -> Column:
+    return arrays.literal(buckets, "bigint")[group % len(buckets)]
+
+
 def _each_group(step: Callable[..., pa.Table], *bundles: pa.Table) -> pa.Table:
     groups = np.unique(np.concatenate([bundle["_group"].to_numpy() for bundle in bundles]))
     return pa.concat_tables(

@@ -12,6 +12,7 @@ from itertools import count
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +108,49 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bucket_labels(spark: SparkSession, n_buckets: int) -> tuple[int, ...]:
+    """Return for each bucket the lowest bigint that Spark's hash assigns to it.
+
+    Rows that are dealt these labels in turn fill the buckets evenly, which hashed keys would not.
+    """
+    # With this many candidates for each, the chance that a bucket gets none is e^-64.
+    candidates = spark.range(64 * n_buckets, numPartitions=1)
+    bucket = F.pmod(F.hash("id"), F.lit(n_buckets))
+    label_of = dict(candidates.groupBy(bucket).agg(F.min("id")).collect())
+    return tuple(label_of[n] for n in range(n_buckets))
+
+
+def write_buckets(rows: DataFrame, path: str, n_buckets: int) -> DataFrame:
+    """Write a compact table, bucketed by ``bucket``, where nothing lies yet; return it as stored.
+
+    Each task should hold a single bucket. The shuffle files that led to the rows are freed.
+    """
+    spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+    filesystem, location = _hadoop_path(spark, path)
+    if filesystem.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    with (
+        _bucketed_table(spark, path, schema, n_buckets) as name,
+        setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"),
+        # A bucketed source is read one bucket per task, and no task sorts its rows to write them.
+        setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+    ):
+        rows.write.insertInto(name)
+    return read_buckets(spark, path, schema, n_buckets)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: str, n_buckets: int) -> DataFrame:
+    """Open a table from ``write_buckets``, so that Spark groups it by bucket without a shuffle."""
+    filesystem, location = _hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    with _bucketed_table(spark, path, schema, n_buckets) as name:
+        rows = spark.table(name)
+    # A union keeps the buckets of its tables only if their columns no longer carry a table name.
+    return rows.toDF(*rows.columns)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, replacing an earlier run's, and return it as stored.
 
@@ -158,6 +202,26 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in filesystem.globStatus(path) or ()]
 
 
+@contextmanager
+def _bucketed_table(spark: SparkSession, path: str, schema: str, n_buckets: int) -> Iterator[str]:
+    """Name a folder in the catalog until the block ends; Spark learns of buckets only from there.
+
+    The table is external, so its files, and the DataFrames made from it, outlast the name.
+    """
+    filesystem, location = _hadoop_path(spark, path)
+    name = f"spark_catalog.default.tensortables_{uuid.uuid4().hex}"
+    spark.sql(
+        f"""CREATE TABLE {name} ({schema}) USING parquet
+        OPTIONS (compression 'zstd', parquet.compression.codec.zstd.level 1)
+        CLUSTERED BY (bucket) INTO {n_buckets} BUCKETS LOCATION :location""",
+        {"location": filesystem.makeQualified(location).toString()},
+    )
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _claim(spark: SparkSession, location: str) -> None:
     """Mark a location as written by this library. The mark lies beside it, to outlast a crash."""
     filesystem, path = _hadoop_path(spark, location)

@@ -1,6 +1,7 @@
 """The sharded n-gram models against textbook versions that hold everything in dictionaries."""
 
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -13,6 +14,8 @@ from pyspark import TaskContext
 
 from tensortables.functions import spooling
 from tensortables.llm import katz, kneser_ney, ngrams, queries, segments, shards
+from tensortables.sources import storage
+from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, words_of
 
 END = " "
@@ -133,6 +136,61 @@ def test_empty_tables(spark, output):
     assert katz.score(documents(spark, []), model).collect() == []
 
 
+def test_a_stored_model_of_no_text_can_be_loaded(spark, output):
+    katz.fit(documents(spark, []), output)
+    scored = katz.score(documents(spark, [(1, "a b")]), ngrams.load(spark, output))
+    assert scored.collect() == [(1, 3, 0, 0, 0)]
+
+
+def assert_scores_like_the_textbook(spark, model):
+    rows = [*enumerate(SCORED), (0, SCORED[0]), (None, SCORED[0])]
+    scored = katz.score(documents(spark, rows), model, block_bytes=10 * BLOCK_BYTES).collect()
+    probability, _ = textbook_katz(2)
+    assert Counter(row.doc_id for row in scored) == Counter(key for key, _ in rows)
+    for row in scored:
+        grams = grams_of(words_of(SCORED[row.doc_id or 0]), 2)
+        assert row.score == pytest.approx(sum(math.log10(probability(gram)) for gram in grams))
+
+
+def shuffled_scans(plan):
+    """Count the scans whose rows reach a shuffle before they reach a Python step."""
+    above, count = {}, 0
+    for indent, node in re.findall(r"^([ :+-]*)!?(\w+)", plan, re.MULTILINE):
+        above = {depth: name for depth, name in above.items() if depth < len(indent)}
+        if node == "Exchange" or node.endswith("InArrow"):
+            above[len(indent)] = node
+        count += node == "FileScan" and above[max(above)] == "Exchange"
+    return count
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lookups_shuffle_no_stored_table(spark, output, monkeypatch):
+    plans, write = [], storage.write_new
+    monkeypatch.setattr(
+        storage, "write_new", lambda rows, path: plans.append(plan_of(rows)) or write(rows, path)
+    )
+    monkeypatch.setattr(shards, "_MIN_BLOCKS_PER_PASS", 1)
+    katz.fit(documents(spark, enumerate(TRAINING)), output, block_bytes=BLOCK_BYTES // 8)
+    assert_scores_like_the_textbook(spark, ngrams.load(spark, output))
+    assert all("FileScan" in plan for plan in plans)
+    assert list(map(shuffled_scans, plans)) == [0] * 5
+
+
+def test_a_model_stored_without_buckets_scores_the_same(spark, output):
+    katz.fit(documents(spark, enumerate(TRAINING)), f"{output}/new", block_bytes=BLOCK_BYTES)
+    for name in ("figures", "length_0", "length_1", "length_2"):
+        plain = spark.read.parquet(f"{output}/new/{name}").drop("bucket", "n_buckets")
+        plain.write.parquet(f"{output}/plain/{name}")
+    assert_scores_like_the_textbook(spark, ngrams.load(spark, f"{output}/plain"))
+
+
+@pytest.mark.parametrize("feature", ["sources.bucketing.enabled", "unionOutputPartitioning"])
+def test_scores_do_not_depend_on_spark_using_the_buckets(spark, output, configure, feature):
+    configure({f"spark.sql.{feature}": False})
+    model = katz.fit(documents(spark, enumerate(TRAINING)), output, block_bytes=BLOCK_BYTES)
+    assert_scores_like_the_textbook(spark, model)
+
+
 def test_query_counts_exactly_and_beats_its_baseline_on_held_out_text(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small_dir, "documents")}
     tokens = {key: [*words_of(text), END] for key, text in texts.items()}

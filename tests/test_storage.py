@@ -111,3 +111,24 @@ def test_upserts_replace_by_key_and_reads_stay_short(spark, output, monkeypatch)
     assert rows_of(table.read()) == [(1, "a"), (2, "c"), (3, "d")]
     folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
     assert folders_read == {"version=4", "version=5"}
+
+
+@pytest.mark.parametrize("n_buckets", [1, 7])
+def test_each_label_fills_a_bucket_of_its_own(spark, tmp_path, n_buckets):
+    labels = storage.bucket_labels(spark, n_buckets)
+    rows = storage.small_table(spark, enumerate(labels * 3), "n int, bucket bigint")
+    path = str(tmp_path / "it's 100% new")
+    storage.write_buckets(rows, path, n_buckets)
+    stored = storage.read_buckets(spark, path, "n int, bucket bigint", n_buckets)
+    by_task = stored.groupBy("bucket").count().rdd.glom().collect()
+    assert by_task == [[(label, 3)] for label in labels]
+    assert spark.catalog.listTables(pattern="tensortables_*") == []
+
+
+def test_buckets_replace_nothing_and_a_missing_table_is_not_empty(spark, tmp_path):
+    (tmp_path / "taken").write_text("kept")
+    with pytest.raises(FileExistsError):
+        storage.write_buckets(spark.range(3).toDF("bucket"), str(tmp_path / "taken"), 2)
+    assert (tmp_path / "taken").read_text() == "kept"
+    with pytest.raises(FileNotFoundError):
+        storage.read_buckets(spark, str(tmp_path / "missing"), "bucket bigint", 2)
