Aggregate the sparse lines of argmin_axis once

Symptom: argmin_axis wrote and read 160 MB of shuffle for 12 MB of matrix cells.
Evidence: To find its first absent cell, every row and column was grouped by runs of 32 positions and then again as a whole. Sparse cells seldom share a run, so 3.1 and 2.5 million rows were shuffled for 0.8 million results.
Fix: A line that lacks position 0 or 31 has its first gap in its first run, so it now takes a single aggregation. The other lines are picked out by a broadcast of at most 262,144 hash slots and keep both steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 361 -> 316 s, shuffle 1.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.62 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB; at 6 GB of input CPU 1501 -> 971 s, shuffle 10.42 -> 1.55 GB, spill 3.57 -> 3.60 GB, read 1.86 -> 3.72 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 437 -> 300 s, shuffle 1.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.62 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -4,7 +4,7 @@ A matrix reaches from index 0 to its last occupied row and column. The absent ce
 for by arithmetic and are never filled in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tensortables.operators.joins import attach_summary
@@ -12,6 +12,9 @@ from tensortables.operators.joins import attach_summary
 # Positions per occupancy mask; half a long, so that mask arithmetic cannot overflow.
 _MASK_BITS = 32
 
+# Lines are marked by hash in this many slots, which bounds the broadcast of the marks.
+_LINE_SLOTS = 1 << 18
+
 
 def mean_axes(cells: DataFrame) -> DataFrame:
     """Average each matrix by occupied row, by occupied column and as a whole."""
@@ -38,7 +41,9 @@ def argmin_axes(cells: DataFrame) -> DataFrame:
     in_lines = cells.selectExpr(
         "matrix", "v", "stack(2, true, i, j, false, j, i) AS (is_row, idx, pos)"
     )
-    lines = _minimum_and_first_gap(in_lines, ["idx", "is_row", "matrix"])
+    line = ["idx", "is_row", "matrix"]
+    early, others = _split_off_early_gaps(in_lines, line)
+    lines = _minimum_and_early_gap(early, line).unionByName(_minimum_and_first_gap(others, line))
     last_pos = F.when(F.col("is_row"), F.col("last_j")).otherwise(F.col("last_i"))
     gap_wins = (F.col("lowest.v") > 0) & (F.col("first_gap") <= last_pos)
     return attach_summary(lines, _last_indices(cells), ["matrix"], "idx").select(
@@ -58,6 +63,28 @@ def _last_indices(cells: DataFrame) -> DataFrame:
     return cells.groupBy("matrix").agg(F.max("i").alias("last_i"), F.max("j").alias("last_j"))
 
 
+def _split_off_early_gaps(cells: DataFrame, line: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the cells of lines that surely have a gap below ``_MASK_BITS``, and the others.
+
+    Lines with cells at both ends of that run are marked. A line that shares a mark by chance is
+    returned among the others, which costs time but changes no result.
+    """
+    slot = F.pmod(F.xxhash64(*line), F.lit(_LINE_SLOTS))
+    ends = cells.where(F.col("pos").isin(0, _MASK_BITS - 1))
+    spans = ends.groupBy(*line).agg((F.min("pos") < F.max("pos")).alias("has_both_ends"))
+    marks = F.broadcast(spans.where("has_both_ends").select(slot.alias("mark")).distinct())
+    is_marked = slot == F.col("mark")
+    return cells.join(marks, is_marked, "left_anti"), cells.join(marks, is_marked, "left_semi")
+
+
+def _minimum_and_early_gap(cells: DataFrame, line: list[str]) -> DataFrame:
+    """As ``_minimum_and_first_gap``, in one aggregation, if each line's first run has a gap."""
+    mask = F.bit_or(F.expr(f"if(pos < {_MASK_BITS}, 1L << int(pos), 0L)"))
+    return cells.groupBy(*line).agg(
+        F.min(F.struct("v", "pos")).alias("lowest"), _lowest_clear_bit(mask).alias("first_gap")
+    )
+
+
 def _minimum_and_first_gap(cells: DataFrame, line: list[str]) -> DataFrame:
     """Per line, find the lowest stored (v, pos) and the first position that has no cell.
 
@@ -73,10 +100,13 @@ def _minimum_and_first_gap(cells: DataFrame, line: list[str]) -> DataFrame:
         .groupBy(*line, "run")
         .agg(F.bit_or(mark.otherwise(0)).alias("mask"), F.min(F.struct("v", "pos")).alias("lowest"))
     )
-    mask = F.col("mask")
-    lowest_clear = F.bit_count(mask.bitwiseAND(F.bitwise_not(mask + 1)))
+    lowest_clear = _lowest_clear_bit(F.col("mask"))
     gap = F.when(lowest_clear < _MASK_BITS, F.try_multiply("run", F.lit(_MASK_BITS)) + lowest_clear)
     return masks.groupBy(*line).agg(
         F.min("lowest").alias("lowest"),
         F.when(F.min("run") > 0, 0).otherwise(F.min(gap)).alias("first_gap"),
     )
+
+
+def _lowest_clear_bit(mask: Column) -> Column:
+    return F.bit_count(mask.bitwiseAND(F.bitwise_not(mask + 1)))
