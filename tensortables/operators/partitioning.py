Shuffle the rows of concat_rows once

Symptom: concat_rows wrote 87 MB of shuffle and read 130 MB for 27 MB of feature rows.
Evidence: The feature arrays were shuffled by hash to drop copies (43 MB), read again to draw range bounds, and shuffled by range to be numbered (43 MB).
Fix: Partition each table by ranges of row_id first, drop its copies and number it within those ranges, and shift it by the rows above it. Copies of a hot id are dropped beforehand, so they never meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 225 -> 214 s, shuffle 0.87 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.46 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 42 MB; at 6 GB of input CPU 524 -> 518 s, shuffle 5.23 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 2.77 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 201 -> 216 s, shuffle 0.87 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.46 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 42 MB.

@@ -3,10 +3,11 @@
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,10 @@ _MIN_PILOT_ROWS = 8
 # A key is hot if it alone is more than this part of an average task's work.
 _TASK_SHARE = 0.5
 
+# A pilot of a nearly unique key would have a group for every row. Such a key is judged by this many
+# rows per task, however large the table is.
+_PROBED_PER_TASK = 64
+
 _log = logging.getLogger(__name__)
 
 
@@ -98,6 +103,21 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], row_key: str) -> HotKeys:
     return _hot_keys(key, _collect_heavy(sizes, F.col("rows")))
 
 
+def drop_copies_in_ranges(
+    rows: DataFrame, key: str, drop_copies: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``drop_copies``, which keeps at most one row per key, within ranges of the key.
+
+    A later sort by the key then needs no shuffle of its own. Copies travel to their range, except
+    those of a hot key, which are dropped beforehand so that no single task receives them all.
+    """
+    hashed = F.xxhash64(key)
+    if hot := _probe_hot_values(rows.select(hashed)):
+        is_hot = hashed.isin(hot)
+        rows = rows.where(~is_hot).unionByName(drop_copies(rows.where(is_hot)))
+    return drop_copies(rows.repartitionByRange(key))
+
+
 def find_hot_pairs(
     left: DataFrame, right: DataFrame, key: Sequence[str], left_key: str, right_key: str
 ) -> tuple[HotKeys, HotKeys]:
@@ -123,6 +143,15 @@ def estimate_join_rows(
     return (rows or 0) * _PILOT_ONE_IN + (pairs or 0) * _PILOT_ONE_IN**2
 
 
+def _probe_hot_values(hashes: DataFrame) -> list[int]:
+    """Return the hot values of a table's only column."""
+    tasks = shuffle_partitions(hashes.sparkSession)
+    share = min(1.0, _PROBED_PER_TASK * tasks / max(hashes.count(), 1))
+    probed = hashes.sample(fraction=share, seed=0).toArrow().column(0)
+    values, counts = np.unique(probed.to_numpy(), return_counts=True)
+    return values[counts > max(_MIN_PILOT_ROWS, _TASK_SHARE * len(probed) / tasks)].tolist()
+
+
 def _pilot_pairs(
     left: DataFrame, right: DataFrame, key: Sequence[str], left_key: str, right_key: str
 ) -> DataFrame:

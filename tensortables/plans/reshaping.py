@@ -1,5 +1,7 @@
 """Queries that rearrange elements without changing them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tensortables.functions import shapes
 from tensortables.jobs.arrays import combine_features
 from tensortables.jobs.matrices import transpose_features, transpose_matrices
 from tensortables.operators import reshaping
+from tensortables.operators.partitioning import drop_copies_in_ranges
 from tensortables.plans import sql_inputs as sql
 from tensortables.sources import features, tensors, vectors
 from tensortables.sources.storage import fresh_path
@@ -111,7 +114,8 @@ FROM {sql.TENSORS}
 def concat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the paired rows below the feature rows, and number the result."""
     tables = (FEATURE_ROWS, PAIRED_ROWS)
-    return reshaping.concat_rows({t.name: features.usable(t.load(spark, data_dir)) for t in tables})
+    usable = partial(drop_copies_in_ranges, key="row_id", drop_copies=features.usable)
+    return reshaping.concat_rows({t.name: usable(t.load(spark, data_dir)) for t in tables})
 
 
 CONCAT_ROWS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tensortables.operators import dense, grids, joins
 from tensortables.operators.numbering import number_groups, number_table
-from tensortables.operators.partitioning import find_hot_keys
+from tensortables.operators.partitioning import drop_copies_in_ranges, find_hot_keys
 from tensortables.sources.tables import GRID_SPECS
 from tests.comparison import assert_same_rows, plan_of
 
@@ -31,6 +31,16 @@ def test_only_hot_keys_are_reported(spark):
     assert not find_hot_keys(rows.where("key != 7"), ["key"], "id")
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_copies_of_a_hot_key_do_not_meet_in_one_range(spark, hot_key):
+    rows, given = skewed(spark, hot_key), []
+    once = drop_copies_in_ranges(
+        rows, "key", lambda part: given.append(part) or part.dropDuplicates(["key"])
+    )
+    assert_same_rows(once.select("key").toArrow(), rows.select("key").distinct().toArrow())
+    assert largest_task_share(given[-1]) < 0.25
+
+
 def test_table_is_numbered_in_order_across_tasks(spark):
     rows = spark.range(N_ROWS).select(F.xxhash64("id").alias("key"))
     numbered, size = number_table(rows, "pos", ["key"])
